@@ -90,9 +90,10 @@ class AnomalyClassifier:
 
     def predict(self, invoices: DataFrame, history: DataFrame) -> DataFrame:
         """Add ``predicted_type``, from the saved tree; ``none`` throughout if there is no tree."""
-        if not self._store.committed():
+        saved = self._store.find("tree")
+        if saved is None:
             return invoices.withColumn("predicted_type", F.lit(CLASSES[0]))
-        model = DecisionTreeClassificationModel.load(self._store.latest("tree"))
+        model = DecisionTreeClassificationModel.load(saved)
         known = history.select(INVOICE.names).unionByName(invoices.select(INVOICE.names))
         predicted = model.transform(_vectorised(_with_features(invoices, known)))
         name = F.lit(list(CLASSES))[F.col("prediction").cast("int")]

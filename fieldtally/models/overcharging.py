@@ -16,8 +16,6 @@ from fieldtally.sources.topics import Topic, archived_topic
 from fieldtally.sources.versions import Versions
 from fieldtally.streaming.runs import StreamRun, scratch_run
 
-SCORED_MESSAGE = record(ORIGIN, invoice_id=TEXT, probability=NUMBER)
-
 # The penalty on the sum of the squared weights, added to the mean log loss.
 WEIGHT_PENALTY = 0.0005
 
@@ -60,22 +58,39 @@ class OverchargeModel:
 
     def probability(self) -> Column:
         """The saved model's verdict; null without a model, or without positive hours and rates."""
-        if not self._store.committed():
+        saved = self._store.find("model")
+        if saved is None:
             return F.lit(None).cast("double")
-        model = LogisticRegressionModel.load(self._store.latest("model"))
+        model = LogisticRegressionModel.load(saved)
         terms = [float(weight) * feature for weight, feature in zip(model.coefficients, _features().values())]
         return F.when(are_positive(*HOURS_AND_RATES), 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
-    def start(self, topic: Topic, path: str, run: StreamRun) -> StreamingQuery:
-        """Append every message's probability to a Parquet folder, using the model saved last."""
-        messages = topic.read_stream(self._store.spark, run.checkpoint)
+
+class OverchargeProbabilities:
+    """Every invoice message's probability of overcharging, in a Parquet folder."""
+
+    _STORED = record(ORIGIN, invoice_id=TEXT, probability=NUMBER)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def start(self, topic: Topic, model: OverchargeModel, run: StreamRun) -> StreamingQuery:
+        """Score the stream with the model as last saved; a restart picks up a retrained one."""
+        messages = topic.read_stream(self._spark, run.checkpoint)
         invoices = decode(messages, INVOICE, only=["invoice_id", *HOURS_AND_RATES])
-        return run.append_to(path, invoices.withColumn("probability", self.probability()).select(SCORED_MESSAGE.names))
+        scored = invoices.withColumn("probability", model.probability())
+        return run.append_to(self._path, scored.select(self._STORED.names))
+
+    def read(self) -> DataFrame:
+        """The messages scored so far."""
+        return self._spark.read.schema(self._STORED).parquet(self._path)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice message's probability of overcharging, from a model of the stored invoices."""
-    model, path = OverchargeModel(spark, scratch_folder(spark)), scratch_folder(spark)
+    model = OverchargeModel(spark, scratch_folder(spark))
     model.train(read_table(spark, data_dir, "invoices"))
-    model.start(archived_topic(data_dir, "invoice_messages"), path, scratch_run(spark)).awaitTermination()
-    return spark.read.schema(SCORED_MESSAGE).parquet(path)
+    scored = OverchargeProbabilities(spark, scratch_folder(spark))
+    scored.start(archived_topic(data_dir, "invoice_messages"), model, scratch_run(spark)).awaitTermination()
+    return scored.read()

@@ -1,5 +1,6 @@
 """Equi-joins that do not send a hot key to one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 from fieldtally.functions.columns import all_of
 from fieldtally.sources.scratch import materialize
 
-# A key is treated as hot from this share of the rows on, so there are at most 1,000 of them.
+# A key can be hot from this share of the rows on, so there are at most 1,000 hot keys. Lighter
+# skew is left to adaptive execution.
 HOT_SHARE = 0.001
 
+# A hot key is cut into pieces this many times smaller than a partition, so they fill them evenly.
+PIECES_PER_PARTITION = 16
+
 # Rows per side in one tile of a many-to-many join.
 TILE_ROWS = 2_000
 
@@ -31,9 +36,9 @@ def shuffle_width(frame: DataFrame) -> int:
 def spread(frame: DataFrame, parts: Column) -> Column:
     """A number below ``parts`` that scatters rows evenly and is the same when a task is retried.
 
-    The input partition is part of the hash, so exact copies of one row are scattered too.
+    The number of the input partition is added, so exact copies of one row are dealt out too.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), parts).cast("int")
+    return F.pmod(F.xxhash64(*frame.columns) % parts + F.spark_partition_id(), parts).cast("int")
 
 
 def join_on(
@@ -59,9 +64,9 @@ def lookup(
     """Join ``facts``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     If either side passes Spark's own size check, this is a plain join. Otherwise one pass over the
-    key columns finds the hot keys; their facts are salted over all shuffle partitions, and only
-    their rows of ``table`` are copied to each. That pass reads ``keys_like`` if given: a frame
-    with the same hot keys that is cheaper to compute than ``facts``.
+    key columns finds the hot keys; each gets salts in proportion to its facts, and only its rows
+    of ``table`` are copied, once per salt. That pass reads ``keys_like`` if given: a frame with the
+    same hot keys that is cheaper to compute than ``facts``.
 
     A stream's keys are not known in advance. It gets the plain join, whose skewed partitions
     adaptive execution splits batch by batch.
@@ -70,13 +75,23 @@ def lookup(
         return join_on(facts, table, keys, how, nulls_match)
 
     fingerprint = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    fingerprints = (facts if keys_like is None else keys_like).select(fingerprint.alias("key"))
-    is_hot = fingerprint.isin(fingerprints.freqItems(["key"], HOT_SHARE).first()[0])
-    salts = F.when(is_hot, shuffle_width(facts)).otherwise(1)
+    hot = _salts_of_hot_keys(facts if keys_like is None else keys_like, fingerprint)
+    if not hot:
+        return join_on(facts, table, keys, how, nulls_match)
+
+    is_hot = fingerprint.isin(list(hot))
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[fingerprint]
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = facts.withColumn("_salt", F.when(is_hot, spread(facts, salts)).otherwise(0))
+    return join_on(salted, table.withColumn("_salt", every_salt), [*keys, "_salt"], how, nulls_match).drop("_salt")
+
 
-    salted_facts = facts.withColumn("_salt", F.when(is_hot, spread(facts, salts)).otherwise(0))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted_facts, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
+def _salts_of_hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
+    """How many salts each hot key needs, from a frequent-items sketch of fixed size."""
+    frequent = F.call_function("approx_top_k", fingerprint, F.lit(math.ceil(1 / HOT_SHARE)))
+    candidates, total = rows.agg(frequent, F.count("*")).first()
+    piece = total / (PIECES_PER_PARTITION * shuffle_width(rows))
+    return {key: math.ceil(count / piece) for key, count in candidates if count > max(piece, HOT_SHARE * total)}
 
 
 def tiled_join(

@@ -18,7 +18,7 @@ from fieldtally.sources.incremental import Batch, IncrementalTable
 from fieldtally.sources.tables import distinct_jobs, read_tables
 
 # What is stored to keep the KPIs current. Unlike a mean, each of these can simply be added to.
-KPI_TOTALS = record(
+_KPI_TOTALS = record(
     subcontractor_id=TEXT,
     records=COUNT,
     total_invoices=COUNT,
@@ -31,8 +31,7 @@ KPI_TOTALS = record(
 )
 
 
-def kpi_totals(scored: DataFrame) -> DataFrame:
-    """The ``KPI_TOTALS`` of a table or stream of scored invoices."""
+def _kpi_totals(scored: DataFrame) -> DataFrame:
     return scored.groupBy("subcontractor_id").agg(
         F.count("*").alias("records"),
         F.count("invoice_id").alias("total_invoices"),
@@ -51,23 +50,23 @@ def _as_kpis(totals: DataFrame) -> DataFrame:
 
 
 def subcontractor_kpis(scored: DataFrame) -> DataFrame:
-    """Invoice and anomaly counts, amounts and the mean score of each biller."""
-    return _as_kpis(kpi_totals(scored))
+    """Each biller's invoice and anomaly counts, amounts and mean score, from a table or a stream."""
+    return _as_kpis(_kpi_totals(scored))
 
 
 class KpiStore:
     """Stored KPIs that are kept current from new invoices alone."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.totals = IncrementalTable(spark, path, KPI_TOTALS, key=["subcontractor_id"])
+        self._totals = IncrementalTable(spark, path, _KPI_TOTALS, key=["subcontractor_id"])
 
     def add(self, scored: DataFrame, batch: Batch) -> None:
         """Count in a batch of scored invoices, unless one of that name was counted before."""
-        merge_into(self.totals, kpi_totals(scored), add_up, batch)
+        merge_into(self._totals, _kpi_totals(scored), add_up, batch)
 
     def read(self) -> DataFrame:
         """The KPIs over everything added so far."""
-        return _as_kpis(self.totals.read())
+        return _as_kpis(self._totals.read())
 
 
 def risk_movements(

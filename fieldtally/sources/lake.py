@@ -40,8 +40,8 @@ class Lake:
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no lake at {self.path}.")
         rows = self.batches.read()
-        if self.history.committed():
-            rows = rows.unionByName(self._read_checked(self.history.latest(HISTORY_TABLE)))
+        if history := self.history.find(HISTORY_TABLE):
+            rows = rows.unionByName(self._read_checked(history))
         if any(files.exists(self.spark, f"{self.path}/{sign}") for sign in ("_spark_metadata", "_SUCCESS")):
             rows = rows.unionByName(self._read_checked(self.path))
         return rows
@@ -49,10 +49,11 @@ class Lake:
     def _read_checked(self, folder: str) -> DataFrame:
         try:
             rows = self.spark.read.option("mergeSchema", True).parquet(folder).drop(DAY_COLUMN)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        except AnalysisException:
+            # Without any file there are no stored columns to infer.
+            rows = self.spark.read.schema(self.schema).parquet(folder)
+            if not rows.isEmpty():
                 raise
-            return self.batches.read().limit(0)
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
         if dict(rows.dtypes) != declared:
             raise LakeSchemaError(f"{folder} has the columns {dict(rows.dtypes)}, not {declared}.")

@@ -107,10 +107,11 @@ class FolderTopic:
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         records = reader.parquet(files.streamable(spark, self.path))
-        if self.starting_offsets == "earliest":
+        backlog_ends = self._backlog_ends(spark, checkpoint)
+        if backlog_ends is None:
             return records
         return (
-            records.join(self._backlog_ends(spark, checkpoint), "msg_partition", "left")
+            records.join(backlog_ends, "msg_partition", "left")
             .where(F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end")))
             .select(MESSAGE.names)
         )
@@ -135,13 +136,16 @@ class FolderTopic:
         """Each message keeps the position and time stamp of the record it was made from."""
         return messages.select(MESSAGE.names).writeStream.format("parquet").option("path", self.path)
 
-    def _backlog_ends(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The last offset of each topic partition when the consumer first started."""
-        saved = Versions(spark, f"{checkpoint}/first_start")
-        if not saved.committed():
-            ends = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
-            saved.write({"backlog_ends": ends})
-        return saved.read("backlog_ends")
+    def _backlog_ends(self, spark: SparkSession, checkpoint: str) -> DataFrame | None:
+        """The last offset of each partition that the consumer's first start chose to skip, if any."""
+        first_start = Versions(spark, f"{checkpoint}/first_start")
+        if not first_start.committed():
+            skipped = {}
+            if self.starting_offsets == "latest":
+                last_offset = F.max("msg_offset").alias("backlog_end")
+                skipped["backlog_ends"] = self.read(spark).groupBy("msg_partition").agg(last_offset)
+            first_start.write(skipped)
+        return first_start.read("backlog_ends") if first_start.find("backlog_ends") else None
 
 
 def archived_topic(data_dir: str, table: str) -> FolderTopic:

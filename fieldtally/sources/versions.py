@@ -43,12 +43,12 @@ class Versions:
         self._known_committed = set(complete)
         return complete
 
-    def latest(self, part: str) -> str:
-        """The path of ``part`` in the newest complete version that has it."""
-        for folder in reversed(self.committed()):
-            if files.exists(self.spark, f"{folder}/{part}"):
+    def find(self, part: str) -> str | None:
+        """The path of ``part`` in the newest complete version that has it, if there is one."""
+        for folder in reversed(self._folders()):
+            if all(files.exists(self.spark, f"{folder}/{name}") for name in (_MARKER, part)):
                 return f"{folder}/{part}"
-        raise FileNotFoundError(f"No complete version in {self.path} holds {part}.")
+        return None
 
     @contextmanager
     def new(self, suffix: str = "") -> Iterator[files.OwnFolder]:
@@ -66,5 +66,7 @@ class Versions:
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The current content of a table; giving its schema saves reading a file footer."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.latest(table))
+        path = self.find(table)
+        if path is None:
+            raise FileNotFoundError(f"No complete version in {self.path} holds {table}.")
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)

@@ -19,36 +19,50 @@ from fieldtally.sources.topics import Topic, archived_topic
 from fieldtally.streaming.runs import StreamRun, scratch_run, state_on_disk
 from fieldtally.streaming.totals import billers_messages
 
-CONTRACT_ALERT = record(
-    ORIGIN, invoice_id=TEXT, subcontractor_id=TEXT, rate_applied=NUMBER, rate_on_file=NUMBER, finding=TEXT
-)
 
-
-def start_contract_check(
-    topic: Topic, subcontractors: DataFrame, path: str, run: StreamRun, rules: Rules = STANDARD_RULES
-) -> StreamingQuery:
-    """Append an alert for each invoice that the contract list does not back up.
+class ContractAlerts:
+    """The invoices that the contract list does not back up, whatever contract rate they state.
 
     The ``finding`` is ``unknown_biller``, ``no_rate`` if the rate on file cannot be used, or
-    ``over_contract``. The contract rate that the invoice states itself is ignored.
+    ``over_contract``.
     """
-    messages = topic.read_stream(subcontractors.sparkSession, run.checkpoint)
-    invoices = decode(messages, INVOICE, only=["invoice_id", "subcontractor_id", "rate_applied"])
-    on_file = subcontractors.select("subcontractor_id", F.col("contract_rate").alias("rate_on_file"))
-    finding = (
-        F.when(~F.col("has_contract"), "unknown_biller")
-        .when(~are_usable("rate_on_file"), "no_rate")
-        .when(are_usable("rate_applied") & rules.wrong_rate(agreed="rate_on_file"), "over_contract")
+
+    _STORED = record(
+        ORIGIN, invoice_id=TEXT, subcontractor_id=TEXT, rate_applied=NUMBER, rate_on_file=NUMBER, finding=TEXT
     )
-    checked = with_contract(invoices.where(are_present("subcontractor_id")), on_file).withColumn("finding", finding)
-    return run.append_to(path, checked.where(are_present("finding")).select(CONTRACT_ALERT.names))
+
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
+        self._spark = spark
+        self._path = path
+        self._rules = rules
+
+    def start(self, topic: Topic, subcontractors: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Check every message that names a biller, and append those with a finding."""
+        messages = topic.read_stream(self._spark, run.checkpoint)
+        invoices = decode(messages, INVOICE, only=["invoice_id", "subcontractor_id", "rate_applied"])
+        on_file = subcontractors.select("subcontractor_id", F.col("contract_rate").alias("rate_on_file"))
+        finding = (
+            F.when(~F.col("has_contract"), "unknown_biller")
+            .when(~are_usable("rate_on_file"), "no_rate")
+            .when(are_usable("rate_applied") & self._rules.wrong_rate(agreed="rate_on_file"), "over_contract")
+        )
+        alerts = (
+            with_contract(invoices.where(are_present("subcontractor_id")), on_file)
+            .withColumn("finding", finding)
+            .where(are_present("finding"))
+        )
+        return run.append_to(self._path, alerts.select(self._STORED.names))
+
+    def read(self) -> DataFrame:
+        """The alerts so far."""
+        return self._spark.read.schema(self._STORED).parquet(self._path)
 
 
 def stream_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice messages from unknown billers or above the contract on file."""
-    topic, path = archived_topic(data_dir, "invoice_messages"), scratch_folder(spark)
-    start_contract_check(topic, read_table(spark, data_dir, "subcontractors"), path, scratch_run(spark)).awaitTermination()
-    return spark.read.schema(CONTRACT_ALERT).parquet(path)
+    alerts, topic = ContractAlerts(spark, scratch_folder(spark)), archived_topic(data_dir, "invoice_messages")
+    alerts.start(topic, read_table(spark, data_dir, "subcontractors"), scratch_run(spark)).awaitTermination()
+    return alerts.read()
 
 
 class RiskAlerts:
@@ -59,23 +73,18 @@ class RiskAlerts:
 
     _STORED = record(subcontractor_id=TEXT, window_start=TIME, window_end=TIME, records=COUNT, avg_anomaly_score=NUMBER)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
         self._table = IncrementalTable(spark, path, self._STORED, key=["subcontractor_id", "window_start"])
+        self._rules = rules
 
     def start(
-        self,
-        topic: Topic,
-        run: StreamRun,
-        rules: Rules = STANDARD_RULES,
-        length: str = "24 hours",
-        slide: str = "6 hours",
-        min_records: int = 3,
+        self, topic: Topic, run: StreamRun, length: str = "24 hours", slide: str = "6 hours", min_records: int = 3
     ) -> StreamingQuery:
         """Judge every window that has at least ``min_records`` messages, again whenever it grows."""
         windows = (
             billers_messages(self._table.spark, topic, run)
             .groupBy("subcontractor_id", F.window("received_at", length, slide))
-            .agg(F.count("*").alias("records"), F.avg(rules.anomaly_score()).alias("avg_anomaly_score"))
+            .agg(F.count("*").alias("records"), F.avg(self._rules.anomaly_score()).alias("avg_anomaly_score"))
             .where(F.col("records") >= min_records)
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")

@@ -14,20 +14,31 @@ from fieldtally.sources.tables import read_table
 from fieldtally.sources.topics import FolderTopic, Topic, archived_topic
 from fieldtally.streaming.runs import StreamRun, scratch_run
 
-LANDED_JOB = record(ORIGIN, INTERVENTION)
 
+class LandedJobs:
+    """One typed row per job message, in a Parquet folder; repeats and revisions all stay."""
 
-def start_landing(spark: SparkSession, topic: Topic, path: str, run: StreamRun) -> StreamingQuery:
-    """Append one typed row per job message to a Parquet folder; repeats and revisions all stay."""
-    jobs = decode(topic.read_stream(spark, run.checkpoint), INTERVENTION)
-    return run.append_to(path, jobs.select(LANDED_JOB.names))
+    _STORED = record(ORIGIN, INTERVENTION)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
+        """Decode and append every message."""
+        jobs = decode(topic.read_stream(self._spark, run.checkpoint), INTERVENTION)
+        return run.append_to(self._path, jobs.select(self._STORED.names))
+
+    def read(self) -> DataFrame:
+        """The messages landed so far."""
+        return self._spark.read.schema(self._STORED).parquet(self._path)
 
 
 def stream_land_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job messages, landed as a table."""
-    path = scratch_folder(spark)
-    start_landing(spark, archived_topic(data_dir, "intervention_messages"), path, scratch_run(spark)).awaitTermination()
-    return spark.read.schema(LANDED_JOB).parquet(path)
+    landed = LandedJobs(spark, scratch_folder(spark))
+    landed.start(archived_topic(data_dir, "intervention_messages"), scratch_run(spark)).awaitTermination()
+    return landed.read()
 
 
 def start_drafting(jobs: Topic, subcontractors: DataFrame, invoices: Topic, run: StreamRun) -> StreamingQuery:

@@ -32,7 +32,7 @@ class JobMatches:
     whenever a partner arrives. A batch reads only stored messages from around its own times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, within_days: int = 7, rules: Rules = STANDARD_RULES) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, within_days: int = 7) -> None:
         self._messages = IncrementalTable(spark, f"{path}/messages", _MESSAGE)
         self._matches = IncrementalTable(spark, f"{path}/matches", _MATCH, key=_PAIR.names)
         self._reach = within_days * DAY

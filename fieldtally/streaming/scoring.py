@@ -14,8 +14,6 @@ from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.topics import Topic, archived_topic
 from fieldtally.streaming.runs import StreamRun, scratch_run, state_on_disk
 
-QUARANTINED_MESSAGE = record(MESSAGE, reason=TEXT)
-
 
 def score_into_lake(invoices: DataFrame, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
     """Score a stream of decoded invoices and append every row to the lake."""
@@ -66,10 +64,11 @@ class Quarantine:
     ``wrong_type`` (a number field holds something else) and ``missing_id``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = IncrementalTable(spark, path, QUARANTINED_MESSAGE)
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
+        self._table = IncrementalTable(spark, path, record(MESSAGE, reason=TEXT))
+        self._rules = rules
 
-    def start(self, topic: Topic, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
+    def start(self, topic: Topic, lake: Lake, run: StreamRun) -> StreamingQuery:
         """Send every message to exactly one of the quarantine and, scored, the lake."""
         reason = F.coalesce("defect", F.when(~are_present(*INVOICE_IDS), "missing_id"))
         checked = (
@@ -80,7 +79,7 @@ class Quarantine:
 
         def route(messages: DataFrame, batch: int) -> None:
             messages = materialize(messages)
-            lake.batches.append(rules.score(messages.where("reason IS NULL")), batch)
+            lake.batches.append(self._rules.score(messages.where("reason IS NULL")), batch)
             self._table.append(messages.where("reason IS NOT NULL"), batch)
 
         return run.for_each_batch(checked, route)
@@ -89,10 +88,14 @@ class Quarantine:
         """The rejected messages."""
         return self._table.read()
 
+    def summary(self) -> DataFrame:
+        """The rejected messages with the size of each payload in place of its bytes."""
+        size = F.coalesce(F.length("value"), F.lit(0)).cast("long")
+        return self.read().withColumn("payload_bytes", size).drop("value")
+
 
 def stream_quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice messages that the stream rejects, with their reason and size."""
     quarantine, lake = Quarantine(spark, scratch_folder(spark)), Lake(spark, scratch_folder(spark))
     quarantine.start(archived_topic(data_dir, "invoice_messages"), lake, scratch_run(spark)).awaitTermination()
-    size = F.coalesce(F.length("value"), F.lit(0)).cast("long")
-    return quarantine.read().withColumn("payload_bytes", size).drop("value")
+    return quarantine.summary()

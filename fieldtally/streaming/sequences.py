@@ -37,13 +37,14 @@ class SubmissionBursts:
 
     _RUN = record(subcontractor_id=TEXT, first=COUNT, last=COUNT, records=COUNT, anomaly_count=COUNT)
 
-    def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 10) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, gap_minutes: int = 10) -> None:
         self._runs = IncrementalTable(spark, path, self._RUN, key=[_BILLER, "first"])
+        self._rules = rules
         self._gap = gap_minutes * MINUTE
 
-    def start(self, topic: Topic, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
+    def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         """Follow the topic, extending and joining the stored runs."""
-        return run.for_each_batch(_submissions(self._runs.spark, topic, run, rules), self._add)
+        return run.for_each_batch(_submissions(self._runs.spark, topic, run, self._rules), self._add)
 
     def read(self, min_records: int = 3) -> DataFrame:
         """The bursts of at least ``min_records`` messages, with the anomalies slipped into them."""
@@ -108,13 +109,14 @@ class AnomalyStreaks:
 
     _STREAK = record(subcontractor_id=TEXT, first=_POSITION, last=_POSITION, length=COUNT, ended_by=_POSITION)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
         self._messages = IncrementalTable(spark, f"{path}/messages", _SUBMISSION)
         self._streaks = IncrementalTable(spark, f"{path}/streaks", self._STREAK, key=["first"])
+        self._rules = rules
 
-    def start(self, topic: Topic, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
+    def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
         """Follow the topic, continuing the streaks that are running."""
-        return run.for_each_batch(_submissions(self._streaks.spark, topic, run, rules), self._add)
+        return run.for_each_batch(_submissions(self._streaks.spark, topic, run, self._rules), self._add)
 
     def read(self, min_length: int = 3) -> DataFrame:
         """The streaks of at least ``min_length`` messages, those still running included."""

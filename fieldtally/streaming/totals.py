@@ -11,8 +11,8 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_time
 from fieldtally.operators.merging import add_up, merge_into
 from fieldtally.operators.sketches import trim_counters
-from fieldtally.plans.kpis import KpiStore, kpi_totals
-from fieldtally.schemas import COUNT, DAY, HOURS_AND_RATES, INVOICE, TEXT, record
+from fieldtally.plans.kpis import subcontractor_kpis
+from fieldtally.schemas import COUNT, DAY, HOURS_AND_RATES, INVOICE, SUBCONTRACTOR_KPIS, TEXT, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.tables import read_table
@@ -26,19 +26,29 @@ def billers_messages(spark: SparkSession, topic: Topic, run: StreamRun) -> DataF
     return decode(messages, INVOICE, only=["subcontractor_id", *HOURS_AND_RATES]).where(are_present("subcontractor_id"))
 
 
-def start_running_kpis(topic: Topic, store: KpiStore, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
-    """Keep ``store`` equal to a batch audit of all messages so far, writing only changed billers."""
-    spark = store.totals.spark
-    totals = kpi_totals(rules.score(decode(topic.read_stream(spark, run.checkpoint), INVOICE)))
-    with state_on_disk(spark):
-        return run.for_each_update(totals, store.totals.upsert)
+class RunningKpis:
+    """The KPI table, kept equal to a batch audit of all messages so far."""
+
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
+        self._table = IncrementalTable(spark, path, SUBCONTRACTOR_KPIS, key=["subcontractor_id"])
+        self._rules = rules
+
+    def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
+        """Upsert the subcontractors that each batch changes."""
+        invoices = decode(topic.read_stream(self._table.spark, run.checkpoint), INVOICE)
+        with state_on_disk(self._table.spark):
+            return run.for_each_update(subcontractor_kpis(self._rules.score(invoices)), self._table.upsert)
+
+    def read(self) -> DataFrame:
+        """The KPIs so far."""
+        return self._table.read()
 
 
 def stream_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live KPI table after the invoice messages have arrived."""
-    store = KpiStore(spark, scratch_folder(spark))
-    start_running_kpis(archived_topic(data_dir, "invoice_messages"), store, scratch_run(spark)).awaitTermination()
-    return store.read()
+    kpis = RunningKpis(spark, scratch_folder(spark))
+    kpis.start(archived_topic(data_dir, "invoice_messages"), scratch_run(spark)).awaitTermination()
+    return kpis.read()
 
 
 class DailyTotals:
@@ -102,7 +112,7 @@ class HeavyBillers:
     # The row without a biller holds the exact number of all anomalies.
     _STORED = record(subcontractor_id=TEXT, count=COUNT)
 
-    def __init__(self, spark: SparkSession, path: str, capacity: int = 1_000, rules: Rules = STANDARD_RULES) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, capacity: int = 1_000) -> None:
         self._summary = IncrementalTable(spark, path, self._STORED)
         self._capacity = capacity
         self._rules = rules

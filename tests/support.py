@@ -1,19 +1,32 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
+import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldtally.schemas import NUMBER
 from fieldtally.sources.tables import INPUT_TABLES, table_path
 
+ALL_TABLES = ("sample", "odd", "empty")
+
+
+def runs(query: Callable, *tables: str) -> pytest.MarkDecorator:
+    """Give a test the ``answer`` of ``query``, and its ``data_dir``, for each set of tables."""
+    return pytest.mark.parametrize("query, tables", [pytest.param(query, name, id=name) for name in tables or ALL_TABLES])
+
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     """Rows given as dictionaries; fields that one leaves out are null."""
@@ -44,6 +57,37 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def is_usable(number: float | None) -> bool:
+    return number is not None and abs(number) < 1e7
+
+
+def is_positive(*numbers: float | None) -> bool:
+    return all(is_usable(number) and number > 0 for number in numbers)
+
+
+def parse_time(text: str | None) -> datetime | None:
+    if re.fullmatch(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?", text or "", re.ASCII):
+        with suppress(ValueError):
+            return datetime.fromisoformat(text)
+    return None
+
+
+def parse_payload(value: bytes | str | None, schema: StructType) -> dict:
+    """What a payload decodes to, by Python's own JSON parser."""
+    try:
+        content = json.loads(value or "")
+    except ValueError:
+        content = None
+    fields = {}
+    for field in schema:
+        item = content.get(field.name) if isinstance(content, dict) else None
+        if field.dataType == NUMBER:
+            fields[field.name] = float(item) if type(item) in (int, float) else None
+        else:
+            fields[field.name] = None if item is None else str(item)
+    return fields
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
@@ -83,9 +127,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], toleran
     assert len(actual) == len(expected), f"unmatched rows: {(actual[len(expected):] + expected[len(actual):])[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB gets from ``sql``."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
