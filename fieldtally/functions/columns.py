@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -49,3 +49,22 @@ def floor_div(value: ColumnOrName, width: int) -> Column:
 def uniform_draw(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
     """A number in [0, 1) fixed by its arguments, so reruns and retried tasks draw the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *keys), 11) / float(2**53)
+
+
+def place_in_partition() -> Column:
+    """A row's number within its partition, from zero: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly ``struct`` as columns, computing it once per row.
+
+    Spark copies an ordinary column's expression into every later filter on it. Filters cannot pass
+    a generator, so they read these columns instead.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new, costly columns that later filters will not compute again."""
+    return with_fields(rows, F.struct(*[column.alias(name) for name, column in columns.items()]))

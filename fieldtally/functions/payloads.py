@@ -1,11 +1,13 @@
 """JSON payloads of the invoice and intervention topics."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldtally.functions.columns import with_fields
 from fieldtally.schemas import TEXT, number_fields, record
 
 _REJECTED_TEXT = "_rejected_text"
@@ -15,11 +17,6 @@ def _payload() -> Column:
     return F.col("value").cast("string")
 
 
-def _with_fields(messages: DataFrame, parsed: Column) -> DataFrame:
-    # Filters cannot pass a generator, so later conditions on the fields never repeat the parse.
-    return messages.select("*", F.inline(F.array(parsed)))
-
-
 def decode(messages: DataFrame, schema: StructType, only: Sequence[str] = ()) -> DataFrame:
     """Replace ``value`` by the fields of ``schema``, or by ``only`` some of them.
 
@@ -27,7 +24,7 @@ def decode(messages: DataFrame, schema: StructType, only: Sequence[str] = ()) ->
     payload that is not a JSON object nulls them all.
     """
     wanted = StructType([schema[name] for name in only]) if only else schema
-    return _with_fields(messages, F.from_json(_payload(), wanted)).drop("value")
+    return with_fields(messages, F.from_json(_payload(), wanted)).drop("value")
 
 
 def decode_with_defects(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -44,15 +41,17 @@ def decode_with_defects(messages: DataFrame, schema: StructType) -> DataFrame:
         .when(F.col(_REJECTED_TEXT).isNotNull(), F.when(is_object, "wrong_type").otherwise("malformed"))
         .when(~_payload().contains("{"), "malformed")
     )
-    return _with_fields(messages, parsed).withColumn("defect", defect).drop(_REJECTED_TEXT)
+    return with_fields(messages, parsed).withColumn("defect", defect).drop(_REJECTED_TEXT)
 
 
 def encode(schema: StructType) -> Column:
     """A row's ``schema`` fields as one UTF-8 JSON object, nulls included, that decodes to it."""
     text = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
     # Spark quotes NaN and the infinities, but consumers take a quoted number for a wrong type.
-    quoted = f'([{{,]"(?:{"|".join(number_fields(schema))})":)"(NaN|-?Infinity)"'
-    return F.regexp_replace(text, quoted, "$1$2").cast("binary")
+    numbers = number_fields(schema)
+    quoted = f'([{{,]"(?:{"|".join(numbers)})":)"(NaN|-?Infinity)"'
+    needs_repair = F.array_max(F.array(*map(F.abs, numbers))) >= math.inf
+    return F.when(needs_repair, F.regexp_replace(text, quoted, "$1$2")).otherwise(text).cast("binary")
 
 
 def field_types(messages: DataFrame) -> DataFrame:

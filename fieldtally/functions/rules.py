@@ -7,7 +7,6 @@ falls just short of 3.45, while 4.6 on 4.0 is not.
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import ColumnOrName, as_column, is_true
 

@@ -12,7 +12,9 @@ from fieldtally.functions.numbers import are_positive
 from fieldtally.functions.payloads import decode
 from fieldtally.functions.text import is_well_formed
 from fieldtally.functions.times import read_time
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup
+from fieldtally.plans.register import by_job
 from fieldtally.schemas import ANOMALY_TYPES, INVOICE, ORIGIN
 from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from fieldtally.sources.tables import read_tables
@@ -34,6 +36,16 @@ def true_class() -> Column:
     return F.when(F.col("anomaly_type").isin(*ANOMALY_TYPES), F.col("anomaly_type")).otherwise(CLASSES[0])
 
 
+def _first_bills(invoices: DataFrame) -> DataFrame:
+    """The ``first_bill`` of each job with several invoices; those without a readable date come last."""
+    named = invoices.where(are_present("invoice_id", "intervention_id"))
+    bills = named.select("intervention_id", "invoice_id", "billing_date")
+    issued = read_time("billing_date")
+    first_bill = F.min(F.struct(issued.isNull(), issued, "invoice_id"))["invoice_id"].alias("first_bill")
+    rebilled = Groups.of(bills, by_job(named)).without_loners(differing_in="invoice_id")
+    return rebilled.reduce(lambda rows: rows.groupBy("intervention_id").agg(first_bill)).rows
+
+
 def _with_features(invoices: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``_FEATURES``, none of which reads a label. ``known`` has all bills, these included."""
 
@@ -41,14 +53,7 @@ def _with_features(invoices: DataFrame, known: DataFrame) -> DataFrame:
         steps = F.least((F.col(claimed) / F.col(true) - 1) * _STEPS_PER_UNIT, F.lit(_LAST_STEP))
         return F.when(are_positive(claimed, true), F.ceil(F.greatest(steps, F.lit(0)))).otherwise(-1)
 
-    issued = read_time("billing_date")
-    first_bills = (
-        known.where(are_present("invoice_id", "intervention_id"))
-        .groupBy("intervention_id")
-        .agg(F.min(F.struct(issued.isNull(), issued, "invoice_id"))["invoice_id"].alias("first_bill"), F.count("*").alias("bills"))
-        .where("bills > 1")
-    )
-    return lookup(invoices, first_bills, ["intervention_id"]).withColumns(
+    return lookup(invoices, materialize(_first_bills(known)), by_job(invoices)).withColumns(
         {
             "hours_step": excess_step("billed_duration", "real_duration"),
             "rate_step": excess_step("rate_applied", "contract_rate"),

@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present
+from fieldtally.functions.columns import are_present, with_parsed
 from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.skew import Key
+from fieldtally.plans.register import by_biller, distinct_jobs
 from fieldtally.schemas import NUMBER, TEXT, record
 from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
-from fieldtally.sources.tables import distinct_jobs, read_tables
+from fieldtally.sources.tables import read_tables
 from fieldtally.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -28,11 +30,11 @@ _TYPE_MEANS = record(intervention_type=TEXT, type_hours=NUMBER)
 
 def describe_jobs(interventions: DataFrame, subcontractors: DataFrame) -> DataFrame:
     """Each job with plausible hours and a readable start, with its ``start_day`` and attributes."""
-    plausible = interventions.withColumn("start_day", read_day("start_time")).where(
+    plausible = with_parsed(interventions, start_day=read_day("start_time")).where(
         are_present("start_day") & (F.col("real_duration") > 0) & (F.col("real_duration") <= MAX_HOURS)
     )
     jobs = distinct_jobs(plausible, "subcontractor_id", "intervention_type", "status", "start_day", "real_duration")
-    return lookup(jobs, subcontractors.select("subcontractor_id", "zone"), ["subcontractor_id"], keys_like=interventions)
+    return lookup(jobs, subcontractors.select("subcontractor_id", "zone"), by_biller(interventions))
 
 
 def _repeatable_sum(value: Column) -> Column:
@@ -69,7 +71,7 @@ class DurationModel:
                 observed = hours / _repeatable_sum(F.col("predicted_hours") * F.col("jobs"))
                 factor = (observed * job_count + prior) / (job_count + prior)
                 tables[attribute] = materialize(explained.groupBy(attribute).agg(factor.alias("factor")))
-                explained = _times_factor(explained, tables[attribute], attribute, cells)
+                explained = _times_factor(explained, tables[attribute], Key(cells, attribute))
             self._store.write(tables)
 
     def predict(self, jobs: DataFrame) -> DataFrame:
@@ -78,9 +80,10 @@ class DurationModel:
         predicted = jobs.withColumn("predicted_hours", mean_hours)
         for attribute in PRIOR_JOBS:
             factors = self._store.read(attribute, record(**{attribute: TEXT}, factor=NUMBER))
-            predicted = _times_factor(predicted, factors, attribute, jobs)
-        typed = lookup(predicted, self._store.read("type_means", _TYPE_MEANS), ["intervention_type"], keys_like=jobs)
-        return typed.select(*jobs.columns, "predicted_hours", F.coalesce("type_hours", mean_hours).alias("baseline_hours"))
+            predicted = _times_factor(predicted, factors, Key(jobs, attribute))
+        typed = lookup(predicted, self._store.read("type_means", _TYPE_MEANS), Key(jobs, "intervention_type"))
+        baseline = F.coalesce("type_hours", mean_hours)
+        return typed.select(*jobs.columns, "predicted_hours", baseline.alias("baseline_hours"))
 
     def evaluate(self, predicted: DataFrame) -> DataFrame:
         """Save, log and return the root mean squared errors of the model and of the baseline."""
@@ -99,9 +102,9 @@ class DurationModel:
         return report
 
 
-def _times_factor(rows: DataFrame, factors: DataFrame, attribute: str, keys_like: DataFrame) -> DataFrame:
+def _times_factor(rows: DataFrame, factors: DataFrame, attribute: Key) -> DataFrame:
     scaled = F.col("predicted_hours") * F.coalesce("factor", F.lit(1.0))
-    return lookup(rows, factors, [attribute], keys_like=keys_like).withColumn("predicted_hours", scaled).drop("factor")
+    return lookup(rows, factors, attribute).withColumn("predicted_hours", scaled).drop("factor")
 
 
 def predict_job_duration(spark: SparkSession, data_dir: str, train_before: date = date(2025, 3, 1)) -> DataFrame:

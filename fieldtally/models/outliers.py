@@ -1,4 +1,4 @@
-"""How unusual an invoice is, judged without labels or fixed tolerances.
+"""How unusual an invoice is, measured without labels or fixed tolerances.
 
 The model is the empirical distribution of four ratios that are 1 on an honest invoice. A score adds
 up how far into a tail each of them lies (ECOD; Li et al., IEEE TKDE 2022).
@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import are_positive
-from fieldtally.operators.joins import lookup
 from fieldtally.schemas import INVOICE, number_fields
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import read_table
 
-# A ratio's logarithm is counted in bins of 1%, so a ratio has at most 2,001 of them.
+# A ratio's logarithm is counted in bins of 1%, so its table has at most 2,001 rows and can be broadcast.
 _BINS_PER_UNIT = 100
 _OUTERMOST_BIN = 1_000
 
@@ -49,7 +48,7 @@ def with_outlier_score(invoices: DataFrame) -> DataFrame:
     scored = binned.withColumn("outlier_score", F.lit(0.0))
     for name in bins:
         of_ratio = surprises.where(F.col("ratio") == name).select(F.col("bin").alias(name), "surprise")
-        scored = lookup(scored, of_ratio, [name], keys_like=binned)
+        scored = scored.join(F.broadcast(of_ratio), name, "left")
         scored = scored.withColumn("outlier_score", F.col("outlier_score") + F.col("surprise")).drop("surprise")
     return scored.select(*invoices.columns, "outlier_score")
 

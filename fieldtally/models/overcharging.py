@@ -26,7 +26,10 @@ def _features() -> dict[str, Column]:
     def excess(claimed: str, true: str) -> Column:
         return F.least(F.greatest(F.col(claimed) / F.col(true) - 1, F.lit(0.0)), F.lit(1.0))
 
-    return {"hours_excess": excess("billed_duration", "real_duration"), "rate_excess": excess("rate_applied", "contract_rate")}
+    return {
+        "hours_excess": excess("billed_duration", "real_duration"),
+        "rate_excess": excess("rate_applied", "contract_rate"),
+    }
 
 
 class OverchargeModel:

@@ -53,14 +53,16 @@ def segment_billers(
 
     totals = [(sum(centre), *centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(totals).index(total) for total in totals])
-    return model.transform(assembler.transform(billers)).select(*billers.columns, numbers[F.col("prediction")].alias("segment"))
+    clustered = model.transform(assembler.transform(billers))
+    return clustered.select(*billers.columns, numbers[F.col("prediction")].alias("segment"))
 
 
 def _fit(points: DataFrame, segments: int, seed: int, acceptable_cost: float) -> KMeansModel:
     """The first acceptable clustering, or else the one with the most segments and the least cost."""
     attempts = {}
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=segments, weightCol="count", seed=seed + attempt, initSteps=4, maxIter=200, tol=1e-5).fit(points)
+        learner = KMeans(k=segments, weightCol="count", seed=seed + attempt, initSteps=4, maxIter=200, tol=1e-5)
+        model = learner.fit(points)
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         attempts[unused, model.summary.trainingCost] = model
         if not unused and model.summary.trainingCost <= acceptable_cost:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import exact
 from fieldtally.operators.components import connected_components
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup, tiled_join
-from fieldtally.sources.scratch import materialize
+from fieldtally.operators.partitioning import settle
+from fieldtally.operators.skew import Key
 
 CROWD_SIZE = 32
 
@@ -29,15 +31,15 @@ class CliqueGraph:
     """The graph over all nodes that share at least one group with another."""
 
     def __init__(self, memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> None:
-        sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-        self.shared = materialize(lookup(memberships, sizes, ["group"], "inner"))
+        sized = Groups.of(memberships, ["group"]).with_totals(size=F.count("*"), hub=F.min("node")).rows
+        self.shared = settle(sized.where("size > 1"))
         self._small = self.shared.where(F.col("size") < crowd_size).select("node", "group")
         self._crowded = self.shared.where(F.col("size") >= crowd_size).select("node", "group")
+        self._by_member, self._by_crowd = Key(self._crowded, "node"), Key(self._crowded, "group")
 
     def components(self) -> DataFrame:
         """Each ``node`` with its ``component``. One link per member is enough to connect a group."""
-        hubs = self.shared.groupBy("group").agg(F.min("node").alias("other"))
-        return connected_components(lookup(self.shared, hubs, ["group"], "inner").select("node", "other"))
+        return connected_components(self.shared.select("node", F.col("hub").alias("other")))
 
     def degrees(self) -> DataFrame:
         """Each ``node`` with its ``degree``, the number of different nodes it is linked to."""
@@ -54,15 +56,15 @@ class CliqueGraph:
         neighbours have at least k (Montresor, De Pellegrini and Miorandi, 2013). The values only
         fall, and stop at the core numbers.
         """
-        degrees = materialize(self.degrees())
+        degrees = settle(self.degrees())
         bounds, previous_total = degrees.withColumnRenamed("degree", "value"), None
         for passes in count(1):
             total = bounds.agg(F.sum("value")).first()[0]
             if total == previous_total:
                 break
             if passes % _PASSES_PER_SHORTCUT == 0:
-                bounds = materialize(self._lower_failing_chains(bounds))
-            bounds, previous_total = materialize(self._h_indices(bounds)), total
+                bounds = settle(self._lower_failing_chains(bounds))
+            bounds, previous_total = settle(self._h_indices(bounds)), total
         return degrees.join(bounds.withColumnRenamed("value", "core"), "node")
 
     def diffuse(self, scores: DataFrame, steps: int, own_share: float) -> DataFrame:
@@ -72,12 +74,13 @@ class CliqueGraph:
         neighbours' previous values, each counted once per shared group.
         """
         weights = self.shared.groupBy("node").agg(F.sum(F.col("size") - 1).alias("total_weight"))
-        nodes = materialize(weights.join(scores, "node"))
-        links = materialize(lookup(self._links, nodes, ["node"], "inner"))
+        nodes = settle(weights.join(scores, "node"))
+        links = settle(lookup(self._links, nodes, ["node"], "inner"))
         values = nodes.withColumn("value", F.col("score"))
         mean = F.sum("received") / F.col("total_weight")
+        by_sender = Key(links, "other")
         for step in range(1, steps + 1):
-            received = lookup(links, _as_other(values), ["other"], "inner").select(
+            received = lookup(links, _as_other(values), by_sender, "inner").select(
                 *nodes.columns, (F.col("weight") * F.col("value")).alias("received")
             )
             if self._has_crowds:
@@ -86,7 +89,7 @@ class CliqueGraph:
                 (own_share * F.col("score") + (1 - own_share) * mean).alias("value")
             )
             if self._has_crowds or step % _STEPS_PER_PLAN == 0:
-                values = materialize(values)
+                values = settle(values)
         return values.drop("total_weight")
 
     @cached_property
@@ -97,21 +100,21 @@ class CliqueGraph:
     def _links(self) -> DataFrame:
         """Links through small groups, in both directions; ``weight`` counts the groups."""
         pairs = self._small.join(self._small.withColumnRenamed("node", "other"), "group")
-        return materialize(pairs.where("node != other").groupBy("node", "other").agg(F.count("*").alias("weight")))
+        return settle(pairs.where("node != other").groupBy("node", "other").agg(F.count("*").alias("weight")))
 
     @cached_property
     def _circles(self) -> DataFrame:
         """The ``circle`` of each node in a crowd: all nodes that are in exactly the same crowds."""
         checksums = [F.sum(exact(F.xxhash64(F.lit(seed), "group"))).cast("string") for seed in (1, 2)]
-        return materialize(self._crowded.groupBy("node").agg(F.concat_ws("/", *checksums).alias("circle")))
+        return settle(self._crowded.groupBy("node").agg(F.concat_ws("/", *checksums).alias("circle")))
 
     @cached_property
     def _circle_links(self) -> DataFrame:
         """Circles that share a crowd, each with itself too. All their members are linked."""
         members = lookup(self._crowded, self._circles, ["node"], "inner")
-        circles = materialize(members.select("group", "circle").distinct())
+        circles = settle(members.select("group", "circle").distinct())
         pairs = tiled_join(circles, circles.withColumnRenamed("circle", "other_circle"), ["group"])
-        return materialize(pairs.select("circle", "other_circle").distinct())
+        return settle(pairs.select("circle", "other_circle").distinct())
 
     @cached_property
     def _direct_links(self) -> DataFrame:
@@ -120,13 +123,21 @@ class CliqueGraph:
         if not self._has_crowds:
             return links
         others = self._circles.withColumnsRenamed({"node": "other", "circle": "other_circle"})
-        placed = materialize(lookup(lookup(links, self._circles, ["node"]), others, ["other"], keys_like=links))
+        placed = settle(lookup(lookup(links, self._circles, ["node"]), others, Key(links, "other")))
         direct = lookup(placed, self._circle_links, ["circle", "other_circle"], "left_anti")
-        return materialize(direct.select("node", "other"))
+        return settle(direct.select("node", "other"))
+
+    @cached_property
+    def _by_neighbour(self) -> Key:
+        return Key(self._direct_links, "other")
+
+    @cached_property
+    def _by_circle(self) -> Key:
+        return Key(self._circles, "circle")
 
     def _neighbour_values(self, values: DataFrame) -> DataFrame:
         """For each ``node`` and ``value``, the number of its ``neighbours`` that have the value."""
-        seen = lookup(self._direct_links, _as_other(values), ["other"], "inner").select(
+        seen = lookup(self._direct_links, _as_other(values), self._by_neighbour, "inner").select(
             "node", "value", F.lit(1).alias("neighbours")
         )
         if self._has_crowds:
@@ -143,17 +154,14 @@ class CliqueGraph:
             .agg(F.sum("count").alias("count"))
         )
         itself = (F.col("value") == F.col("own_value")).cast("long")
-        return lookup(
-            members.withColumnRenamed("value", "own_value"), around, ["circle"], "inner", keys_like=self._circles
-        ).select("node", "value", (F.col("count") - itself).alias("neighbours"))
+        seen = lookup(members.withColumnRenamed("value", "own_value"), around, self._by_circle, "inner")
+        return seen.select("node", "value", (F.col("count") - itself).alias("neighbours"))
 
     def _received_from_crowds(self, values: DataFrame) -> DataFrame:
         """For each membership of a crowd, the sum of the other members' values as ``received``."""
-        members = lookup(self._crowded, values, ["node"], "inner")
-        totals = members.groupBy("group").agg(F.sum("value").alias("crowd_total"))
-        return lookup(members, totals, ["group"], "inner", keys_like=self._crowded).withColumn(
-            "received", F.col("crowd_total") - F.col("value")
-        )
+        members = lookup(self._crowded, values, self._by_member, "inner")
+        totals = members.groupBy("group").agg(F.sum("value").alias("total"))
+        return lookup(members, totals, self._by_crowd, "inner").withColumn("received", F.col("total") - F.col("value"))
 
     def _h_indices(self, bounds: DataFrame) -> DataFrame:
         # One row per distinct value, of which there are at most twice the root of the link count.
@@ -173,14 +181,14 @@ class CliqueGraph:
         """
         own = bounds.withColumnRenamed("value", "bound")
         support = F.sum(F.when(F.col("value") >= F.col("bound"), F.col("neighbours")).otherwise(0))
-        fragile = materialize(
+        fragile = settle(
             self._neighbour_values(bounds)
             .join(own.where("bound > 1"), "node")
             .groupBy("node", "bound")
             .agg(support.alias("support"))
             .where("support <= bound")
         )
-        from_fragile = materialize(lookup(self._direct_links, fragile.drop("support"), ["node"], "inner"))
+        from_fragile = settle(lookup(self._direct_links, fragile.drop("support"), ["node"], "inner"))
         between = lookup(from_fragile, fragile.withColumnRenamed("node", "other"), ["other", "bound"], "left_semi")
         chains = connected_components(between.select("node", "other"))
         failing = chains.join(fragile.where("support < bound"), "node").select("component").distinct()

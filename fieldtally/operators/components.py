@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup
-from fieldtally.sources.scratch import materialize
+from fieldtally.operators.partitioning import settle
+from fieldtally.operators.skew import Key
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     merges = []
     while not edges.isEmpty():
-        merged = materialize(_representatives(edges, seed=len(merges)))
+        merged = settle(_representatives(edges, seed=len(merges)))
         merges.append(merged)
         one_end = lookup(edges, merged, ["node"]).select(F.col("component").alias("node"), "other")
-        both_ends = lookup(one_end, merged.withColumnRenamed("node", "other"), ["other"], keys_like=edges)
+        both_ends = lookup(one_end, merged.withColumnRenamed("node", "other"), Key(edges, "other"))
         edges = _simplified(both_ends.select("node", F.col("component").alias("other")))
 
     labels = merges.pop() if merges else edges.withColumnRenamed("other", "component")
@@ -29,13 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = lookup(merged, later, ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return materialize(labels)
+    return settle(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Store each edge once, without loops."""
     ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return settle(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

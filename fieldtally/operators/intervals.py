@@ -1,63 +1,113 @@
-"""Overlaps among half-open intervals, found without pairing the intervals up.
+"""Overlaps among half-open intervals, found without a row for each pair.
 
-Inputs have one row per interval, with the columns ``owner``, ``id``, ``start`` and ``end``. Only
+Inputs have the columns ``owner``, ``id``, ``start`` and ``end``, and copies of a row count once. Only
 intervals of the same owner can overlap.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.functions.columns import is_true
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.ordering import OrderedGroups, max_before, sum_before
+from fieldtally.operators.ordering import OrderedGroups, max_before, sum_before, with_position
+from fieldtally.operators.skew import KeyOrColumns
 from fieldtally.sources.scratch import materialize
 
+# Up to this many intervals that hang together by overlaps are compared within one row.
+SMALL_CLUSTER = 32
 
-def with_uncovered_start(intervals: DataFrame) -> DataFrame:
+
+def with_uncovered_start(intervals: DataFrame, owner: KeyOrColumns = ("owner",)) -> DataFrame:
     """Add ``uncovered_start``, from where on no earlier interval covers this one.
 
     The stretches from there to ``end`` are disjoint and make up the union of an owner's intervals.
     """
-    ordered = OrderedGroups.of(intervals, ["owner"], ["start", "id"]).scan(covered_until=max_before("end"))
-    return ordered.rows.withColumn("uncovered_start", F.greatest("start", "covered_until")).drop("covered_until")
+    owners = Groups.of(intervals, owner).reduce(DataFrame.distinct)
+    ordered = OrderedGroups.within(owners, ["start", "id"]).scan(covered=max_before("end"))
+    return ordered.rows.withColumn("uncovered_start", F.greatest("start", "covered")).drop("covered")
 
 
-def overlap_summary(intervals: DataFrame) -> DataFrame:
+def overlap_summary(intervals: DataFrame, owner: KeyOrColumns = ("owner",)) -> DataFrame:
     """For each interval that overlaps others, their number ``overlaps`` and their ``least_id``.
 
-    In order of start, the later intervals that one overlaps form a range of positions. That range
-    is cut into aligned blocks of 1, 2, 4, ... positions, and each block is summarised once for all
-    who share it. The work is n log n even if all n intervals overlap each other.
+    One sort per owner drops the intervals that stand alone and settles the small clusters. Large
+    clusters and hot owners are left to a method whose work is n log n however many pairs overlap.
     """
-    ranges = materialize(_position_ranges(intervals))
+    owners = Groups.of(intervals, owner).reduce(DataFrame.distinct)
+    clustered = materialize(_in_clusters(owners.ordinary).where("members > 1"))
+    summary = _overlaps_by_comparison(clustered.where(F.col("members") <= SMALL_CLUSTER))
+    crowded = clustered.where(F.col("members") > SMALL_CLUSTER).select(intervals.columns)
+    if owners.hot is not None:
+        crowded = crowded.unionByName(owners.hot)
+    elif crowded.isEmpty():
+        return summary
+    return summary.unionByName(_overlaps_by_blocks(crowded))
+
+
+def _in_clusters(intervals: DataFrame) -> DataFrame:
+    """Add ``cluster``, the start of the unbroken stretch that holds an interval, and its ``members``."""
+    in_time = Window.partitionBy("owner").orderBy("start")
+    joins_on = is_true(F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"))
+    return (
+        intervals.withColumn("cluster", F.when(~joins_on, F.col("start")))
+        .withColumn("cluster", F.max("cluster").over(in_time))
+        .withColumn("members", F.count("*").over(Window.partitionBy("owner", "cluster")))
+    )
+
+
+def _overlaps_by_comparison(clustered: DataFrame) -> DataFrame:
+    def overlaps(other: Column) -> Column:
+        return (other["start"] < F.col("end")) & (F.col("start") < other["end"]) & (other["id"] != F.col("id"))
+
+    others = F.filter("members", overlaps)["id"]
+    return (
+        clustered.groupBy("owner", "cluster")
+        .agg(F.collect_list(F.struct("id", "start", "end")).alias("members"))
+        .select("owner", "members", F.inline("members"))
+        .select("owner", "id", F.size(others).cast("long").alias("overlaps"), F.array_min(others).alias("least_id"))
+    )
+
+
+def _overlaps_by_blocks(intervals: DataFrame) -> DataFrame:
+    """In order of start, the later intervals that one overlaps form a range of positions.
+
+    That range is cut into aligned blocks of 1, 2, 4, ... positions, and each block is summarised once
+    for all who share it. Ids are replaced by their ranks meanwhile, which are cheaper to aggregate.
+    """
+    ranked = with_position(intervals, ["id"], "rank")
+    ranges = materialize(_position_ranges(ranked))
     longest = ranges.agg(F.max(F.col("beyond") - F.col("position") - 1)).first()[0] or 1
     by_level = ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length() - 1))))
 
-    def block_of(position: Column) -> Column:
-        return F.call_function("shiftright", position, F.col("level"))
+    def block_of(position: str) -> Column:
+        return F.call_function("shiftright", F.col(position), F.col("level"))
 
     # A level supplies the blocks at either end of a range that no larger block covers.
-    first, beyond = block_of(F.col("position")) + 1, block_of(F.col("beyond"))
-    end_blocks = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1)))
-    covering = by_level.where(first < beyond).select("owner", "id", "level", F.explode(end_blocks).alias("block"))
-    inside = by_level.select("owner", "id", "level", block_of(F.col("position")).alias("block"))
+    first, beyond = block_of("position") + 1, block_of("beyond")
+    end_blocks = F.explode(F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))).alias("block")
+    covering = by_level.where(first < beyond).select("rank", "level", end_blocks).where("block IS NOT NULL")
+    inside = by_level.select("rank", "level", block_of("position").alias("block"))
 
     def meet(these: DataFrame, those: DataFrame) -> DataFrame:
-        blocks = those.groupBy("level", "block").agg(F.count("*").alias("overlaps"), F.min("id").alias("least_id"))
+        blocks = those.groupBy("level", "block").agg(F.count("*").alias("overlaps"), F.min("rank").alias("least"))
         return lookup(these, blocks, ["level", "block"], "inner")
 
-    return (
+    found = materialize(
         meet(covering, inside)
         .unionByName(meet(inside, covering))
-        .groupBy("owner", "id")
-        .agg(F.sum("overlaps").alias("overlaps"), F.min("least_id").alias("least_id"))
+        .groupBy("rank")
+        .agg(F.sum("overlaps").alias("overlaps"), F.min("least").alias("least"))
     )
+    ids = ranked.select(F.col("rank").alias("least"), F.col("id").alias("least_id"))
+    return lookup(found, ids, ["least"], "inner").join(ranked, "rank").select("owner", "id", "overlaps", "least_id")
 
 
-def _position_ranges(intervals: DataFrame) -> DataFrame:
+def _position_ranges(ranked: DataFrame) -> DataFrame:
     """Each interval's ``position`` by owner and start, and the first position ``beyond`` its end."""
-    edges = intervals.unpivot(["owner", "id"], ["start", "end"], "edge", "at").select(
-        "owner", "id", "at", (F.col("edge") == "start").cast("int").alias("opens")
+    edges = ranked.unpivot(["owner", "rank"], ["start", "end"], "edge", "at").select(
+        "owner", "rank", "at", (F.col("edge") == "start").cast("int").alias("opens")
     )
     # At the same moment ends come before starts, so intervals that only touch do not overlap.
-    counted = OrderedGroups.of(edges, [], ["owner", "at", "opens", "id"]).scan(opened=sum_before("opens"))
-    return counted.rows.groupBy("owner", "id").agg(F.min("opened").alias("position"), F.max("opened").alias("beyond"))
+    counted = OrderedGroups.of_all(edges, ["owner", "at", "opens", "rank"]).scan(opened=sum_before("opens"))
+    return counted.rows.groupBy("rank").agg(F.min("opened").alias("position"), F.max("opened").alias("beyond"))

@@ -1,49 +1,20 @@
 """Equi-joins that do not send a hot key to one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import all_of
+from fieldtally.operators.partitioning import is_small, shuffle_width, spread
+from fieldtally.operators.skew import Key, KeyOrColumns
 from fieldtally.sources.scratch import materialize
 
-# A key can be hot from this share of the rows on, so there are at most 1,000 hot keys. Lighter
-# skew is left to adaptive execution.
-HOT_SHARE = 0.001
-
-# A hot key is cut into pieces this many times smaller than a partition, so they fill them evenly.
-PIECES_PER_PARTITION = 16
-
 # Rows per side in one tile of a many-to-many join.
 TILE_ROWS = 2_000
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's limit for broadcasts."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def shuffle_width(frame: DataFrame) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    conf = frame.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(frame: DataFrame, parts: Column) -> Column:
-    """A number below ``parts`` that scatters rows evenly and is the same when a task is retried.
-
-    The number of the input partition is added, so exact copies of one row are dealt out too.
-    """
-    return F.pmod(F.xxhash64(*frame.columns) % parts + F.spark_partition_id(), parts).cast("int")
-
-
-def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
-) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
     """An inner, left, semi or anti join with one copy of ``keys``, where null may match null."""
     if not nulls_match:
         return left.join(right, list(keys), how)
@@ -53,60 +24,35 @@ def join_on(
 
 
 def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    nulls_match: bool = False,
-    keys_like: DataFrame | None = None,
+    facts: DataFrame, table: DataFrame, key: KeyOrColumns, how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``facts``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
+    """Join ``facts``, whose ``key`` may be skewed, to a ``table`` with one or a few rows per value.
 
-    If either side passes Spark's own size check, this is a plain join. Otherwise one pass over the
-    key columns finds the hot keys; each gets salts in proportion to its facts, and only its rows
-    of ``table`` are copied, once per salt. That pass reads ``keys_like`` if given: a frame with the
-    same hot keys that is cheaper to compute than ``facts``.
+    If either side passes Spark's own size check, or no value is hot, this is a plain join. Otherwise
+    each hot value gets salts in proportion to its facts, and only its rows of ``table`` are copied,
+    once per salt.
 
     A stream's keys are not known in advance. It gets the plain join, whose skewed partitions
     adaptive execution splits batch by batch.
     """
-    if facts.isStreaming or is_small(table) or is_small(facts):
-        return join_on(facts, table, keys, how, nulls_match)
-
-    fingerprint = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot = _salts_of_hot_keys(facts if keys_like is None else keys_like, fingerprint)
-    if not hot:
-        return join_on(facts, table, keys, how, nulls_match)
-
-    is_hot = fingerprint.isin(list(hot))
-    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[fingerprint]
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", F.when(is_hot, spread(facts, salts)).otherwise(0))
-    return join_on(salted, table.withColumn("_salt", every_salt), [*keys, "_salt"], how, nulls_match).drop("_salt")
+    key = Key.of(facts, key)
+    if facts.isStreaming or is_small(table) or is_small(facts) or not key.is_skewed:
+        return join_on(facts, table, key.columns, how, nulls_match)
+    salted = facts.withColumn("_salt", F.when(key.is_hot, spread(facts, key.pieces)).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), key.pieces - 1)))
+    return join_on(salted, copies, [*key.columns, "_salt"], how, nulls_match).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
-    """How many salts each hot key needs, from a frequent-items sketch of fixed size."""
-    frequent = F.call_function("approx_top_k", fingerprint, F.lit(math.ceil(1 / HOT_SHARE)))
-    candidates, total = rows.agg(frequent, F.count("*")).first()
-    piece = total / (PIECES_PER_PARTITION * shuffle_width(rows))
-    return {key: math.ceil(count / piece) for key, count in candidates if count > max(piece, HOT_SHARE * total)}
-
-
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
     The matches of a large key are cut into a grid of tiles with about ``tile_rows`` rows per side,
     and the tiles are joined in parallel. Both inputs are read twice, so they should be stored.
     """
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
+    fingerprint = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType) for key in keys]).alias("_key")
+    sides = left.select(fingerprint, F.lit(True).alias("_left")).union(right.select(fingerprint, F.lit(False)))
     grids = materialize(
-        sides.groupBy(*keys)
+        sides.groupBy("_key")
         .agg(
             F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
             F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
@@ -119,10 +65,10 @@ def tiled_join(
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.greatest(f"{axis}s", F.lit(1)).cast("int") for axis in (own, other))
         return (
-            lookup(side, grids, keys)
+            lookup(side.select("*", fingerprint), grids, ["_key"])
             .withColumn(own, spread(side, own_tiles))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_tiles - 1)))
-            .drop("_rows", "_columns")
+            .drop(*grids.columns)
             # A stated count stops adaptive execution from merging tiles for their small input.
             .repartition(shuffle_width(side), *keys, "_row", "_column")
         )

@@ -1,19 +1,23 @@
 """Running totals, positions and exact percentiles over groups of any size.
 
-A window function sorts each group in one task. Here the rows are range-partitioned into slices of
-even size instead, a large group spanning as many as it needs. Windows run within the slices, and
-one subtotal per slice carries the result from each slice into the next.
+A window function sorts each group in one task, which is right for all but the hot groups. Those are
+range-partitioned into slices of even size instead. Windows run within the slices, and one subtotal
+per slice carries the result from each slice into the next.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from fieldtally.functions.columns import ColumnOrName, as_column
+from fieldtally.functions.columns import ColumnOrName, as_column, place_in_partition
+from fieldtally.operators.groups import Groups, Step
 from fieldtally.operators.joins import join_on
+from fieldtally.operators.skew import Key, KeyOrColumns
 from fieldtally.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -33,6 +37,11 @@ class Total:
         """The aggregate of ``value`` over this total's part of ``window``."""
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, self.last_row))
 
+    def result(self, window: WindowSpec, carried: Column) -> Column:
+        """The total for a row of ``window``; ``carried`` is null unless its group has other parts."""
+        local = self.over(self.value, window)
+        return self.merge(carried, local) if self.last_row < 0 else F.coalesce(carried, local)
+
 
 def _add(first: Column, second: Column) -> Column:
     return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
@@ -58,58 +67,95 @@ def sum_of_group(value: ColumnOrName) -> Total:
     return Total(as_column(value), F.sum, _add, Window.unboundedFollowing)
 
 
+def min_of_group(value: ColumnOrName) -> Total:
+    """The least value on any row of the group."""
+    return Total(as_column(value), F.min, F.least, Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered within each group; create it with ``of``."""
+    """Rows grouped by ``key`` and ordered within each group; create it with one of the class methods.
 
-    sliced: DataFrame
-    keys: Sequence[str]
+    ``sliced`` holds the hot groups and ``whole`` the others; either may be absent. Rows that tie in
+    ``order`` share a slice, so it should be near unique.
+    """
+
+    whole: DataFrame | None
+    sliced: DataFrame | None
+    key: Key
     order: Sequence[ColumnOrName]
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
-        """Slice ``frame``. Rows that tie in ``order`` share a slice, so it should be near unique."""
-        sliced = frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        if not keys:
-            sliced, keys = sliced.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
-        # Range boundaries differ from one evaluation to the next, so the slices are fixed here.
-        return cls(materialize(sliced), keys, order)
+    def of(cls, frame: DataFrame, key: KeyOrColumns, order: Sequence[ColumnOrName]) -> "OrderedGroups":
+        """Group ``frame`` and order each group."""
+        return cls.within(Groups.of(frame, key), order)
+
+    @classmethod
+    def within(cls, groups: Groups, order: Sequence[ColumnOrName]) -> "OrderedGroups":
+        """Order groups that are already formed."""
+        key = groups.key
+        sliced = None if groups.hot is None else materialize(_in_slices(groups.hot, [*key.columns, *order]))
+        return cls(groups.ordinary.withColumn(_SLICE, key.fingerprint), sliced, key, order)
+
+    @classmethod
+    def of_all(cls, frame: DataFrame, order: Sequence[ColumnOrName]) -> "OrderedGroups":
+        """Order all of ``frame`` as one group."""
+        sliced = materialize(_in_slices(frame, order).withColumn(_ONLY_GROUP, F.lit(0)))
+        return cls(None, sliced, Key(sliced, _ONLY_GROUP), order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that ``scan`` has added."""
-        return self.sliced.drop(_SLICE, _ONLY_GROUP)
+        return self.reduce(lambda rows: rows)
+
+    def reduce(self, aggregation: Step) -> DataFrame:
+        """The result of an aggregation within the groups, for which only the hot ones are shuffled again."""
+        parts = [part.drop(_SLICE, _ONLY_GROUP) for part in (self.whole, self.sliced) if part is not None]
+        return reduce(DataFrame.unionByName, map(aggregation, parts))
 
     def scan(self, **totals: Total) -> "OrderedGroups":
         """Add one column per total. A further scan may use these columns."""
-        in_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        columns = {}
-        for name, total in totals.items():
-            carried, local = F.col(f"_carried_{name}"), total.over(total.value, in_slice)
-            columns[name] = total.merge(carried, local) if total.last_row < 0 else F.coalesce(carried, local)
-        # Only the first and last group of a slice can reach beyond it: two rows per slice at most.
-        carries = F.broadcast(self._carries(totals))
-        joined = join_on(self.sliced, carries, [_SLICE, *self.keys], "left", nulls_match=True)
-        return replace(self, sliced=joined.withColumns(columns).drop(*[f"_carried_{name}" for name in totals]))
+        part = [_SLICE, *self.key.columns]
+        in_part = Window.partitionBy(part).orderBy(*self.order)
+        whole, sliced = self.whole, self.sliced
+        if whole is not None:
+            whole = whole.withColumns({name: total.result(in_part, F.lit(None)) for name, total in totals.items()})
+        if sliced is not None:
+            # Only the first and last group of a slice can reach beyond it: two rows per slice at most.
+            carries = F.broadcast(self._carries(totals))
+            sliced = (
+                join_on(sliced, carries, part, "left", nulls_match=True)
+                .withColumns({name: total.result(in_part, F.col(f"_carried_{name}")) for name, total in totals.items()})
+                .drop(*[f"_carried_{name}" for name in totals])
+            )
+        return replace(self, whole=whole, sliced=sliced)
 
     def _carries(self, totals: Mapping[str, Total]) -> DataFrame:
         """For each part of a group that spans slices, the totals over its parts."""
-        subtotals = self.sliced.groupBy(_SLICE, *self.keys).agg(
+        subtotals = self.sliced.groupBy(_SLICE, *self.key.columns).agg(
             *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
         )
-        group = Window.partitionBy(*self.keys)
+        group = Window.partitionBy(self.key.columns)
         carried = [total.over(name, group.orderBy(_SLICE)).alias(f"_carried_{name}") for name, total in totals.items()]
         return (
-            subtotals.select(_SLICE, *self.keys, *carried, F.count("*").over(group).alias("_parts"))
+            subtotals.select(_SLICE, *self.key.columns, *carried, F.count("*").over(group).alias("_parts"))
             .where("_parts > 1")
             .drop("_parts")
         )
 
 
+def _in_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Number even ranges of ``order``. They differ from one evaluation to the next, so store the result."""
+    return frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+
+
 def with_position(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "sort_position") -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    numbered = OrderedGroups.of(frame, [], order).scan(**{name: count_before()}).rows
-    return numbered.withColumn(name, F.col(name) + 1)
+    """Number all rows from 1 in the given order, with one distributed sort."""
+    sliced = materialize(_in_slices(frame, order).sortWithinPartitions(*order).withColumn(name, place_in_partition()))
+    # One number per shuffle partition.
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return sliced.withColumn(name, F.lit(list(starts))[F.col(_SLICE)] + F.col(name)).drop(_SLICE)
 
 
 def first_of_each(
@@ -125,14 +171,18 @@ def first_of_each(
 
 
 def percentiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *others: Column
+    weighted: DataFrame, key: KeyOrColumns, value: str, percents: Mapping[str, int], *others: Column
 ) -> DataFrame:
-    """Exact percentiles per group, from one row per distinct value with its ``count``.
+    """Exact percentiles per group, from rows that each stand for ``count`` equal values.
 
     Percentile p of n values is the one at position ceiling(n * p / 100), so a median of an even
-    number is the lower middle value. ``others`` are further aggregates over the histogram.
+    number is the lower middle value. ``others`` are further aggregates over the weighted rows.
     """
-    ranked = OrderedGroups.of(histogram, keys, [value]).scan(
+
+    def histogram(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.drop("count").columns).agg(F.sum("count").alias("count"))
+
+    ranked = OrderedGroups.within(Groups.of(weighted, key).reduce(histogram), [value]).scan(
         _below=sum_before("count"), _all=sum_of_group("count")
     )
     reached = (F.col("_below") + F.col("count")) * 100
@@ -140,4 +190,4 @@ def percentiles(
         F.min(F.when(reached >= F.col("_all") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return ranked.rows.groupBy(*keys).agg(*others, *picks)
+    return ranked.reduce(lambda rows: rows.groupBy(ranked.key.columns).agg(*others, *picks))

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, floor_div, is_true
+from fieldtally.functions.columns import are_present, floor_div, is_true, with_parsed
 from fieldtally.functions.numbers import are_usable
 from fieldtally.functions.text import plain_name, tidy_id
 from fieldtally.functions.times import DAY, read_micros
 from fieldtally.operators.components import connected_components
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup, tiled_join
 from fieldtally.operators.similarity import close_pairs
+from fieldtally.operators.skew import Key
+from fieldtally.plans.register import by_job, of_registered_jobs
 from fieldtally.schemas import INVOICE, INVOICE_IDS
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.tables import distinct_jobs, read_table, read_tables
+from fieldtally.sources.tables import read_table, read_tables
+
+# What two invoices must have in common to be the same charge.
+_CHARGE = ["subcontractor_id", "billed_amount"]
 
 
 def duplicate_invoices(invoices: DataFrame) -> DataFrame:
@@ -21,17 +27,22 @@ def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     A message delivered twice counts twice, and the first, legitimate bill is part of the total.
     Rows without a job id form a group.
     """
+    numbered = are_present("invoice_id").alias("numbered")
+    bills = invoices.select("intervention_id", "subcontractor_id", "billed_amount", numbered)
+    return Groups.of(bills, by_job(invoices)).without_loners().reduce(_totals_per_job).rows.where("invoice_count > 1")
+
+
+def _totals_per_job(bills: DataFrame) -> DataFrame:
     # After the first step a job has one row per biller, so its list is never longer than the output.
     return (
-        invoices.groupBy("intervention_id", "subcontractor_id")
-        .agg(F.count("invoice_id").alias("invoice_count"), F.sum("billed_amount").alias("total_billed"))
+        bills.groupBy("intervention_id", "subcontractor_id")
+        .agg(F.count_if("numbered").alias("invoice_count"), F.sum("billed_amount").alias("total_billed"))
         .groupBy("intervention_id")
         .agg(
             F.sum("invoice_count").alias("invoice_count"),
             F.array_join(F.sort_array(F.collect_list("subcontractor_id")), ",").alias("subcontractor_ids"),
             F.sum("total_billed").alias("total_billed"),
         )
-        .where("invoice_count > 1")
     )
 
 
@@ -41,10 +52,14 @@ def explain_duplicates(invoices: DataFrame) -> DataFrame:
     ``redelivered`` rows are exact copies, ``revised`` ones other versions of the same invoice,
     ``rebilled`` ones further invoices of the same biller, and ``other_billers`` further companies.
     """
+    bills = invoices.where(are_present("invoice_id", "intervention_id")).select(INVOICE.names)
+    return Groups.of(bills, by_job(bills)).without_loners().reduce(_causes_per_job).rows
+
+
+def _causes_per_job(bills: DataFrame) -> DataFrame:
     # Each step removes one kind of repetition, so no step has to hold a job's distinct values.
     return (
-        invoices.where(are_present("invoice_id", "intervention_id"))
-        .groupBy(INVOICE.names)
+        bills.groupBy(INVOICE.names)
         .agg(F.count("*").alias("rows"))
         .groupBy(*INVOICE_IDS)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"))
@@ -67,42 +82,42 @@ def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_duplicates(read_table(spark, data_dir, "invoices"))
 
 
+def _recurring_charges(invoices: DataFrame, period: int) -> DataFrame:
+    """The bills whose biller charged the same amount for another job id, once per ``period`` of time.
+
+    Within a period as long as the reach of a match, only a bill's first and last time can decide one.
+    """
+    charges = invoices.where(are_present(*INVOICE_IDS) & are_usable("billed_amount")).select(
+        *INVOICE_IDS, "billed_amount", "billing_date", F.xxhash64(*_CHARGE).alias("charge")
+    )
+    recurring = Groups.of(charges, ["charge"]).without_loners(differing_in="intervention_id")
+    return (
+        with_parsed(recurring.rows, billed_at=read_micros("billing_date"))
+        .where(are_present("billed_at"))
+        .groupBy("invoice_id", "intervention_id", *_CHARGE, floor_div("billed_at", period).alias("period"))
+        .agg(F.min("billed_at").alias("first_at"), F.max("billed_at").alias("last_at"))
+    )
+
+
 def find_disguised_duplicates(invoices: DataFrame, within_days: int = 14) -> DataFrame:
     """Pairs of invoices that bill the same work under job ids that are nearly the same.
 
     The two have the same biller and amount and were issued at most ``within_days`` apart. Their
     job ids differ as written, but by at most one character once case and padding are ignored.
     """
-    charge = ["subcontractor_id", "billed_amount"]
     reach = within_days * DAY
-    dated = (
-        invoices.where(are_present(*INVOICE_IDS) & are_usable("billed_amount"))
-        .select(*INVOICE_IDS, "billed_amount", read_micros("billing_date").alias("billed_at"))
-        .where(are_present("billed_at"))
-    )
-    # Within a period as long as the reach, only a bill's first and last time can decide a match.
-    bills = materialize(
-        dated.groupBy(*INVOICE_IDS, "billed_amount", floor_div("billed_at", reach + 1).alias("period")).agg(
-            F.min("billed_at").alias("first_at"), F.max("billed_at").alias("last_at")
-        )
-    )
-    recurring = bills.groupBy(charge).count().where("count > 1")
-    spellings = (
-        lookup(bills, recurring, charge, "left_semi")
-        .select(*charge, F.col("intervention_id").alias("id"), tidy_id("intervention_id").alias("text"))
-        .distinct()
-    )
-    close = close_pairs(spellings, charge).withColumnsRenamed({"id_a": "intervention_id", "id_b": "other_job"})
+    bills = materialize(_recurring_charges(invoices, reach + 1))
+    spellings = bills.select(*_CHARGE, F.col("intervention_id").alias("id"), tidy_id("intervention_id").alias("text"))
+    close = close_pairs(spellings.distinct(), _CHARGE)
+    close = materialize(close.withColumnsRenamed({"id_a": "intervention_id", "id_b": "other_job"}))
 
     nearby_periods = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))
-    suspects = materialize(lookup(bills, close, [*charge, "intervention_id"], "inner").withColumn("period", nearby_periods))
-    others = bills.withColumnsRenamed(
-        {"invoice_id": "other_invoice", "intervention_id": "other_job", "first_at": "other_first", "last_at": "other_last"}
-    )
+    suspects = lookup(bills, close, [*_CHARGE, "intervention_id"], "inner").withColumn("period", nearby_periods)
+    others = bills.toDF("other_invoice", "other_job", *_CHARGE, "period", "other_first", "other_last")
     gap = F.greatest(F.col("first_at") - F.col("other_last"), F.col("other_first") - F.col("last_at"))
     in_order = F.col("invoice_id") < F.col("other_invoice")
     return (
-        tiled_join(suspects, others, [*charge, "other_job", "period"])
+        tiled_join(materialize(suspects), others, [*_CHARGE, "other_job", "period"])
         .where((gap <= reach) & (F.col("invoice_id") != F.col("other_invoice")))
         .select(
             "subcontractor_id",
@@ -128,29 +143,23 @@ def bundle_cases(invoices: DataFrame, interventions: DataFrame) -> DataFrame:
     and is named after its least invoice id.
     """
     named = invoices.where(F.col("invoice_id") != "").select("invoice_id", "intervention_id")
-    bills = materialize(lookup(named, distinct_jobs(interventions), ["intervention_id"], "left_semi").distinct())
+    sharing_a_job = Groups.of(named, by_job(invoices)).without_loners(differing_in="invoice_id")
+    sharing_a_number = Groups.of(named, Key(invoices, "invoice_id")).without_loners(differing_in="intervention_id")
+    sharing = materialize(sharing_a_job.rows.unionByName(sharing_a_number.rows).distinct())
+    bills = materialize(of_registered_jobs(sharing, interventions))
 
     # A job's bills belong together anyway. Only reused invoice numbers, which are rare, need a graph.
-    reused = (
-        bills.groupBy("invoice_id")
-        .agg(F.min("intervention_id").alias("other"), F.count("*").alias("jobs"))
-        .where("jobs > 1")
+    links = Groups.of(bills, ["invoice_id"]).with_totals(other=F.min("intervention_id")).rows
+    components = connected_components(links.select(F.col("intervention_id").alias("node"), "other"))
+    chained = Groups.of(components, ["component"]).with_totals(case_jobs=F.count("*")).rows
+    placed = lookup(bills, chained.withColumnRenamed("node", "intervention_id"), by_job(bills)).withColumns(
+        {"component": F.coalesce("component", "intervention_id"), "case_jobs": F.coalesce("case_jobs", F.lit(1))}
     )
-    links = lookup(bills, reused, ["invoice_id"], "inner").select(F.col("intervention_id").alias("node"), "other")
-    components = connected_components(links).withColumnRenamed("node", "intervention_id")
-
-    jobs = materialize(
-        bills.groupBy("intervention_id")
-        .agg(F.min("invoice_id").alias("least_invoice"), F.count("*").alias("bills"))
-        .join(components, "intervention_id", "left")
-        .where("bills > 1 OR component IS NOT NULL")
-        .withColumn("component", F.coalesce("component", "intervention_id"))
-    )
-    cases = jobs.groupBy("component").agg(
-        F.min("least_invoice").alias("case_id"), F.sum("bills").alias("case_bills"), F.count("*").alias("case_jobs")
-    )
-    return lookup(bills, lookup(jobs, cases, ["component"], "inner"), ["intervention_id"], "inner").select(
-        "invoice_id", "intervention_id", "case_id", "case_bills", "case_jobs"
+    return (
+        Groups.of(materialize(placed), ["component"])
+        .with_totals(case_id=F.min("invoice_id"), case_bills=F.count("*"))
+        .rows.where("case_bills > 1")
+        .select("invoice_id", "intervention_id", "case_id", "case_bills", "case_jobs")
     )
 
 

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, floor_div, is_true, sum_or_zero
+from fieldtally.functions.columns import are_present, floor_div, is_true, sum_or_zero, with_parsed
 from fieldtally.functions.numbers import are_positive, are_usable
 from fieldtally.functions.times import DAY, HOUR, SECOND, from_micros, iso_text, read_micros
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.intervals import overlap_summary, with_uncovered_start
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import OrderedGroups, max_before
-from fieldtally.sources.tables import distinct_jobs, read_table, read_tables
+from fieldtally.operators.skew import Key
+from fieldtally.plans.register import distinct_jobs
+from fieldtally.sources.tables import read_table, read_tables
 
 
 def compute_end_times(interventions: DataFrame) -> DataFrame:
@@ -56,23 +59,18 @@ def duration_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_abnormal_durations(*read_tables(spark, data_dir, "interventions", "intervention_types"))
 
 
-def _bookings(interventions: DataFrame) -> DataFrame:
-    """Each job that takes up a technician's time, as an interval in microseconds."""
-    return (
-        interventions.select(
-            F.col("technician_id").alias("owner"),
-            F.col("intervention_id").alias("id"),
-            read_micros("start_time").alias("start"),
-            read_micros("end_time").alias("end"),
-        )
-        .where(are_present("owner") & (F.col("end") > F.col("start")))
-        .distinct()
+def _bookings(interventions: DataFrame) -> tuple[DataFrame, Key]:
+    """The jobs that take up a technician's time, as intervals in microseconds, and the key of their owners."""
+    jobs = interventions.where(are_present("technician_id")).withColumnsRenamed(
+        {"technician_id": "owner", "intervention_id": "id"}
     )
+    timed = with_parsed(jobs, start=read_micros("start_time"), end=read_micros("end_time"))
+    return timed.where(F.col("end") > F.col("start")).select("owner", "id", "start", "end"), Key(jobs, "owner")
 
 
 def find_double_bookings(interventions: DataFrame) -> DataFrame:
     """The jobs that overlap others of the same technician, with their number and least id."""
-    return overlap_summary(_bookings(interventions)).select(
+    return overlap_summary(*_bookings(interventions)).select(
         F.col("id").alias("intervention_id"),
         F.col("owner").alias("technician_id"),
         F.col("overlaps").alias("overlapping_jobs"),
@@ -87,16 +85,16 @@ def technician_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hours(interventions: DataFrame) -> DataFrame:
     """Per technician and day, the hours booked and the clock time they cover; overlaps count once."""
-    midnight = F.col("day") * DAY
+    midnight, work_date = F.col("day") * DAY, F.date_from_unix_date(F.col("day").cast("int"))
 
     def hours_from(start: str) -> Column:
         within_day = F.least("end", midnight + DAY) - F.greatest(start, midnight)
         return F.sum(F.greatest(within_day, F.lit(0)).cast("double")) / HOUR
 
     return (
-        with_uncovered_start(_bookings(interventions))
+        with_uncovered_start(*_bookings(interventions))
         .withColumn("day", F.explode(F.sequence(floor_div("start", DAY), floor_div(F.col("end") - 1, DAY))))
-        .groupBy(F.col("owner").alias("technician_id"), F.date_from_unix_date(F.col("day").cast("int")).alias("work_date"))
+        .groupBy(F.col("owner").alias("technician_id"), work_date.alias("work_date"))
         .agg(
             F.count("*").alias("jobs"),
             hours_from("start").alias("booked_hours"),
@@ -117,33 +115,30 @@ def find_rework_chains(interventions: DataFrame, within_days: int = 14) -> DataF
     if that began at most ``within_days`` before it.
     """
     problem = ["subcontractor_id", "location", "intervention_type"]
-    visits = distinct_jobs(
-        interventions.where(F.col("status").isin("failed", "re_iterated"))
-        .withColumn("start", read_micros("start_time"))
-        .where(are_present(*problem, "start")),
-        *problem,
-        "status",
-        "start",
-        "real_duration",
+    troubled = interventions.where(F.col("status").isin("failed", "re_iterated") & are_present(*problem))
+    visits = (
+        with_parsed(troubled, start=read_micros("start_time"))
+        .where(are_present("start"))
+        .select("intervention_id", *problem, "status", "start", "real_duration")
     )
     visit = F.struct("start", "intervention_id")
     continues = is_true((F.col("status") == "re_iterated") & (F.col("start") - F.col("previous") <= within_days * DAY))
+    problems = Groups.of(visits, Key(troubled, *problem)).reduce(DataFrame.distinct)
     ordered = (
-        OrderedGroups.of(visits, problem, ["start", "intervention_id"])
+        OrderedGroups.within(problems, ["start", "intervention_id"])
         .scan(previous=max_before("start"))
         .scan(last_beginning=max_before(F.when(~continues, visit)))
     )
     first_job = F.when(continues, F.col("last_beginning")).otherwise(visit)["intervention_id"]
-    return (
-        ordered.rows.groupBy(first_job.alias("first_job"), *problem)
-        .agg(
+    extra_hours = F.when(continues & are_positive("real_duration"), F.col("real_duration"))
+    chains = ordered.reduce(
+        lambda rows: rows.groupBy(first_job.alias("first_job"), *problem).agg(
             F.max(visit)["intervention_id"].alias("last_job"),
             F.count("*").alias("visits"),
-            sum_or_zero(F.when(continues & are_positive("real_duration"), F.col("real_duration"))).alias("rework_hours"),
+            sum_or_zero(extra_hours).alias("rework_hours"),
         )
-        .where("visits > 1")
-        .select("first_job", "last_job", *problem, "visits", "rework_hours")
     )
+    return chains.where("visits > 1").select("first_job", "last_job", *problem, "visits", "rework_hours")
 
 
 def rework_chains(spark: SparkSession, data_dir: str) -> DataFrame:

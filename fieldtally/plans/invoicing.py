@@ -10,9 +10,10 @@ from fieldtally.functions.numbers import are_positive, price
 from fieldtally.functions.payloads import decode, encode
 from fieldtally.functions.text import as_digits, is_well_formed
 from fieldtally.operators.joins import lookup
+from fieldtally.plans.register import by_biller, distinct_jobs
 from fieldtally.schemas import ANOMALY_TYPES, INVOICE
 from fieldtally.sources.scratch import scratch_folder
-from fieldtally.sources.tables import distinct_jobs, read_table, read_tables
+from fieldtally.sources.tables import read_table, read_tables
 from fieldtally.sources.topics import FolderTopic, Topic
 
 # The share of jobs that get an injected anomaly, and the ranges of the factors that inflate them.
@@ -57,7 +58,7 @@ def contract_rates(subcontractors: DataFrame) -> DataFrame:
 def rated_jobs(interventions: DataFrame, subcontractors: DataFrame) -> DataFrame:
     """Each job once, with its company, its hours and the contract rate, if there is one."""
     jobs = distinct_jobs(interventions, "subcontractor_id", "real_duration")
-    return lookup(jobs, contract_rates(subcontractors), ["subcontractor_id"], keys_like=interventions)
+    return lookup(jobs, contract_rates(subcontractors), by_biller(interventions))
 
 
 def draft_columns(billing_date: Column) -> dict[str, Column]:

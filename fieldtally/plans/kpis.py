@@ -13,9 +13,10 @@ from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
 from fieldtally.functions.times import read_time
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.merging import add_up, merge_into
+from fieldtally.plans.register import by_job, distinct_jobs
 from fieldtally.schemas import COUNT, INVOICE, NUMBER, SUBCONTRACTOR_KPIS, TEXT, record
 from fieldtally.sources.incremental import Batch, IncrementalTable
-from fieldtally.sources.tables import distinct_jobs, read_tables
+from fieldtally.sources.tables import read_tables
 
 # What is stored to keep the KPIs current. Unlike a mean, each of these can simply be added to.
 _KPI_TOTALS = record(
@@ -113,33 +114,28 @@ def kpi_cube(
         "intervention_id",
         "subcontractor_id",
         F.when(read_time("billing_date").isNotNull(), F.substring("billing_date", 1, 7)).alias("billing_month"),
-        rules.flagged().alias("flagged"),
+        F.lit(1).alias("records"),
+        rules.flagged().cast("int").alias("anomaly_count"),
         cents("billed_amount").alias("billed_cents"),
     )
-    # The eight groupings and the distinct count multiply rows, so they start from these few.
+    biller, kind, month = "subcontractor_id", "intervention_type", "billing_month"
+    totals = [sum_or_zero(name).alias(name) for name in ("records", "anomaly_count", "billed_cents")]
+    # Once a biller has one row per subtotal of type and month, counting rows counts distinct billers.
     per_biller = (
-        lookup(bills, distinct_jobs(interventions, "intervention_type"), ["intervention_id"])
-        .groupBy("subcontractor_id", "intervention_type", "billing_month")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("flagged").alias("anomaly_count"),
-            F.sum("billed_cents").alias("billed_cents"),
-        )
+        lookup(bills, distinct_jobs(interventions, kind), by_job(invoices))
+        .groupBy(biller, kind, month)
+        .agg(*totals)
+        .repartition(biller)
+        .groupingSets([[biller, kind, month], [biller, kind], [biller, month], [biller]], biller, kind, month)
+        .agg(F.grouping_id().cast("int").alias("level"), *totals)
     )
+    # A biller is in one zone only, so the zones' counts of billers add up.
+    cell = ["level", kind, month]
     return (
-        lookup(per_biller, subcontractors.select("subcontractor_id", "zone"), ["subcontractor_id"], keys_like=bills)
-        .cube("zone", "intervention_type", "billing_month")
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("records").alias("records"),
-            F.count_distinct("subcontractor_id").alias("billers"),
-            F.sum("anomaly_count").alias("anomaly_count"),
-            sum_or_zero("billed_cents").alias("billed_cents"),
-        )
-        .select(
-            "total_level", "zone", "intervention_type", "billing_month",
-            "records", "billers", "anomaly_count", "billed_cents",
-        )
+        per_biller.join(subcontractors.select(biller, "zone"), biller, "left")
+        .groupingSets([["zone", *cell], cell], "zone", *cell)
+        .agg((F.col("level") + 4 * F.grouping("zone")).alias("total_level"), F.count(biller).alias("billers"), *totals)
+        .select("total_level", "zone", kind, month, "records", "billers", "anomaly_count", "billed_cents")
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_day
-from fieldtally.operators.joins import lookup, shuffle_width, spread
+from fieldtally.operators.joins import lookup
+from fieldtally.operators.partitioning import shuffle_width, spread
 from fieldtally.schemas import DAY, record
 from fieldtally.sources.lake import DAY_COLUMN, HISTORY_TABLE, Lake
 from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope

@@ -9,28 +9,43 @@ from pyspark.sql import functions as F
 from fieldtally.functions.columns import are_present
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.operators.cliques import CliqueGraph
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup, tiled_join
+from fieldtally.plans.register import by_job, distinct_jobs, of_registered_jobs
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.tables import distinct_jobs, read_tables
+from fieldtally.sources.tables import read_tables
 
+_CLAIM = ["subcontractor_id", "intervention_id"]
 
-def _billed_jobs(invoices: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Each biller (``node``) once with each of ``jobs`` (``group``) that it billed."""
-    claims = invoices.where(are_present("subcontractor_id", "intervention_id")).select("subcontractor_id", "intervention_id")
-    registered = lookup(claims.distinct(), jobs, ["intervention_id"], "inner", keys_like=claims)
-    return materialize(registered.withColumnsRenamed({"subcontractor_id": "node", "intervention_id": "group"}))
+
+def _claims(invoices: DataFrame) -> Groups:
+    """The biller of every invoice, grouped by the job billed."""
+    named = invoices.where(are_present(*_CLAIM))
+    return Groups.of(named.select(_CLAIM), by_job(named))
+
+
+def _graph_of(claims: Groups, interventions: DataFrame) -> CliqueGraph:
+    contested = claims.without_loners(differing_in="subcontractor_id").reduce(DataFrame.distinct)
+    jobs = interventions.withColumnRenamed("subcontractor_id", "done_by")
+    shared = materialize(of_registered_jobs(materialize(contested.rows), jobs, "done_by"))
+    return CliqueGraph(shared.withColumnsRenamed({"subcontractor_id": "node", "intervention_id": "group"}))
 
 
 def billing_graph(invoices: DataFrame, interventions: DataFrame) -> CliqueGraph:
     """The graph of the subcontractors that share a job with another."""
-    return CliqueGraph(_billed_jobs(invoices, distinct_jobs(interventions)))
+    return _graph_of(_claims(invoices), interventions)
 
 
 def find_co_billers(invoices: DataFrame, interventions: DataFrame) -> DataFrame:
     """Every linked pair: its shared jobs, who really did them, and their share of the pair's jobs."""
-    billed = _billed_jobs(invoices, distinct_jobs(interventions.withColumnRenamed("subcontractor_id", "done_by"), "done_by"))
-    job_counts = billed.groupBy("node").agg(F.count("*").alias("jobs"))
-    shared = materialize(lookup(CliqueGraph(billed).shared, job_counts, ["node"], "inner"))
+    claims = _claims(invoices)
+    job_counts = (
+        claims.reduce(DataFrame.distinct)
+        .join(distinct_jobs(interventions), "left_semi")
+        .rows.groupBy(F.col("subcontractor_id").alias("node"))
+        .agg(F.count("*").alias("jobs"))
+    )
+    shared = materialize(lookup(_graph_of(claims, interventions).shared, job_counts, ["node"], "inner"))
     first = shared.select("group", "done_by", F.col("node").alias("subcontractor_a"), F.col("jobs").alias("jobs_a"))
     second = shared.select("group", F.col("node").alias("subcontractor_b"), F.col("jobs").alias("jobs_b"))
     return (
@@ -53,11 +68,10 @@ def co_billing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_rings(graph: CliqueGraph) -> DataFrame:
     """Each linked subcontractor with its ring, named after its least member, and its partners."""
-    members = graph.components()
-    rings = members.groupBy("component").agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
     return (
-        lookup(members, rings, ["component"], "inner")
-        .join(graph.degrees(), "node")
+        Groups.of(graph.components(), ["component"])
+        .with_totals(ring_id=F.min("node"), ring_size=F.count("*"))
+        .rows.join(graph.degrees(), "node")
         .select(F.col("node").alias("subcontractor_id"), "ring_id", "ring_size", F.col("degree").alias("partners"))
     )
 

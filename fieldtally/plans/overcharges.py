@@ -15,9 +15,11 @@ from fieldtally.operators.ordering import (
     sum_before,
     sum_of_group,
 )
+from fieldtally.operators.skew import Key
+from fieldtally.plans.register import by_biller, by_job, distinct_jobs
 from fieldtally.schemas import HOURS_AND_RATES, INVOICE, INVOICE_IDS
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.tables import distinct_jobs, read_table, read_tables
+from fieldtally.sources.tables import read_table, read_tables
 
 
 def _overcharge_cents() -> Column:
@@ -100,7 +102,7 @@ def rank_overchargers(invoices: DataFrame) -> DataFrame:
         .groupBy("subcontractor_id")
         .agg(F.sum(_overcharge_cents()).alias("overcharge_cents"))
     )
-    ranked = OrderedGroups.of(per_biller, [], [F.desc("overcharge_cents"), "subcontractor_id"]).scan(
+    ranked = OrderedGroups.of_all(per_biller, [F.desc("overcharge_cents"), "subcontractor_id"]).scan(
         ahead=count_before(), cents_ahead=sum_before("overcharge_cents"), all_cents=sum_of_group("overcharge_cents")
     )
     return ranked.rows.select(
@@ -125,23 +127,20 @@ def find_peer_outliers(
     count of each amount rather than from the invoices themselves.
     """
     peers = ["intervention_type", "zone"]
-    amounts = invoices.where(are_usable("billed_amount")).select(*INVOICE_IDS, cents("billed_amount").alias("billed_cents"))
+    amounts = invoices.where(are_usable("billed_amount")).withColumn("billed_cents", cents("billed_amount"))
     zones = subcontractors.select("subcontractor_id", "zone").where(are_present("zone"))
     types = distinct_jobs(interventions.where(are_present("intervention_type")), "intervention_type")
-    zoned = lookup(amounts, zones, ["subcontractor_id"], "inner")
-    bills = materialize(lookup(zoned, types, ["intervention_id"], "inner", keys_like=amounts))
+    zoned = lookup(amounts.select(*INVOICE_IDS, "billed_cents"), zones, by_biller(invoices), "inner")
+    bills = materialize(lookup(zoned, types, by_job(invoices), "inner"))
 
     histogram = materialize(bills.groupBy(*peers, "billed_cents").count())
-    medians = percentiles(histogram, peers, "billed_cents", {"median_cents": 50})
+    peer_group = Key(histogram, *peers)
+    medians = percentiles(histogram, peer_group, "billed_cents", {"median_cents": 50})
     above_median = F.col("billed_cents") - F.col("median_cents")
-    distances = (
-        lookup(histogram, medians, peers, "inner")
-        .groupBy(*peers, "median_cents", F.abs(above_median).alias("distance"))
-        .agg(F.sum("count").alias("count"))
-    )
-    norms = materialize(
-        percentiles(distances, [*peers, "median_cents"], "distance", {"deviation_cents": 50}).where("deviation_cents > 0")
-    )
+    distances = lookup(histogram, medians, peer_group, "inner").withColumn("distance", F.abs(above_median))
+    median = F.max("median_cents").alias("median_cents")
+    norms = percentiles(distances, peer_group, "distance", {"deviation_cents": 50}, median)
+    norms = materialize(norms.where("deviation_cents > 0"))
     return (
         lookup(bills, norms, peers, "inner")
         .where(above_median > deviations * F.col("deviation_cents"))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present
+from fieldtally.functions.columns import are_present, is_true
 from fieldtally.functions.numbers import are_usable, cents
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_time
-from fieldtally.operators.joins import lookup
+from fieldtally.operators.groups import Groups
+from fieldtally.operators.ordering import OrderedGroups, max_before, min_of_group
+from fieldtally.plans.register import by_job, distinct_jobs
 from fieldtally.schemas import INVOICE, INVOICE_IDS
-from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
-from fieldtally.sources.tables import distinct_jobs, read_tables
+from fieldtally.sources.scratch import scratch_folder, scratch_scope
+from fieldtally.sources.tables import read_tables
 from fieldtally.sources.versions import Versions
 
 
@@ -26,43 +28,30 @@ def decide_payments(invoices: DataFrame, interventions: DataFrame, rules: Rules
     - ``hold``: a scoring rule flags it;
     - ``pay``.
     """
-    bill = ["invoice_id", "intervention_id"]
-    rows = materialize(
-        invoices.select(INVOICE.names)
-        .distinct()
-        .withColumn("billed_at", read_time("billing_date"))
-        .withColumn("valid", are_present(*INVOICE_IDS, "billed_at") & are_usable("billed_amount"))
+    rows = invoices.select(
+        *INVOICE.names, read_time("billing_date").alias("billed_at"), F.hash(*INVOICE.names).alias("tie_break")
     )
-    # Only bills with several versions, and below only jobs with several claims, are joined back.
-    revisions = (
-        rows.where("valid")
-        .groupBy(bill)
-        .agg(F.max("billed_at").alias("revised_at"), F.min("billed_at").alias("issued_at"))
-        .where("revised_at > issued_at")
+    jobs = (
+        Groups.of(rows, by_job(invoices))
+        .reduce(DataFrame.distinct)
+        .join(distinct_jobs(interventions, F.col("subcontractor_id").alias("done_by")), "left")
     )
-    jobs = distinct_jobs(interventions, "subcontractor_id").withColumnRenamed("subcontractor_id", "done_by")
+
+    valid = are_present(*INVOICE_IDS, "billed_at") & are_usable("billed_amount")
+    superseded = (F.col("latest.invoice_id") == F.col("invoice_id")) & (F.col("latest.billed_at") > F.col("billed_at"))
     refusal = (
-        F.when(~F.col("valid"), "invalid")
-        .when(F.col("billed_at") < F.col("revised_at"), "superseded")
-        .when(~F.col("subcontractor_id").eqNullSafe(F.col("done_by")), "no_job")
-    )
-    screened = materialize(
-        lookup(lookup(rows, revisions, bill), jobs, ["intervention_id"], keys_like=rows).select(
-            *INVOICE.names, "billed_at", refusal.alias("refusal")
-        )
+        F.when(~valid, "invalid")
+        .when(superseded, "superseded")
+        .when(~is_true(F.col("subcontractor_id") == F.col("done_by")), "no_job")
     )
-
     claim = F.struct("billed_at", *INVOICE.names)
-    contested = (
-        screened.where("refusal IS NULL")
-        .groupBy("intervention_id")
-        .agg(F.min(claim).alias("first_claim"), F.count("*").alias("claims"))
-        .where("claims > 1")
-    )
     outcome = F.when(claim > F.col("first_claim"), "duplicate").when(rules.flagged(), "hold").otherwise("pay")
+    # An invoice's versions are put newest first, so any later one is the greatest version seen so far.
     return (
-        lookup(screened, contested, ["intervention_id"])
-        .select(*INVOICE.names, F.coalesce("refusal", outcome).alias("decision"))
+        OrderedGroups.within(jobs, ["invoice_id", F.desc("billed_at"), "tie_break"])
+        .scan(latest=max_before(F.when(valid, F.struct("invoice_id", "billed_at"))))
+        .scan(first_claim=min_of_group(F.when(refusal.isNull(), claim)))
+        .rows.select(*INVOICE.names, F.coalesce(refusal, outcome).alias("decision"))
         .withColumn("payable_cents", F.when(F.col("decision") == "pay", cents("billed_amount")).otherwise(0))
     )
 
@@ -72,8 +61,7 @@ def run_payments(
 ) -> None:
     """Write the invoices to pay to table ``pay``, and the held and refused ones to ``withheld``."""
     with scratch_scope():
-        decided = materialize(decide_payments(invoices, interventions, rules))
-        output.write({"pay": decided.where("decision = 'pay'"), "withheld": decided.where("decision != 'pay'")})
+        output.split(decide_payments(invoices, interventions, rules), F.col("decision") == "pay", "pay", "withheld")
 
 
 def payment_run(spark: SparkSession, data_dir: str) -> DataFrame:

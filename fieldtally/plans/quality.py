@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtally.functions.columns import all_of
+from fieldtally.functions.columns import all_of, with_parsed
 from fieldtally.functions.numbers import are_usable
 from fieldtally.functions.payloads import field_types
 from fieldtally.functions.text import is_well_formed
@@ -32,7 +32,8 @@ def with_problems(invoices: DataFrame) -> DataFrame:
         "bad_date": read_time("billing_date").isNull(),
         "bad_label": ~F.col("anomaly_type").isin(*ANOMALY_TYPES),
     }
-    return invoices.withColumn("problems", F.concat_ws(",", *[F.when(failed, name) for name, failed in failures.items()]))
+    problems = [F.when(failed, name) for name, failed in failures.items()]
+    return with_parsed(invoices, problems=F.concat_ws(",", *problems))
 
 
 def separate_invalid(invoices: DataFrame, output: Versions) -> None:
@@ -95,15 +96,15 @@ def find_offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
             (F.count("*") > F.max("msg_offset") - F.min("msg_offset")).alias("complete"),
         )
     )
-    singles = offsets.join(blocks.where("NOT complete"), [*partition, "block"], "left_semi").select(
-        *partition, F.col("msg_offset").alias("first"), F.col("msg_offset").alias("last"), "received_at"
+    in_block = Window.partitionBy(*partition, "block").orderBy("msg_offset")
+    within_blocks = offsets.join(blocks.where("NOT complete"), [*partition, "block"], "left_semi").withColumns(
+        {"first": F.col("msg_offset"), "previous": F.lag("msg_offset").over(in_block)}
     )
-    stretches = blocks.where("complete").select(singles.columns).unionByName(singles)
+    between_blocks = OrderedGroups.of(blocks, partition, ["first"]).scan(previous=max_before("last")).rows
     missing = F.col("first") - F.col("previous") - 1
     return (
-        OrderedGroups.of(stretches, partition, ["first"])
-        .scan(previous=max_before("last"))
-        .rows.where(missing > 0)
+        within_blocks.unionByName(between_blocks, allowMissingColumns=True)
+        .where(missing > 0)
         .select(
             *partition,
             (F.col("previous") + 1).alias("first_missing"),

@@ -12,10 +12,11 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_date, read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.merging import Combiner, keep_first, merge_into
+from fieldtally.plans.register import by_job, distinct_jobs
 from fieldtally.schemas import COUNT, DAY, INVOICE_IDS, NUMBER, TEXT, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
-from fieldtally.sources.tables import distinct_jobs, read_tables
+from fieldtally.sources.tables import read_tables
 
 _VERSION = record(subcontractor_id=TEXT, valid_from=DAY, contract_rate=NUMBER, renewal_id=COUNT)
 _PERIOD = record(subcontractor_id=TEXT, valid_from=DAY, valid_to=DAY, contract_rate=NUMBER)
@@ -113,7 +114,7 @@ def audit_rates(
     charges = invoices.where(are_present("subcontractor_id") & are_usable("rate_applied")).select(
         *INVOICE_IDS, "rate_applied", is_true(rules.wrong_rate()).alias("caught_by_rule")
     )
-    dated = materialize(lookup(charges, dated_jobs.where(are_present("work_date")), ["intervention_id"], "inner"))
+    dated = materialize(lookup(charges, dated_jobs.where(are_present("work_date")), by_job(invoices), "inner"))
     return (
         lookup(dated, rates_in_force(dated, subcontractors, renewals), ["subcontractor_id", "work_date"], "inner")
         .where(rules.wrong_rate(agreed="rate_in_force"))
@@ -123,4 +124,5 @@ def audit_rates(
 
 def contract_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices that charge too much against the rate of the day."""
-    return audit_rates(*read_tables(spark, data_dir, "invoices", "interventions", "subcontractors", "contract_renewals"))
+    tables = read_tables(spark, data_dir, "invoices", "interventions", "subcontractors", "contract_renewals")
+    return audit_rates(*tables)

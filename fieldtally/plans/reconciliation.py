@@ -9,11 +9,14 @@ from fieldtally.functions.columns import are_present, is_true, sum_or_zero
 from fieldtally.functions.numbers import are_positive, are_usable, cents
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import HOUR, read_day, read_micros, read_time
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import percentiles
 from fieldtally.plans.invoicing import contract_rates, with_contract
+from fieldtally.plans.register import by_job, distinct_jobs
 from fieldtally.schemas import INVOICE, INVOICE_IDS
-from fieldtally.sources.tables import distinct_jobs, read_tables
+from fieldtally.sources.scratch import materialize
+from fieldtally.sources.tables import read_tables
 
 JOB_STATUSES = ("completed", "failed", "re_iterated")
 
@@ -31,13 +34,12 @@ def match_to_jobs(
     else did the job), ``billed_early`` (before the job ended) and ``matched``.
     """
     bills = invoices.select(*INVOICE_IDS, "billed_duration", read_time("billing_date").alias("billed_at"))
-    jobs = interventions.select(
-        "intervention_id",
+    jobs = distinct_jobs(
+        interventions,
         F.col("subcontractor_id").alias("done_by"),
         F.col("real_duration").alias("job_hours"),
         read_time("end_time").alias("ended_at"),
-        F.lit(True).alias("registered"),
-    ).distinct()
+    ).withColumn("registered", F.lit(True))
     verdict = (
         F.when(F.col("registered").isNull(), "no_job")
         .when(~F.col("has_contract"), "no_contract")
@@ -46,8 +48,9 @@ def match_to_jobs(
         .otherwise("matched")
     )
     contracted = with_contract(bills, subcontractors.select("subcontractor_id"))
-    return lookup(contracted, jobs, ["intervention_id"], keys_like=bills).select(
-        *INVOICE_IDS, verdict.alias("verdict"), "job_hours", rules.overbilling(worked="job_hours").alias("over_job_hours")
+    over_job_hours = rules.overbilling(worked="job_hours")
+    return lookup(contracted, jobs, by_job(invoices)).select(
+        *INVOICE_IDS, verdict.alias("verdict"), "job_hours", over_job_hours.alias("over_job_hours")
     )
 
 
@@ -63,10 +66,11 @@ def accrue_unbilled(
     age = F.datediff(F.lit(closing_date), read_day("end_time"))
     band = F.when(age <= RECENT_DAYS, "recent").when(age <= DUE_DAYS, "due").when(age > DUE_DAYS, "overdue")
     jobs = distinct_jobs(interventions, "subcontractor_id", "end_time", "real_duration")
+    billed = invoices.select("intervention_id").distinct().withColumn("billed", F.lit(True))
     hours = F.when(are_positive("real_duration"), F.col("real_duration"))
     # Both sides are reduced to distinct keys first, so neither join can meet a hot one.
     return (
-        jobs.join(invoices.select("intervention_id", F.lit(True).alias("billed")).distinct(), "intervention_id", "left")
+        jobs.join(billed, "intervention_id", "left")
         .where("billed IS NULL")
         .groupBy("subcontractor_id", F.coalesce(band, F.lit("unknown")).alias("age_band"))
         .agg(F.count("*").alias("jobs"), sum_or_zero(hours).alias("unbilled_hours"))
@@ -83,19 +87,17 @@ def unbilled_work_accruals(spark: SparkSession, data_dir: str, closing_date: dat
 
 def billed_by_status(invoices: DataFrame, interventions: DataFrame) -> DataFrame:
     """What each biller charged for completed, failed and repeated jobs; exact copies count once."""
-    bills = (
-        invoices.where(are_usable("billed_amount") & are_present("intervention_id"))
-        .select(INVOICE.names)
-        .distinct()
-        .select("intervention_id", "subcontractor_id", cents("billed_amount").alias("cents"))
-    )
+    priced = invoices.where(are_usable("billed_amount") & are_present("intervention_id")).select(INVOICE.names)
     status = F.col("status")
 
     def cents_if(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("cents")))
 
     return (
-        lookup(bills, distinct_jobs(interventions, "status"), ["intervention_id"], "inner", keys_like=invoices)
+        Groups.of(priced, by_job(priced))
+        .reduce(DataFrame.distinct)
+        .join(distinct_jobs(interventions, "status"), "inner")
+        .rows.withColumn("cents", cents("billed_amount"))
         .groupBy("subcontractor_id")
         .agg(
             F.count("*").alias("bills"),
@@ -114,14 +116,14 @@ def failed_work_billed(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_delays(invoices: DataFrame, interventions: DataFrame) -> DataFrame:
     """Exact percentiles of the hours from a job's end to its first invoice, per company."""
     first_bills = invoices.groupBy("intervention_id").agg(F.min(read_micros("billing_date")).alias("billed_at"))
-    jobs = distinct_jobs(interventions.withColumn("ended_at", read_micros("end_time")), "subcontractor_id", "ended_at")
-    delays = (
+    jobs = distinct_jobs(interventions, "subcontractor_id", read_micros("end_time").alias("ended_at"))
+    delays = materialize(
         jobs.join(first_bills, "intervention_id")
         .select("subcontractor_id", ((F.col("billed_at") - F.col("ended_at")) / HOUR).alias("delay"))
         .where(are_present("delay"))
     )
     return percentiles(
-        delays.groupBy("subcontractor_id", "delay").count(),
+        delays.withColumn("count", F.lit(1)),
         ["subcontractor_id"],
         "delay",
         {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99},

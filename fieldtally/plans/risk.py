@@ -9,13 +9,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, exact
+from fieldtally.functions.columns import are_present, exact, with_parsed
 from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
 from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import first_of_each
+from fieldtally.operators.skew import Key
+from fieldtally.plans.register import by_job, distinct_jobs
 from fieldtally.sources.scratch import materialize
-from fieldtally.sources.tables import distinct_jobs, read_table, read_tables
+from fieldtally.sources.tables import read_table, read_tables
 
 PATTERN_ATTRIBUTES = ("subcontractor_id", "technician_id", "location", "intervention_type", "status")
 
@@ -25,7 +27,7 @@ MIN_PRIOR_WEIGHT = 0.1
 
 def _daily_counts(invoices: DataFrame, rules: Rules) -> DataFrame:
     return (
-        invoices.withColumn("billing_day", read_day("billing_date"))
+        with_parsed(invoices, billing_day=read_day("billing_date"))
         .where(are_present("subcontractor_id", "billing_day"))
         .groupBy("subcontractor_id", "billing_day")
         .agg(
@@ -132,7 +134,7 @@ def find_risk_patterns(
     bills = invoices.select("intervention_id", "subcontractor_id", rules.flagged().alias("flagged"))
     jobs = distinct_jobs(interventions, *PATTERN_ATTRIBUTES[1:])
     cells = materialize(
-        lookup(bills, jobs, ["intervention_id"], "inner")
+        lookup(bills, jobs, by_job(invoices), "inner")
         .groupBy(*PATTERN_ATTRIBUTES)
         .agg(F.count("*").alias("records"), F.count_if("flagged").alias("anomaly_count"))
     )
@@ -149,7 +151,7 @@ def find_risk_patterns(
     blanked = cells
     for name in PATTERN_ATTRIBUTES:
         kept = frequent.where(F.col("attribute") == name).select(F.col("value").alias(name), "value")
-        blanked = lookup(blanked, kept, [name], keys_like=cells).drop(name).withColumnRenamed("value", name)
+        blanked = lookup(blanked, kept, Key(cells, name)).drop(name).withColumnRenamed("value", name)
 
     patterns = [
         F.when(

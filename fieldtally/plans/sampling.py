@@ -48,7 +48,7 @@ def sample_by_amount(invoices: DataFrame, points: int = 200) -> DataFrame:
         .agg(cents(F.max("billed_amount")).alias("billed_cents"))
         .where("billed_cents > 0")
     )
-    laid_out = OrderedGroups.of(amounts, [], ["invoice_id"]).scan(
+    laid_out = OrderedGroups.of_all(amounts, ["invoice_id"]).scan(
         cents_before=sum_before("billed_cents"), total=sum_of_group("billed_cents")
     )
 

@@ -161,7 +161,7 @@ def best_thresholds(invoices: DataFrame) -> DataFrame:
         ratio_for("overbilling", "billed_duration", "real_duration"),
         ratio_for("wrong_rate", "rate_applied", "contract_rate"),
     )
-    candidates = (
+    candidates = materialize(
         invoices.select(F.inline(both_rules))
         .where(are_present("threshold"))
         .groupBy("rule_name", "threshold")

@@ -29,6 +29,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has an entry that Spark would read, that is, one not hidden by its name."""
+    system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    return len(system.globStatus(pattern)) > 0
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     system, location = _locate(spark, path)

@@ -42,7 +42,7 @@ class Lake:
         rows = self.batches.read()
         if history := self.history.find(HISTORY_TABLE):
             rows = rows.unionByName(self._read_checked(history))
-        if any(files.exists(self.spark, f"{self.path}/{sign}") for sign in ("_spark_metadata", "_SUCCESS")):
+        if files.exists(self.spark, f"{self.path}/_spark_metadata") or files.holds_data(self.spark, self.path):
             rows = rows.unionByName(self._read_checked(self.path))
         return rows
 

@@ -56,7 +56,7 @@ class JdbcServing:
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> None:
         self._spark = spark
         self._url = url
-        self._options = {"numPartitions": "16", "batchsize": "10000", **(options or {})}
+        self._options = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000", **(options or {})}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         with scratch_scope(), ExitStack() as cleanup:

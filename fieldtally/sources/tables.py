@@ -38,11 +38,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(INPUT_TABLES[name]).parquet(files.streamable(spark, table_path(data_dir, name)))
 
 
-def distinct_jobs(interventions: DataFrame, *fields: str) -> DataFrame:
-    """One row per job with its id and ``fields``. Rows that share an id are copies."""
-    return interventions.select("intervention_id", *fields).distinct()
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it is part of."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fieldtally.functions.columns import place_in_partition
 from fieldtally.schemas import MESSAGE
 from fieldtally.sources import files
 from fieldtally.sources.tables import table_path
@@ -123,11 +124,9 @@ class FolderTopic:
         next_offset = 0
         if files.exists(spark, self.path):
             next_offset = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
-        # The low 33 bits of this id number the rows of each task from zero.
-        place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         messages.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
-            (place_in_task + next_offset).alias("msg_offset"),
+            (place_in_partition() + next_offset).alias("msg_offset"),
             F.localtimestamp().alias("received_at"),
             "value",
         ).write.mode("append").parquet(self.path)

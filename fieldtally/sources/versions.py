@@ -3,13 +3,15 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtally.sources import files
 
 _MARKER = "_COMMITTED"
 _DIGITS = 10
+_TABLE_COLUMN = "table"
 
 
 def version_number(path: str) -> int:
@@ -46,8 +48,9 @@ class Versions:
     def find(self, part: str) -> str | None:
         """The path of ``part`` in the newest complete version that has it, if there is one."""
         for folder in reversed(self._folders()):
-            if all(files.exists(self.spark, f"{folder}/{name}") for name in (_MARKER, part)):
-                return f"{folder}/{part}"
+            for path in (f"{folder}/{part}", f"{folder}/{_TABLE_COLUMN}={part}"):
+                if files.exists(self.spark, path) and files.exists(self.spark, f"{folder}/{_MARKER}"):
+                    return path
         return None
 
     @contextmanager
@@ -64,6 +67,15 @@ class Versions:
             for name, rows in tables.items():
                 rows.write.parquet(f"{folder.path}/{name}")
 
+    def split(self, rows: DataFrame, condition: Column, table: str, rest: str) -> None:
+        """Replace ``table`` by the rows that meet ``condition`` and ``rest`` by the others, in one pass."""
+        with self.new() as folder:
+            routed = rows.withColumn(_TABLE_COLUMN, F.when(condition, table).otherwise(rest))
+            routed.write.mode("append").partitionBy(_TABLE_COLUMN).parquet(folder.path)
+            for path in (f"{folder.path}/{_TABLE_COLUMN}={name}" for name in (table, rest)):
+                if not files.exists(self.spark, path):
+                    rows.limit(0).write.parquet(path)
+
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The current content of a table; giving its schema saves reading a file footer."""
         path = self.find(table)

@@ -80,7 +80,7 @@ class RiskAlerts:
     def start(
         self, topic: Topic, run: StreamRun, length: str = "24 hours", slide: str = "6 hours", min_records: int = 3
     ) -> StreamingQuery:
-        """Judge every window that has at least ``min_records`` messages, again whenever it grows."""
+        """Assess every window that has at least ``min_records`` messages, again whenever it grows."""
         windows = (
             billers_messages(self._table.spark, topic, run)
             .groupBy("subcontractor_id", F.window("received_at", length, slide))
@@ -118,10 +118,11 @@ class DuplicateAlerts:
     _BILL = ["intervention_id", "invoice_id"]
     # Bills from history have no time.
     _SIGHTING = record(intervention_id=TEXT, invoice_id=TEXT, first_seen=TIME)
+    _ALERT = record(_SIGHTING, earlier_bills=COUNT)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._sightings = IncrementalTable(spark, f"{path}/sightings", self._SIGHTING)
-        self._alerts = IncrementalTable(spark, f"{path}/alerts", record(self._SIGHTING, earlier_bills=COUNT), self._BILL)
+        self._alerts = IncrementalTable(spark, f"{path}/alerts", self._ALERT, key=self._BILL)
 
     def start(self, topic: Topic, history: DataFrame, run: StreamRun) -> StreamingQuery:
         """Follow the topic. The invoices of ``history`` are read on the first start only."""
@@ -148,17 +149,14 @@ class DuplicateAlerts:
         )
         # Bills before a job's earliest arrival keep their places, so they take part as one count.
         may_move = F.col("first_seen") >= F.col("since")
-        places = bills.groupBy(
-            "intervention_id", *[F.when(may_move, F.col(name)).alias(name) for name in ("first_seen", "invoice_id", "sightings")]
-        ).count()
+        movable = [F.when(may_move, F.col(name)).alias(name) for name in ("first_seen", "invoice_id", "sightings")]
+        places = materialize(bills.groupBy("intervention_id", *movable).count())
         ranked = (
             OrderedGroups.of(places, ["intervention_id"], ["first_seen", "invoice_id"])
             .scan(earlier_bills=sum_before("count"))
             .rows.where(are_present("invoice_id"))
         )
-        self._alerts.upsert(
-            ranked.where("earlier_bills > 0"), batch, remove=ranked.where("sightings > 1")
-        )
+        self._alerts.upsert(ranked.where("earlier_bills > 0"), batch, remove=ranked.where("sightings > 1"))
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

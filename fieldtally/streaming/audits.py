@@ -29,7 +29,8 @@ def catch_up_and_audit(
 def end_to_end_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk subcontractors, from raw messages through the lake and the serving tables."""
     lake, serving = Lake(spark, scratch_folder(spark)), scratch_serving(spark)
-    catch_up_and_audit(archived_topic(data_dir, "invoice_messages"), lake, scratch_folder(spark), serving, NEXT_MONTH_RUN)
+    topic = archived_topic(data_dir, "invoice_messages")
+    catch_up_and_audit(topic, lake, scratch_folder(spark), serving, NEXT_MONTH_RUN)
     return high_risk(serving)
 
 

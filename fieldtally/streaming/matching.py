@@ -1,6 +1,6 @@
 """Matching the invoice stream with the job stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,6 +24,13 @@ _MATCH = record(_PAIR, intervention_id=TEXT, outcome=TEXT, over_job_hours=FLAG)
 _UNMATCHED = {"invoice": "no_job", "job": "no_invoice"}
 
 
+def _of_side(messages: DataFrame, side: str) -> DataFrame:
+    """The messages of one side, with its name in front of their columns."""
+    details = ["msg_partition", "msg_offset", "at", "hours", "batch"]
+    prefixed = [F.col(name).alias(f"{side}_{name.removeprefix('msg_')}") for name in details]
+    return messages.where(F.col("side") == side).select("intervention_id", *prefixed)
+
+
 class JobMatches:
     """A full outer join of both topics on the job id, for messages at most ``within_days`` apart.
 
@@ -62,62 +69,41 @@ class JobMatches:
 
     def _add(self, messages: DataFrame, batch: int) -> None:
         arrivals = materialize(messages.withColumn("batch", F.lit(batch).cast("long")))
+        pairs = materialize(self._new_pairs(arrivals, batch))
         self._messages.append(arrivals, batch)
-        pairs = materialize(self._new_pairs(arrivals))
 
         rows = pairs.withColumn("outcome", F.lit("matched"))
         settled = pairs.limit(0)
         for side, outcome in _UNMATCHED.items():
-            origin = {"msg_partition": f"{side}_partition", "msg_offset": f"{side}_offset"}
-            paired = pairs.select(*origin.values(), f"{side}_batch").distinct()
-            waiting = (
-                arrivals.where(F.col("side") == side)
-                .withColumnsRenamed(origin)
-                .join(paired, list(origin.values()), "left_anti")
-                .select(*origin.values(), "intervention_id", F.lit(outcome).alias("outcome"))
-            )
+            origin = [f"{side}_partition", f"{side}_offset"]
+            paired = pairs.select(*origin, f"{side}_batch").distinct()
+            waiting = _of_side(arrivals, side).join(paired, origin, "left_anti").withColumn("outcome", F.lit(outcome))
             rows = rows.unionByName(waiting, allowMissingColumns=True)
             settled = settled.unionByName(paired.where(F.col(f"{side}_batch") < batch), allowMissingColumns=True)
         self._matches.upsert(rows, batch, remove=settled)
 
-    def _new_pairs(self, arrivals: DataFrame) -> DataFrame:
+    def _new_pairs(self, arrivals: DataFrame, batch: int) -> DataFrame:
         """The matching pairs in which at least one message has just arrived."""
+        if not self._messages.exists():
+            return self._pairs(arrivals, arrivals)
         since, until = arrivals.agg(F.min("at") - self._reach, F.max("at") + self._reach).first()
-        around = self._messages.read().where(F.col("at").between(since, until))
-        partners = lookup(around, arrivals.select("intervention_id").distinct(), ["intervention_id"], "inner")
-
-        is_invoice = F.col("side") == "invoice"
-        week = floor_div("at", self._reach + 1)
-        details = F.struct(*ORIGIN.names, "at", "hours", "batch")
-        seeking = arrivals.select(
-            "intervention_id",
-            (~is_invoice).alias("partner_is_invoice"),
-            F.explode(F.sequence(week - 1, week + 1)).alias("week"),
-            details.alias("arrival"),
-        )
-        offered = partners.select(
-            "intervention_id", is_invoice.alias("partner_is_invoice"), week.alias("week"), details.alias("partner")
-        )
-
-        def pick(if_partner_is_invoice: str, otherwise: str) -> Column:
-            return F.when(F.col("partner_is_invoice"), F.col(if_partner_is_invoice)).otherwise(F.col(otherwise))
-
-        invoice, job = pick("partner", "arrival"), pick("arrival", "partner")
-        # Two messages of the same batch find each other twice; the invoice's find is kept.
-        once = (F.col("partner.batch") < F.col("arrival.batch")) | ~F.col("partner_is_invoice")
+        around = self._messages.read().where((F.col("batch") < batch) & F.col("at").between(since, until))
+        named = arrivals.select("intervention_id").distinct()
+        earlier = materialize(lookup(around, named, ["intervention_id"], "left_semi"))
+        return self._pairs(arrivals, arrivals.unionByName(earlier)).unionByName(self._pairs(earlier, arrivals))
+
+    def _pairs(self, with_invoices: DataFrame, with_jobs: DataFrame) -> DataFrame:
+        """The invoices among the first messages, each with the jobs among the second that it matches."""
+        # All times within reach of an invoice lie in two neighbouring periods of this length.
+        period = 2 * self._reach + 1
+        first, last = (floor_div(F.col("invoice_at") + shift, period) for shift in (-self._reach, self._reach))
+        invoices = _of_side(with_invoices, "invoice").withColumn("period", F.explode(F.sequence(first, last)))
+        jobs = _of_side(with_jobs, "job").withColumn("period", floor_div("job_at", period))
+        over_job_hours = self._rules.overbilling("invoice_hours", "job_hours").alias("over_job_hours")
         return (
-            tiled_join(seeking, offered, ["intervention_id", "partner_is_invoice", "week"])
-            .where(once & (F.abs(F.col("arrival.at") - F.col("partner.at")) <= self._reach))
-            .select(
-                invoice["msg_partition"].alias("invoice_partition"),
-                invoice["msg_offset"].alias("invoice_offset"),
-                invoice["batch"].alias("invoice_batch"),
-                job["msg_partition"].alias("job_partition"),
-                job["msg_offset"].alias("job_offset"),
-                job["batch"].alias("job_batch"),
-                "intervention_id",
-                self._rules.overbilling(invoice["hours"], job["hours"]).alias("over_job_hours"),
-            )
+            tiled_join(invoices, jobs, ["intervention_id", "period"])
+            .where(F.abs(F.col("invoice_at") - F.col("job_at")) <= self._reach)
+            .select(*_PAIR.names, "invoice_batch", "job_batch", "intervention_id", over_job_hours)
         )
 
 

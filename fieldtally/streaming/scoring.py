@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldtally.functions.columns import are_present
 from fieldtally.functions.payloads import decode, decode_with_defects
 from fieldtally.functions.rules import STANDARD_RULES, Rules
-from fieldtally.schemas import INVOICE, INVOICE_IDS, MESSAGE, TEXT, number_fields, record
+from fieldtally.schemas import INVOICE, INVOICE_IDS, MESSAGE, ORIGIN, TEXT, number_fields, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.lake import Lake
 from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.topics import Topic, archived_topic
 from fieldtally.streaming.runs import StreamRun, scratch_run, state_on_disk
 
+# However often one invoice is resent, no more copies of it than this reach the same task.
+_RETRY_LANES = 4_096
+
 
 def score_into_lake(invoices: DataFrame, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
     """Score a stream of decoded invoices and append every row to the lake."""
@@ -36,7 +39,7 @@ def start_scoring_once(topic: Topic, lake: Lake, run: StreamRun, rules: Rules =
     """Store each distinct invoice once, so that retries do not show up as duplicate billing.
 
     Messages equal in all decoded fields are one invoice, however far apart they arrive; the state
-    holds a SHA-256 digest of each. Messages without an invoice id are left out.
+    holds only their SHA-256 digests. Messages without an invoice id are left out.
     """
     # Adding zero turns -0.0 into 0.0, which is equal to it but written differently.
     fields = [(F.col(name) + 0.0).alias(name) if name in number_fields(INVOICE) else name for name in INVOICE.names]
@@ -44,6 +47,9 @@ def start_scoring_once(topic: Topic, lake: Lake, run: StreamRun, rules: Rules =
         decode(topic.read_stream(lake.spark, run.checkpoint), INVOICE)
         .where(are_present("invoice_id"))
         .withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)))
+        # Spark shuffles every copy before it drops any, so a retry storm is thinned out in lanes first.
+        .withColumn("lane", F.pmod(F.hash(*ORIGIN.names), F.lit(_RETRY_LANES)))
+        .dropDuplicates(["digest", "lane"])
         .dropDuplicates(["digest"])
     )
     with state_on_disk(lake.spark):

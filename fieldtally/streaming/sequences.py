@@ -14,6 +14,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import MINUTE, from_micros, to_micros
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import OrderedGroups, sum_before
+from fieldtally.plans.register import by_biller
 from fieldtally.schemas import COUNT, FLAG, ORIGIN, TEXT, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
@@ -48,9 +49,9 @@ class SubmissionBursts:
 
     def read(self, min_records: int = 3) -> DataFrame:
         """The bursts of at least ``min_records`` messages, with the anomalies slipped into them."""
-        return self._runs.read().where(F.col("records") >= min_records).select(
-            _BILLER, from_micros("first").alias("first_at"), from_micros("last").alias("last_at"), "records", "anomaly_count"
-        )
+        bursts = self._runs.read().where(F.col("records") >= min_records)
+        first_at, last_at = from_micros("first").alias("first_at"), from_micros("last").alias("last_at")
+        return bursts.select(_BILLER, first_at, last_at, "records", "anomaly_count")
 
     def _add(self, messages: DataFrame, batch: int) -> None:
         # Messages in one period as long as the gap are in one run. However busy a biller is, that
@@ -86,7 +87,7 @@ class SubmissionBursts:
             pieces.withColumn("begins_at", F.when(~continues, F.col("first")))
             .withColumn("first", F.max("begins_at").over(in_time))
             .groupBy(_BILLER, "first")
-            .agg(F.max("last").alias("last"), F.sum("records").alias("records"), F.sum("anomaly_count").alias("anomaly_count"))
+            .agg(F.max("last").alias("last"), *[F.sum(name).alias(name) for name in ("records", "anomaly_count")])
         )
 
 
@@ -143,26 +144,25 @@ class AnomalyStreaks:
         # A streak that a message lands inside is rebuilt from its own messages. One that lies
         # wholly before the arrivals can only be continued or ended, so it takes part as one row.
         entered = reopened.where("last > since").select(_BILLER, F.col("first").alias("since"))
-        replayed = self._messages_since(first_arrivals.unionByName(entered)).select(
-            _BILLER, _position().alias("first"), _position().alias("last"), F.col("flagged").cast("long").alias("length")
+        starts = materialize(first_arrivals.unionByName(entered).groupBy(_BILLER).agg(F.min("since").alias("since")))
+        stored = self._messages.read().where(F.col("at") >= starts.agg(F.min("since.at")).first()[0])
+        biller, length = by_biller(stored), F.col("flagged").cast("long")
+        replayed = (
+            lookup(stored, starts, biller, "inner")
+            .where(_position() >= F.col("since"))
+            .select(_BILLER, _position().alias("first"), _position().alias("last"), length.alias("length"))
         )
-        carried = reopened.where("last < since").select(replayed.columns)
-        self._streaks.upsert(self._joined_up(replayed.unionByName(carried)), batch, remove=reopened)
-
-    def _messages_since(self, starts: DataFrame) -> DataFrame:
-        """Each biller's messages from the least of its ``since`` positions on."""
-        starts = materialize(starts.groupBy(_BILLER).agg(F.min("since").alias("since")))
-        recent = self._messages.read().where(F.col("at") >= starts.agg(F.min("since.at")).first()[0])
-        return lookup(recent, starts, [_BILLER], "inner").where(_position() >= F.col("since"))
+        pieces = replayed.unionByName(reopened.where("last < since").select(replayed.columns))
+        breaks = sum_before((F.col("length") == 0).cast("int"))
+        streaks = OrderedGroups.of(pieces, biller, ["first"]).scan(breaks_before=breaks).reduce(self._joined_up)
+        self._streaks.upsert(streaks, batch, remove=reopened)
 
     @staticmethod
     def _joined_up(pieces: DataFrame) -> DataFrame:
         """Streaks from pieces in which a ``length`` of 0 stands for an unflagged message."""
         flagged = F.col("length") > 0
         return (
-            OrderedGroups.of(pieces, [_BILLER], ["first"])
-            .scan(breaks_before=sum_before((~flagged).cast("int")))
-            .rows.groupBy(_BILLER, "breaks_before")
+            pieces.groupBy(_BILLER, "breaks_before")
             .agg(
                 F.min(F.when(flagged, F.col("first"))).alias("first"),
                 F.max(F.when(flagged, F.col("last"))).alias("last"),

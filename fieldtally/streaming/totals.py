@@ -128,7 +128,9 @@ class HeavyBillers:
         total = summary.where("subcontractor_id IS NULL").agg(sum_or_zero("count")).first()[0]
         could_reach = F.col("count") >= (min_share - 1 / self._capacity) * total
         return summary.where(are_present("subcontractor_id") & could_reach).select(
-            "subcontractor_id", F.col("count").alias("estimated_anomalies"), F.lit(total).cast("long").alias("all_anomalies")
+            "subcontractor_id",
+            F.col("count").alias("estimated_anomalies"),
+            F.lit(total).cast("long").alias("all_anomalies"),
         )
 
     def _add(self, flagged: DataFrame, batch: int) -> None:

@@ -27,10 +27,12 @@ ODD_TIMES = [
     "2025-01-05T10:00:00\n",
     "0000-01-05T10:00:00",
 ]
+ODD_DATES = [None, "", "2025-02-30", "2025-1-5", "0001-01-01", "9999-12-31"]
 FAR_TIMES = ["0001-01-01T00:00:00", "1582-10-10T12:00:00.5", "1969-12-31T23:30:00", "9999-12-31T23:59:59.999999"]
 TYPES = {"installation": (2.0, 8.0), "repair": (1.0, 4.0), "maintenance": (1.0, 3.0), "audit": (2.0, 6.0)}
 NAMES = ["Câblage Est", "CABLAGE-EST", "Câblage  Est", "Cablage Es", "Cablage Ost", "Fibre 1", "Fibre 2"]
-NAMES += ["İris", "iris", "Øre", "re", "a", "b", "ab", "ba", "aab", "???", "", None, "Réseaux " * 40, "Reseaux" * 40 + "x"]
+NAMES += ["İris", "iris", "Øre", "re", "a", "b", "ab", "ba", "aab", "???", "", None]
+NAMES += ["Réseaux " * 40, "Reseaux" * 40 + "x"]
 UNDECODABLE = [None, b"", b"  ", b"{}", b"null", b"17", b"retry later {", b"\x1f\x8b\x08\xff\xfe"]
 
 
@@ -43,7 +45,9 @@ class OddTables:
 
     def tables(self) -> dict[str, list[dict]]:
         invoices = [self.invoice() for _ in range(1500)]
-        later_jobs = [self.job(self.sometimes(f"INT{self.random.randrange(400, 700):04d}", ODD_JOBS)) for _ in range(300)]
+        later_jobs = [
+            self.job(self.sometimes(f"INT{self.random.randrange(400, 700):04d}", ODD_JOBS)) for _ in range(300)
+        ]
         self.jobs, registered = self.jobs + later_jobs, self.jobs
         later_invoices = [self.invoice() for _ in range(600)] + self.random.sample(invoices, 60)
         return {
@@ -87,7 +91,7 @@ class OddTables:
             "subcontractor_id": biller,
             "contract_rate": self.sometimes(self.random.choice([35.05, 50.0, 50.0, 60.0]), ODD_NUMBERS),
             "zone": self.sometimes(self.random.choice(["IDF", "BRE"]), [None, "idf"]),
-            "contract_start_date": self.sometimes(start, [None, "", "2025-02-30", "2025-1-5", "0001-01-01", "9999-12-31"]),
+            "contract_start_date": self.sometimes(start, ODD_DATES),
         }
 
     def job(self, job_id: str | None) -> dict:

@@ -25,7 +25,8 @@ ALL_TABLES = ("sample", "odd", "empty")
 
 def runs(query: Callable, *tables: str) -> pytest.MarkDecorator:
     """Give a test the ``answer`` of ``query``, and its ``data_dir``, for each set of tables."""
-    return pytest.mark.parametrize("query, tables", [pytest.param(query, name, id=name) for name in tables or ALL_TABLES])
+    cases = [pytest.param(query, name, id=name) for name in tables or ALL_TABLES]
+    return pytest.mark.parametrize("query, tables", cases)
 
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:

@@ -39,7 +39,8 @@ def test_replayed_history_flows_through_the_lake_to_the_dashboard(cli, assert_ou
 
 def test_drafted_invoices_break_no_rule(spark, cli, tmp_path):
     from_start = "--starting-offsets earliest --drain"
-    cli(f"draft --job-topic DATA/intervention_messages.parquet --data DATA --invoice-topic ~/drafts --checkpoint ~/a {from_start}")
+    inputs = "--job-topic DATA/intervention_messages.parquet --data DATA"
+    cli(f"draft {inputs} --invoice-topic ~/drafts --checkpoint ~/a {from_start}")
     cli(f"score --invoice-topic ~/drafts --lake ~/lake --checkpoint ~/b --drop-redeliveries {from_start}")
     drafts = spark.read.parquet(str(tmp_path / "lake")).where("real_duration >= 0 AND contract_rate >= 0")
     assert drafts.count() > 100 and drafts.where("anomaly_score > 0").isEmpty()
@@ -97,6 +98,6 @@ def test_a_missing_input_is_named(cli):
 
 def test_broker_addresses_and_connection_files(tmp_path):
     (tmp_path / "options").write_text("# security\n\nkafka.client.id = a=b\n")
-    command = f"score --invoice-topic kafka://a:1,b:2/invoices --lake l --checkpoint c --connection-file {tmp_path}/options"
-    args = build_parser().parse_args(command.split())
+    command = "score --invoice-topic kafka://a:1,b:2/invoices --lake l --checkpoint c"
+    args = build_parser().parse_args([*command.split(), "--connection-file", f"{tmp_path}/options"])
     assert open_topic(args.invoice_topic, args) == KafkaTopic("a:1,b:2", "invoices", options={"kafka.client.id": "a=b"})

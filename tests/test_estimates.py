@@ -78,7 +78,8 @@ def test_amount_quantiles(answer, data_dir):
 
 @runs(approx_already_billed)
 def test_screening(answer, data_dir):
-    named = f"SELECT msg_partition, msg_offset, intervention_id FROM {INVOICE_MESSAGES} WHERE intervention_id IS NOT NULL"
+    named = f"""
+    SELECT msg_partition, msg_offset, intervention_id FROM {INVOICE_MESSAGES} WHERE intervention_id IS NOT NULL"""
     assert_rows(answer.drop_columns("maybe_billed"), sql_rows(data_dir, named))
     billed = {job for (job,) in sql_rows(data_dir, "SELECT DISTINCT intervention_id FROM invoices")}
     verdicts = {(job, maybe) for _, _, job, maybe in rows_of(answer)}
@@ -123,7 +124,8 @@ def test_stratified_sample(answer, data_dir):
         assert (size, weight) == (len(units), len(units) / min(3, len(units)))
         drawn[biller, flagged].add(invoice)
         ranks.append((units.index(invoice) + 0.5) / size)
-    assert {stratum: len(ids) for stratum, ids in drawn.items()} == {s: min(3, len(units)) for s, units in strata.items()}
+    due = {stratum: min(3, len(units)) for stratum, units in strata.items()}
+    assert {stratum: len(ids) for stratum, ids in drawn.items()} == due
     assert not ranks or abs(fmean(ranks) - 0.5) <= 1 / math.sqrt(len(ranks))
 
 
@@ -135,5 +137,6 @@ def test_the_stratified_sample_depends_on_the_seed_alone(spark, answer, data_dir
 
 def test_a_monetary_sample_of_fewer_cents_than_points(spark):
     amounts = {"A": 0.01, "B": 0.004, "C": 0.02, "D": -5.0}
-    invoices = frame(spark, INVOICE, *[{"invoice_id": name, "billed_amount": amount} for name, amount in amounts.items()])
+    rows = [{"invoice_id": name, "billed_amount": amount} for name, amount in amounts.items()]
+    invoices = frame(spark, INVOICE, *rows)
     assert_rows(sample_by_amount(invoices), [("A", 1, 0, 67), ("C", 2, 1, 133)])

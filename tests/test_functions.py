@@ -83,7 +83,8 @@ def test_cents_and_prices_equal_decimal_arithmetic(spark):
     around = [math.nextafter(half, direction) for half in halves for direction in (-math.inf, math.inf)]
     values = [*halves, *around, *[round(half, 2) for half in halves], *ODD_NUMBERS]
     pairs = list(enumerate(zip(values, draw.sample(values, len(values)))))
-    numbers = frame(spark, record(id=TEXT, a=NUMBER, b=NUMBER), *[{"id": str(n), "a": a, "b": b} for n, (a, b) in pairs])
+    rows = [{"id": str(n), "a": a, "b": b} for n, (a, b) in pairs]
+    numbers = frame(spark, record(id=TEXT, a=NUMBER, b=NUMBER), *rows)
     expected = [
         (
             str(n),
@@ -138,7 +139,8 @@ def test_texts_as_digits(spark):
 
 
 def test_decoding_equals_pythons_parser(spark, odd_dir):
-    whole = json.dumps({"invoice_id": 'é"\\', "origin": {"tags": [1]}, "billed_amount": "x", "real_duration": 1.5}).encode()
+    content = {"invoice_id": 'é"\\', "origin": {"tags": [1]}, "billed_amount": "x", "real_duration": 1.5}
+    whole = json.dumps(content).encode()
     payloads = [whole[:end] for end in range(len(whole) + 1)]
     payloads += [row["value"] for row in table_rows(odd_dir, "invoice_messages")]
     expected = [(offset, *parse_payload(value, INVOICE).values()) for offset, value in enumerate(payloads)]

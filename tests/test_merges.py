@@ -57,7 +57,8 @@ def test_a_backdated_renewal_revives_one_that_had_changed_nothing(spark, tmp_pat
     history.merge(renewals((1, "A", 50.0, "2025-01-01"), (2, "A", 50.0, "2025-03-01")))
     assert_rows(history.read(), [("A", january, None, 50.0)])
     history.merge(renewals((3, "A", 60.0, "2025-02-01")))
-    assert_rows(history.read(), [("A", january, february, 50.0), ("A", february, march, 60.0), ("A", march, None, 50.0)])
+    periods = [("A", january, february, 50.0), ("A", february, march, 60.0), ("A", march, None, 50.0)]
+    assert_rows(history.read(), periods)
 
 
 def test_the_kpi_store_counts_each_batch_once(spark, odd_dir, tmp_path):

@@ -28,13 +28,17 @@ from fieldtally.sources.tables import read_table, read_tables
 from tests.support import assert_rows, frame, rows_of, run_sql, runs, sql_rows
 
 EXCESSES = (
-    "least(greatest(billed_duration / real_duration - 1, 0), 1), least(greatest(rate_applied / contract_rate - 1, 0), 1)"
+    "least(greatest(billed_duration / real_duration - 1, 0), 1), "
+    "least(greatest(rate_applied / contract_rate - 1, 0), 1)"
 )
 ELIGIBLE = positive(*HOURS_AND_RATES)
 
 
 def f1_scores(actual, predicted):
-    return {name: 2 * sum((actual == name) & (predicted == name)) / (sum(actual == name) + sum(predicted == name)) for name in set(actual)}
+    return {
+        name: 2 * sum((actual == name) & (predicted == name)) / (sum(actual == name) + sum(predicted == name))
+        for name in set(actual)
+    }
 
 
 def share_outscoring(higher, lower):
@@ -57,7 +61,8 @@ def test_probabilities_equal_a_newton_fit(answer, data_dir):
         curvature = features.T * (fitted * (1 - fitted)) @ features / len(labels) + penalty
         weights -= np.linalg.solve(curvature, features.T @ (fitted - labels) / len(labels) + penalty @ weights)
 
-    messages = sql_rows(data_dir, f"SELECT msg_partition, msg_offset, invoice_id, {ELIGIBLE}, {EXCESSES} FROM {INVOICE_MESSAGES}")
+    described = f"SELECT msg_partition, msg_offset, invoice_id, {ELIGIBLE}, {EXCESSES} FROM {INVOICE_MESSAGES}"
+    messages = sql_rows(data_dir, described)
     expected = [
         (*message, float(1 / (1 + np.exp(-weights @ [1, hours, rate]))) if eligible else None)
         for *message, eligible, hours, rate in messages
@@ -71,7 +76,9 @@ def test_the_classifier_beats_the_rules_on_the_messages(answer, data_dir):
     messages = run_sql(data_dir, f"SELECT *, {by_rules} AS by_rules FROM {INVOICE_MESSAGES}").to_pandas()
     both = messages.merge(answer.to_pandas(), on=["msg_partition", "msg_offset"])
     actual = both.anomaly_type.where(both.anomaly_type.isin(CLASSES), "none")
-    learned, fixed = (np.mean(list(f1_scores(actual, both[column]).values())) for column in ("predicted_type", "by_rules"))
+    learned, fixed = (
+        np.mean(list(f1_scores(actual, both[column]).values())) for column in ("predicted_type", "by_rules")
+    )
     assert learned >= fixed + 0.15
 
 
@@ -85,7 +92,7 @@ def test_every_message_with_an_invoice_id_gets_a_class(answer, data_dir):
 def test_classes_depend_neither_on_row_order_nor_on_the_labels_of_new_invoices(spark, sample_dir, tmp_path):
     invoices = read_table(spark, sample_dir, "invoices")
     history, later = invoices.where("billing_date < '2025-03'"), invoices.where("billing_date >= '2025-03'")
-    first, second = AnomalyClassifier(spark, str(tmp_path / "first")), AnomalyClassifier(spark, str(tmp_path / "second"))
+    first, second = (AnomalyClassifier(spark, str(tmp_path / name)) for name in ("first", "second"))
     first.train(history, seed=1)
     second.train(history.repartition(7), seed=1)
     predicted = first.predict(later, history)

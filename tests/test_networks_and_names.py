@@ -16,10 +16,15 @@ WHERE subcontractor_id IS NOT NULL
 """
 
 
+def plain(name):
+    return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", name).lower())
+
+
 @runs(collusion_cores)
 def test_core_numbers(answer, data_dir):
     links = brute_force.links_of(sql_rows(data_dir, BILLED_JOBS_SQL))
-    assert_rows(answer, [(biller, len(links[biller]), core) for biller, core in brute_force.core_numbers(links).items()])
+    cores = brute_force.core_numbers(links)
+    assert_rows(answer, [(biller, len(links[biller]), core) for biller, core in cores.items()])
 
 
 @runs(risk_propagation)
@@ -33,7 +38,7 @@ def test_propagated_risk(answer, data_dir):
 @runs(lookalike_subcontractors)
 def test_lookalikes(answer, data_dir):
     companies = sorted(
-        (row["subcontractor_id"], re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", row["name"] or "").lower()), row["zone"])
+        (row["subcontractor_id"], plain(row["name"] or ""), row["zone"])
         for row in table_rows(data_dir, "subcontractors")
     )
     expected = [

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.cliques import CliqueGraph
 from fieldtally.operators.components import connected_components
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.intervals import overlap_summary, with_uncovered_start
 from fieldtally.operators.joins import join_on, lookup, tiled_join
 from fieldtally.operators.ordering import (
     OrderedGroups,
     max_before,
+    min_of_group,
     percentiles,
     sum_before,
     sum_of_group,
@@ -22,6 +24,7 @@ from fieldtally.operators.ordering import (
 )
 from fieldtally.operators.similarity import close_pairs
 from fieldtally.operators.sketches import KEYS_PER_BLOCK, bloom_filter, trim_counters, with_bloom_test
+from fieldtally.operators.skew import Key
 from fieldtally.schemas import COUNT, NUMBER, TEXT, record
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
@@ -43,6 +46,36 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def test_a_key_knows_its_hot_values_and_finds_none_in_a_small_table(spark, cluster_like):
+    rows = skewed(cluster_like)
+    assert_rows(rows.where(Key(rows, "key").is_hot).select("key").distinct(), [(None,), (0,)])
+    assert not Key(rows, "id").is_skewed
+    assert not Key(skewed(spark), "key").is_skewed
+
+
+def test_totals_equal_a_window_and_leave_a_hot_group_spread_out(cluster_like):
+    rows = skewed(cluster_like)
+    totalled = Groups.of(rows, ["key"]).with_totals(size=F.count("*"), least=F.min("id")).rows
+    group = Window.partitionBy("key")
+    assert_rows(totalled, rows_of(rows.select("*", F.count("*").over(group).alias("n"), F.min("id").over(group))))
+    assert largest_share(totalled) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_groups_are_reduced_and_joined_like_plain_rows(cluster_like, how):
+    rows = skewed(cluster_like).withColumn("id", F.col("id") % 7)
+    names = table(cluster_like, [(n, f"k{n}") for n in range(0, 120, 2)], key=COUNT, name=TEXT)
+    joined = Groups.of(rows, ["key"]).reduce(lambda part: part.distinct()).join(names, how)
+    assert_rows(joined.rows, rows_of(rows.distinct().join(names, "key", how)))
+
+
+def test_loners_are_dropped(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (3, "a"), (3, "b"), (None, "a"), (None, "b")]
+    groups = Groups.of(table(spark, rows, key=COUNT, name=TEXT), ["key"])
+    assert_rows(groups.without_loners().rows, rows[1:])
+    assert_rows(groups.without_loners(differing_in="name").rows, rows[3:])
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(cluster_like, how, nulls_match):
@@ -76,10 +109,13 @@ def test_scans_equal_window_functions(cluster_like):
         F.coalesce(F.sum("value").over(earlier), F.lit(0)).alias("sum"),
         F.max("value").over(earlier).alias("max"),
         F.coalesce(F.sum("value").over(group), F.lit(0)).alias("all"),
+        F.min("value").over(group).alias("least"),
     ).withColumn("again", F.max("sum").over(earlier))
 
     ordered = OrderedGroups.of(rows, ["key"], [F.desc("id")])
-    scanned = ordered.scan(sum=sum_before("value"), max=max_before("value"), all=sum_of_group("value"))
+    scanned = ordered.scan(
+        sum=sum_before("value"), max=max_before("value"), all=sum_of_group("value"), least=min_of_group("value")
+    )
     assert_rows(scanned.scan(again=max_before("sum")).rows, rows_of(expected))
     assert max(size for _, size in rows_of(ordered.sliced.groupBy("_slice").count())) < 0.3 * rows.count()
 
@@ -93,7 +129,8 @@ def test_percentiles_are_values_at_exact_positions(cluster_like):
     groups = {key: sorted(draw.choices(range(-40, 40), k=size)) for key, size in {None: 1, 1: 2, 2: 10, 3: 700}.items()}
     rows = table(cluster_like, [(key, value) for key in groups for value in groups[key]], key=COUNT, value=COUNT)
     found = percentiles(rows.groupBy("key", "value").count(), ["key"], "value", {"median": 50, "high": 90})
-    assert_rows(found, [(key, *[values[-(-len(values) * p // 100) - 1] for p in (50, 90)]) for key, values in groups.items()])
+    expected = [(key, *[values[-(-len(values) * p // 100) - 1] for p in (50, 90)]) for key, values in groups.items()]
+    assert_rows(found, expected)
 
 
 @pytest.fixture(scope="module")
@@ -105,12 +142,16 @@ def intervals():
     return [(draw.choice("aaabc"), id_, start, start + length) for id_, start, length in zip(ids, starts, lengths)]
 
 
-def test_overlaps_equal_a_comparison_of_all_pairs(cluster_like, intervals):
-    expected = []
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_overlaps_equal_a_comparison_of_all_pairs(request, session, intervals):
+    with_small_owners = [(f"owner {id_ % 25}", -1 - id_, start // 9, end // 9 + 1) for _, id_, start, end in intervals]
+    intervals, expected = intervals + with_small_owners, []
     for owner, id_, start, end in intervals:
         others = [i for o, i, s, e in intervals if o == owner and i != id_ and s < end and start < e]
         expected += [(owner, id_, len(others), min(others))] if others else []
-    assert_rows(overlap_summary(table(cluster_like, intervals, owner=TEXT, id=COUNT, start=COUNT, end=COUNT)), expected)
+    with_copies = intervals + intervals[::7]
+    rows = table(request.getfixturevalue(session), with_copies, owner=TEXT, id=COUNT, start=COUNT, end=COUNT)
+    assert_rows(overlap_summary(rows), expected)
 
 
 def test_a_billion_overlaps_are_counted_without_listing_them(cluster_like):
@@ -168,7 +209,8 @@ def test_a_clique_graph_does_not_depend_on_which_groups_are_crowds(spark, crowd_
 
     assert_cores(graph, links)
     diffused = graph.diffuse(table(spark, scores.items(), node=COUNT, score=NUMBER), steps=3, own_share=0.5)
-    assert_rows(diffused, [(node, scores[node], value) for node, value in brute_force.diffuse(links, scores, 3).items()])
+    values = brute_force.diffuse(links, scores, 3)
+    assert_rows(diffused, [(node, scores[node], value) for node, value in values.items()])
 
 
 def test_two_huge_crowds_are_never_spelled_out(spark):
@@ -185,7 +227,7 @@ def test_cores_of_a_long_tail_on_a_ring(spark):
 
 
 def test_a_bloom_filter_misses_nothing_and_errs_rarely(cluster_like):
-    keys = cluster_like.range(100_000).select(F.concat(F.lit("INT"), "id").alias("key"), (F.col("id") < 50_000).alias("added"))
+    keys = cluster_like.range(100_000).selectExpr("concat('INT', id) AS key", "id < 50000 AS added")
     blocks = 50_000 // KEYS_PER_BLOCK
     tested = with_bloom_test(keys, "key", bloom_filter(keys.where("added"), "key", blocks), blocks, "found")
     shares = dict(rows_of(tested.groupBy("added").agg(F.avg(F.col("found").cast("int")))))

@@ -57,7 +57,9 @@ def table_names(spark, url):
 def lake(spark, tmp_path_factory):
     """Biller B overbills the hours of every invoice, for a mean score of exactly 0.5."""
     fields = ("intervention_id", "invoice_id", "subcontractor_id", "billed_amount")
-    rows = [dict(zip(fields, bill), billed_duration=2.0 if bill[2] == "B" else 1.0, real_duration=1.0) for bill in BILLS]
+    rows = [
+        dict(zip(fields, bill), billed_duration=2.0 if bill[2] == "B" else 1.0, real_duration=1.0) for bill in BILLS
+    ]
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
     backfill(frame(spark, INVOICE, *rows), lake)
     return lake
@@ -109,7 +111,8 @@ def test_a_database_that_refuses_one_table_keeps_both_unchanged(spark, lake):
 
 def test_an_existing_database_table_keeps_its_definition(spark, lake):
     url = new_database()
-    empty_table(spark, SERVING_TABLES[KPI_TABLE]).withColumn("note", F.col("subcontractor_id")).write.jdbc(url, KPI_TABLE)
+    with_a_note = empty_table(spark, SERVING_TABLES[KPI_TABLE]).withColumn("note", F.col("subcontractor_id"))
+    with_a_note.write.jdbc(url, KPI_TABLE)
     run_audit(lake, JdbcServing(spark, url), FIRST_RUN)
     assert_rows(spark.read.jdbc(url, KPI_TABLE).select("note"), [(None,)] * 3)
 

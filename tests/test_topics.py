@@ -120,7 +120,8 @@ def test_kafka_options():
 
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
-        "SELECT NULL AS key, X'7B7D' AS value, 3 AS partition, 7L AS offset, TIMESTAMP '2025-04-01 10:00:00' AS timestamp"
+        "SELECT NULL AS key, X'7B7D' AS value, 3 AS partition, 7L AS offset, "
+        "TIMESTAMP '2025-04-01 10:00:00' AS timestamp"
     )
     messages = KafkaTopic.as_messages(records)
     assert messages.schema.simpleString() == MESSAGE.simpleString()
