@@ -9,7 +9,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from fieldtally.models.overcharging import OverchargeModel, OverchargeProbabilit
 from fieldtally.plans.audit import run_audit
 from fieldtally.plans.invoicing import replay_history
 from fieldtally.plans.kpis import KpiStore
-from fieldtally.plans.lake_upkeep import backfill, compact, flag_census
+from fieldtally.plans.lake_upkeep import backfill, compact, flag_census, reconcile
 from fieldtally.plans.ledgers import InvoiceLedger, JobRegister
 from fieldtally.plans.payments import run_payments
 from fieldtally.plans.quality import separate_invalid
@@ -71,6 +71,7 @@ _OPTIONS = {
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "rows": {"help": "rows to show", "type": int, "default": 50},
     "run_at": {"help": "ISO time to stamp on the tables (default: now)", "type": datetime.fromisoformat},
+    "period": {"help": "first and last billing day to cover", "type": date.fromisoformat, "nargs": 2},
     "hours_factor": {"help": "tolerance of the hours rule", "type": float, "default": STANDARD_RULES.hours_factor},
     "rate_factor": {"help": "tolerance of the rate rule", "type": float, "default": STANDARD_RULES.rate_factor},
     "invoice_topic": {"help": "TOPIC of invoice messages"},
@@ -84,6 +85,7 @@ _OPTIONS = {
     "drop_redeliveries": {"help": "store equal invoices only once", "action": "store_true"},
     "keep_origin": {"help": "the lake has each message's partition and offset", "action": "store_true"},
     "connection_file": {"help": "file of NAME=VALUE lines with Kafka or JDBC options, such as credentials"},
+    "conf": {"help": "Spark setting, if not run by spark-submit", "metavar": "NAME=VALUE", "action": "append"},
 }
 _RULES = ["hours_factor", "rate_factor"]
 _RESULT = ["output", "rows"]
@@ -103,12 +105,15 @@ def _given(args: Namespace, option: str) -> str:
     return value
 
 
-def _connection_options(args: Namespace) -> dict[str, str]:
-    lines = Path(args.connection_file).read_text().splitlines() if args.connection_file else []
+def _settings(lines: Sequence[str]) -> dict[str, str]:
     pairs = [line.partition("=") for line in lines if line.strip() and not line.startswith("#")]
     return {name.strip(): value.strip() for name, _, value in pairs}
 
 
+def _connection_options(args: Namespace) -> dict[str, str]:
+    return _settings(Path(args.connection_file).read_text().splitlines() if args.connection_file else [])
+
+
 def open_topic(location: str, args: Namespace) -> Topic:
     """The broker or folder topic at ``location``, read as the stream options say."""
     reading = (args.starting_offsets, args.fail_on_data_loss, args.batch_limit)
@@ -146,7 +151,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace both serving tables from the whole lake."""
-    return run_audit(_lake(spark, args), _serving(spark, args), args.run_at)
+    return run_audit(_lake(spark, args), _serving(spark, args), args.run_at, args.period)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,7 +171,13 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _census(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the lake's columns and count its committed rows by flag."""
-    return flag_census(_lake(spark, args).snapshot())
+    return flag_census(_lake(spark, args).snapshot(args.period))
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a lake that keeps its rows' origin with the invoice topic."""
+    lake = Lake(spark, args.lake, keep_origin=True)
+    return reconcile(open_topic(args.invoice_topic, args).read(spark), lake.snapshot())
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -209,7 +220,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         return read_table(spark, _given(args, "data"), name)
 
     table, inputs = LIVE_TABLES[args.name]
-    table(spark, args.state).start(*map(open_input, inputs), _run(args)).awaitTermination()
+    tolerances = {"rules": _rules(args)} if "rules" in inspect.signature(table).parameters else {}
+    table(spark, args.state, **tolerances).start(*map(open_input, inputs), _run(args)).awaitTermination()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -255,22 +267,24 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(command=run)
         if names:
             command.add_argument("name", choices=list(names), metavar="NAME", help="one of those listed below")
-        for option in (*required, *optional):
+        for option in (*required, *optional, "conf"):
             command.add_argument(_flag(option), required=option in required, **_OPTIONS[option])
 
     live = {name: table for name, (table, _) in LIVE_TABLES.items()}
+    live_inputs = ["invoice_topic", "job_topic", "data", "lake", "model"]
     add(_score, ["invoice_topic", "lake", "checkpoint"], [*_STREAM, *_RULES, "drop_redeliveries", "keep_origin"])
-    add(_audit, ["lake", "serving"], ["run_at", "keep_origin", "connection_file", *_RESULT])
+    add(_audit, ["lake", "serving"], ["run_at", "period", "keep_origin", "connection_file", *_RESULT])
     add(_report, ["serving"], ["connection_file", *_RESULT], PANELS)
     add(_backfill, ["data", "lake"], _RULES)
     add(_compact, ["lake", "into"], ["keep_origin", *_RESULT])
-    add(_census, ["lake"], ["keep_origin", *_RESULT])
+    add(_census, ["lake"], ["period", "keep_origin", *_RESULT])
+    add(_reconcile, ["invoice_topic", "lake"], ["connection_file", *_RESULT])
     add(_replay, ["data", "job_topic", "invoice_topic"], ["connection_file"])
     add(_draft, ["job_topic", "data", "invoice_topic", "checkpoint"], _STREAM)
     add(_validate, ["data", "into"])
     add(_pay, ["data", "into"], _RULES)
     add(_train, ["data", "model"])
-    add(_follow, ["state", "checkpoint"], ["invoice_topic", "job_topic", "data", "lake", "model", *_STREAM], live)
+    add(_follow, ["state", "checkpoint"], [*live_inputs, *_STREAM, *_RULES], live)
     add(_merge, ["state", "input"], ["batch", *_RULES], MERGED_TABLES)
     add(_show, ["state"], _RESULT, live | MERGED_TABLES)
     add(_query, ["data"], _RESULT, find_queries())
@@ -282,7 +296,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
-    result = args.command(build_session(f"fieldtally{args.command.__name__}"), args)
+    spark = build_session(f"fieldtally{args.command.__name__}", _settings(args.conf or []))
+    result = args.command(spark, args)
     if result is None:
         return
     if args.output:

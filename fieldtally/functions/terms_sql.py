@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StructType
 
-from fieldtally.schemas import INTERVENTION, INVOICE, NUMBER
+from fieldtally.schemas import INTERVENTION, INVOICE, NUMBER, number_fields
 
 OVERBILLING = "(billed_duration > real_duration * 1.15::DOUBLE)"
 WRONG_RATE = "(rate_applied > contract_rate * 1.10::DOUBLE)"
@@ -81,3 +81,10 @@ BILLED_AT = read_time("billing_date")
 INVOICE_MESSAGES = _decoded("invoice_messages", INVOICE)
 JOB_MESSAGES = _decoded("intervention_messages", INTERVENTION)
 ALL_INVOICES = f"(SELECT {INVOICE_FIELDS} FROM invoices UNION ALL SELECT {INVOICE_FIELDS} FROM {INVOICE_MESSAGES})"
+
+_WRONG_TYPE = " OR ".join(
+    f"json_type(payload, '{name}') IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY')" for name in number_fields(INVOICE)
+)
+INVOICE_DEFECT = f"""
+    CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty' WHEN payload IS NULL THEN 'malformed'
+         WHEN {_WRONG_TYPE} THEN 'wrong_type' END"""

@@ -29,6 +29,11 @@ def read_day(text: ColumnOrName) -> Column:
     return read_time(text).cast("date")
 
 
+def read_month(text: ColumnOrName) -> Column:
+    """The ``YYYY-MM`` of a readable time."""
+    return F.when(read_time(text).isNotNull(), F.substring(text, 1, 7))
+
+
 def read_micros(text: ColumnOrName) -> Column:
     """A readable time in microseconds since 1970."""
     return to_micros(read_time(text))

@@ -12,7 +12,7 @@ from fieldtally.functions.times import time_literal
 from fieldtally.plans.duplicates import duplicate_invoices
 from fieldtally.plans.kpis import subcontractor_kpis
 from fieldtally.plans.lake_upkeep import history_lake
-from fieldtally.sources.lake import Lake
+from fieldtally.sources.lake import Lake, Period
 from fieldtally.sources.scratch import scratch_folder
 from fieldtally.sources.serving import DUPLICATES_TABLE, KPI_TABLE, ParquetServing, Serving
 
@@ -30,12 +30,13 @@ def publish(scored: DataFrame, serving: Serving, run_at: datetime, tables: Seque
     serving.replace({name: _BUILDERS[name](scored).withColumn("batch_timestamp", stamp) for name in tables})
 
 
-def run_audit(lake: Lake, serving: Serving, run_at: datetime | None = None) -> DataFrame:
+def run_audit(lake: Lake, serving: Serving, run_at: datetime | None = None, period: Period | None = None) -> DataFrame:
     """Replace both serving tables from one committed state of the lake and return the run's totals.
 
-    The scoring stream may keep appending meanwhile; what it adds is left to the next run.
+    The scoring stream may keep appending meanwhile; what it adds is left to the next run. The audit
+    covers all history unless it is limited to a ``period``, which hides duplicates that reach beyond it.
     """
-    return audit_snapshot(lake.snapshot(), serving, run_at or datetime.now())
+    return audit_snapshot(lake.snapshot(period), serving, run_at or datetime.now())
 
 
 def audit_snapshot(scored: DataFrame, serving: Serving, run_at: datetime) -> DataFrame:

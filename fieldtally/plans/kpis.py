@@ -10,7 +10,7 @@ from fieldtally.functions.columns import is_true, sum_or_zero
 from fieldtally.functions.numbers import cents
 from fieldtally.functions.payloads import decode
 from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
-from fieldtally.functions.times import read_time
+from fieldtally.functions.times import read_month
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.merging import add_up, merge_into
 from fieldtally.plans.register import by_job, distinct_jobs
@@ -113,7 +113,7 @@ def kpi_cube(
     bills = invoices.select(
         "intervention_id",
         "subcontractor_id",
-        F.when(read_time("billing_date").isNotNull(), F.substring("billing_date", 1, 7)).alias("billing_month"),
+        read_month("billing_date").alias("billing_month"),
         F.lit(1).alias("records"),
         rules.flagged().cast("int").alias("anomaly_count"),
         cents("billed_amount").alias("billed_cents"),

@@ -1,4 +1,4 @@
-"""Loading, compacting and inspecting the lake."""
+"""Loading, compacting and checking the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.partitioning import shuffle_width, spread
-from fieldtally.schemas import DAY, record
+from fieldtally.schemas import DAY, ORIGIN, record
 from fieldtally.sources.lake import DAY_COLUMN, HISTORY_TABLE, Lake
 from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from fieldtally.sources.tables import read_table
@@ -76,3 +76,31 @@ def flag_census(scored: DataFrame) -> DataFrame:
     return scored.groupBy("is_overbilling", "is_wrong_rate", "anomaly_score").agg(
         F.count("*").alias("record_count"), F.count("invoice_id").alias("invoice_count")
     )
+
+
+def reconcile(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per topic partition, how the rows of a lake that keeps their origin compare with the topic.
+
+    ``missing`` messages were skipped or are not read yet, and can still be replayed. ``expired`` ones
+    are left in the lake only. ``stored_again`` counts surplus rows, and is 0 unless saved progress
+    was lost.
+    """
+    sent, kept = F.col("sent"), F.col("kept")
+    sides = messages.select(*ORIGIN.names, F.lit(True).alias("in_topic")).union(
+        stored.select(*ORIGIN.names, F.lit(False))
+    )
+    missing_offset = F.when(kept == 0, F.col("msg_offset"))
+    return (
+        sides.groupBy(ORIGIN.names)
+        .agg(F.count_if("in_topic").alias("sent"), F.count_if(~F.col("in_topic")).alias("kept"))
+        .groupBy("msg_partition")
+        .agg(
+            F.sum(sent).alias("messages"),
+            F.sum(kept).alias("stored_rows"),
+            F.count(missing_offset).alias("missing"),
+            F.min(missing_offset).alias("first_missing"),
+            F.max(missing_offset).alias("last_missing"),
+            F.count_if(sent == 0).alias("expired"),
+            F.sum(F.greatest(kept - 1, F.lit(0))).alias("stored_again"),
+        )
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, is_true
+from fieldtally.functions.columns import are_present, is_true, sum_or_zero
 from fieldtally.functions.numbers import are_usable, cents
 from fieldtally.functions.rules import STANDARD_RULES, Rules
-from fieldtally.functions.times import read_time
+from fieldtally.functions.times import read_month, read_time
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.ordering import OrderedGroups, max_before, min_of_group
 from fieldtally.plans.register import by_job, distinct_jobs
@@ -69,3 +69,27 @@ def payment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Versions(spark, scratch_folder(spark))
     run_payments(*read_tables(spark, data_dir, "invoices", "interventions"), output)
     return output.read("pay").unionByName(output.read("withheld"))
+
+
+def monthly_statements(decided: DataFrame) -> DataFrame:
+    """Per biller and billing month, the number and amount of the paid, held and refused invoices.
+
+    Superseded versions are left out, since the versions that replace them are counted.
+    """
+    decision = F.col("decision")
+    outcomes = {"paid": decision == "pay", "held": decision == "hold", "refused": ~decision.isin("pay", "hold")}
+    totals = []
+    for outcome, applies in outcomes.items():
+        totals.append(F.count_if(applies).alias(f"{outcome}_bills"))
+        totals.append(sum_or_zero(F.when(applies, F.col("cents"))).alias(f"{outcome}_cents"))
+    return (
+        decided.where(decision != "superseded")
+        .withColumn("cents", cents("billed_amount"))
+        .groupBy("subcontractor_id", read_month("billing_date").alias("billing_month"))
+        .agg(*totals)
+    )
+
+
+def subcontractor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly statement to send each biller: what the payment run pays, holds and refuses."""
+    return monthly_statements(decide_payments(*read_tables(spark, data_dir, "invoices", "interventions")))

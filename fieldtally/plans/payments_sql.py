@@ -28,3 +28,17 @@ decided AS (
     FROM screened)
 SELECT *, if(decision = 'pay', {cents("billed_amount")}, 0) AS payable_cents FROM decided
 """
+
+_TOTALS = ", ".join(
+    f"count(*) FILTER (outcome = '{outcome}') AS {outcome}_bills, "
+    f"coalesce(sum(cents) FILTER (outcome = '{outcome}'), 0)::BIGINT AS {outcome}_cents"
+    for outcome in ("paid", "held", "refused")
+)
+
+MONTHLY_STATEMENTS_SQL = f"""
+SELECT subcontractor_id, strftime({BILLED_AT}, '%Y-%m') AS billing_month, {_TOTALS}
+FROM (SELECT *, {cents("billed_amount")} AS cents,
+             CASE decision WHEN 'pay' THEN 'paid' WHEN 'hold' THEN 'held' ELSE 'refused' END AS outcome
+      FROM ({PAYMENT_DECISIONS_SQL}) WHERE decision <> 'superseded')
+GROUP BY ALL
+"""

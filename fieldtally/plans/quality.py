@@ -1,26 +1,17 @@
-"""Data quality: impossible invoices, drifting payloads and lost messages."""
+"""Data quality: stored invoices with missing or impossible values."""
 
-from collections.abc import Mapping
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fieldtally.functions.columns import all_of, with_parsed
 from fieldtally.functions.numbers import are_usable
-from fieldtally.functions.payloads import field_types
 from fieldtally.functions.text import is_well_formed
 from fieldtally.functions.times import read_time
-from fieldtally.operators.ordering import OrderedGroups, max_before
-from fieldtally.schemas import ANOMALY_TYPES, INTERVENTION, INVOICE, INVOICE_IDS, number_fields
-from fieldtally.sources.scratch import materialize, scratch_folder
-from fieldtally.sources.tables import read_table, read_tables
+from fieldtally.schemas import ANOMALY_TYPES, INVOICE, INVOICE_IDS, number_fields
+from fieldtally.sources.scratch import scratch_folder
+from fieldtally.sources.tables import read_table
 from fieldtally.sources.versions import Versions
 
-# Offsets are checked for completeness in blocks of 2 ** 12.
-_OFFSET_BLOCK_BITS = 12
-
 
 def with_problems(invoices: DataFrame) -> DataFrame:
     """Add ``problems``: the failed checks joined by commas, empty for a valid invoice."""
@@ -48,74 +39,3 @@ def validate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Versions(spark, scratch_folder(spark))
     separate_invalid(read_table(spark, data_dir, "invoices"), output)
     return output.read("quarantine")
-
-
-def profile_payloads(messages: DataFrame, topic: str, declared: StructType) -> DataFrame:
-    """Which keys and JSON types a topic's senders use, how often, and from when until when."""
-    return (
-        field_types(messages.select("received_at", "value"))
-        .groupBy("field_name", "json_type")
-        .agg(
-            F.col("field_name").isin(declared.names).alias("declared"),
-            F.count("*").alias("messages"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-        .select(F.lit(topic).alias("topic"), "*")
-    )
-
-
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types really sent on both topics; decoding drops unexpected ones silently."""
-    invoices, jobs = read_tables(spark, data_dir, "invoice_messages", "intervention_messages")
-    return profile_payloads(invoices, "invoices", INVOICE).unionByName(
-        profile_payloads(jobs, "interventions", INTERVENTION)
-    )
-
-
-def find_offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """The ranges of offsets missing between two messages of the same topic partition.
-
-    Offsets are unique, so a count shows whether a block of them is complete. Complete blocks, which
-    is nearly all, take part as one row each; only the others are looked at message by message.
-    """
-    partition = ["topic", "msg_partition"]
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS).alias("block")
-    offsets = reduce(
-        DataFrame.unionByName,
-        [
-            messages.select(F.lit(name).alias("topic"), "msg_partition", block, "msg_offset", "received_at")
-            for name, messages in topics.items()
-        ],
-    )
-    blocks = materialize(
-        offsets.groupBy(*partition, "block").agg(
-            F.min("msg_offset").alias("first"),
-            F.max("msg_offset").alias("last"),
-            F.min_by("received_at", "msg_offset").alias("received_at"),
-            (F.count("*") > F.max("msg_offset") - F.min("msg_offset")).alias("complete"),
-        )
-    )
-    in_block = Window.partitionBy(*partition, "block").orderBy("msg_offset")
-    within_blocks = offsets.join(blocks.where("NOT complete"), [*partition, "block"], "left_semi").withColumns(
-        {"first": F.col("msg_offset"), "previous": F.lag("msg_offset").over(in_block)}
-    )
-    between_blocks = OrderedGroups.of(blocks, partition, ["first"]).scan(previous=max_before("last")).rows
-    missing = F.col("first") - F.col("previous") - 1
-    return (
-        within_blocks.unionByName(between_blocks, allowMissingColumns=True)
-        .where(missing > 0)
-        .select(
-            *partition,
-            (F.col("previous") + 1).alias("first_missing"),
-            (F.col("first") - 1).alias("last_missing"),
-            missing.alias("missing_count"),
-            F.col("received_at").alias("resumed_at"),
-        )
-    )
-
-
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages lost from both topics, which the streams pass over without failing."""
-    invoices, jobs = read_tables(spark, data_dir, "invoice_messages", "intervention_messages")
-    return find_offset_gaps({"invoices": invoices, "interventions": jobs})

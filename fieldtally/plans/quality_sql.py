@@ -1,15 +1,10 @@
 """The results of ``quality`` as DuckDB SQL over the input tables."""
 
-from fieldtally.functions.terms_sql import BILLED_AT, JSON_NUMBERS, json_objects, usable
-from fieldtally.schemas import INTERVENTION, INVOICE, number_fields
+from fieldtally.functions.terms_sql import BILLED_AT, usable
+from fieldtally.schemas import INVOICE, number_fields
 
 _NOT_POSITIVE = " OR ".join(f"({usable(name)} AND {name} <= 0)" for name in number_fields(INVOICE))
 
-_BOTH_TOPICS = f"""(
-    SELECT 'invoices' AS topic, {INVOICE.names} AS declared_names, * FROM invoice_messages
-    UNION ALL
-    SELECT 'interventions', {INTERVENTION.names}, * FROM intervention_messages)"""
-
 INVALID_INVOICES_SQL = f"""
 SELECT *, concat_ws(',',
     CASE WHEN (regexp_full_match(invoice_id, 'INV[0-9]+') AND regexp_full_match(intervention_id, 'INT[0-9]+')
@@ -20,23 +15,3 @@ SELECT *, concat_ws(',',
     CASE WHEN anomaly_type NOT IN ('overbilling', 'wrong_rate', 'duplicate') THEN 'bad_label' END) AS problems
 FROM invoices WHERE problems <> ''
 """
-
-PAYLOAD_PROFILE_SQL = f"""
-WITH keys AS (SELECT *, unnest(json_keys(payload)) AS field_name FROM {json_objects(_BOTH_TOPICS)}),
-typed AS (
-    SELECT *, json_type(payload, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')) AS kind FROM keys)
-SELECT topic, field_name,
-       CASE WHEN kind IN {JSON_NUMBERS} THEN 'number' WHEN kind = 'VARCHAR' THEN 'string'
-            ELSE lower(kind) END AS json_type,
-       list_contains(declared_names, field_name) AS declared, count(*) AS messages,
-       min(received_at) AS first_seen, max(received_at) AS last_seen
-FROM typed GROUP BY ALL
-"""
-
-OFFSET_GAPS_SQL = f"""
-SELECT topic, msg_partition, lag(msg_offset) OVER in_order + 1 AS first_missing,
-       msg_offset - 1 AS last_missing, msg_offset - lag(msg_offset) OVER in_order - 1 AS missing_count,
-       received_at AS resumed_at
-FROM {_BOTH_TOPICS}
-WINDOW in_order AS (PARTITION BY topic, msg_partition ORDER BY msg_offset) QUALIFY missing_count > 0
-"""

@@ -13,7 +13,7 @@ from fieldtally.functions.times import read_date, read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.merging import Combiner, keep_first, merge_into
 from fieldtally.plans.register import by_job, distinct_jobs
-from fieldtally.schemas import COUNT, DAY, INVOICE_IDS, NUMBER, TEXT, record
+from fieldtally.schemas import COUNT, DAY, HOURS_AND_RATES, INVOICE_IDS, NUMBER, TEXT, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.tables import read_tables
@@ -126,3 +126,45 @@ def contract_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices that charge too much against the rate of the day."""
     tables = read_tables(spark, data_dir, "invoices", "interventions", "subcontractors", "contract_renewals")
     return audit_rates(*tables)
+
+
+def verify_scores(
+    invoices: DataFrame,
+    interventions: DataFrame,
+    subcontractors: DataFrame,
+    renewals: DataFrame,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
+    """Each biller's mean score by its invoices' own word, and by the register and the rate of the day.
+
+    The rules trust the true hours and contract rate that an invoice states, so overstating those
+    hides an anomaly. Where there is no usable record to check a stated value against, it stands.
+    """
+    work_date = read_day("start_time").alias("work_date")
+    job_hours = F.when(are_usable("real_duration"), F.col("real_duration")).alias("job_hours")
+    bills = invoices.select("intervention_id", "subcontractor_id", *HOURS_AND_RATES)
+    with_jobs = lookup(bills, distinct_jobs(interventions, work_date, job_hours), by_job(invoices))
+    dated = materialize(with_jobs.drop("intervention_id"))
+
+    stated, verified = F.col("stated"), rules.anomaly_score()
+    return (
+        lookup(dated, rates_in_force(dated, subcontractors, renewals), ["subcontractor_id", "work_date"])
+        .withColumn("stated", rules.anomaly_score())
+        .withColumn("real_duration", F.coalesce("job_hours", "real_duration"))
+        .withColumn("contract_rate", F.coalesce("rate_in_force", "contract_rate"))
+        .groupBy("subcontractor_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(are_present("job_hours", "rate_in_force")).alias("verified_records"),
+            F.avg(stated).alias("stated_score"),
+            F.avg(verified).alias("verified_score"),
+            F.count_if((stated == 0) & (verified > 0)).alias("hidden_anomalies"),
+            F.count_if((stated > 0) & (verified == 0)).alias("false_alarms"),
+        )
+    )
+
+
+def verified_subcontractor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each biller's score once its invoices are held to the registered hours and the rate of the day."""
+    tables = read_tables(spark, data_dir, "invoices", "interventions", "subcontractors", "contract_renewals")
+    return verify_scores(*tables)

@@ -1,6 +1,6 @@
 """The results of ``rates`` as DuckDB SQL over the input tables."""
 
-from fieldtally.functions.terms_sql import JOBS, WRONG_RATE, read_date, read_time, usable
+from fieldtally.functions.terms_sql import FLAGGED, JOBS, SCORE, WRONG_RATE, read_date, read_time, usable
 
 _VERSIONS = f"""(
     SELECT subcontractor_id, {read_date("contract_start_date")} AS valid_from, contract_rate AS rate
@@ -19,15 +19,27 @@ SELECT subcontractor_id, valid_from,
 FROM changes
 """
 
-RATE_AUDIT_SQL = f"""
-WITH dated AS (
-    SELECT i.*, {read_time("j.start_time")}::DATE AS work_date
-    FROM invoices i JOIN {JOBS} j USING (intervention_id)),
-rated AS (
+_RATED_INVOICES = f"""(
     SELECT *, (SELECT arg_max(rate, valid_from) FROM {_VERSIONS} v
                WHERE v.subcontractor_id = dated.subcontractor_id AND valid_from <= work_date) AS rate_in_force
-    FROM dated)
+    FROM (SELECT i.*, {read_time("j.start_time")}::DATE AS work_date,
+                 CASE WHEN {usable("j.real_duration")} THEN j.real_duration END AS job_hours
+          FROM invoices i LEFT JOIN {JOBS} j USING (intervention_id)) dated)"""
+
+RATE_AUDIT_SQL = f"""
 SELECT invoice_id, intervention_id, subcontractor_id, work_date, rate_applied, rate_in_force,
        {WRONG_RATE} IS TRUE AS caught_by_rule
-FROM rated WHERE {usable("rate_applied")} AND rate_applied > rate_in_force * 1.10::DOUBLE
+FROM {_RATED_INVOICES} WHERE {usable("rate_applied")} AND rate_applied > rate_in_force * 1.10::DOUBLE
+"""
+
+VERIFIED_SCORES_SQL = f"""
+WITH corrected AS (
+    SELECT * REPLACE (coalesce(job_hours, real_duration) AS real_duration,
+                      coalesce(rate_in_force, contract_rate) AS contract_rate)
+    FROM (SELECT *, {SCORE} AS stated FROM {_RATED_INVOICES}))
+SELECT subcontractor_id, count(*) AS records, count(job_hours + rate_in_force) AS verified_records,
+       avg(stated) AS stated_score, avg({SCORE}) AS verified_score,
+       count(*) FILTER (stated = 0 AND {FLAGGED}) AS hidden_anomalies,
+       count(*) FILTER (stated > 0 AND NOT {FLAGGED}) AS false_alarms
+FROM corrected GROUP BY ALL
 """

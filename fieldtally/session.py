@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The jobs run unattended, so they serve no web page. Recording a Python call site for every column
+# expression would slow the planning of each micro-batch.
+STARTUP_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Applied only where neither the caller nor spark-submit has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -13,8 +17,7 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; the master, resources and credentials are left to the cluster."""
-    # Recording a Python call site for every column expression slows the planning of each batch.
-    startup = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    startup = {**STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

@@ -1,8 +1,12 @@
 """The lake: every scored invoice ever received, as Parquet."""
 
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldtally.functions.times import read_day
 from fieldtally.schemas import ORIGIN, SCORED_INVOICE, record
 from fieldtally.sources import files
 from fieldtally.sources.incremental import IncrementalTable
@@ -11,6 +15,9 @@ from fieldtally.sources.versions import Versions
 HISTORY_TABLE = "invoices"
 DAY_COLUMN = "billing_day"
 
+# A first and a last billing day, both included.
+Period = tuple[date, date]
+
 
 class LakeSchemaError(ValueError):
     """The lake's files do not have the declared columns."""
@@ -31,30 +38,40 @@ class Lake:
         self.history = Versions(spark, f"{path}/_history")
         self.batches = IncrementalTable(spark, f"{path}/_batches", self.schema)
 
-    def snapshot(self) -> DataFrame:
+    def snapshot(self, period: Period | None = None) -> DataFrame:
         """The rows committed so far, after checking the stored columns.
 
         The list of files is fixed by this call, so every action on the result sees the same rows
         while a stream keeps appending. Files left behind by a crashed write are not on the list.
+        With a ``period``, only its invoices are returned, and of a compacted lake only its days are read.
         """
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no lake at {self.path}.")
-        rows = self.batches.read()
-        if history := self.history.find(HISTORY_TABLE):
-            rows = rows.unionByName(self._read_checked(history))
+        folders = [history] if (history := self.history.find(HISTORY_TABLE)) else []
         if files.exists(self.spark, f"{self.path}/_spark_metadata") or files.holds_data(self.spark, self.path):
-            rows = rows.unionByName(self._read_checked(self.path))
+            folders.append(self.path)
+        rows = _within(self.batches.read(), period)
+        for folder in folders:
+            rows = rows.unionByName(_within(self._read_checked(folder), period).drop(DAY_COLUMN))
         return rows
 
     def _read_checked(self, folder: str) -> DataFrame:
         try:
-            rows = self.spark.read.option("mergeSchema", True).parquet(folder).drop(DAY_COLUMN)
+            rows = self.spark.read.option("mergeSchema", True).parquet(folder)
         except AnalysisException:
             # Without any file there are no stored columns to infer.
             rows = self.spark.read.schema(self.schema).parquet(folder)
             if not rows.isEmpty():
                 raise
+        stored = dict(rows.drop(DAY_COLUMN).dtypes)
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
-        if dict(rows.dtypes) != declared:
-            raise LakeSchemaError(f"{folder} has the columns {dict(rows.dtypes)}, not {declared}.")
+        if stored != declared:
+            raise LakeSchemaError(f"{folder} has the columns {stored}, not {declared}.")
+        return rows
+
+
+def _within(rows: DataFrame, period: Period | None) -> DataFrame:
+    if period is None:
         return rows
+    day = F.col(DAY_COLUMN).cast("date") if DAY_COLUMN in rows.columns else read_day("billing_date")
+    return rows.where(day.between(*period))

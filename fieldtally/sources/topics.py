@@ -1,7 +1,7 @@
 """Message topics: on a Kafka broker, or as a folder of Parquet files with the same records."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from fieldtally.sources.versions import Versions
 class Topic(Protocol):
     """What the jobs need from a topic. Records have the columns of ``schemas.MESSAGE``."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that are in the topic now."""
+
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records as a stream, for the consumer that saves its progress in ``checkpoint``."""
 
@@ -69,6 +72,10 @@ class KafkaTopic:
             "value",
         )
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        whole = replace(self, starting_offsets="earliest", max_messages_per_batch=None)
+        return self.as_messages(spark.read.format("kafka").options(**whole.reader_options()).load())
+
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         return self.as_messages(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
@@ -97,7 +104,6 @@ class FolderTopic:
             raise ValueError(f"starting_offsets is 'earliest' or 'latest', not {self.starting_offsets!r}.")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records that are in the topic now."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:

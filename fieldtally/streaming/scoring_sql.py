@@ -2,25 +2,22 @@
 
 from fieldtally.functions.terms_sql import (
     FLAGS_AND_SCORE,
+    INVOICE_DEFECT,
     INVOICE_FIELDS,
     INVOICE_MESSAGES,
     json_objects,
 )
-from fieldtally.schemas import INVOICE, INVOICE_IDS, number_fields
+from fieldtally.schemas import INVOICE_IDS
 
 SCORED_MESSAGES_SQL = f"SELECT {INVOICE_FIELDS}, {FLAGS_AND_SCORE} FROM {INVOICE_MESSAGES}"
 
 DISTINCT_SCORED_MESSAGES_SQL = f"SELECT DISTINCT * FROM ({SCORED_MESSAGES_SQL}) WHERE invoice_id IS NOT NULL"
 
-_WRONG_TYPE = " OR ".join(
-    f"json_type(payload, '{name}') IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY')" for name in number_fields(INVOICE)
-)
 _MISSING_ID = " OR ".join(f"(payload ->> '{name}') IS NULL" for name in INVOICE_IDS)
 
 QUARANTINED_MESSAGES_SQL = f"""
 SELECT msg_partition, msg_offset, received_at,
-       CASE WHEN coalesce(octet_length(value), 0) = 0 THEN 'empty' WHEN payload IS NULL THEN 'malformed'
-            WHEN {_WRONG_TYPE} THEN 'wrong_type' WHEN {_MISSING_ID} THEN 'missing_id' END AS reason,
+       coalesce({INVOICE_DEFECT}, CASE WHEN {_MISSING_ID} THEN 'missing_id' END) AS reason,
        coalesce(octet_length(value), 0) AS payload_bytes
 FROM {json_objects("invoice_messages")} WHERE reason IS NOT NULL
 """

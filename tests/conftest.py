@@ -13,8 +13,15 @@ from fieldtally.session import build_session
 from tests.odd_tables import OddTables
 from tests.support import write_tables
 
-# The tests run thousands of tiny plans, on which the optimising compiler would never pay off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests compile thousands of small plans, and need throughput rather than short pauses.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Run the tests that wait for a query's result last, so that the queries run beside the others."""
+    items.sort(key=lambda item: "answer" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {JVM_OPTIONS}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's.
@@ -75,9 +84,9 @@ def data_dir(data_dirs: dict[str, str], tables: str) -> str:
     return data_dirs[tables]
 
 
-@pytest.fixture(scope="session")
-def answers(request: pytest.FixtureRequest, spark, cluster_like, data_dirs) -> dict[tuple[Query, str], Future]:
-    """The results of all queries that the selected tests ask for, computed side by side."""
+@pytest.fixture(scope="session", autouse=True)
+def answers(request, spark, cluster_like, data_dirs) -> Iterator[dict[tuple[Query, str], Future]]:
+    """The results of all queries that the selected tests ask for, computed in the background."""
 
     def compute(query: Query, tables: str) -> pa.Table:
         return query(cluster_like if tables == "odd" else spark, data_dirs[tables]).toArrow()
@@ -85,7 +94,8 @@ def answers(request: pytest.FixtureRequest, spark, cluster_like, data_dirs) -> d
     asking = [item.callspec.params for item in request.session.items if "answer" in item.fixturenames]
     wanted = dict.fromkeys((params["query"], params["tables"]) for params in asking)
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {key: pool.submit(compute, *key) for key in wanted}
+        yield {key: pool.submit(compute, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

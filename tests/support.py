@@ -1,11 +1,12 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import suppress
+from contextlib import redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -89,6 +90,13 @@ def parse_payload(value: bytes | str | None, schema: StructType) -> dict:
     return fields
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan that Spark starts from, in its long form."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

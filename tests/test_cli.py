@@ -37,6 +37,16 @@ def test_replayed_history_flows_through_the_lake_to_the_dashboard(cli, assert_ou
     assert_output("report high-risk --serving ~/serving", reports_sql.HIGH_RISK_RANKING_SQL)
 
 
+def test_a_drained_topic_reconciles_with_its_lake(cli, assert_output):
+    places = "--invoice-topic DATA/invoice_messages.parquet --lake ~/lake"
+    cli(f"score {places} --checkpoint ~/progress --starting-offsets earliest --drain --keep-origin")
+    complete = """
+    SELECT msg_partition, count(*) AS messages, count(*) AS stored_rows, 0::BIGINT AS missing,
+           NULL::BIGINT AS first_missing, NULL::BIGINT AS last_missing, 0::BIGINT AS expired, 0::BIGINT AS stored_again
+    FROM invoice_messages GROUP BY msg_partition"""
+    assert_output(f"reconcile {places}", complete)
+
+
 def test_drafted_invoices_break_no_rule(spark, cli, tmp_path):
     from_start = "--starting-offsets earliest --drain"
     inputs = "--job-topic DATA/intervention_messages.parquet --data DATA"

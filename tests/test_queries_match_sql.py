@@ -2,7 +2,10 @@
 
 import pytest
 
+from fieldtally.models import drift, drift_sql
 from fieldtally.plans import (
+    adjustments,
+    adjustments_sql,
     audit,
     audit_sql,
     duplicates,
@@ -17,6 +20,8 @@ from fieldtally.plans import (
     lake_upkeep_sql,
     ledgers,
     ledgers_sql,
+    messages,
+    messages_sql,
     networks,
     networks_sql,
     overcharges,
@@ -57,6 +62,8 @@ from fieldtally.streaming import (
 from tests.support import ALL_TABLES, assert_matches_sql
 
 STATEMENTS = {
+    adjustments.credit_note_matching: adjustments_sql.CREDIT_NOTES_SQL,
+    adjustments.invoice_corrections: adjustments_sql.CORRECTIONS_SQL,
     alerts.stream_contract_check: alerts_sql.CONTRACT_ALERTS_SQL,
     alerts.stream_duplicate_alerts: alerts_sql.DUPLICATE_ALERTS_SQL,
     alerts.stream_sliding_risk_alerts: alerts_sql.RISK_ALERTS_SQL,
@@ -65,6 +72,7 @@ STATEMENTS = {
     audit.publish_subcontractor_kpis: audit_sql.PUBLISHED_KPIS_SQL,
     audits.audit_rerun_after_arrivals: audits_sql.ALL_TIME_DUPLICATES_SQL,
     audits.end_to_end_audit: audits_sql.HIGH_RISK_SENDERS_SQL,
+    drift.billing_drift: drift_sql.DRIFT_SQL,
     duplicates.disguised_duplicates: duplicates_sql.DISGUISED_DUPLICATES_SQL,
     duplicates.duplicate_cases: duplicates_sql.DUPLICATE_CASES_SQL,
     duplicates.duplicate_causes: duplicates_sql.DUPLICATE_CAUSES_SQL,
@@ -85,6 +93,10 @@ STATEMENTS = {
     ledgers.upsert_interventions: ledgers_sql.JOB_REGISTER_SQL,
     ledgers.upsert_invoice_ledger: ledgers_sql.INVOICE_LEDGER_SQL,
     matching.stream_match_jobs: matching_sql.JOB_MATCHES_SQL,
+    messages.decode_invoices: messages_sql.DECODED_MESSAGES_SQL,
+    messages.delivery_lag: messages_sql.DELIVERY_LAG_SQL,
+    messages.payload_schema_drift: messages_sql.PAYLOAD_PROFILE_SQL,
+    messages.topic_offset_gaps: messages_sql.OFFSET_GAPS_SQL,
     networks.co_billing_pairs: networks_sql.CO_BILLERS_SQL,
     networks.collusion_rings: networks_sql.RINGS_SQL,
     overcharges.amount_arithmetic_audit: overcharges_sql.INFLATED_TOTALS_SQL,
@@ -93,11 +105,11 @@ STATEMENTS = {
     overcharges.peer_amount_outliers: overcharges_sql.PEER_OUTLIERS_SQL,
     overcharges.top_overcharges: overcharges_sql.LARGEST_OVERCHARGES_SQL,
     payments.payment_run: payments_sql.PAYMENT_DECISIONS_SQL,
-    quality.payload_schema_drift: quality_sql.PAYLOAD_PROFILE_SQL,
-    quality.topic_offset_gaps: quality_sql.OFFSET_GAPS_SQL,
+    payments.subcontractor_statements: payments_sql.MONTHLY_STATEMENTS_SQL,
     quality.validate_invoices: quality_sql.INVALID_INVOICES_SQL,
     rates.contract_rate_audit: rates_sql.RATE_AUDIT_SQL,
     rates.contract_rate_history: rates_sql.RATE_PERIODS_SQL,
+    rates.verified_subcontractor_risk: rates_sql.VERIFIED_SCORES_SQL,
     reconciliation.billing_delay_percentiles: reconciliation_sql.BILLING_DELAYS_SQL,
     reconciliation.failed_work_billed: reconciliation_sql.BILLED_BY_STATUS_SQL,
     reconciliation.invoice_job_match: reconciliation_sql.JOB_VERDICTS_SQL,

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.functions.rules import STANDARD_RULES, Rules
-from fieldtally.plans.lake_upkeep import backfill, compact
-from fieldtally.schemas import COUNT, INVOICE, TEXT, record
+from fieldtally.plans.lake_upkeep import backfill, compact, reconcile
+from fieldtally.schemas import COUNT, INVOICE, ORIGIN, TEXT, record
 from fieldtally.sources.files import OwnFolder
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.lake import HISTORY_TABLE, Lake, LakeSchemaError
@@ -18,7 +18,7 @@ from fieldtally.sources.tables import read_table, stream_table
 from fieldtally.sources.versions import Versions
 from fieldtally.streaming.runs import scratch_run
 from fieldtally.streaming.scoring import score_into_lake
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, parse_time, plan_of, rows_of
 
 ENTRY = record(key=TEXT, value=COUNT)
 
@@ -56,6 +56,14 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, tmp_path):
         output.read("c")
 
 
+def test_a_split_replaces_both_tables_even_if_one_gets_no_rows(spark, tmp_path):
+    output = Versions(spark, str(tmp_path))
+    output.split(spark.range(3), F.col("id") < 1, "low", "high")
+    assert (rows_of(output.read("low")), rows_of(output.read("high"))) == ([(0,)], [(1,), (2,)])
+    output.split(spark.range(5, 6), F.col("id") < 1, "low", "high")
+    assert (rows_of(output.read("low")), rows_of(output.read("high"))) == ([], [(5,)])
+
+
 def test_an_incremental_table_behaves_like_a_dictionary(spark, tmp_path):
     draw, keys, expected = random.Random(6), [None, "", *"abcdef"], {}
     table = IncrementalTable(spark, str(tmp_path), ENTRY, ["key"], merge_every=2)
@@ -109,6 +117,8 @@ def test_a_backfill_replaces_the_previous_one(spark, odd_dir, tmp_path):
 def test_a_folder_written_in_one_batch_is_a_lake(spark, tmp_path):
     STANDARD_RULES.score(frame(spark, INVOICE, {}, {})).write.parquet(str(tmp_path / "lake"))
     assert Lake(spark, str(tmp_path / "lake")).snapshot().count() == 2
+    (tmp_path / "lake" / "_SUCCESS").unlink()
+    assert Lake(spark, str(tmp_path / "lake")).snapshot().count() == 2
 
 
 def test_an_empty_lake_has_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):
@@ -148,3 +158,27 @@ def test_compaction_keeps_every_row_and_splits_only_large_days(cluster_like, odd
     assert {None, date(1, 1, 1), date(9999, 12, 31)} < {day.billing_day for day in days}
     with pytest.raises(ValueError):
         compact(source, source)
+
+
+def test_a_period_of_a_compacted_lake_is_read_from_its_own_days(spark, odd_dir, tmp_path):
+    source, target = Lake(spark, str(tmp_path / "source")), Lake(spark, str(tmp_path / "target"))
+    backfill(read_table(spark, odd_dir, "invoices"), source)
+    compact(source, target)
+    first, last = period = date(2025, 1, 8), date(2025, 1, 22)
+    dated = [(row, parse_time(row[INVOICE.names.index("billing_date")])) for row in rows_of(source.snapshot())]
+    expected = [row for row, billed_at in dated if billed_at and first <= billed_at.date() <= last]
+
+    assert len(expected) > 100
+    assert_rows(source.snapshot(period), expected)
+    assert_rows(target.snapshot(period), expected)
+    assert "PartitionFilters: [isnotnull(billing_day" in plan_of(target.snapshot(period))
+
+
+def test_reconciliation_finds_missing_expired_and_repeated_messages(spark):
+    def origins(*positions):
+        return frame(spark, ORIGIN, *[dict(zip(ORIGIN.names, position)) for position in positions])
+
+    in_topic = origins((0, 5), (0, 6), (0, 7), (0, 9), (1, 5))
+    in_lake = origins((0, 4), (0, 5), (0, 5), (0, 7), (1, 5), (2, 0))
+    expected = [(0, 4, 4, 2, 6, 9, 1, 1), (1, 1, 1, 0, None, None, 0, 0), (2, 0, 1, 0, None, None, 1, 0)]
+    assert_rows(reconcile(in_topic, in_lake), expected)
