@@ -3,7 +3,8 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from fieldtally import models, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {int: int, str: str, str | None: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def find_queries() -> dict[str, Query]:
     """The public functions that take a session and a data folder and return a DataFrame."""
@@ -27,3 +30,12 @@ def find_queries() -> dict[str, Query]:
                 ):
                     found[name] = function
     return found
+
+
+def parse_arguments(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """The values for a query's optional parameters, such as a seed or a closing date, from their text."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    parsers = {item.name: _PARSERS[item.annotation] for item in optional if item.annotation in _PARSERS}
+    if unknown := sorted(texts.keys() - parsers.keys()):
+        raise ValueError(f"{query.__name__} takes {', '.join(parsers) or 'no parameters'}, not {', '.join(unknown)}")
+    return {name: parsers[name](text) for name, text in texts.items()}

@@ -14,7 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.catalog import find_queries
+from fieldtally.catalog import find_queries, parse_arguments
 from fieldtally.functions.payloads import decode
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.models.overcharging import OverchargeModel, OverchargeProbabilities
@@ -35,6 +35,7 @@ from fieldtally.sources.tables import read_table, read_tables
 from fieldtally.sources.topics import FolderTopic, KafkaTopic, Topic
 from fieldtally.sources.versions import Versions
 from fieldtally.streaming.alerts import ContractAlerts, DuplicateAlerts, RiskAlerts
+from fieldtally.streaming.archiving import start_archiving
 from fieldtally.streaming.jobs import LandedJobs, start_drafting
 from fieldtally.streaming.matching import JobMatches
 from fieldtally.streaming.runs import StreamRun
@@ -85,6 +86,7 @@ _OPTIONS = {
     "drop_redeliveries": {"help": "store equal invoices only once", "action": "store_true"},
     "keep_origin": {"help": "the lake has each message's partition and offset", "action": "store_true"},
     "connection_file": {"help": "file of NAME=VALUE lines with Kafka or JDBC options, such as credentials"},
+    "set": {"help": "a parameter of the query", "metavar": "NAME=VALUE", "action": "append"},
     "conf": {"help": "Spark setting, if not run by spark-submit", "metavar": "NAME=VALUE", "action": "append"},
 }
 _RULES = ["hours_factor", "rate_factor"]
@@ -169,6 +171,12 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return compact(_lake(spark, args), Lake(spark, args.into, args.keep_origin))
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the lake's newly streamed rows to another lake, as large files per billing day."""
+    archive = Lake(spark, args.into, args.keep_origin)
+    start_archiving(_lake(spark, args), archive, StreamRun(args.checkpoint, drain=True)).awaitTermination()
+
+
 def _census(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the lake's columns and count its committed rows by flag."""
     return flag_census(_lake(spark, args).snapshot(args.period))
@@ -245,7 +253,12 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over the input tables."""
-    return find_queries()[args.name](spark, args.data)
+    query = find_queries()[args.name]
+    try:
+        arguments = parse_arguments(query, _settings(args.set or []))
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    return query(spark, args.data, **arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -277,6 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_report, ["serving"], ["connection_file", *_RESULT], PANELS)
     add(_backfill, ["data", "lake"], _RULES)
     add(_compact, ["lake", "into"], ["keep_origin", *_RESULT])
+    add(_archive, ["lake", "into", "checkpoint"], ["keep_origin"])
     add(_census, ["lake"], ["period", "keep_origin", *_RESULT])
     add(_reconcile, ["invoice_topic", "lake"], ["connection_file", *_RESULT])
     add(_replay, ["data", "job_topic", "invoice_topic"], ["connection_file"])
@@ -287,7 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_follow, ["state", "checkpoint"], [*live_inputs, *_STREAM, *_RULES], live)
     add(_merge, ["state", "input"], ["batch", *_RULES], MERGED_TABLES)
     add(_show, ["state"], _RESULT, live | MERGED_TABLES)
-    add(_query, ["data"], _RESULT, find_queries())
+    add(_query, ["data"], ["set", *_RESULT], find_queries())
     return parser
 
 

@@ -131,10 +131,12 @@ class AnomalyClassifier:
         return report
 
 
-def classify_anomaly_type(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def classify_anomaly_type(
+    spark: SparkSession, data_dir: str, seed: int = 42, model_dir: str | None = None
+) -> DataFrame:
     """The predicted kind of anomaly of each invoice message, learned from the stored invoices."""
     history, messages = read_tables(spark, data_dir, "invoices", "invoice_messages")
-    classifier = AnomalyClassifier(spark, scratch_folder(spark))
+    classifier = AnomalyClassifier(spark, model_dir or scratch_folder(spark))
     classifier.train(history, seed)
     arrivals = materialize(decode(messages, INVOICE).where(are_present("invoice_id")))
     predicted = materialize(

@@ -107,10 +107,12 @@ def _times_factor(rows: DataFrame, factors: DataFrame, attribute: Key) -> DataFr
     return lookup(rows, factors, attribute).withColumn("predicted_hours", scaled).drop("factor")
 
 
-def predict_job_duration(spark: SparkSession, data_dir: str, train_before: date = date(2025, 3, 1)) -> DataFrame:
+def predict_job_duration(
+    spark: SparkSession, data_dir: str, train_before: date = date(2025, 3, 1), model_dir: str | None = None
+) -> DataFrame:
     """Predicted hours for the jobs from ``train_before`` on, learned from the earlier ones."""
     jobs = materialize(describe_jobs(*read_tables(spark, data_dir, "interventions", "subcontractors")))
-    model = DurationModel(spark, scratch_folder(spark))
+    model = DurationModel(spark, model_dir or scratch_folder(spark))
     model.train(jobs.where(F.col("start_day") < train_before))
     predicted = materialize(model.predict(jobs.where(F.col("start_day") >= train_before)))
     model.evaluate(predicted)

@@ -55,9 +55,9 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_jobs(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """The distinct jobs and billers of the stored invoices, answered from stored daily sketches."""
-    store = Versions(spark, scratch_folder(spark))
+    store = Versions(spark, summary_dir or scratch_folder(spark))
     store.write({"daily_sketches": daily_sketches(read_table(spark, data_dir, "invoices"))})
     return distinct_counts(store.read("daily_sketches"))
 
@@ -103,10 +103,10 @@ class BilledJobs:
         return with_bloom_test(invoices, "intervention_id", bloom.drop("blocks"), blocks, "maybe_billed")
 
 
-def approx_already_billed(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_already_billed(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Which invoice messages may bill a job again, so that only those need an exact lookup."""
     invoices, messages = read_tables(spark, data_dir, "invoices", "invoice_messages")
-    billed = BilledJobs(spark, scratch_folder(spark))
+    billed = BilledJobs(spark, summary_dir or scratch_folder(spark))
     billed.build(invoices)
     arrivals = decode(messages, INVOICE, only=["intervention_id"]).where(are_present("intervention_id"))
     return billed.screen(arrivals.select(*ORIGIN.names, "intervention_id"))

@@ -13,7 +13,7 @@ from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
 from fieldtally.functions.times import read_month
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.merging import add_up, merge_into
-from fieldtally.plans.register import by_job, distinct_jobs
+from fieldtally.plans.register import by_job, jobs_by_id
 from fieldtally.schemas import COUNT, INVOICE, NUMBER, SUBCONTRACTOR_KPIS, TEXT, record
 from fieldtally.sources.incremental import Batch, IncrementalTable
 from fieldtally.sources.tables import read_tables
@@ -122,7 +122,7 @@ def kpi_cube(
     totals = [sum_or_zero(name).alias(name) for name in ("records", "anomaly_count", "billed_cents")]
     # Once a biller has one row per subtotal of type and month, counting rows counts distinct billers.
     per_biller = (
-        lookup(bills, distinct_jobs(interventions, kind), by_job(invoices))
+        lookup(bills, jobs_by_id(interventions, kind), by_job(invoices))
         .groupBy(biller, kind, month)
         .agg(*totals)
         .repartition(biller)

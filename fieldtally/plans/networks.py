@@ -11,7 +11,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.operators.cliques import CliqueGraph
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup, tiled_join
-from fieldtally.plans.register import by_job, distinct_jobs, of_registered_jobs
+from fieldtally.plans.register import by_job, jobs_by_id, of_registered_jobs
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import read_tables
 
@@ -41,7 +41,7 @@ def find_co_billers(invoices: DataFrame, interventions: DataFrame) -> DataFrame:
     claims = _claims(invoices)
     job_counts = (
         claims.reduce(DataFrame.distinct)
-        .join(distinct_jobs(interventions), "left_semi")
+        .join(jobs_by_id(interventions), "left_semi")
         .rows.groupBy(F.col("subcontractor_id").alias("node"))
         .agg(F.count("*").alias("jobs"))
     )

@@ -16,7 +16,7 @@ from fieldtally.operators.ordering import (
     sum_of_group,
 )
 from fieldtally.operators.skew import Key
-from fieldtally.plans.register import by_biller, by_job, distinct_jobs
+from fieldtally.plans.register import by_biller, by_job, jobs_by_id
 from fieldtally.schemas import HOURS_AND_RATES, INVOICE, INVOICE_IDS
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import read_table, read_tables
@@ -129,7 +129,7 @@ def find_peer_outliers(
     peers = ["intervention_type", "zone"]
     amounts = invoices.where(are_usable("billed_amount")).withColumn("billed_cents", cents("billed_amount"))
     zones = subcontractors.select("subcontractor_id", "zone").where(are_present("zone"))
-    types = distinct_jobs(interventions.where(are_present("intervention_type")), "intervention_type")
+    types = jobs_by_id(interventions.where(are_present("intervention_type")), "intervention_type")
     zoned = lookup(amounts.select(*INVOICE_IDS, "billed_cents"), zones, by_biller(invoices), "inner")
     bills = materialize(lookup(zoned, types, by_job(invoices), "inner"))
 

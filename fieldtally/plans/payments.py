@@ -9,7 +9,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_month, read_time
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.ordering import OrderedGroups, max_before, min_of_group
-from fieldtally.plans.register import by_job, distinct_jobs
+from fieldtally.plans.register import by_job, jobs_by_id
 from fieldtally.schemas import INVOICE, INVOICE_IDS
 from fieldtally.sources.scratch import scratch_folder, scratch_scope
 from fieldtally.sources.tables import read_tables
@@ -34,7 +34,7 @@ def decide_payments(invoices: DataFrame, interventions: DataFrame, rules: Rules
     jobs = (
         Groups.of(rows, by_job(invoices))
         .reduce(DataFrame.distinct)
-        .join(distinct_jobs(interventions, F.col("subcontractor_id").alias("done_by")), "left")
+        .join(jobs_by_id(interventions, F.col("subcontractor_id").alias("done_by")), "left")
     )
 
     valid = are_present(*INVOICE_IDS, "billed_at") & are_usable("billed_amount")

@@ -12,7 +12,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_date, read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.merging import Combiner, keep_first, merge_into
-from fieldtally.plans.register import by_job, distinct_jobs
+from fieldtally.plans.register import by_job, jobs_by_id
 from fieldtally.schemas import COUNT, DAY, HOURS_AND_RATES, INVOICE_IDS, NUMBER, TEXT, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
@@ -110,7 +110,7 @@ def audit_rates(
 
     ``caught_by_rule`` says whether the invoice is flagged by the contract rate it states itself.
     """
-    dated_jobs = distinct_jobs(interventions.withColumn("work_date", read_day("start_time")), "work_date")
+    dated_jobs = jobs_by_id(interventions.withColumn("work_date", read_day("start_time")), "work_date")
     charges = invoices.where(are_present("subcontractor_id") & are_usable("rate_applied")).select(
         *INVOICE_IDS, "rate_applied", is_true(rules.wrong_rate()).alias("caught_by_rule")
     )
@@ -143,7 +143,7 @@ def verify_scores(
     work_date = read_day("start_time").alias("work_date")
     job_hours = F.when(are_usable("real_duration"), F.col("real_duration")).alias("job_hours")
     bills = invoices.select("intervention_id", "subcontractor_id", *HOURS_AND_RATES)
-    with_jobs = lookup(bills, distinct_jobs(interventions, work_date, job_hours), by_job(invoices))
+    with_jobs = lookup(bills, jobs_by_id(interventions, work_date, job_hours), by_job(invoices))
     dated = materialize(with_jobs.drop("intervention_id"))
 
     stated, verified = F.col("stated"), rules.anomaly_score()

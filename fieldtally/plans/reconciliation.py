@@ -13,7 +13,7 @@ from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import percentiles
 from fieldtally.plans.invoicing import contract_rates, with_contract
-from fieldtally.plans.register import by_job, distinct_jobs
+from fieldtally.plans.register import by_job, jobs_by_id
 from fieldtally.schemas import INVOICE, INVOICE_IDS
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import read_tables
@@ -34,7 +34,7 @@ def match_to_jobs(
     else did the job), ``billed_early`` (before the job ended) and ``matched``.
     """
     bills = invoices.select(*INVOICE_IDS, "billed_duration", read_time("billing_date").alias("billed_at"))
-    jobs = distinct_jobs(
+    jobs = jobs_by_id(
         interventions,
         F.col("subcontractor_id").alias("done_by"),
         F.col("real_duration").alias("job_hours"),
@@ -65,7 +65,7 @@ def accrue_unbilled(
     """The jobs that no invoice names, valued at the contract rate, per company and age band."""
     age = F.datediff(F.lit(closing_date), read_day("end_time"))
     band = F.when(age <= RECENT_DAYS, "recent").when(age <= DUE_DAYS, "due").when(age > DUE_DAYS, "overdue")
-    jobs = distinct_jobs(interventions, "subcontractor_id", "end_time", "real_duration")
+    jobs = jobs_by_id(interventions, "subcontractor_id", "end_time", "real_duration")
     billed = invoices.select("intervention_id").distinct().withColumn("billed", F.lit(True))
     hours = F.when(are_positive("real_duration"), F.col("real_duration"))
     # Both sides are reduced to distinct keys first, so neither join can meet a hot one.
@@ -96,7 +96,7 @@ def billed_by_status(invoices: DataFrame, interventions: DataFrame) -> DataFrame
     return (
         Groups.of(priced, by_job(priced))
         .reduce(DataFrame.distinct)
-        .join(distinct_jobs(interventions, "status"), "inner")
+        .join(jobs_by_id(interventions, "status"), "inner")
         .rows.withColumn("cents", cents("billed_amount"))
         .groupBy("subcontractor_id")
         .agg(
@@ -116,7 +116,7 @@ def failed_work_billed(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_delays(invoices: DataFrame, interventions: DataFrame) -> DataFrame:
     """Exact percentiles of the hours from a job's end to its first invoice, per company."""
     first_bills = invoices.groupBy("intervention_id").agg(F.min(read_micros("billing_date")).alias("billed_at"))
-    jobs = distinct_jobs(interventions, "subcontractor_id", read_micros("end_time").alias("ended_at"))
+    jobs = jobs_by_id(interventions, "subcontractor_id", read_micros("end_time").alias("ended_at"))
     delays = materialize(
         jobs.join(first_bills, "intervention_id")
         .select("subcontractor_id", ((F.col("billed_at") - F.col("ended_at")) / HOUR).alias("delay"))

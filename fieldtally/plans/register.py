@@ -19,7 +19,12 @@ def by_biller(rows: DataFrame) -> Key:
 
 
 def distinct_jobs(interventions: DataFrame, *fields: ColumnOrName) -> DataFrame:
-    """One row per job with its id and ``fields``, partitioned for a join on the id."""
+    """One row per job with its id and ``fields``."""
+    return interventions.select("intervention_id", *fields).distinct()
+
+
+def jobs_by_id(interventions: DataFrame, *fields: ColumnOrName) -> DataFrame:
+    """The distinct jobs, partitioned and sorted by id, which spares a join on it a shuffle."""
     return interventions.select("intervention_id", *fields).dropDuplicates(["intervention_id"])
 
 
@@ -28,4 +33,4 @@ def of_registered_jobs(rows: DataFrame, interventions: DataFrame, *fields: str)
     if is_small(rows):
         # Spark broadcasts the few ids, so only their part of the register is shuffled.
         interventions = interventions.join(rows.select("intervention_id"), "intervention_id", "left_semi")
-    return lookup(rows, distinct_jobs(interventions, *fields), by_job(rows), "inner")
+    return lookup(rows, jobs_by_id(interventions, *fields), by_job(rows), "inner")

@@ -15,7 +15,7 @@ from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import first_of_each
 from fieldtally.operators.skew import Key
-from fieldtally.plans.register import by_job, distinct_jobs
+from fieldtally.plans.register import by_job, jobs_by_id
 from fieldtally.sources.scratch import materialize
 from fieldtally.sources.tables import read_table, read_tables
 
@@ -132,7 +132,7 @@ def find_risk_patterns(
     its values, so values with too few are blanked before the combinations are formed.
     """
     bills = invoices.select("intervention_id", "subcontractor_id", rules.flagged().alias("flagged"))
-    jobs = distinct_jobs(interventions, *PATTERN_ATTRIBUTES[1:])
+    jobs = jobs_by_id(interventions, *PATTERN_ATTRIBUTES[1:])
     cells = materialize(
         lookup(bills, jobs, by_job(invoices), "inner")
         .groupBy(*PATTERN_ATTRIBUTES)

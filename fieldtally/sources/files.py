@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,11 +15,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def streamable(spark: SparkSession, path: str) -> str:
-    """``path`` as the streaming file source takes it: a folder as it is, one file as a pattern."""
+def stream_files(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
+    """A Parquet file, or a folder with the files that are added to it later, as a stream."""
     system, location = _locate(spark, path)
-    folder, slash, name = path.rpartition("/")
-    return f"{folder}{slash}{{{name}}}" if system.isFile(location) else path
+    if system.isFile(location):
+        # The file source takes no single file, but it takes a pattern that matches only one.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    # By default it also ignores files a week older than its newest, such as restored ones.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

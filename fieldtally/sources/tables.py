@@ -35,7 +35,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, those added later included."""
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(files.streamable(spark, table_path(data_dir, name)))
+    return files.stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

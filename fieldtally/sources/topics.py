@@ -107,13 +107,8 @@ class FolderTopic:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        # By default the file source ignores files a week older than its newest, such as restored ones.
-        reader = spark.readStream.schema(MESSAGE).options(
-            ignoreMissingFiles=not self.fail_on_data_loss, maxFileAge="36500d"
-        )
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        records = reader.parquet(files.streamable(spark, self.path))
+        limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
+        records = files.stream_files(spark, self.path, MESSAGE, ignoreMissingFiles=not self.fail_on_data_loss, **limit)
         backlog_ends = self._backlog_ends(spark, checkpoint)
         if backlog_ends is None:
             return records

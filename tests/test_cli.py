@@ -1,5 +1,7 @@
 """The command line, driven as an operator would."""
 
+from datetime import date
+
 import pytest
 
 from fieldtally.catalog import find_queries
@@ -8,7 +10,7 @@ from fieldtally.plans import audit_sql, ledgers_sql, quality_sql, rates_sql, rep
 from fieldtally.sources.topics import KafkaTopic
 from fieldtally.sources.versions import Versions
 from fieldtally.streaming import totals_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -101,6 +103,14 @@ def test_queries_are_listed_and_run_by_name(cli, assert_output, capsys):
     assert_output("query threshold_sweep --data DATA", thresholds_sql.THRESHOLD_SWEEP_SQL)
 
 
+def test_a_query_takes_its_parameters_by_name(spark, cli, tmp_path):
+    cli("query forecast_zone_spend --data DATA --set last_day=2025-02-28 --set days_ahead=2 --output ~/forecast")
+    days = spark.read.parquet(str(tmp_path / "forecast")).select("forecast_day").distinct()
+    assert rows_of(days) == [(date(2025, 3, 1),), (date(2025, 3, 2),)]
+    with pytest.raises(SystemExit, match="takes first_day, last_day, days_ahead, not seed"):
+        cli("query forecast_zone_spend --data DATA --set seed=1")
+
+
 def test_a_missing_input_is_named(cli):
     with pytest.raises(SystemExit, match="daily-totals needs --data"):
         cli("follow daily-totals --state ~/state --checkpoint ~/progress --invoice-topic ~")

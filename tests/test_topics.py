@@ -12,7 +12,8 @@ from fieldtally.plans.invoicing import publish_rows
 from fieldtally.schemas import INVOICE, MESSAGE, ORIGIN
 from fieldtally.sources.lake import Lake
 from fieldtally.sources.topics import FolderTopic, KafkaTopic
-from fieldtally.streaming.runs import StreamRun
+from fieldtally.streaming.archiving import start_archiving
+from fieldtally.streaming.runs import StreamRun, scratch_run
 from fieldtally.streaming.scoring import start_scoring
 from tests.support import add_file, assert_rows, frame, rows_of
 
@@ -96,6 +97,23 @@ def test_an_audit_sees_one_state_of_the_lake_while_the_stream_appends(spark, sit
     assert_rows(totals.select("records_found", "total_invoices", "duplicated_invoices"), [(2, 2, 2)])
 
 
+def test_archiving_merges_the_new_small_files_and_takes_each_once(spark, site, tmp_path):
+    archive, run = Lake(spark, str(tmp_path / "archive"), keep_origin=True), scratch_run(spark)
+
+    def archived():
+        start_archiving(site.lake, archive, run).awaitTermination()
+        assert_rows(archive.snapshot(), rows_of(site.lake.snapshot()))
+        return set(archive.snapshot().inputFiles())
+
+    for offset in range(3):
+        site.send((0, offset))
+    site.drain(starting_offsets="earliest")
+    first = archived()
+    site.send((0, 3))
+    site.drain()
+    assert (len(site.lake.snapshot().inputFiles()), len(first), len(archived() - first)) == (4, 1, 1)
+
+
 def test_published_messages_get_new_offsets_and_can_be_consumed(spark, site):
     invoices = frame(spark, INVOICE, *[{"invoice_id": "INV1"}] * 20)
     publish_rows(invoices, site.topic)
