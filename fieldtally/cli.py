@@ -10,6 +10,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,7 @@ _OPTIONS = {
     "fail_on_data_loss": {"help": "fail if unread messages have expired", "action": "store_true"},
     "batch_limit": {"help": "most messages (broker) or files (folder) per micro-batch", "type": int},
     "drop_redeliveries": {"help": "store equal invoices only once", "action": "store_true"},
+    "forget_after": {"help": "bound the state of --drop-redeliveries or risk-alerts, such as '30 days'"},
     "keep_origin": {"help": "the lake has each message's partition and offset", "action": "store_true"},
     "connection_file": {"help": "file of NAME=VALUE lines with Kafka or JDBC options, such as credentials"},
     "set": {"help": "a parameter of the query", "metavar": "NAME=VALUE", "action": "append"},
@@ -147,7 +149,7 @@ def _run(args: Namespace) -> StreamRun:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the invoice topic into the lake."""
-    start = start_scoring_once if args.drop_redeliveries else start_scoring
+    start = partial(start_scoring_once, forget_after=args.forget_after) if args.drop_redeliveries else start_scoring
     start(open_topic(args.invoice_topic, args), _lake(spark, args), _run(args), _rules(args)).awaitTermination()
 
 
@@ -228,8 +230,9 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         return read_table(spark, _given(args, "data"), name)
 
     table, inputs = LIVE_TABLES[args.name]
-    tolerances = {"rules": _rules(args)} if "rules" in inspect.signature(table).parameters else {}
-    table(spark, args.state, **tolerances).start(*map(open_input, inputs), _run(args)).awaitTermination()
+    offered = {"rules": _rules(args), "forget_after": args.forget_after}
+    options = {name: offered[name] for name in inspect.signature(table).parameters if name in offered}
+    table(spark, args.state, **options).start(*map(open_input, inputs), _run(args)).awaitTermination()
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -284,8 +287,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(_flag(option), required=option in required, **_OPTIONS[option])
 
     live = {name: table for name, (table, _) in LIVE_TABLES.items()}
+    scoring = [*_STREAM, *_RULES, "forget_after"]
     live_inputs = ["invoice_topic", "job_topic", "data", "lake", "model"]
-    add(_score, ["invoice_topic", "lake", "checkpoint"], [*_STREAM, *_RULES, "drop_redeliveries", "keep_origin"])
+    add(_score, ["invoice_topic", "lake", "checkpoint"], [*scoring, "drop_redeliveries", "keep_origin"])
     add(_audit, ["lake", "serving"], ["run_at", "period", "keep_origin", "connection_file", *_RESULT])
     add(_report, ["serving"], ["connection_file", *_RESULT], PANELS)
     add(_backfill, ["data", "lake"], _RULES)
@@ -298,7 +302,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_validate, ["data", "into"])
     add(_pay, ["data", "into"], _RULES)
     add(_train, ["data", "model"])
-    add(_follow, ["state", "checkpoint"], [*live_inputs, *_STREAM, *_RULES], live)
+    add(_follow, ["state", "checkpoint"], [*live_inputs, *scoring], live)
     add(_merge, ["state", "input"], ["batch", *_RULES], MERGED_TABLES)
     add(_show, ["state"], _RESULT, live | MERGED_TABLES)
     add(_query, ["data"], ["set", *_RESULT], find_queries())

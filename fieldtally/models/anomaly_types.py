@@ -24,26 +24,32 @@ log = logging.getLogger(__name__)
 
 CLASSES = ("none", *ANOMALY_TYPES)
 
-_FEATURES = ["hours_step", "rate_step", "billed_before", "regular_job_id", "numbered_job_id"]
+_FEATURES = ["hours_step", "rate_step", "billed_before", "bills_step", "regular_job_id", "numbered_job_id"]
 
 # An excess is measured in steps of 2.5%, up to 125%.
 _STEPS_PER_UNIT = 40
 _LAST_STEP = 50
 
+# A job's number of bills is measured in doublings. Beyond these, its id is a catch-all and not one job.
+_LAST_DOUBLING = 5
+
 
 def true_class() -> Column:
     """An invoice's class by its label; a missing or unknown label means ``none``."""
     return F.when(F.col("anomaly_type").isin(*ANOMALY_TYPES), F.col("anomaly_type")).otherwise(CLASSES[0])
 
 
-def _first_bills(invoices: DataFrame) -> DataFrame:
-    """The ``first_bill`` of each job with several invoices; those without a readable date come last."""
+def _rebilled_jobs(invoices: DataFrame) -> DataFrame:
+    """Each job with several ``bills``, and its ``first_bill``; those without a readable date come last."""
     named = invoices.where(are_present("invoice_id", "intervention_id"))
-    bills = named.select("intervention_id", "invoice_id", "billing_date")
     issued = read_time("billing_date")
     first_bill = F.min(F.struct(issued.isNull(), issued, "invoice_id"))["invoice_id"].alias("first_bill")
-    rebilled = Groups.of(bills, by_job(named)).without_loners(differing_in="invoice_id")
-    return rebilled.reduce(lambda rows: rows.groupBy("intervention_id").agg(first_bill)).rows
+    return (
+        Groups.of(named.select("intervention_id", "invoice_id", "billing_date"), by_job(named))
+        .without_loners()
+        .reduce(lambda rows: rows.groupBy("intervention_id").agg(first_bill, F.count("*").alias("bills")))
+        .rows.where("bills > 1")
+    )
 
 
 def _with_features(invoices: DataFrame, known: DataFrame) -> DataFrame:
@@ -53,11 +59,12 @@ def _with_features(invoices: DataFrame, known: DataFrame) -> DataFrame:
         steps = F.least((F.col(claimed) / F.col(true) - 1) * _STEPS_PER_UNIT, F.lit(_LAST_STEP))
         return F.when(are_positive(claimed, true), F.ceil(F.greatest(steps, F.lit(0)))).otherwise(-1)
 
-    return lookup(invoices, materialize(_first_bills(known)), by_job(invoices)).withColumns(
+    return lookup(invoices, materialize(_rebilled_jobs(known)), by_job(invoices)).withColumns(
         {
             "hours_step": excess_step("billed_duration", "real_duration"),
             "rate_step": excess_step("rate_applied", "contract_rate"),
             "billed_before": is_true(F.col("invoice_id") != F.col("first_bill")),
+            "bills_step": F.least(F.ceil(F.log2(F.coalesce("bills", F.lit(1)))), F.lit(_LAST_DOUBLING)),
             "regular_job_id": is_well_formed("intervention_id"),
             "numbered_job_id": is_true(F.col("intervention_id").rlike("[0-9]")),
         }

@@ -40,8 +40,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
+    """For each node, whichever of itself and its neighbours has the least hash.
+
+    With seed 0 it is the least id instead, which at once folds up a group linked to its least member.
+    """
+    ranked = [
+        F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("rank"), F.col(end).alias("id"))
+        for end in edges.columns
+    ]
     return (
         edges.select(F.least(*ranked).alias("best"), F.explode(F.array("node", "other")).alias("node"))
         .groupBy("node")

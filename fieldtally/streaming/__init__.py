@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Starting a job returns a running query that resumes from its checkpoint. No job drops a message for
-being late, so their final tables depend neither on the order of delivery nor on where the
-micro-batches were cut.
+Starting a job returns a running query that resumes from its checkpoint. Unless told to forget, no job
+drops a message for being late, so their final tables depend neither on the order of delivery nor on
+where the micro-batches were cut.
 """

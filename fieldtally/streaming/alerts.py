@@ -8,6 +8,7 @@ from fieldtally.functions.columns import are_present
 from fieldtally.functions.numbers import are_usable
 from fieldtally.functions.payloads import decode
 from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
+from fieldtally.functions.times import from_micros, to_micros
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import OrderedGroups, sum_before
 from fieldtally.plans.invoicing import with_contract
@@ -68,25 +69,34 @@ def stream_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 class RiskAlerts:
     """The sliding windows of arrival time in which a biller's mean score is high-risk.
 
-    An alert is raised as soon as a window qualifies, and withdrawn if later messages dilute it.
+    An alert is raised as soon as a window qualifies, and withdrawn if later messages dilute it. Every
+    window stays open unless ``forget_after`` names a time such as ``30 days``. That bounds the state,
+    at the price of ignoring messages so far behind the newest one.
     """
 
     _STORED = record(subcontractor_id=TEXT, window_start=TIME, window_end=TIME, records=COUNT, avg_anomaly_score=NUMBER)
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, forget_after: str | None = None
+    ) -> None:
         self._table = IncrementalTable(spark, path, self._STORED, key=["subcontractor_id", "window_start"])
         self._rules = rules
+        self._forget_after = forget_after
 
     def start(
         self, topic: Topic, run: StreamRun, length: str = "24 hours", slide: str = "6 hours", min_records: int = 3
     ) -> StreamingQuery:
         """Assess every window that has at least ``min_records`` messages, again whenever it grows."""
+        # A watermark needs a timestamp with a zone, so the zone-less clock is taken for UTC.
+        instant = F.timestamp_micros(to_micros("received_at"))
+        messages = billers_messages(self._table.spark, topic, run).withColumn("instant", instant)
+        if self._forget_after:
+            messages = messages.withWatermark("instant", self._forget_after)
         windows = (
-            billers_messages(self._table.spark, topic, run)
-            .groupBy("subcontractor_id", F.window("received_at", length, slide))
+            messages.groupBy("subcontractor_id", F.window("instant", length, slide))
             .agg(F.count("*").alias("records"), F.avg(self._rules.anomaly_score()).alias("avg_anomaly_score"))
             .where(F.col("records") >= min_records)
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumns({f"window_{edge}": from_micros(F.unix_micros(f"window.{edge}")) for edge in ("start", "end")})
             .drop("window")
         )
         with state_on_disk(self._table.spark):

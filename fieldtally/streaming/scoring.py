@@ -35,25 +35,34 @@ def stream_score_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.snapshot()
 
 
-def start_scoring_once(topic: Topic, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
+def start_scoring_once(
+    topic: Topic, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES, forget_after: str | None = None
+) -> StreamingQuery:
     """Store each distinct invoice once, so that retries do not show up as duplicate billing.
 
-    Messages equal in all decoded fields are one invoice, however far apart they arrive; the state
-    holds only their SHA-256 digests. Messages without an invoice id are left out.
+    Messages equal in all decoded fields are one invoice, and those without an invoice id are left out.
+    The state holds SHA-256 digests, for ever unless ``forget_after`` names a time such as ``30 days``.
+    That bounds the state and loses nothing: an invoice resent even later is merely stored again.
     """
     # Adding zero turns -0.0 into 0.0, which is equal to it but written differently.
     fields = [(F.col(name) + 0.0).alias(name) if name in number_fields(INVOICE) else name for name in INVOICE.names]
-    distinct = (
+    invoices = (
         decode(topic.read_stream(lake.spark, run.checkpoint), INVOICE)
         .where(are_present("invoice_id"))
         .withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)))
-        # Spark shuffles every copy before it drops any, so a retry storm is thinned out in lanes first.
         .withColumn("lane", F.pmod(F.hash(*ORIGIN.names), F.lit(_RETRY_LANES)))
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
     )
     with state_on_disk(lake.spark):
-        return score_into_lake(distinct, lake, run, rules)
+        return score_into_lake(_first_sightings(invoices, forget_after), lake, run, rules)
+
+
+def _first_sightings(invoices: DataFrame, forget_after: str | None) -> DataFrame:
+    # Spark shuffles every copy before it drops any, so a retry storm is thinned out in lanes first.
+    if forget_after is None:
+        return invoices.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
+    # The clock is the job's own, so no message is ever too late to be stored.
+    timed = invoices.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
+    return timed.dropDuplicatesWithinWatermark(["digest", "lane"]).dropDuplicatesWithinWatermark(["digest"])
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

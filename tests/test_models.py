@@ -104,6 +104,16 @@ def test_classes_depend_neither_on_row_order_nor_on_the_labels_of_new_invoices(s
     assert_rows(first.evaluate(predicted).select("class", "f1"), scores.items())
 
 
+def test_a_catch_all_job_id_does_not_hide_real_duplicates(spark, sample_dir, tmp_path):
+    job = F.when(F.pmod(F.hash("intervention_id"), F.lit(3)) == 0, "INT1").otherwise(F.col("intervention_id"))
+    invoices = read_table(spark, sample_dir, "invoices").withColumn("intervention_id", job)
+    history, later = invoices.where("billing_date < '2025-03'"), invoices.where("billing_date >= '2025-03'")
+    classifier = AnomalyClassifier(spark, str(tmp_path))
+    classifier.train(history, seed=1)
+    scores = dict(rows_of(classifier.evaluate(classifier.predict(later, history)).select("class", "f1")))
+    assert scores["duplicate"] > 0.6
+
+
 @runs(unlabelled_outlier_scores)
 def test_every_invoice_with_positive_numbers_gets_a_finite_score(answer, data_dir):
     eligible = sql_rows(data_dir, f"FROM invoices WHERE {positive(*number_fields(INVOICE))}")
