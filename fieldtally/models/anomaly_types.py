@@ -93,8 +93,9 @@ class AnomalyClassifier:
             examples = materialize(_with_features(history, history).groupBy(*_FEATURES, label.alias("label")).count())
             if examples.isEmpty():
                 return
+            # With this many bins, the learner never samples even the largest possible table.
             learner = DecisionTreeClassifier(
-                weightCol="count", maxDepth=7, maxBins=512, minWeightFractionPerNode=0.001, seed=seed
+                weightCol="count", maxDepth=7, maxBins=1024, minWeightFractionPerNode=0.001, seed=seed
             )
             model = learner.fit(_vectorised(examples))
         with self._store.new() as version:

@@ -80,18 +80,22 @@ def _overlaps_by_blocks(intervals: DataFrame) -> DataFrame:
     longest = ranges.agg(F.max(F.col("beyond") - F.col("position") - 1)).first()[0] or 1
     by_level = ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length() - 1))))
 
-    def block_of(position: str) -> Column:
+    def number_of(position: str) -> Column:
         return F.call_function("shiftright", F.col(position), F.col("level"))
 
+    def block(number: Column) -> Column:
+        """One whole number that names a block among those of all levels."""
+        return number * 64 + F.col("level")
+
     # A level supplies the blocks at either end of a range that no larger block covers.
-    first, beyond = block_of("position") + 1, block_of("beyond")
-    end_blocks = F.explode(F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))).alias("block")
-    covering = by_level.where(first < beyond).select("rank", "level", end_blocks).where("block IS NOT NULL")
-    inside = by_level.select("rank", "level", block_of("position").alias("block"))
+    first, beyond = number_of("position") + 1, number_of("beyond")
+    ends = F.array(F.when(first % 2 == 1, block(first)), F.when(beyond % 2 == 1, block(beyond - 1)))
+    covering = by_level.where(first < beyond).select("rank", F.explode(ends).alias("block")).where("block IS NOT NULL")
+    inside = by_level.select("rank", block(number_of("position")).alias("block"))
 
     def meet(these: DataFrame, those: DataFrame) -> DataFrame:
-        blocks = those.groupBy("level", "block").agg(F.count("*").alias("overlaps"), F.min("rank").alias("least"))
-        return lookup(these, blocks, ["level", "block"], "inner")
+        blocks = those.groupBy("block").agg(F.count("*").alias("overlaps"), F.min("rank").alias("least"))
+        return lookup(these, blocks, ["block"], "inner")
 
     found = materialize(
         meet(covering, inside)

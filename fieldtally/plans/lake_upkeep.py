@@ -12,7 +12,9 @@ from fieldtally.sources.lake import DAY_COLUMN, HISTORY_TABLE, Lake
 from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from fieldtally.sources.tables import read_table
 
-ROWS_PER_FILE = 4_000_000
+# Files are as large as these limits allow without leaving shuffle partitions idle.
+MIN_ROWS_PER_FILE = 250_000
+MAX_ROWS_PER_FILE = 4_000_000
 
 
 def backfill(invoices: DataFrame, lake: Lake, rules: Rules = STANDARD_RULES) -> None:
@@ -32,7 +34,7 @@ def score_backfill(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_R
     return history_lake(spark, data_dir, rules).snapshot()
 
 
-def compact(source: Lake, target: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(source: Lake, target: Lake, rows_per_file: int | None = None) -> DataFrame:
     """Rewrite all of ``source`` as the history of ``target``, with one folder per billing day.
 
     A day gets as few files as its rows allow, and a large day is written by one task per file.
@@ -42,6 +44,8 @@ def compact(source: Lake, target: Lake, rows_per_file: int = ROWS_PER_FILE) -> D
     if source.path == target.path:
         raise ValueError("Compact into another lake; in the same one, streamed rows would count twice.")
     rows = source.snapshot().withColumn(DAY_COLUMN, read_day("billing_date"))
+    before = rows.count()
+    rows_per_file = rows_per_file or min(max(before // shuffle_width(rows), MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     with scratch_scope(), target.history.new() as version:
         days = materialize(rows.groupBy(DAY_COLUMN).agg(F.ceil(F.count("*") / rows_per_file).alias("files")))
         path = f"{version.path}/{HISTORY_TABLE}"
@@ -55,7 +59,7 @@ def compact(source: Lake, target: Lake, rows_per_file: int = ROWS_PER_FILE) -> D
             .parquet(path)
         )
         written = source.spark.read.schema(record(source.schema, **{DAY_COLUMN: DAY})).parquet(path)
-        before, after = rows.count(), written.count()
+        after = written.count()
         if before != after:
             raise RuntimeError(f"Compaction turned {before} rows into {after}; nothing was committed.")
     return written.groupBy(DAY_COLUMN).agg(

@@ -131,46 +131,42 @@ def find_risk_patterns(
     An attribute that a pattern leaves open is null. No pattern has more anomalies than any one of
     its values, so values with too few are blanked before the combinations are formed.
     """
-    bills = invoices.select("intervention_id", "subcontractor_id", rules.flagged().alias("flagged"))
+    counts = {"records": F.lit(1), "anomaly_count": rules.flagged().cast("int")}
+    totals = [F.sum(name).alias(name) for name in counts]
+    flags = invoices.withColumns(counts).select("intervention_id", "subcontractor_id", *counts)
     jobs = jobs_by_id(interventions, *PATTERN_ATTRIBUTES[1:])
-    cells = materialize(
-        lookup(bills, jobs, by_job(invoices), "inner")
+    bills = materialize(lookup(flags, jobs, by_job(invoices), "inner").drop("intervention_id"))
+    all_records, all_anomalies = (F.lit(total).cast("long") for total in bills.agg(*totals).first())
+
+    choices = [chosen for size in range(1, max_attributes + 1) for chosen in combinations(PATTERN_ATTRIBUTES, size)]
+    nulls = sum(F.col(name).isNull().cast("int") for name in PATTERN_ATTRIBUTES)
+    observed, expected = exact("anomaly_count") * exact(all_records), exact("records") * exact(all_anomalies)
+    return (
+        _without_rare_values(bills, min_anomalies)
         .groupBy(*PATTERN_ATTRIBUTES)
-        .agg(F.count("*").alias("records"), F.count_if("flagged").alias("anomaly_count"))
+        .agg(*totals)
+        .groupingSets(choices, *PATTERN_ATTRIBUTES)
+        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *totals)
+        .where(nulls == F.col("left_open"))
+        .where((F.col("anomaly_count") >= min_anomalies) & (observed >= expected * min_lift))
+        .select(*PATTERN_ATTRIBUTES, *counts, (observed.cast("double") / expected.cast("double")).alias("lift"))
     )
-    totals = [F.sum("records").alias("records"), F.sum("anomaly_count").alias("anomaly_count")]
-    all_records, all_anomalies = (F.lit(total).cast("long") for total in cells.agg(*totals).first())
 
+
+def _without_rare_values(bills: DataFrame, min_anomalies: int) -> DataFrame:
+    """Null every attribute value that is on fewer than ``min_anomalies`` flagged bills."""
     frequent = materialize(
-        cells.where("anomaly_count > 0")
-        .unpivot("anomaly_count", PATTERN_ATTRIBUTES, "attribute", "value")
+        bills.where("anomaly_count > 0")
+        .unpivot([], PATTERN_ATTRIBUTES, "attribute", "value")
         .groupBy("attribute", "value")
-        .agg(F.sum("anomaly_count").alias("anomaly_count"))
-        .where(F.col("anomaly_count") >= min_anomalies)
+        .count()
+        .where(F.col("count") >= min_anomalies)
     )
-    blanked = cells
+    blanked = bills
     for name in PATTERN_ATTRIBUTES:
         kept = frequent.where(F.col("attribute") == name).select(F.col("value").alias(name), "value")
-        blanked = lookup(blanked, kept, Key(cells, name)).drop(name).withColumnRenamed("value", name)
-
-    patterns = [
-        F.when(
-            are_present(*chosen),
-            F.struct(*[F.when(F.lit(name in chosen), F.col(name)).alias(name) for name in PATTERN_ATTRIBUTES]),
-        )
-        for size in range(1, max_attributes + 1)
-        for chosen in combinations(PATTERN_ATTRIBUTES, size)
-    ]
-    observed, expected = exact("anomaly_count") * exact(all_records), exact("records") * exact(all_anomalies)
-    return (
-        blanked.groupBy(*PATTERN_ATTRIBUTES)
-        .agg(*totals)
-        .select("records", "anomaly_count", F.inline(F.array_compact(F.array(*patterns))))
-        .groupBy(*PATTERN_ATTRIBUTES)
-        .agg(*totals)
-        .where((F.col("anomaly_count") >= min_anomalies) & (observed >= expected * min_lift))
-        .withColumn("lift", observed.cast("double") / expected.cast("double"))
-    )
+        blanked = lookup(blanked, kept, Key(bills, name)).drop(name).withColumnRenamed("value", name)
+    return blanked
 
 
 def mine_risk_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Parquet table that takes appends and upserts, each batch exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -18,18 +18,36 @@ Batch = int | str | None
 
 
 class _Change(NamedTuple):
-    """A committed folder, as described by its name."""
+    """A folder named ``NUMBER-FOLLOWS-MERGED-LABEL``.
+
+    ``follows`` is the number of the change that it applies on top of, or 0 if it stands alone.
+    ``merged_changes`` counts the changes that it sums up, and ``label`` names its batch.
+    """
 
     path: str
     follows: int
     merged_changes: int
     label: str
 
+    @classmethod
+    def at(cls, path: str) -> "_Change":
+        _, follows, merged_changes, label = path.rpartition("/")[2].split("-", 3)
+        return cls(path, int(follows), int(merged_changes), label)
+
 
 def _label(batch: Batch) -> str:
     return "" if batch is None else quote(str(batch), safe="")
 
 
+def _chain(changes: Mapping[int, _Change], last: int) -> list[_Change]:
+    """The changes that make up the table as of number ``last``, oldest first."""
+    chain = []
+    while last in changes:
+        chain.insert(0, changes[last])
+        last = chain[0].follows
+    return chain
+
+
 class IncrementalTable:
     """A table whose writes cost as much as the change, not as much as the table.
 
@@ -56,11 +74,14 @@ class IncrementalTable:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._versions.committed())
+        return self._versions.newest() is not None
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a change for ``batch`` is committed."""
-        return batch is not None and any(change.label == _label(batch) for change in self._changes())
+        return batch is not None and any(
+            change.label == _label(batch) and self._versions.is_committed(change.path)
+            for change in self._changes().values()
+        )
 
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not show in the returned frame."""
@@ -97,21 +118,15 @@ class IncrementalTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*columns, F.lit(False).alias("_removed"))
 
-    def _changes(self) -> list[_Change]:
-        changes = []
-        for path in self._versions.committed():
-            _, follows, merged_changes, label = path.rpartition("/")[2].split("-", 3)
-            changes.append(_Change(path, int(follows), int(merged_changes), label))
-        return changes
+    def _changes(self) -> dict[int, _Change]:
+        return {version_number(path): _Change.at(path) for path in self._versions.folders()}
 
     def _live_changes(self) -> list[_Change]:
-        """The chain of changes that ends at the newest one, oldest first."""
-        by_number = {version_number(change.path): change for change in self._changes()}
-        chain, number = [], max(by_number, default=0)
-        while number:
-            chain.insert(0, by_number[number])
-            number = chain[0].follows
-        return chain
+        newest = self._versions.newest()
+        live = _chain(self._changes(), version_number(newest)) if newest else []
+        if live and live[0].follows:
+            raise FileNotFoundError(f"{live[0].path} builds on a folder that was removed.")
+        return live
 
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         stored = record(self.schema, _removed=FLAG, _version=COUNT)
@@ -148,11 +163,8 @@ class IncrementalTable:
 
     def _discard_superseded(self) -> None:
         """Remove folders written through this object once no recent state of the table uses them."""
-        by_number = {version_number(change.path): change for change in self._changes()}
-        in_use = set()
-        for number in sorted(by_number)[-2 * self._merge_every :]:
-            while number in by_number and number not in in_use:
-                in_use.add(number)
-                number = by_number[number].follows
-        for path in [path for path in self._written_here if version_number(path) not in in_use]:
+        changes = self._changes()
+        recent = sorted(changes)[-2 * self._merge_every :]
+        in_use = {change.path for number in recent for change in _chain(changes, number)}
+        for path in self._written_here.keys() - in_use:
             self._written_here.pop(path).remove()

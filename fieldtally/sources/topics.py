@@ -139,7 +139,7 @@ class FolderTopic:
     def _backlog_ends(self, spark: SparkSession, checkpoint: str) -> DataFrame | None:
         """The last offset of each partition that the consumer's first start chose to skip, if any."""
         first_start = Versions(spark, f"{checkpoint}/first_start")
-        if not first_start.committed():
+        if first_start.newest() is None:
             skipped = {}
             if self.starting_offsets == "latest":
                 last_offset = F.max("msg_offset").alias("backlog_end")

@@ -11,6 +11,8 @@ from fieldtally.sources import files
 
 _MARKER = "_COMMITTED"
 _DIGITS = 10
+
+# Tables that are written in one pass lie in the partition folders of this column.
 _TABLE_COLUMN = "table"
 
 
@@ -29,34 +31,32 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._known_committed: set[str] = set()
 
-    def _folders(self) -> list[str]:
+    def folders(self) -> list[str]:
+        """The folders of all versions, complete or not, oldest first."""
         names = files.names_in(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name[:_DIGITS].isdigit()]
 
-    def committed(self) -> list[str]:
-        """The folders of the complete versions, oldest first."""
-        complete = [
-            folder
-            for folder in self._folders()
-            if folder in self._known_committed or files.exists(self.spark, f"{folder}/{_MARKER}")
-        ]
-        self._known_committed = set(complete)
-        return complete
+    def is_committed(self, folder: str) -> bool:
+        """Whether the version in ``folder`` is complete."""
+        return files.exists(self.spark, f"{folder}/{_MARKER}")
+
+    def newest(self) -> str | None:
+        """The folder of the newest complete version, if there is one."""
+        return next(filter(self.is_committed, reversed(self.folders())), None)
 
     def find(self, part: str) -> str | None:
         """The path of ``part`` in the newest complete version that has it, if there is one."""
-        for folder in reversed(self._folders()):
+        for folder in filter(self.is_committed, reversed(self.folders())):
             for path in (f"{folder}/{part}", f"{folder}/{_TABLE_COLUMN}={part}"):
-                if files.exists(self.spark, path) and files.exists(self.spark, f"{folder}/{_MARKER}"):
+                if files.exists(self.spark, path):
                     return path
         return None
 
     @contextmanager
     def new(self, suffix: str = "") -> Iterator[files.OwnFolder]:
         """Give out the next version's folder, and commit it if the block ends without error."""
-        number = max(map(version_number, self._folders()), default=0) + 1
+        number = max(map(version_number, self.folders()), default=0) + 1
         folder = files.OwnFolder(self.spark, f"{self.path}/{number:0{_DIGITS}d}{suffix}")
         yield folder
         files.make_marker(self.spark, f"{folder.path}/{_MARKER}")

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -84,12 +85,17 @@ def data_dir(data_dirs: dict[str, str], tables: str) -> str:
     return data_dirs[tables]
 
 
+@cache
+def result_of(query: Query, session: SparkSession, data_dir: str) -> pa.Table:
+    return query(session, data_dir).toArrow()
+
+
 @pytest.fixture(scope="session", autouse=True)
 def answers(request, spark, cluster_like, data_dirs) -> Iterator[dict[tuple[Query, str], Future]]:
     """The results of all queries that the selected tests ask for, computed in the background."""
 
     def compute(query: Query, tables: str) -> pa.Table:
-        return query(cluster_like if tables == "odd" else spark, data_dirs[tables]).toArrow()
+        return result_of(query, cluster_like if tables == "odd" else spark, data_dirs[tables])
 
     asking = [item.callspec.params for item in request.session.items if "answer" in item.fixturenames]
     wanted = dict.fromkeys((params["query"], params["tables"]) for params in asking)

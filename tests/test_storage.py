@@ -87,6 +87,20 @@ def test_a_long_stream_of_appends_keeps_few_folders_and_removes_only_its_own(spa
     assert len(list(tmp_path.iterdir())) < 18 and from_earlier_run.exists()
 
 
+def test_a_crashed_change_is_ignored_and_a_removed_one_is_an_error(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), ENTRY)
+    table.append(entries(spark, {"a": 0}), 0)
+    with pytest.raises(Exception, match="disk full"):
+        table.append(entries(spark, {"b": 1}).where(F.raise_error("disk full").isNull()), 1)
+    assert_rows(table.read(), [("a", 0)])
+    table.append(entries(spark, {"b": 1}), 1)
+    assert_rows(table.read(), [("a", 0), ("b", 1)])
+
+    shutil.rmtree(min(tmp_path.iterdir()))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
 def test_a_named_batch_is_recognised_however_late_it_comes_again(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), ENTRY, merge_every=2)
     names = [f"2025-04/day {day}: *" for day in range(8)]
