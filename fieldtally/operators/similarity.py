@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from fieldtally.operators.joins import lookup, tiled_join
 from fieldtally.sources.scratch import materialize
 
+# A text is cut in at most this many places, so signing it takes time in proportion to its length.
+MAX_CUTS = 512
 
-def close_pairs(records: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+
+def close_pairs(records: DataFrame, block: Sequence[str] = (), max_cuts: int = MAX_CUTS) -> DataFrame:
     """Pairs of records whose texts are equal or one insertion, deletion or substitution apart.
 
     ``records`` has the non-null columns ``id``, ``text`` and those in ``block``, in which the two
@@ -20,32 +23,40 @@ def close_pairs(records: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     records = materialize(records.withColumn("text_key", F.xxhash64(*block, "text")))
     texts = records.groupBy(*block, "text", "text_key").count()
     repeated = texts.where("count > 1").select("text_key", F.col("text_key").alias("other_key"))
-    related = _sharing_a_signature(texts, block).unionByName(repeated).distinct()
+    related = _sharing_a_signature(texts, block, max_cuts).unionByName(repeated).distinct()
 
     one_side = materialize(lookup(records, related, ["text_key"], "inner"))
     other_side = records.withColumnsRenamed({"id": "other_id", "text": "other_text", "text_key": "other_key"})
     once = (F.col("text_key") != F.col("other_key")) | (F.col("id") < F.col("other_id"))
+    distance = F.when(F.col("text") == F.col("other_text"), 0).otherwise(F.levenshtein("text", "other_text", 1))
     return (
         tiled_join(one_side, other_side, [*block, "other_key"])
-        .withColumn("distance", F.levenshtein("text", "other_text", 1))
+        .withColumn("distance", distance)
         .where(once & (F.col("distance") >= 0))
         .select(*block, F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"), "distance")
     )
 
 
-def _sharing_a_signature(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Keys of texts that become equal when one, or each at the same place, loses a character.
+def _sharing_a_signature(texts: DataFrame, block: Sequence[str], max_cuts: int) -> DataFrame:
+    """Keys of texts that become equal when a piece is cut out of each at the same place.
 
-    Each text is signed whole (``cut`` 0) and once without each of its characters. The texts behind
-    one signature are bounded by its length times the alphabet, however many texts there are.
+    A piece is one character, or more in a text too long for that. Every text is signed without each
+    of its pieces, and again as if it were a longer text in which that piece is ``short`` of a character.
+    The texts behind one signature differ in one piece only, so their number does not grow with the table.
     """
-    text, cut = F.col("text"), F.col("cut")
-    rest = F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
-    signed = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        "text_key", "cut", F.xxhash64(*block, rest).alias("signature")
+    text, at, short = F.col("text"), F.col("at"), F.col("short")
+    full_length = F.greatest(F.length(text) + short, F.lit(1))
+    piece = F.ceil(full_length / max_cuts).cast("int")
+    # Cutting nothing gives the same signature at every place.
+    last_cut = F.when(piece > short, full_length - 1).otherwise(0)
+    rest = F.concat(F.left(text, at), F.substr(text, at + piece - short + 1))
+    signed = (
+        texts.withColumn("short", F.explode(F.lit([0, 1])))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last_cut, piece)))
+        .select("text_key", "at", "short", F.xxhash64(*block, rest).alias("signature"))
     )
-    others = signed.withColumnsRenamed({"text_key": "other_key", "cut": "other_cut"})
-    one_edit = (cut == F.col("other_cut")) | (cut == 0) | (F.col("other_cut") == 0)
+    others = signed.toDF("other_key", "other_at", "other_short", "signature")
+    one_edit = (at == F.col("other_at")) | (short != F.col("other_short"))
     # The planner does not know how much signing multiplies the rows, so it must not broadcast them.
     return (
         signed.join(others.hint("merge"), "signature")

@@ -22,7 +22,7 @@ from fieldtally.operators.ordering import (
     sum_of_group,
     with_position,
 )
-from fieldtally.operators.similarity import close_pairs
+from fieldtally.operators.similarity import MAX_CUTS, close_pairs
 from fieldtally.operators.sketches import KEYS_PER_BLOCK, bloom_filter, trim_counters, with_bloom_test
 from fieldtally.operators.skew import Key
 from fieldtally.schemas import COUNT, NUMBER, TEXT, record
@@ -165,7 +165,8 @@ def test_uncovered_stretches_tile_the_union(cluster_like, intervals):
     assert covered == Counter({(owner, at) for owner, _, start, end in intervals for at in range(start, end)})
 
 
-def test_close_pairs_among_all_short_texts(cluster_like):
+@pytest.mark.parametrize("max_cuts", [MAX_CUTS, 2])
+def test_close_pairs_among_all_short_texts(cluster_like, max_cuts):
     words = ["".join(letters) for length in range(5) for letters in product("aé😀", repeat=length)]
     records = [(number % 5 // 4, number, text) for number, text in enumerate(words + words[:30] * 2)]
     expected = [
@@ -173,7 +174,8 @@ def test_close_pairs_among_all_short_texts(cluster_like):
         for (block, a, text), (other_block, b, other_text) in combinations(records, 2)
         if block == other_block and brute_force.within_one_edit(text, other_text)
     ]
-    assert_rows(close_pairs(table(cluster_like, records, block=COUNT, id=COUNT, text=TEXT), ["block"]), expected)
+    texts = table(cluster_like, records, block=COUNT, id=COUNT, text=TEXT)
+    assert_rows(close_pairs(texts, ["block"], max_cuts), expected)
 
 
 def test_close_pairs_compare_long_texts_to_their_ends(spark):
@@ -182,6 +184,14 @@ def test_close_pairs_compare_long_texts_to_their_ends(spark):
     assert_rows(close_pairs(records), [(0, 1, 1)])
 
 
+def test_close_pairs_find_every_edit_wherever_the_pieces_are_cut(spark):
+    words = ["abcdefghijklm"[:length] for length in range(5, 14)]
+    texts = sorted({word[:at] + new + word[at + 1 :] for word in words for at in range(len(word)) for new in ("", "é")})
+    records = list(enumerate(texts))
+    expected = [(a, b, 1) for (a, x), (b, y) in combinations(records, 2) if brute_force.within_one_edit(x, y)]
+    assert_rows(close_pairs(table(spark, records, id=COUNT, text=TEXT), max_cuts=3), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     draw = random.Random(2)
     edges = [(n, n + 1) for n in range(2_000)] + [(5_000, n) for n in range(5_000, 6_000)] + [(-1, -1)]
