@@ -65,6 +65,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)))
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new, costly columns that later filters will not compute again."""
     return with_fields(rows, F.struct(*[column.alias(name) for name, column in columns.items()]))

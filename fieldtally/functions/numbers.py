@@ -24,6 +24,12 @@ def are_positive(*values: ColumnOrName) -> Column:
     return _lie_between(0.0, LIMIT, values)
 
 
+def nearest_whole(value: ColumnOrName) -> Column:
+    """The whole number nearest to a finite one, halves away from zero, without going through decimals."""
+    size = F.abs(value)
+    return F.signum(value).cast("long") * (F.floor(size) + (size - F.floor(size) >= 0.5).cast("long"))
+
+
 def cents(value: ColumnOrName) -> Column:
     """Whole hundredths of a usable number as it is written, halves away from zero; else null.
 

@@ -1,6 +1,6 @@
 """ISO times on one zone-less clock. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = datetime(1970, 1, 1)
+
 # Spark's casts also accept padding, zones, short forms and year 0, so the shape is checked first.
 _DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK_SHAPE = r"T\d\d:\d\d:\d\d(?:\.\d{1,6})?"
@@ -51,7 +53,7 @@ def time_literal(moment: datetime) -> Column:
 
 
 def _epoch() -> Column:
-    return time_literal(datetime(1970, 1, 1))
+    return time_literal(_EPOCH)
 
 
 def to_micros(moment: ColumnOrName) -> Column:
@@ -64,6 +66,12 @@ def from_micros(micros: ColumnOrName) -> Column:
     return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
 
 
+def is_in_calendar(micros: ColumnOrName) -> Column:
+    """Whether that many microseconds after 1970 fall in the years 0001 to 9999."""
+    first, last = ((moment - _EPOCH) // timedelta(microseconds=1) for moment in (datetime.min, datetime.max))
+    return as_column(micros).between(first, last)
+
+
 def iso_text(moment: ColumnOrName) -> Column:
     """``YYYY-MM-DDTHH:MM:SS``, with six more digits only if the fraction is not zero."""
     text = F.replace(as_column(moment).cast("string"), F.lit(" "), F.lit("T"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, with_parsed
+from fieldtally.functions.columns import are_present, with_computed
 from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.skew import Key
@@ -30,7 +30,7 @@ _TYPE_MEANS = record(intervention_type=TEXT, type_hours=NUMBER)
 
 def describe_jobs(interventions: DataFrame, subcontractors: DataFrame) -> DataFrame:
     """Each job with plausible hours and a readable start, with its ``start_day`` and attributes."""
-    plausible = with_parsed(interventions, start_day=read_day("start_time")).where(
+    plausible = with_computed(interventions, start_day=read_day("start_time")).where(
         are_present("start_day") & (F.col("real_duration") > 0) & (F.col("real_duration") <= MAX_HOURS)
     )
     jobs = distinct_jobs(plausible, "subcontractor_id", "intervention_type", "status", "start_day", "real_duration")

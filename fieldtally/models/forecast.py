@@ -6,7 +6,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import with_parsed
+from fieldtally.functions.columns import with_computed
 from fieldtally.functions.numbers import are_usable
 from fieldtally.functions.times import read_day
 from fieldtally.sources.tables import read_tables
@@ -32,7 +32,7 @@ def forecast_spend(
     weekday = F.col("day") % _WEEK
     from_middle = F.col("day") - F.lit([fmean(alike) for alike in weekdays])[weekday]
     per_biller = (
-        with_parsed(invoices, day=F.datediff(read_day("billing_date"), F.lit(first_day)))
+        with_computed(invoices, day=F.datediff(read_day("billing_date"), F.lit(first_day)))
         .where(are_usable("billed_amount") & F.col("day").between(0, days - 1))
         .groupBy("subcontractor_id", weekday.alias("weekday"))
         .agg(F.sum("billed_amount").alias("amount"), F.sum(from_middle * F.col("billed_amount")).alias("moment"))

@@ -84,6 +84,7 @@ class OrderedGroups:
     sliced: DataFrame | None
     key: Key
     order: Sequence[ColumnOrName]
+    scanned: bool = False
 
     @classmethod
     def of(cls, frame: DataFrame, key: KeyOrColumns, order: Sequence[ColumnOrName]) -> "OrderedGroups":
@@ -123,12 +124,15 @@ class OrderedGroups:
         if sliced is not None:
             # Only the first and last group of a slice can reach beyond it: two rows per slice at most.
             carries = F.broadcast(self._carries(totals))
+            if not self.scanned:
+                # Hashing the slices' numbers would give some tasks several of them and others none.
+                sliced = sliced.repartitionById(len(sliced.inputFiles()) + 1, _SLICE)
             sliced = (
                 join_on(sliced, carries, part, "left", nulls_match=True)
                 .withColumns({name: total.result(in_part, F.col(f"_carried_{name}")) for name, total in totals.items()})
                 .drop(*[f"_carried_{name}" for name in totals])
             )
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, scanned=True)
 
     def _carries(self, totals: Mapping[str, Total]) -> DataFrame:
         """For each part of a group that spans slices, the totals over its parts."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, sum_or_zero, with_parsed
+from fieldtally.functions.columns import are_present, sum_or_zero, with_computed
 from fieldtally.functions.numbers import are_usable, cents
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_time
@@ -27,7 +27,7 @@ def find_corrections(invoices: DataFrame, rules: Rules = STANDARD_RULES) -> Data
     version = F.struct("billed_at", cents("billed_amount").alias("cents"), "flagged")
 
     def first_and_last(rows: DataFrame) -> DataFrame:
-        dated = with_parsed(rows, billed_at=read_time("billing_date")).where(are_present("billed_at"))
+        dated = with_computed(rows, billed_at=read_time("billing_date")).where(are_present("billed_at"))
         return dated.groupBy(*INVOICE_IDS).agg(F.min(version).alias("first"), F.max(version).alias("last"))
 
     was_flagged, is_flagged = F.col("first.flagged"), F.col("last.flagged")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, floor_div, is_true, with_parsed
+from fieldtally.functions.columns import are_present, floor_div, is_true, with_computed
 from fieldtally.functions.numbers import are_usable
 from fieldtally.functions.text import plain_name, tidy_id
 from fieldtally.functions.times import DAY, read_micros
@@ -92,7 +92,7 @@ def _recurring_charges(invoices: DataFrame, period: int) -> DataFrame:
     )
     recurring = Groups.of(charges, ["charge"]).without_loners(differing_in="intervention_id")
     return (
-        with_parsed(recurring.rows, billed_at=read_micros("billing_date"))
+        with_computed(recurring.rows, billed_at=read_micros("billing_date"))
         .where(are_present("billed_at"))
         .groupBy("invoice_id", "intervention_id", *_CHARGE, floor_div("billed_at", period).alias("period"))
         .agg(F.min("billed_at").alias("first_at"), F.max("billed_at").alias("last_at"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, floor_div, is_true, sum_or_zero, with_parsed
-from fieldtally.functions.numbers import are_positive, are_usable
-from fieldtally.functions.times import DAY, HOUR, SECOND, from_micros, iso_text, read_micros
+from fieldtally.functions.columns import are_present, floor_div, is_true, sum_or_zero, with_computed
+from fieldtally.functions.numbers import are_positive, are_usable, nearest_whole
+from fieldtally.functions.times import DAY, HOUR, SECOND, from_micros, is_in_calendar, iso_text, read_micros
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.intervals import overlap_summary, with_uncovered_start
 from fieldtally.operators.joins import lookup
@@ -17,17 +17,13 @@ from fieldtally.sources.tables import read_table, read_tables
 
 def compute_end_times(interventions: DataFrame) -> DataFrame:
     """Each job's start plus its hours in whole seconds, and how much later its reported end is."""
-    seconds = F.when(are_usable("real_duration"), F.round(F.col("real_duration") * 3600).cast("long"))
-    end = from_micros("end")
-    in_calendar = F.year(end).between(1, 9999)
-    return (
-        distinct_jobs(interventions, "start_time", "end_time", "real_duration")
-        .withColumn("end", read_micros("start_time") + seconds * SECOND)
-        .select(
-            "intervention_id",
-            F.when(in_calendar, iso_text(end)).alias("computed_end"),
-            F.when(in_calendar, (read_micros("end_time") - F.col("end")) / SECOND).alias("drift_seconds"),
-        )
+    jobs = distinct_jobs(interventions, "start_time", "end_time", "real_duration")
+    seconds = F.when(are_usable("real_duration"), nearest_whole(F.col("real_duration") * 3600))
+    end = F.when(is_in_calendar("end"), F.col("end"))
+    return with_computed(jobs, end=read_micros("start_time") + seconds * SECOND).select(
+        "intervention_id",
+        iso_text(from_micros(end)).alias("computed_end"),
+        ((read_micros("end_time") - end) / SECOND).alias("drift_seconds"),
     )
 
 
@@ -64,7 +60,7 @@ def _bookings(interventions: DataFrame) -> tuple[DataFrame, Key]:
     jobs = interventions.where(are_present("technician_id")).withColumnsRenamed(
         {"technician_id": "owner", "intervention_id": "id"}
     )
-    timed = with_parsed(jobs, start=read_micros("start_time"), end=read_micros("end_time"))
+    timed = with_computed(jobs, start=read_micros("start_time"), end=read_micros("end_time"))
     return timed.where(F.col("end") > F.col("start")).select("owner", "id", "start", "end"), Key(jobs, "owner")
 
 
@@ -117,7 +113,7 @@ def find_rework_chains(interventions: DataFrame, within_days: int = 14) -> DataF
     problem = ["subcontractor_id", "location", "intervention_type"]
     troubled = interventions.where(F.col("status").isin("failed", "re_iterated") & are_present(*problem))
     visits = (
-        with_parsed(troubled, start=read_micros("start_time"))
+        with_computed(troubled, start=read_micros("start_time"))
         .where(are_present("start"))
         .select("intervention_id", *problem, "status", "start", "real_duration")
     )

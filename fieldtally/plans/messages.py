@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtally.functions.columns import are_present, floor_div, sum_or_zero, with_parsed
+from fieldtally.functions.columns import are_present, floor_div, sum_or_zero, with_computed
 from fieldtally.functions.payloads import decode, decode_with_defects, field_types
 from fieldtally.functions.times import DAY, SECOND, read_micros, to_micros
 from fieldtally.operators.ordering import OrderedGroups, max_before, percentiles
@@ -103,7 +103,7 @@ def measure_lag(messages: DataFrame) -> DataFrame:
     """
     invoices = decode(messages, INVOICE, only=["billing_date"])
     lags = materialize(
-        with_parsed(invoices, lag=floor_div(to_micros("received_at") - read_micros("billing_date"), SECOND))
+        with_computed(invoices, lag=floor_div(to_micros("received_at") - read_micros("billing_date"), SECOND))
         .where(are_present("lag"))
         .groupBy(F.col("received_at").cast("date").alias("arrival_day"), "lag")
         .count()

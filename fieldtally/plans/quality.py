@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import all_of, with_parsed
+from fieldtally.functions.columns import all_of, with_computed
 from fieldtally.functions.numbers import are_usable
 from fieldtally.functions.text import is_well_formed
 from fieldtally.functions.times import read_time
@@ -24,7 +24,7 @@ def with_problems(invoices: DataFrame) -> DataFrame:
         "bad_label": ~F.col("anomaly_type").isin(*ANOMALY_TYPES),
     }
     problems = [F.when(failed, name) for name, failed in failures.items()]
-    return with_parsed(invoices, problems=F.concat_ws(",", *problems))
+    return with_computed(invoices, problems=F.concat_ws(",", *problems))
 
 
 def separate_invalid(invoices: DataFrame, output: Versions) -> None:

@@ -1,4 +1,4 @@
-"""Reading the job register, in which rows that share an id are copies of one job."""
+"""The keys that the tables join on, and the job register, whose rows with one id are copies."""
 
 from pyspark.sql import DataFrame
 

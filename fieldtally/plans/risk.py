@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, exact, with_parsed
+from fieldtally.functions.columns import are_present, exact, with_computed
 from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
 from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
@@ -27,7 +27,7 @@ MIN_PRIOR_WEIGHT = 0.1
 
 def _daily_counts(invoices: DataFrame, rules: Rules) -> DataFrame:
     return (
-        with_parsed(invoices, billing_day=read_day("billing_date"))
+        with_computed(invoices, billing_day=read_day("billing_date"))
         .where(are_present("subcontractor_id", "billing_day"))
         .groupBy("subcontractor_id", "billing_day")
         .agg(

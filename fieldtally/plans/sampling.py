@@ -56,8 +56,12 @@ def sample_by_amount(invoices: DataFrame, points: int = 200) -> DataFrame:
         total = exact("total")
         return F.call_function("div", exact(cent) * (2 * points) + total - 1, total * 2)
 
-    start = F.col("cents_before")
-    hits = points_below(start + F.col("billed_cents")) - points_below(start)
+    def roughly_below(cent: Column, margin: float) -> Column:
+        return F.floor(cent / F.col("total") * points + 0.5 + margin)
+
+    start, end = F.col("cents_before"), F.col("cents_before") + F.col("billed_cents")
+    # Exact arithmetic is slow, so it is spent only on the invoices that are near a point.
+    hits = F.when(roughly_below(end, 1e-6) > roughly_below(start, -1e-6), points_below(end) - points_below(start))
     return laid_out.rows.select("invoice_id", "billed_cents", "cents_before", hits.alias("hits")).where("hits > 0")
 
 

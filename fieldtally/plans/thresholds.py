@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import are_present, is_true, sum_or_zero
+from fieldtally.functions.columns import are_present, is_true, sum_or_zero, with_computed
 from fieldtally.functions.numbers import are_positive, cents
 from fieldtally.functions.rules import HIGH_RISK_SCORE, RULE_WEIGHT, STANDARD_RULES, Rules
 from fieldtally.operators.ordering import OrderedGroups, first_of_each, sum_before, sum_of_group
@@ -27,48 +27,34 @@ def sweep_thresholds(
 ) -> DataFrame:
     """The invoices, money and high-risk billers that each pair of tolerances would flag.
 
-    One scan notes in a bit mask which tolerances an invoice exceeds. The pairs are then tried on
-    each biller's few distinct masks, not on its invoices.
+    One scan notes in a bit mask which tolerances an invoice exceeds, and sums up per mask and per
+    biller. The pairs are then tried on those sums, not on the invoices.
     """
     exceeded = [Rules(hours_factor=percent / 100).overbilling() for percent in hours_percents]
     exceeded += [Rules(rate_factor=percent / 100).wrong_rate() for percent in rate_percents]
     if len(exceeded) > 63:
         raise ValueError("A sweep takes at most 63 tolerances.")
     mask = sum(is_true(test).cast("long") * 2**bit for bit, test in enumerate(exceeded))
-    profiles = invoices.groupBy("subcontractor_id", mask.alias("mask")).agg(
-        F.count("*").alias("records"), sum_or_zero(cents("billed_amount")).alias("cents")
+    hits = F.array(*[F.sum(F.getbit("mask", F.lit(bit))) for bit in range(len(exceeded))])
+    sums = (
+        with_computed(invoices, mask=mask, cents=cents("billed_amount"))
+        .groupingSets([["mask"], ["subcontractor_id"]], "mask", "subcontractor_id")
+        .agg(F.count("*").alias("records"), F.sum("cents").alias("cents"), hits.alias("hits"))
     )
 
-    pair = ["hours_percent", "rate_percent"]
-    trials = F.inline(
-        F.array(
-            *[
-                F.struct(*map(F.lit, (hours, rate, 2**hours_bit + 2**rate_bit)))
-                for (hours_bit, hours), (rate_bit, rate) in product(
-                    enumerate(hours_percents), enumerate(rate_percents, len(hours_percents))
-                )
-            ]
-        )
-    ).alias(*pair, "bits")
-    rules_broken = F.bit_count(F.col("mask").bitwiseAND(F.col("bits")))
-    mean_score = RULE_WEIGHT * F.sum(rules_broken * F.col("records")) / F.sum("records")
-    per_biller = (
-        profiles.select("*", trials)
-        .groupBy("subcontractor_id", *pair)
-        .agg(
-            F.sum(F.when(rules_broken > 0, F.col("records"))).alias("anomaly_count"),
-            F.sum(F.when(rules_broken > 0, F.col("cents"))).alias("flagged_cents"),
-            (mean_score >= HIGH_RISK_SCORE).alias("high_risk"),
-        )
-    )
-    every_pair = invoices.sparkSession.range(0, 1, 1, 1).select(trials).select(pair)
+    pairs = product(enumerate(hours_percents), enumerate(rate_percents, len(hours_percents)))
+    trials = F.array(*[F.struct(*map(F.lit, hours + rate)) for hours, rate in pairs])
+    flagged = F.getbit("mask", "hours_bit") + F.getbit("mask", "rate_bit") > 0
+    mean_score = RULE_WEIGHT * (F.get("hits", "hours_bit") + F.get("hits", "rate_bit")) / F.col("records")
+    # A row that counts for nothing keeps every pair in the result when there are no invoices.
     return (
-        per_biller.unionByName(every_pair, allowMissingColumns=True)
-        .groupBy(pair)
+        sums.unionByName(invoices.sparkSession.range(0, 1, 1, 1), allowMissingColumns=True)
+        .select("*", F.inline(trials).alias("hours_bit", "hours_percent", "rate_bit", "rate_percent"))
+        .groupBy("hours_percent", "rate_percent")
         .agg(
-            sum_or_zero("anomaly_count").alias("anomaly_count"),
-            sum_or_zero("flagged_cents").alias("flagged_cents"),
-            F.count_if("high_risk").alias("high_risk_count"),
+            sum_or_zero(F.when(flagged, F.col("records"))).alias("anomaly_count"),
+            sum_or_zero(F.when(flagged, F.col("cents"))).alias("flagged_cents"),
+            F.count_if(F.col("mask").isNull() & (mean_score >= HIGH_RISK_SCORE)).alias("high_risk_count"),
         )
     )
 

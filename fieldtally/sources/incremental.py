@@ -78,10 +78,7 @@ class IncrementalTable:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a change for ``batch`` is committed."""
-        return batch is not None and any(
-            change.label == _label(batch) and self._versions.is_committed(change.path)
-            for change in self._changes().values()
-        )
+        return self._change_for(batch) is not None
 
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not show in the returned frame."""
@@ -92,11 +89,15 @@ class IncrementalTable:
             # The oldest folder holds most rows. It is only filtered, never sorted.
             newer = self._scan(live[1:])
             kept = join_on(self._scan(live[:1]), newer, self.key, "left_anti", nulls_match=True)
-            rows = kept.unionByName(self._newest(newer))
+            rows = kept.unionByName(self._newest(newer) if len(live) > 2 else newer)
         else:
             rows = self._scan(live)
         return rows.where(~F.col("_removed")).select(self.schema.names)
 
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that the latest ``append`` stored as ``batch``, whether now or before a crash."""
+        return self._scan([self._change_for(batch)]).select(self.schema.names)
+
     def replace(self, rows: DataFrame, batch: Batch = None) -> None:
         """Make ``rows`` the whole content."""
         if not self.has_applied(batch):
@@ -121,6 +122,12 @@ class IncrementalTable:
     def _changes(self) -> dict[int, _Change]:
         return {version_number(path): _Change.at(path) for path in self._versions.folders()}
 
+    def _change_for(self, batch: Batch) -> _Change | None:
+        if batch is None:
+            return None
+        named = [change for change in self._changes().values() if change.label == _label(batch)]
+        return next((change for change in named if self._versions.is_committed(change.path)), None)
+
     def _live_changes(self) -> list[_Change]:
         newest = self._versions.newest()
         live = _chain(self._changes(), version_number(newest)) if newest else []

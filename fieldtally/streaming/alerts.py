@@ -147,10 +147,8 @@ class DuplicateAlerts:
         return self._alerts.read()
 
     def _add(self, messages: DataFrame, batch: int) -> None:
-        arrivals = materialize(messages.groupBy(self._BILL).agg(F.min("received_at").alias("first_seen")))
-        self._sightings.append(arrivals, batch)
-
-        jobs = arrivals.groupBy("intervention_id").agg(F.min("first_seen").alias("since"))
+        self._sightings.append(messages.groupBy(self._BILL).agg(F.min("received_at").alias("first_seen")), batch)
+        jobs = self._sightings.read_batch(batch).groupBy("intervention_id").agg(F.min("first_seen").alias("since"))
         earliest = F.when(F.count("first_seen") == F.count("*"), F.min("first_seen"))
         bills = (
             lookup(self._sightings.read(), jobs, ["intervention_id"], "inner")

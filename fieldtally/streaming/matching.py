@@ -68,9 +68,9 @@ class JobMatches:
         return self._matches.read()
 
     def _add(self, messages: DataFrame, batch: int) -> None:
-        arrivals = materialize(messages.withColumn("batch", F.lit(batch).cast("long")))
+        self._messages.append(messages.withColumn("batch", F.lit(batch)), batch)
+        arrivals = self._messages.read_batch(batch)
         pairs = materialize(self._new_pairs(arrivals, batch))
-        self._messages.append(arrivals, batch)
 
         rows = pairs.withColumn("outcome", F.lit("matched"))
         settled = pairs.limit(0)
@@ -84,7 +84,7 @@ class JobMatches:
 
     def _new_pairs(self, arrivals: DataFrame, batch: int) -> DataFrame:
         """The matching pairs in which at least one message has just arrived."""
-        if not self._messages.exists():
+        if batch == 0:
             return self._pairs(arrivals, arrivals)
         since, until = arrivals.agg(F.min("at") - self._reach, F.max("at") + self._reach).first()
         around = self._messages.read().where((F.col("batch") < batch) & F.col("at").between(since, until))

@@ -10,7 +10,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.schemas import INVOICE, INVOICE_IDS, MESSAGE, ORIGIN, TEXT, number_fields, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.lake import Lake
-from fieldtally.sources.scratch import materialize, scratch_folder
+from fieldtally.sources.scratch import scratch_folder
 from fieldtally.sources.topics import Topic, archived_topic
 from fieldtally.streaming.runs import StreamRun, scratch_run, state_on_disk
 
@@ -93,9 +93,12 @@ class Quarantine:
         )
 
         def route(messages: DataFrame, batch: int) -> None:
-            messages = materialize(messages)
-            lake.batches.append(self._rules.score(messages.where("reason IS NULL")), batch)
-            self._table.append(messages.where("reason IS NOT NULL"), batch)
+            messages.persist()
+            try:
+                lake.batches.append(self._rules.score(messages.where("reason IS NULL")), batch)
+                self._table.append(messages.where("reason IS NOT NULL"), batch)
+            finally:
+                messages.unpersist()
 
         return run.for_each_batch(checked, route)
 

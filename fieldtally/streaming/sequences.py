@@ -131,8 +131,8 @@ class AnomalyStreaks:
         )
 
     def _add(self, messages: DataFrame, batch: int) -> None:
-        arrivals = materialize(messages)
-        self._messages.append(arrivals, batch)
+        self._messages.append(messages, batch)
+        arrivals = self._messages.read_batch(batch)
 
         first_arrivals = arrivals.groupBy(_BILLER).agg(F.min(_position()).alias("since"))
         earliest = arrivals.agg(F.min("at")).first()[0]

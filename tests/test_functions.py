@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import floor_div, uniform_draw
-from fieldtally.functions.numbers import are_positive, are_usable, cents, price
+from fieldtally.functions.numbers import are_positive, are_usable, cents, nearest_whole, price
 from fieldtally.functions.payloads import decode, decode_with_defects, encode
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.text import as_digits, plain_name, tidy_id
@@ -96,6 +96,12 @@ def test_cents_and_prices_equal_decimal_arithmetic(spark):
     assert_rows(numbers.select("id", cents("a"), price("a", "b")), expected, tolerance=0)
 
 
+def test_whole_numbers_take_halves_away_from_zero(spark):
+    cases = [(0.49999999999999994, 0), (0.5, 1), (2.5, 3), (-2.5, -3), (-2.4, -2), (-0.0, 0), (None, None)]
+    numbers = frame(spark, record(n=NUMBER), *[{"n": n} for n, _ in cases])
+    assert_rows(numbers.select("n", nearest_whole("n")), cases)
+
+
 def test_times_are_read_strictly_and_written_back(spark):
     values = [*ODD_TIMES, *FAR_TIMES, "2025-03-30T02:30:00", "2025-10-26T02:30:00.000100", "2024-02-29T00:00:00.0"]
     values += ["2025-01-01T23:59:60", " 2025-01-01T00:00:00", "٢٠٢٥-01-01T00:00:00", "2025-01-01T00:00:00."]

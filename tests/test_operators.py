@@ -120,6 +120,11 @@ def test_scans_equal_window_functions(cluster_like):
     assert max(size for _, size in rows_of(ordered.sliced.groupBy("_slice").count())) < 0.3 * rows.count()
 
 
+def test_each_slice_is_scanned_by_a_task_of_its_own(cluster_like):
+    scanned = OrderedGroups.of_all(cluster_like.range(5_000), ["id"]).scan(before=sum_before("id")).rows
+    assert largest_share(scanned.where("before >= 0")) < 0.25
+
+
 def test_positions_run_across_slices(cluster_like):
     assert_rows(with_position(cluster_like.range(500), [F.desc("id")]), [(n, 500 - n) for n in range(500)])
 

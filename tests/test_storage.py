@@ -83,6 +83,7 @@ def test_a_long_stream_of_appends_keeps_few_folders_and_removes_only_its_own(spa
     table = IncrementalTable(spark, str(tmp_path), ENTRY, merge_every=3)
     for batch in range(1, 30):
         table.append(entries(spark, {"a": batch % 2}), batch)
+        assert_rows(table.read_batch(batch), [("a", batch % 2)])
     assert_rows(table.read(), [("a", 0), ("a", 1)] * 15)
     assert len(list(tmp_path.iterdir())) < 18 and from_earlier_run.exists()
 
