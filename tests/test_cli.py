@@ -6,6 +6,7 @@ import pytest
 
 from fieldtally.catalog import find_queries
 from fieldtally.cli import LIVE_TABLES, build_parser, main, open_topic
+from fieldtally.functions.terms_sql import BILLED_AT, INVOICE_MESSAGES
 from fieldtally.plans import audit_sql, ledgers_sql, quality_sql, rates_sql, reports_sql, thresholds_sql
 from fieldtally.sources.topics import KafkaTopic
 from fieldtally.sources.versions import Versions
@@ -39,6 +40,15 @@ def test_replayed_history_flows_through_the_lake_to_the_dashboard(cli, assert_ou
     assert_output("report high-risk --serving ~/serving", reports_sql.HIGH_RISK_RANKING_SQL)
 
 
+def test_a_period_of_the_archive_is_audited(cli, assert_output):
+    from_start = "--starting-offsets earliest --drain"
+    cli(f"score --invoice-topic DATA/invoice_messages.parquet --lake ~/lake --checkpoint ~/a {from_start}")
+    cli("archive --lake ~/lake --into ~/archive --checkpoint ~/b")
+    february = f"(FROM {INVOICE_MESSAGES} WHERE {BILLED_AT}::DATE BETWEEN '2025-02-01' AND '2025-02-28')"
+    audit = "audit --lake ~/archive --serving ~/serving --period 2025-02-01 2025-02-28"
+    assert_output(audit, audit_sql.audit_totals_of(february))
+
+
 def test_a_drained_topic_reconciles_with_its_lake(cli, assert_output):
     places = "--invoice-topic DATA/invoice_messages.parquet --lake ~/lake"
     cli(f"score {places} --checkpoint ~/progress --starting-offsets earliest --drain --keep-origin")
