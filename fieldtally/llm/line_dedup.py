@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.functions.columns import all_of
 from fieldtally.llm.corpus import DOCUMENT_KEY, keyed, read_corpus, with_facts
 from fieldtally.llm.linking import Linker, shared_buckets
 from fieldtally.llm.steps import store, stores_result
@@ -49,18 +50,29 @@ class LineMinHash:
         return F.transform(F.array(F.encode(F.concat(padding, line, padding), "UTF-32")), hashes)[0]
 
     def sign(self, lines: DataFrame) -> DataFrame:
-        """Replace the column ``line`` by the ``size`` of its shingle set and its band ``keys``."""
+        """Replace the column ``line`` by its band ``keys``."""
         cuts = [F.lit(band * 2**64 // self.bands - 2**63).cast("long") for band in range(self.bands)]
         firsts = [F.array_position("with_cuts", cut).cast("int") - band for band, cut in enumerate(cuts)]
-        keys = [F.xxhash64(F.slice("wrapped", first, self.hashes_per_band)) for first in firsts]
+        keys = [self._key(F.col("two_laps"), F.col("firsts")[band]) for band in range(self.bands)]
         return (
-            lines.withColumn("ring", F.sort_array(F.array_distinct(self.shingles(F.col("line")))))
+            lines.withColumn("ring", F.sort_array(self.shingles(F.col("line"))))
             .withColumn("with_cuts", F.sort_array(F.concat("ring", F.array(*cuts))))
-            .withColumn("wrapped", F.concat("ring", F.slice("ring", 1, self.hashes_per_band)))
-            .withColumns({"size": F.size("ring").cast("long"), "keys": F.array_distinct(F.array(*keys))})
-            .drop("line", "ring", "with_cuts", "wrapped")
+            .withColumns({"firsts": F.array(*firsts), "two_laps": F.concat("ring", "ring")})
+            .select(*lines.drop("line").columns, F.array_distinct(F.array(*keys)).alias("keys"))
         )
 
+    def _key(self, hashes: Column, first: Column) -> Column:
+        """A hash of the next distinct ``hashes`` from position ``first`` on.
+
+        Removing repeats costs more than all else, so it is done only where there are any, and on a short
+        stretch if that is enough.
+        """
+        wanted = self.hashes_per_band
+        no_repeat = all_of(F.get(hashes, first + step - 1) != F.get(hashes, first + step) for step in range(wanted - 1))
+        near, whole = (F.array_distinct(F.slice(hashes, first, reach)) for reach in (4 * wanted, F.size(hashes)))
+        stretch = F.when(no_repeat, F.slice(hashes, first, wanted)).when(F.size(near) >= wanted, near).otherwise(whole)
+        return F.xxhash64(F.slice(stretch, 1, wanted))
+
 
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
@@ -83,13 +95,14 @@ def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> Dat
     members = store(shared_buckets(signed, lambda rows: rows.select("node", F.explode("keys").alias("bucket"))))
 
     candidates = signed.drop("keys").join(members.select("node").distinct(), "node")
-    wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "size", "line_no")).alias("wanted"))
+    wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     items = store(
         join_on(keyed(docs, "text"), wanted, DOCUMENT_KEY, "inner", nulls_match=True)
         .withColumn("lines", F.split("text", "\n"))
         .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
-        .select(*_PLACE, "node", "size", _trimmed(F.col("lines")[F.col("line_no")]).alias("content"))
-        .dropDuplicates(["node"])
+        .select(*_PLACE, "node", _trimmed(F.col("lines")[F.col("line_no")]).alias("content"))
+        .distinct()
+        .withColumn("size", F.size(F.array_distinct(scheme.shingles(F.col("content")))).cast("long"))
     )
     forest = Linker(items, scheme.shingles, scheme.percent).components(members)
 

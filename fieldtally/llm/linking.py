@@ -19,26 +19,30 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.steps import store
 from fieldtally.llm.union_find import Forest
-from fieldtally.operators.groups import Groups
+from fieldtally.operators.groups import Groups, Step
 from fieldtally.operators.joins import lookup, tiled_join
 from fieldtally.operators.skew import Key
 
 # Up to this many members, comparing a bucket's components directly is cheaper than ordering shingles.
 _SMALL_BUCKET = 8
 
-# The share of the signatures in which hot buckets are looked for. It steers rows and changes no result.
+# The share of the items in which hot keys are looked for. It steers rows and changes no result.
 _PROBED_SHARE = 0.1
 
 
-def shared_buckets(signatures: DataFrame, keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _grouped(items: DataFrame, keys: Step, column: str) -> Groups:
+    """The many rows that ``keys`` makes of each stored item, grouped by ``column``."""
+    return Groups.of(keys(items), Key(keys(items.sample(_PROBED_SHARE, seed=0)), column))
+
+
+def shared_buckets(signatures: DataFrame, keys: Step) -> DataFrame:
     """The members of all buckets that have more than one, each with the bucket's least node as ``leader``.
 
     ``keys`` turns the stored ``signatures`` into distinct rows of ``node`` and ``bucket``; further columns
     are kept. Buckets are renamed after their members, so those with the same members become one.
     """
-    hot = Key(keys(signatures.sample(_PROBED_SHARE, seed=0)), "bucket")
     totals = {"members": F.bit_xor(F.xxhash64("node")), "leader": F.min("node")}
-    members = Groups.of(keys(signatures), hot).without_loners().with_totals(**totals).rows
+    members = _grouped(signatures, keys, "bucket").without_loners().with_totals(**totals).rows
     return members.drop("bucket").withColumnRenamed("members", "bucket").distinct()
 
 
@@ -64,7 +68,7 @@ class Linker:
 
         remaining = []
         crowded = unsettled.where(F.col("members") > _SMALL_BUCKET)
-        if not crowded.isEmpty() and not (prefixes := self._prefixes(_crowds(crowded))).isEmpty():
+        if not crowded.isEmpty() and not (prefixes := self._prefixes(store(_crowds(crowded)))).isEmpty():
             promising = store(_likeliest_partners(prefixes))
             forest = forest.union(self._confirm(promising))
             tried = tried.unionByName(promising)
@@ -92,23 +96,40 @@ class Linker:
     def _prefixes(self, crowds: DataFrame) -> DataFrame:
         """The shingles (``token``) that could be the rarest one an item shares with a similar item.
 
-        Shingles that only one component holds link nothing new. If a shared shingle is the ``reach``-th most
-        common of the others, at most ``reach`` are shared, and the partner's size is at most ``room``.
+        The shingles of the item that a crowd is named after count as its commonest, so only the others need
+        counting. Of those, the ones that a single component holds link nothing new. If the rarest shared shingle
+        is an item's ``reach``-th commonest, at most ``reach`` are shared, and the partner's size is at most ``room``.
         """
-        tokens = (
-            store(crowds.join(self.items, "node"))
-            .select("crowd", "node", "root", "size", F.explode(F.array_distinct(self.shingles(F.col("content")))))
-            .select("crowd", "node", "root", "size", F.xxhash64("crowd", "col").alias("token"))
+        models = self.items.join(crowds.select(F.col("crowd").alias("node")).distinct(), "node")
+        models = store(models.select(F.col("node").alias("crowd"), self.shingles(F.col("content")).alias("model")))
+        item = ["crowd", "node", "root", "size"]
+        least_reach = F.expr(f"CAST((size * {self.percent} + 99) DIV 100 AS INT)")
+        usual = F.sort_array(F.array_intersect("shingles", "model"))
+        split = store(
+            lookup(crowds.join(self.items, "node"), models, Key(crowds, "crowd"), "inner")
+            .withColumn("shingles", self.shingles(F.col("content")))
+            .withColumn("unusual", F.array_except("shingles", "model"))
+            .withColumn("n_usual", (F.col("size") - F.size("unusual")).cast("int"))
+            .withColumn("last_usual", F.when(F.col("n_usual") >= least_reach, F.slice(usual, least_reach, "n_usual")))
+            .select(*item, "unusual", "n_usual", "last_usual")
         )
-        counted = Groups.of(tokens, ["token"]).with_totals(holders=F.count("*"), low=F.min("root"), high=F.max("root"))
-        commonest_first = Window.partitionBy("crowd", "node").orderBy(F.desc("holders"), "token")
-        room = F.expr(f"reach * {100 + self.percent} DIV {self.percent} - size")
-        return store(
-            counted.rows.where("low != high")
-            .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-            .where(F.col("reach") * 100 >= F.col("size") * self.percent)
-            .select("token", "node", "root", "size", room.alias("room"))
+
+        token = F.xxhash64("crowd", "col").alias("token")
+
+        def unusual(rows: DataFrame) -> DataFrame:
+            return rows.select(*item, "n_usual", F.explode("unusual")).select(*item, "n_usual", token)
+
+        commonest_first = Window.partitionBy("node", "crowd").orderBy(F.desc("holders"), "token")
+        counted = (
+            _grouped(split, unusual, "token")
+            .with_totals(holders=F.count("*"), low=F.min("root"), high=F.max("root"))
+            .rows.where("low != high")
+            .select(*item, "token", (F.col("n_usual") + F.row_number().over(commonest_first)).alias("reach"))
         )
+        assumed = split.select(*item, F.posexplode("last_usual")).select(*item, token, least_reach + F.col("pos"))
+        room = F.expr(f"reach * {100 + self.percent}L DIV {self.percent} - size").alias("room")
+        prefixes = counted.union(assumed).where(F.col("reach") >= least_reach)
+        return store(prefixes.select("token", "node", "root", "size", room))
 
 
 def _as_pairs(rows: DataFrame) -> DataFrame:
