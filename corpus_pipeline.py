@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.corpus import read_corpus
 from fieldtally.llm.decontamination import drop_contaminated
-from fieldtally.llm.language_id import drop_unknown_languages, train_language_models
+from fieldtally.llm.language_id import drop_misfits
 from fieldtally.llm.line_dedup import drop_repeated_lines
 from fieldtally.llm.mixing import mix_documents
 from fieldtally.llm.near_duplicates import drop_near_duplicates
@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row whose ``lang`` is null teaches nothing, and is judged by its text like any other.
     """
-    return drop_unknown_languages(docs, train_language_models(docs))
+    return drop_misfits(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -204,6 +204,24 @@ def drop_unknown_languages(docs: DataFrame, models: LanguageModels, min_score: f
     return docs.where(~language_of(docs.sparkSession, F.col("text"), models, min_score)["rejected"])
 
 
+def drop_misfits(docs: DataFrame, min_score: float = 0.5, scarce_below: int = 20) -> DataFrame:
+    """The rows of a corpus whose text fits one of the languages that the corpus itself names in ``lang``.
+
+    A model remembers the junk it was taught, so each half of the texts is judged by models of the other half.
+    Only the languages with fewer than ``scarce_below`` rows, too few to halve, are taught to both.
+    """
+    counts = docs.select("lang").dropna().groupBy("lang").count()
+    scarce = [row.lang for row in counts.where(F.col("count") < scarce_below).limit(MAX_LANGUAGES).collect()]
+    in_first = F.xxhash64(F.lit("half"), "text") < 0
+    first, second = (
+        drop_unknown_languages(
+            docs.where(half), train_language_models(docs.where(~half | F.col("lang").isin(scarce))), min_score
+        )
+        for half in (in_first, ~in_first)
+    )
+    return first.union(second)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned without the fifth of them that is ``held_out`` to measure accuracy."""
     docs = read_corpus(spark, data_dir, "documents")
