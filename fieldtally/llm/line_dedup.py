@@ -50,15 +50,15 @@ class LineMinHash:
         return F.transform(F.array(F.encode(F.concat(padding, line, padding), "UTF-32")), hashes)[0]
 
     def sign(self, lines: DataFrame) -> DataFrame:
-        """Replace the column ``line`` by its band ``keys``."""
-        cuts = [F.lit(band * 2**64 // self.bands - 2**63).cast("long") for band in range(self.bands)]
-        firsts = [F.array_position("with_cuts", cut).cast("int") - band for band, cut in enumerate(cuts)]
-        keys = [self._key(F.col("two_laps"), F.col("firsts")[band]) for band in range(self.bands)]
+        """One row per line and ``band``, with its key as ``bucket`` in place of the column ``line``."""
+        cuts = F.array(*[F.lit(band * 2**64 // self.bands - 2**63).cast("long") for band in range(self.bands)])
         return (
             lines.withColumn("ring", F.sort_array(self.shingles(F.col("line"))))
-            .withColumn("with_cuts", F.sort_array(F.concat("ring", F.array(*cuts))))
-            .withColumns({"firsts": F.array(*firsts), "two_laps": F.concat("ring", "ring")})
-            .select(*lines.drop("line").columns, F.array_distinct(F.array(*keys)).alias("keys"))
+            .withColumns({"with_cuts": F.sort_array(F.concat("ring", cuts)), "two_laps": F.concat("ring", "ring")})
+            # One expression for all bands would be too much generated code for the JVM to compile.
+            .select("*", F.posexplode(cuts).alias("band", "cut"))
+            .withColumn("first", F.array_position("with_cuts", F.col("cut")).cast("int") - F.col("band"))
+            .select(*lines.drop("line").columns, "band", self._key(F.col("two_laps"), F.col("first")).alias("bucket"))
         )
 
     def _key(self, hashes: Column, first: Column) -> Column:
@@ -89,12 +89,13 @@ def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> Dat
         .groupBy(F.xxhash64("line"), "line")
         .agg(F.min(F.struct(*_PLACE)).alias("place"))
         .where(F.col("line") != "")
-        .select("line", "place.*")
+        .select("line", "place", F.monotonically_increasing_id().alias("node"))
     )
-    signed = store(scheme.sign(distinct).withColumn("node", F.monotonically_increasing_id()))
-    members = store(shared_buckets(signed, lambda rows: rows.select("node", F.explode("keys").alias("bucket"))))
+    signed = store(scheme.sign(distinct).select("node", "bucket", F.expr("IF(band = 0, place, NULL) AS place")))
+    members = store(shared_buckets(signed, lambda rows: rows.drop("place")))
 
-    candidates = signed.drop("keys").join(members.select("node").distinct(), "node")
+    places = signed.where("place.line_no IS NOT NULL").select("node", "place.*")
+    candidates = places.join(members.select("node").distinct(), "node")
     wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     items = store(
         join_on(keyed(docs, "text"), wanted, DOCUMENT_KEY, "inner", nulls_match=True)
@@ -108,7 +109,7 @@ def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> Dat
 
     rooted = store(forest.find(items.select("node", F.struct(*_PLACE).alias("place"))))
     later = Groups.of(rooted, ["root"]).with_totals(first=F.min("place")).rows.where("place != first")
-    firsts = signed.select("node", *_PLACE).join(later.select("node"), "node", "left_anti")
+    firsts = places.join(later.select("node"), "node", "left_anti")
     return firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("survivors"))
 
 

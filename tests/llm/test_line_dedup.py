@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 from fieldtally.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
 from tests.llm.support import TEXTS, PlanRecorder, edited, least_reachable, similar_pairs, table, with_clashes, words
@@ -52,7 +53,9 @@ def test_bands_reach_their_stated_recall_at_the_threshold(session):
         if 0.8 <= len(first & second) / len(first | second) <= 0.82:
             pairs.append(pair)
     lines = table(session, "number long, line string", enumerate(line for pair in pairs for line in pair))
-    keys = {number: set(found) for number, found in LineMinHash().sign(lines).collect()}
+    keys = defaultdict(set)
+    for row in LineMinHash().sign(lines).collect():
+        keys[row.number].add(row.bucket)
     met = sum(bool(keys[2 * number] & keys[2 * number + 1]) for number in range(len(pairs)))
     assert met / len(pairs) >= LineMinHash().recall(0.8) - 0.005
 
