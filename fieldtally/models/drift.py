@@ -1,9 +1,10 @@
 """Whether new invoices still look like the history that the models and tolerances were fitted to."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.numbers import are_positive
 from fieldtally.functions.payloads import decode
 from fieldtally.schemas import HOURS_AND_RATES, INVOICE
 from fieldtally.sources.tables import read_tables
@@ -11,28 +12,24 @@ from fieldtally.sources.tables import read_tables
 # The stability index from which a shift is customarily taken to need a closer look.
 DRIFT_FROM = 0.1
 
-# Greater values share the last bin, and those that are missing or not positive have a bin of their own.
-_LAST_BIN = 40
-_UNUSABLE_BIN = -1
-
 
-def _feature_bins() -> dict[str, Column]:
-    def bin_of(value: Column, width: float, *operands: str) -> Column:
-        number = F.floor(F.least(value / width + 0.5, F.lit(_LAST_BIN)))
-        return F.when(are_positive(*operands), number).otherwise(_UNUSABLE_BIN)
+def _bin(value: Column, growth: float) -> Column:
+    """The name of a value's bin. Each is ``growth`` times as wide as the one before, and there is no last one.
 
-    def size(name: str, width: float) -> Column:
-        return bin_of(F.col(name), width, name)
+    Negative values have bins of their own, and so have zero, NaN, the infinities and a missing value.
+    """
+    step = F.when(F.abs(value) < math.inf, F.floor(F.log(F.abs(value)) / math.log(growth) + 0.5))
+    sized = F.concat_ws(" ", F.when(value < 0, "negative").otherwise("positive"), step)
+    return F.when(value.isNull(), "missing").when(F.isnan(value), "nan").when(value == 0, "zero").otherwise(sized)
 
-    def ratio(claimed: str, true: str) -> Column:
-        return bin_of(F.col(claimed) / F.col(true), 0.05, claimed, true)
 
+def _feature_bins() -> dict[str, Column]:
     return {
-        "hours_ratio": ratio("billed_duration", "real_duration"),
-        "rate_ratio": ratio("rate_applied", "contract_rate"),
-        "billed_amount": size("billed_amount", 50),
-        "real_duration": size("real_duration", 0.5),
-        "contract_rate": size("contract_rate", 5),
+        "hours_ratio": _bin(F.try_divide("billed_duration", "real_duration"), 1.05),
+        "rate_ratio": _bin(F.try_divide("rate_applied", "contract_rate"), 1.05),
+        "billed_amount": _bin(F.col("billed_amount"), 1.25),
+        "real_duration": _bin(F.col("real_duration"), 1.25),
+        "contract_rate": _bin(F.col("contract_rate"), 1.1),
     }
 
 

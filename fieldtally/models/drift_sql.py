@@ -1,11 +1,13 @@
 """The result of ``drift`` as DuckDB SQL over the input tables."""
 
-from fieldtally.functions.terms_sql import INVOICE_FIELDS, INVOICE_MESSAGES, positive
+from fieldtally.functions.terms_sql import INVOICE_FIELDS, INVOICE_MESSAGES
 
 
-def _bins(feature: str, width: float, *operands: str) -> str:
-    number = f"floor(least({' / '.join(operands)} / {width}::DOUBLE + 0.5, 40))"
-    return f"SELECT '{feature}' AS feature, is_new, if({positive(*operands)}, {number}, -1) AS bin FROM both_sides"
+def _bins(feature: str, growth: float, value: str) -> str:
+    return f"""SELECT '{feature}' AS feature, is_new,
+        CASE WHEN x = 0 THEN 'zero' WHEN isnan(x) THEN 'nan'
+             ELSE sign(x) || ' ' || floor(ln(abs(x)) / ln({growth}::DOUBLE) + 0.5) END AS bin
+        FROM (SELECT is_new, {value} AS x FROM both_sides)"""
 
 
 DRIFT_SQL = f"""
@@ -13,11 +15,11 @@ WITH both_sides AS (
     SELECT false AS is_new, {INVOICE_FIELDS} FROM invoices
     UNION ALL SELECT true, {INVOICE_FIELDS} FROM {INVOICE_MESSAGES}),
 binned AS (
-    {_bins("hours_ratio", 0.05, "billed_duration", "real_duration")}
-    UNION ALL {_bins("rate_ratio", 0.05, "rate_applied", "contract_rate")}
-    UNION ALL {_bins("billed_amount", 50, "billed_amount")}
-    UNION ALL {_bins("real_duration", 0.5, "real_duration")}
-    UNION ALL {_bins("contract_rate", 5, "contract_rate")}),
+    {_bins("hours_ratio", 1.05, "billed_duration / nullif(real_duration, 0)")}
+    UNION ALL {_bins("rate_ratio", 1.05, "rate_applied / nullif(contract_rate, 0)")}
+    UNION ALL {_bins("billed_amount", 1.25, "billed_amount")}
+    UNION ALL {_bins("real_duration", 1.25, "real_duration")}
+    UNION ALL {_bins("contract_rate", 1.1, "contract_rate")}),
 counts AS (
     SELECT feature, bin, count(*) FILTER (NOT is_new) AS earlier, count(*) FILTER (is_new) AS later
     FROM binned GROUP BY ALL),
