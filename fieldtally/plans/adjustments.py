@@ -9,6 +9,7 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_time
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.ordering import first_of_each
 from fieldtally.operators.skew import Key
 from fieldtally.schemas import INVOICE, INVOICE_IDS
 from fieldtally.sources.scratch import materialize
@@ -57,11 +58,12 @@ def match_credit_notes(invoices: DataFrame) -> DataFrame:
     """Hold the credit notes, the negative amounts, against what their biller charged for the same job.
 
     The ``finding`` is ``reduced`` or ``cancelled`` where a charge covers them. ``over_credited`` and
-    ``nothing_charged`` point to a lost invoice or a wrong job id. Exact copies count once.
+    ``nothing_charged`` point to a lost invoice or a wrong job id. A credit note that lacks its job or biller
+    matches no charge. Exact copies count once, and of a corrected invoice or credit note only the latest version.
     """
     account = ["intervention_id", "subcontractor_id"]
     amount, is_credit = cents("billed_amount"), F.col("billed_amount") < 0
-    entries = invoices.where(are_present(*account) & are_usable("billed_amount")).select(INVOICE.names)
+    entries = invoices.where(are_usable("billed_amount") & (is_credit | are_present(*account))).select(INVOICE.names)
     # Credit notes are rare. Stored first, their true size lets Spark pick the join.
     credited_accounts = materialize(entries.where(is_credit).select(account).distinct())
 
@@ -72,9 +74,12 @@ def match_credit_notes(invoices: DataFrame) -> DataFrame:
         .when(credited == charged, "cancelled")
         .otherwise("reduced")
     )
+    # A row without an invoice id is a version of no other.
+    document = F.struct("invoice_id", is_credit, F.when(~are_present("invoice_id"), F.struct(*INVOICE.names)))
+    versions = lookup(entries, credited_accounts, account, "left_semi", nulls_match=True).withColumn("document", document)
+    latest_first = [read_time("billing_date").desc(), F.desc("billed_amount")]
     return (
-        lookup(entries, credited_accounts, account, "left_semi")
-        .distinct()
+        first_of_each(versions, [*account, "document"], latest_first, 1, "age")
         .groupBy(account)
         .agg(
             F.count_if(is_credit).alias("credit_notes"),

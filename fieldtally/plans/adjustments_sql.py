@@ -19,8 +19,11 @@ FROM bills WHERE corrected_at > issued_at
 
 CREDIT_NOTES_SQL = f"""
 WITH entries AS (
-    SELECT DISTINCT *, {cents("billed_amount")} AS cents FROM invoices
-    WHERE (intervention_id || subcontractor_id) IS NOT NULL AND {usable("billed_amount")}),
+    SELECT *, {cents("billed_amount")} AS cents FROM (SELECT DISTINCT * FROM invoices)
+    WHERE (billed_amount < 0 OR (intervention_id || subcontractor_id) IS NOT NULL) AND {usable("billed_amount")}
+    QUALIFY invoice_id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY intervention_id, subcontractor_id, invoice_id, billed_amount < 0
+        ORDER BY {BILLED_AT} DESC NULLS LAST, billed_amount DESC)),
 accounts AS (
     SELECT intervention_id, subcontractor_id, count(*) FILTER (billed_amount < 0) AS credit_notes,
            sum(greatest(-cents, 0))::BIGINT AS credited_cents, sum(greatest(cents, 0))::BIGINT AS charged_cents

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fieldtally.functions.columns import are_present, floor_div, sum_or_zero, with_computed
 from fieldtally.functions.payloads import decode, decode_with_defects, field_types
-from fieldtally.functions.times import DAY, SECOND, read_micros, to_micros
+from fieldtally.functions.times import DAY, SECOND, read_time, to_micros
 from fieldtally.operators.ordering import OrderedGroups, max_before, percentiles
 from fieldtally.schemas import INTERVENTION, INVOICE
 from fieldtally.sources.scratch import materialize
@@ -96,26 +96,28 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_lag(messages: DataFrame) -> DataFrame:
-    """Per day of arrival, exact percentiles of the whole seconds from billing an invoice to receiving it.
+    """Per billing day, exact percentiles of the whole seconds from billing an invoice to receiving it.
 
-    ``postdated`` counts the messages received before their billing time, and ``over_a_day`` those
-    received more than a day after it. Messages without a readable billing time are left out.
+    ``max_seconds`` is the greatest lag, after which the day's totals stopped changing. ``postdated`` counts the
+    messages received before their billing time, and ``over_a_day`` those received more than 24 hours after it,
+    by however little. Messages without a readable billing time are left out.
     """
-    invoices = decode(messages, INVOICE, only=["billing_date"])
+    invoices = with_computed(decode(messages, INVOICE, only=["billing_date"]), billed_at=read_time("billing_date"))
+    micros = to_micros("received_at") - to_micros("billed_at")
+    day = F.col("billed_at").cast("date").alias("billing_day")
     lags = materialize(
-        with_computed(invoices, lag=floor_div(to_micros("received_at") - read_micros("billing_date"), SECOND))
-        .where(are_present("lag"))
-        .groupBy(F.col("received_at").cast("date").alias("arrival_day"), "lag")
+        invoices.where(are_present("billed_at"))
+        .groupBy(day, floor_div(micros, SECOND).alias("lag"), (micros > DAY).alias("is_late"))
         .count()
     )
     return percentiles(
         lags,
-        ["arrival_day"],
+        ["billing_day"],
         "lag",
-        {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99},
+        {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99, "max_seconds": 100},
         F.sum("count").alias("messages"),
         sum_or_zero(F.when(F.col("lag") < 0, F.col("count"))).alias("postdated"),
-        sum_or_zero(F.when(F.col("lag") > DAY // SECOND, F.col("count"))).alias("over_a_day"),
+        sum_or_zero(F.when(F.col("is_late"), F.col("count"))).alias("over_a_day"),
     )
 
 

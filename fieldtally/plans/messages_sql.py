@@ -36,14 +36,15 @@ WINDOW in_order AS (PARTITION BY topic, msg_partition ORDER BY msg_offset) QUALI
 
 DELIVERY_LAG_SQL = f"""
 WITH lags AS (
-    SELECT received_at::DATE AS arrival_day, epoch_us(received_at) - epoch_us({BILLED_AT}) AS micros,
+    SELECT {BILLED_AT}::DATE AS billing_day, epoch_us(received_at) - epoch_us({BILLED_AT}) AS micros,
            micros // 1000000 - (micros % 1000000 < 0)::INT AS lag
     FROM {INVOICE_MESSAGES}),
 sorted AS (
-    SELECT arrival_day, count(*) AS messages, count(*) FILTER (lag < 0) AS postdated,
-           count(*) FILTER (lag > 86400) AS over_a_day, list(lag ORDER BY lag) AS lags
+    SELECT billing_day, count(*) AS messages, count(*) FILTER (lag < 0) AS postdated,
+           count(*) FILTER (micros > 86400000000) AS over_a_day, list(lag ORDER BY lag) AS lags
     FROM lags WHERE lag IS NOT NULL GROUP BY ALL)
 SELECT * EXCLUDE (lags), lags[(messages * 50 + 99) // 100] AS p50_seconds,
-       lags[(messages * 90 + 99) // 100] AS p90_seconds, lags[(messages * 99 + 99) // 100] AS p99_seconds
+       lags[(messages * 90 + 99) // 100] AS p90_seconds, lags[(messages * 99 + 99) // 100] AS p99_seconds,
+       lags[messages] AS max_seconds
 FROM sorted
 """
