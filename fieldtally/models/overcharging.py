@@ -39,7 +39,7 @@ class OverchargeModel:
         self._store = Versions(spark, path)
 
     def train(self, invoices: DataFrame) -> None:
-        """Fit and save a model. History without both overcharged and other invoices yields none."""
+        """Replace the saved model. History without both overcharged and other invoices leaves none."""
         label = is_true(F.col("anomaly_type").isin("overbilling", "wrong_rate")).cast("double")
         features = _features()
         with scratch_scope():
@@ -51,6 +51,7 @@ class OverchargeModel:
                 .count()
             )
             if not examples.agg(F.min("label") < F.max("label")).first()[0]:
+                self._store.write({})
                 return
             learner = LogisticRegression(
                 weightCol="count", regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-9, maxIter=500
@@ -62,7 +63,7 @@ class OverchargeModel:
     def probability(self) -> Column:
         """The saved model's verdict; null without a model, or without positive hours and rates."""
         saved = self._store.find("model")
-        if saved is None:
+        if saved != f"{self._store.newest()}/model":
             return F.lit(None).cast("double")
         model = LogisticRegressionModel.load(saved)
         terms = [float(weight) * feature for weight, feature in zip(model.coefficients, _features().values())]

@@ -8,6 +8,7 @@ import pytest
 
 from fieldtally.functions.payloads import decode
 from fieldtally.functions.terms_sql import FLAGS_AND_SCORE, INVOICE_FIELDS, INVOICE_MESSAGES
+from fieldtally.models.overcharging import OverchargeModel, OverchargeProbabilities
 from fieldtally.schemas import INVOICE, MESSAGE
 from fieldtally.sources.lake import Lake
 from fieldtally.sources.scratch import scratch_folder
@@ -21,7 +22,7 @@ from fieldtally.streaming.runs import StreamRun
 from fieldtally.streaming.scoring import Quarantine, start_scoring, start_scoring_once
 from fieldtally.streaming.sequences import AnomalyStreaks, SubmissionBursts
 from fieldtally.streaming.totals import DailyTotals, RunningKpis
-from tests.support import add_file, assert_matches_sql, table_rows
+from tests.support import add_file, assert_matches_sql, assert_rows, rows_of, table_rows
 
 DELIVERIES = 4
 
@@ -119,3 +120,17 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_a_rough_run_equals_the_batch_result(query, tables, answer, data_dir):
     assert_matches_sql(answer, data_dir, STATEMENTS[query])
+
+
+def test_model_scoring_resumes_and_retraining_on_one_label_leaves_no_model(spark, odd_dir):
+    history, model = read_table(spark, odd_dir, "invoices"), OverchargeModel(spark, scratch_folder(spark))
+    model.train(history)
+    scored = OverchargeProbabilities(spark, scratch_folder(spark))
+    run_roughly(spark, odd_dir, lambda topic, run: scored.start(topic, model, run), ["invoice_messages"])
+    invoices = decode(read_table(spark, odd_dir, "invoice_messages"), INVOICE)
+    in_one_batch = invoices.withColumn("probability", model.probability()).select(scored.read().columns)
+    assert_rows(scored.read(), rows_of(in_one_batch))
+    assert not scored.read().where("probability IS NOT NULL").isEmpty()
+
+    model.train(history.where("anomaly_type IS NULL"))
+    assert invoices.where(model.probability().isNotNull()).isEmpty()
