@@ -2,7 +2,8 @@
 
 Inputs are distinct, non-null ``(node, group)`` memberships. A group of m members stands for m²
 links, so links are spelled out for small groups only. Larger groups, the crowds, are worked on
-through their totals, with the same results.
+through their totals, with the same results: a node's largest crowd is counted as a whole, and only
+its neighbours outside that crowd are listed.
 """
 
 from functools import cached_property
@@ -11,12 +12,13 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.columns import exact
+from fieldtally.functions.columns import exact, is_true
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup, tiled_join
-from fieldtally.operators.partitioning import settle
+from fieldtally.operators.partitioning import settle, shuffle_width
 from fieldtally.operators.skew import Key
+from fieldtally.sources.scratch import Passes, materialize, scratch_scope
 
 CROWD_SIZE = 32
 
@@ -32,6 +34,7 @@ class CliqueGraph:
 
     def __init__(self, memberships: DataFrame, crowd_size: int = CROWD_SIZE) -> None:
         sized = Groups.of(memberships, ["group"]).with_totals(size=F.count("*"), hub=F.min("node")).rows
+        self._crowd_size = crowd_size
         self.shared = settle(sized.where("size > 1"))
         self._small = self.shared.where(F.col("size") < crowd_size).select("node", "group")
         self._crowded = self.shared.where(F.col("size") >= crowd_size).select("node", "group")
@@ -54,18 +57,20 @@ class CliqueGraph:
 
         Starting from the degrees, every node repeatedly takes the greatest k such that k of its
         neighbours have at least k (Montresor, De Pellegrini and Miorandi, 2013). The values only
-        fall, and stop at the core numbers.
+        fall, and stop at the core numbers. A pass looks again only at the neighbours of nodes that just fell.
         """
-        degrees = settle(self.degrees())
-        bounds, previous_total = degrees.withColumnRenamed("degree", "value"), None
+        degrees, stored = settle(self.degrees()), Passes(self.shared.sparkSession)
+        bounds = degrees.select("node", F.col("degree").alias("value"), F.lit(True).alias("fell"))
         for passes in count(1):
-            total = bounds.agg(F.sum("value")).first()[0]
-            if total == previous_total:
-                break
-            if passes % _PASSES_PER_SHORTCUT == 0:
-                bounds = settle(self._lower_failing_chains(bounds))
-            bounds, previous_total = settle(self._h_indices(bounds)), total
-        return degrees.join(bounds.withColumnRenamed("value", "core"), "node")
+            if bounds.where("fell").isEmpty():
+                return degrees.join(bounds.select("node", F.col("value").alias("core")), "node")
+            with scratch_scope():
+                if passes % _PASSES_PER_SHORTCUT == 0:
+                    bounds = settle(self._lower_failing_chains(bounds), stored)
+                unsure = None if passes == 1 else self._neighbours_of(bounds.where("fell").select("node"))
+                revised = bounds.join(self._h_indices(bounds, unsure), "node", "left")
+                lowered = {"value": F.least("value", "supported"), "fell": is_true(F.col("supported") < F.col("value"))}
+                bounds = settle(revised.withColumns(lowered).drop("supported"), stored)
 
     def diffuse(self, scores: DataFrame, steps: int, own_share: float) -> DataFrame:
         """Each ``node`` with its ``score`` and the ``value`` it has after ``steps`` steps.
@@ -108,13 +113,32 @@ class CliqueGraph:
         checksums = [F.sum(exact(F.xxhash64(F.lit(seed), "group"))).cast("string") for seed in (1, 2)]
         return settle(self._crowded.groupBy("node").agg(F.concat_ws("/", *checksums).alias("circle")))
 
+    @cached_property
+    def _circle_crowds(self) -> DataFrame:
+        """Each ``circle`` with each of its crowds as ``group``, and the largest of them as ``main``."""
+        sized = self.shared.where(F.col("size") >= self._crowd_size).select("node", "group", "size")
+        crowds = lookup(sized, self._circles, self._by_member, "inner").drop("node").distinct()
+        largest = Groups.of(materialize(crowds), ["circle"]).with_totals(largest=F.max(F.struct("size", "group")))
+        return materialize(largest.rows.select("circle", "group", F.col("largest.group").alias("main")))
+
+    @cached_property
+    def _mains(self) -> DataFrame:
+        return self._circle_crowds.where("group = main").drop("group")
+
+    def _outside_main(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``other_circle`` is not in the crowd ``main``."""
+        insiders = self._circle_crowds.select(F.col("circle").alias("other_circle"), F.col("group").alias("main"))
+        return lookup(materialize(rows), insiders, insiders.columns, "left_anti")
+
     @cached_property
     def _circle_links(self) -> DataFrame:
-        """Circles that share a crowd, each with itself too. All their members are linked."""
-        members = lookup(self._crowded, self._circles, ["node"], "inner")
-        circles = settle(members.select("group", "circle").distinct())
-        pairs = tiled_join(circles, circles.withColumnRenamed("circle", "other_circle"), ["group"])
-        return settle(pairs.select("circle", "other_circle").distinct())
+        """For each ``circle``, those outside its main crowd that share another with it. All their members are linked."""
+        crowds, width = self._circle_crowds, shuffle_width(self.shared)
+        lesser = crowds.where("group != main")
+        fellows = crowds.select("group", F.col("circle").alias("other_circle")).repartition(width)
+        outsiders = materialize(self._outside_main(tiled_join(lesser.drop("circle").distinct(), fellows, ["group"])))
+        pairs = tiled_join(lesser.repartition(width), outsiders, ["group", "main"])
+        return materialize(pairs.select("circle", "other_circle").distinct())
 
     @cached_property
     def _direct_links(self) -> DataFrame:
@@ -124,8 +148,8 @@ class CliqueGraph:
             return links
         others = self._circles.withColumnsRenamed({"node": "other", "circle": "other_circle"})
         placed = settle(lookup(lookup(links, self._circles, ["node"]), others, Key(links, "other")))
-        direct = lookup(placed, self._circle_links, ["circle", "other_circle"], "left_anti")
-        return settle(direct.select("node", "other"))
+        unlisted = lookup(placed, self._circle_links, ["circle", "other_circle"], "left_anti")
+        return settle(self._outside_main(lookup(unlisted, self._mains, Key(placed, "circle"))).select("node", "other"))
 
     @cached_property
     def _by_neighbour(self) -> Key:
@@ -135,26 +159,39 @@ class CliqueGraph:
     def _by_circle(self) -> Key:
         return Key(self._circles, "circle")
 
-    def _neighbour_values(self, values: DataFrame) -> DataFrame:
-        """For each ``node`` and ``value``, the number of its ``neighbours`` that have the value."""
-        seen = lookup(self._direct_links, _as_other(values), self._by_neighbour, "inner").select(
+    @cached_property
+    def _by_other_circle(self) -> Key:
+        return Key(self._circle_links, "other_circle")
+
+    def _neighbours_of(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that are linked to any of ``nodes``, and those of them that are in a crowd."""
+        as_others = nodes.withColumnRenamed("node", "other")
+        found = lookup(self._direct_links, as_others, self._by_neighbour, "left_semi").select("node")
+        if self._has_crowds:
+            crowds = lookup(self._crowded, nodes, self._by_member, "left_semi").select("group").distinct()
+            found = found.union(lookup(self._crowded, crowds, self._by_crowd, "left_semi").select("node"))
+        return found.distinct()
+
+    def _neighbour_values(self, values: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """For each ``node``, or those in ``only``, and ``value``, the number of its ``neighbours`` with the value."""
+        seen = lookup(_among(self._direct_links, only), _as_other(values), self._by_neighbour, "inner").select(
             "node", "value", F.lit(1).alias("neighbours")
         )
         if self._has_crowds:
-            seen = seen.unionByName(self._crowd_values(values))
+            seen = seen.unionByName(self._crowd_values(values, only))
         return seen.groupBy("node", "value").agg(F.sum("neighbours").alias("neighbours"))
 
-    def _crowd_values(self, values: DataFrame) -> DataFrame:
-        """The part of ``_neighbour_values`` that comes through crowds, tallied once per circle."""
-        members = self._circles.join(values, "node")
-        tallies = members.groupBy(F.col("circle").alias("other_circle"), "value").count()
-        around = (
-            lookup(self._circle_links, tallies, ["other_circle"], "inner")
-            .groupBy("circle", "value")
-            .agg(F.sum("count").alias("count"))
-        )
+    def _crowd_values(self, values: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """The part of ``_neighbour_values`` that comes through crowds, tallied once per circle and per crowd."""
+        members, total = self._circles.join(values, "node"), F.sum("count").alias("count")
+        tallies = members.groupBy("circle", "value").count()
+        per_crowd = self._circle_crowds.join(tallies, "circle").groupBy(F.col("group").alias("main"), "value").agg(total)
+        as_others = tallies.withColumnRenamed("circle", "other_circle")
+        outside = lookup(self._circle_links, as_others, self._by_other_circle, "inner").drop("other_circle")
+        around = self._mains.join(per_crowd, "main").drop("main").unionByName(outside).groupBy("circle", "value").agg(total)
         itself = (F.col("value") == F.col("own_value")).cast("long")
-        seen = lookup(members.withColumnRenamed("value", "own_value"), around, self._by_circle, "inner")
+        asking = _among(members, only).withColumnRenamed("value", "own_value")
+        seen = lookup(asking, around, self._by_circle, "inner")
         return seen.select("node", "value", (F.col("count") - itself).alias("neighbours"))
 
     def _received_from_crowds(self, values: DataFrame) -> DataFrame:
@@ -163,14 +200,14 @@ class CliqueGraph:
         totals = members.groupBy("group").agg(F.sum("value").alias("total"))
         return lookup(members, totals, self._by_crowd, "inner").withColumn("received", F.col("total") - F.col("value"))
 
-    def _h_indices(self, bounds: DataFrame) -> DataFrame:
+    def _h_indices(self, bounds: DataFrame, only: DataFrame | None) -> DataFrame:
         # One row per distinct value, of which there are at most twice the root of the link count.
         at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("value")))
         return (
-            self._neighbour_values(bounds)
+            self._neighbour_values(bounds, only)
             .withColumn("supported", F.least("value", at_least))
             .groupBy("node")
-            .agg(F.max("supported").alias("value"))
+            .agg(F.max("supported").alias("supported"))
         )
 
     def _lower_failing_chains(self, bounds: DataFrame) -> DataFrame:
@@ -193,10 +230,15 @@ class CliqueGraph:
         chains = connected_components(between.select("node", "other"))
         failing = chains.join(fragile.where("support < bound"), "node").select("component").distinct()
         falling = lookup(chains, failing, ["component"], "left_semi")
+        falls = F.col("component").isNotNull()
         return bounds.join(falling, "node", "left").select(
-            "node", (F.col("value") - F.col("component").isNotNull().cast("long")).alias("value")
+            "node", (F.col("value") - falls.cast("long")).alias("value"), (F.col("fell") | falls).alias("fell")
         )
 
 
+def _among(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
+    return rows if nodes is None else rows.join(nodes, "node", "left_semi")
+
+
 def _as_other(values: DataFrame) -> DataFrame:
     return values.select(F.col("node").alias("other"), "value")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.sources.scratch import materialize
+from fieldtally.sources.scratch import Passes, materialize
 
 # A task is not worth starting for less stored data than this.
 _LEAST_TASK_BYTES = 2**20
@@ -39,10 +39,11 @@ def spread(frame: DataFrame, parts: Column) -> Column:
     return F.pmod(F.xxhash64(*frame.columns) % parts + F.spark_partition_id(), parts).cast("int")
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, passes: Passes | None = None) -> DataFrame:
     """Store the result of one pass of an iteration, and read it with no more tasks than it can fill.
 
-    The late passes over a shrinking graph then run without any shuffle.
+    The late passes over a shrinking graph then run without any shuffle. That suits no input of a join that
+    multiplies rows. With ``passes``, the result takes the place of the one before it.
     """
-    stored = materialize(frame)
+    stored = passes.store(frame) if passes else materialize(frame)
     return stored.coalesce(estimated_bytes(stored) // _LEAST_TASK_BYTES + 1)

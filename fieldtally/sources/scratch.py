@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldtally-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='fieldtally-')}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -59,3 +64,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class Passes:
+    """The successive results of an iteration, of which only the newest takes up space."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = scratch_folder(spark)
+        self._newest: OwnFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result stored before can no longer be read."""
+        spark, previous = frame.sparkSession, self._newest
+        self._newest = OwnFolder(spark, f"{self._parent}/{uuid.uuid4().hex}")
+        frame.write.parquet(f"{self._newest.path}/rows")
+        if previous:
+            previous.remove()
+        return spark.read.schema(frame.schema).parquet(f"{self._newest.path}/rows")

@@ -235,6 +235,13 @@ def test_two_huge_crowds_are_never_spelled_out(spark):
     assert_rows(kinds, [(59_999, 59_999, 40_000), (89_999, 59_999, 20_000), (49_999, 49_999, 30_000)])
 
 
+def test_a_huge_crowd_whose_members_differ_in_their_other_crowds_is_never_spelled_out(spark):
+    groups = "explode(IF(id < 20000, array(-1L, id % 200, 1000 + id DIV 200), array(id % 200))) AS group"
+    graph = CliqueGraph(spark.range(20_200).selectExpr("id AS node", groups))
+    assert_rows(graph.core_numbers().groupBy("degree", "core").count(), [(20_000, 19_999, 20_000), (100, 100, 200)])
+    assert graph._circle_links.count() == 20_000
+
+
 def test_cores_of_a_long_tail_on_a_ring(spark):
     edges = [(n, n + 1) for n in range(600)] + [(0, 50)]
     memberships = [(node, group) for group, edge in enumerate(edges) for node in edge]
