@@ -1,8 +1,10 @@
 """Folding new rows into a stored table."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import ColumnOrName
@@ -14,6 +16,9 @@ from fieldtally.sources.scratch import materialize, scratch_scope
 # Reduces rows to one per key, with the same result however they are split up or ordered.
 Combiner = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Into how many ranges the keys of a batch are summed up for the scan of a stored table.
+_KEY_RANGES = 16
+
 
 def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A combiner that sums every other column."""
@@ -25,6 +30,18 @@ def keep_first(*order: ColumnOrName) -> Combiner:
     return lambda rows, key: first_of_each(rows, key, order, 1, "_place").drop("_place")
 
 
+def within_ranges_of(batch: DataFrame, column: str) -> Column:
+    """A condition that holds for every value of ``column`` in the stored ``batch``, and that a Parquet scan can use.
+
+    With several ranges, a few old keys among many new ones do not pull in all that lies between.
+    """
+    value = F.col(column)
+    parts = batch.select(column).repartitionByRange(_KEY_RANGES, column).groupBy(F.spark_partition_id())
+    ranges = parts.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).collect()
+    tests = [value.between(least, greatest) for _, least, greatest, _ in ranges if least is not None]
+    return reduce(or_, tests, value.isNull() if any(has_null for *_, has_null in ranges) else F.lit(False))
+
+
 def merge_into(table: IncrementalTable, arrivals: DataFrame, combine: Combiner, batch: Batch = None) -> None:
     """Combine ``arrivals`` with the stored rows of the same keys and write only those keys."""
     if table.has_applied(batch):
@@ -36,5 +53,6 @@ def merge_into(table: IncrementalTable, arrivals: DataFrame, combine: Combiner,
     with scratch_scope():
         # With the arrivals' true size known, a small batch is joined without shuffling the table.
         arrivals = materialize(arrivals)
-        stored = join_on(table.read(), arrivals, table.key, "left_semi", nulls_match=True)
+        nearby = table.read(within_ranges_of(arrivals, table.key[0]))
+        stored = join_on(nearby, arrivals, table.key, "left_semi", nulls_match=True)
         table.upsert(combine(stored.unionByName(arrivals), table.key), batch)

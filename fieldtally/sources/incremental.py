@@ -1,10 +1,9 @@
 """A Parquet table that takes appends and upserts, each batch exactly once."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,44 +16,15 @@ from fieldtally.sources.versions import Versions, version_number
 Batch = int | str | None
 
 
-class _Change(NamedTuple):
-    """A folder named ``NUMBER-FOLLOWS-MERGED-LABEL``.
-
-    ``follows`` is the number of the change that it applies on top of, or 0 if it stands alone.
-    ``merged_changes`` counts the changes that it sums up, and ``label`` names its batch.
-    """
-
-    path: str
-    follows: int
-    merged_changes: int
-    label: str
-
-    @classmethod
-    def at(cls, path: str) -> "_Change":
-        _, follows, merged_changes, label = path.rpartition("/")[2].split("-", 3)
-        return cls(path, int(follows), int(merged_changes), label)
-
-
-def _label(batch: Batch) -> str:
-    return "" if batch is None else quote(str(batch), safe="")
-
-
-def _chain(changes: Mapping[int, _Change], last: int) -> list[_Change]:
-    """The changes that make up the table as of number ``last``, oldest first."""
-    chain = []
-    while last in changes:
-        chain.insert(0, changes[last])
-        last = chain[0].follows
-    return chain
-
-
 class IncrementalTable:
-    """A table whose writes cost as much as the change, not as much as the table.
+    """One folder with the whole table, and one folder for each change since.
+
+    A read takes the newest row of each ``key``; null is a key value like any other. A change that names an
+    already applied ``batch`` is skipped, which makes the table a safe target for ``foreachBatch``. Files are
+    sorted by ``order``, by default the key, so that Parquet statistics let a read of a few keys skip the rest.
 
-    Every change is one committed folder, and a read takes the newest row of each ``key``; null is
-    a key value like any other. A change that names an already applied ``batch`` is skipped, which
-    makes the table a safe target for ``foreachBatch``. So that a long-running stream leaves few
-    folders to read, every ``merge_every`` folders of the same generation are rewritten as one.
+    The table is written whole again once it has ``merge_every`` changes, and no fewer than it has files. On
+    average a batch thus rewrites at most one file, however large the table is.
     """
 
     def __init__(
@@ -64,13 +34,15 @@ class IncrementalTable:
         schema: StructType,
         key: Sequence[str] = (),
         merge_every: int = 16,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self._order = list(order or key)
         self._merge_every = merge_every
         self._versions = Versions(spark, path)
-        self._written_here: dict[str, OwnFolder] = {}
+        self._written_here: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -78,100 +50,93 @@ class IncrementalTable:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a change for ``batch`` is committed."""
-        return self._change_for(batch) is not None
+        return batch is not None and bool(self._folders_of(batch))
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later changes do not show in the returned frame."""
-        live = self._live_changes()
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as of now. ``where`` is applied in every scan, so if there is a key it may test only that."""
+        live = self._live_folders()
         if not live:
             return empty_table(self.spark, self.schema)
-        if self.key and len(live) > 1:
-            # The oldest folder holds most rows. It is only filtered, never sorted.
-            newer = self._scan(live[1:])
-            kept = join_on(self._scan(live[:1]), newer, self.key, "left_anti", nulls_match=True)
-            rows = kept.unionByName(self._newest(newer) if len(live) > 2 else newer)
-        else:
-            rows = self._scan(live)
-        return rows.where(~F.col("_removed")).select(self.schema.names)
+        if not self.key or len(live) == 1:
+            return self._scan(live, where).select(self.schema.names)
+        changes = self._scan(live[1:], where)
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"), "_removed")
+        changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
+        unchanged = join_on(self._scan(live[:1], where), changes, self.key, "left_anti", nulls_match=True)
+        return unchanged.select(self.schema.names).union(changed.select(self.schema.names))
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that the latest ``append`` stored as ``batch``, whether now or before a crash."""
-        return self._scan([self._change_for(batch)]).select(self.schema.names)
+        return self._scan(self._folders_of(batch)[:1]).select(self.schema.names)
 
     def replace(self, rows: DataFrame, batch: Batch = None) -> None:
         """Make ``rows`` the whole content."""
         if not self.has_applied(batch):
-            self._commit(self._present(rows), [], 0, batch)
+            superseded = self._live_folders()
+            self._commit(self._present(rows), "whole", batch)
+            # What was current until now stays for readers that are still at work, and for a replay.
+            while superseded and self._written_here and self._written_here[0].path < superseded[0]:
+                self._written_here.pop(0).remove()
 
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add ``rows`` to a table without a key."""
-        self._add(self._present(rows), batch)
+        self.upsert(rows, batch)
 
     def upsert(self, rows: DataFrame, batch: Batch = None, remove: DataFrame | None = None) -> None:
         """Take out the keys in ``remove``, then put in ``rows``, which has each key at most once."""
-        changes = self._present(rows)
-        if remove is not None and self.exists():
-            removals = remove.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._add(changes, batch)
+        live = self._live_folders()
+        if not live:
+            self.replace(rows, batch)
+        elif not self.has_applied(batch):
+            changes = self._present(rows)
+            if remove is not None:
+                removals = remove.select(*self.key, F.lit(True).alias("_removed"))
+                changes = changes.unionByName(removals, allowMissingColumns=True)
+            self._commit(changes, "change", batch)
+            if len(live) >= self._merge_every and len(live) >= len(self._scan(live[:1]).inputFiles()):
+                self.replace(self.read().repartitionByRange(*self._order) if self._order else self.read())
 
     def _present(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         return rows.select(*columns, F.lit(False).alias("_removed"))
 
-    def _changes(self) -> dict[int, _Change]:
-        return {version_number(path): _Change.at(path) for path in self._versions.folders()}
-
-    def _change_for(self, batch: Batch) -> _Change | None:
-        if batch is None:
-            return None
-        named = [change for change in self._changes().values() if change.label == _label(batch)]
-        return next((change for change in named if self._versions.is_committed(change.path)), None)
-
-    def _live_changes(self) -> list[_Change]:
-        newest = self._versions.newest()
-        live = _chain(self._changes(), version_number(newest)) if newest else []
-        if live and live[0].follows:
-            raise FileNotFoundError(f"{live[0].path} builds on a folder that was removed.")
+    def _folders_of(self, batch: Batch) -> list[str]:
+        named = [folder for folder in self._versions.folders() if _kind_and_label(folder)[1] == _label(batch)]
+        return list(filter(self._versions.is_committed, named))
+
+    def _live_folders(self) -> list[str]:
+        """The newest whole table and the changes after it, oldest first."""
+        folders, live = self._versions.folders(), []
+        for age, folder in enumerate(reversed(folders)):
+            if version_number(folder) != version_number(folders[-1]) - age:
+                break
+            if self._versions.is_committed(folder):
+                live.insert(0, folder)
+                if _kind_and_label(folder)[0] == "whole":
+                    return live
+        if live:
+            raise FileNotFoundError(f"{live[0]} builds on a folder that was removed.")
         return live
 
-    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], where: Column | None = None) -> DataFrame:
         stored = record(self.schema, _removed=FLAG, _version=COUNT)
-        return self.spark.read.schema(stored).parquet(*[f"{change.path}/rows" for change in changes])
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        if not self.key:
-            return changes
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"), "_removed")
-        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        rows = self.spark.read.schema(stored).parquet(*[f"{folder}/rows" for folder in folders])
+        return rows if where is None else rows.where(where)
 
-    def _commit(self, rows: DataFrame, onto: Sequence[_Change], merged_changes: int, batch: Batch) -> None:
-        follows = version_number(onto[-1].path) if onto else 0
-        with self._versions.new(f"-{follows}-{merged_changes}-{_label(batch)}") as folder:
+    def _commit(self, rows: DataFrame, kind: str, batch: Batch) -> None:
+        rows = rows.sortWithinPartitions(self._order) if self._order else rows
+        with self._versions.new(f"-{kind}-{_label(batch)}") as folder:
             version = F.lit(version_number(folder.path)).cast("long")
             rows.withColumn("_version", version).write.parquet(f"{folder.path}/rows")
         # A stream replays only its last batch. A named batch may come again at any time, and its
         # folder is the record that it was applied.
         if not isinstance(batch, str):
-            self._written_here[folder.path] = folder
-        self._discard_superseded()
-
-    def _add(self, changes: DataFrame, batch: Batch) -> None:
-        if self.has_applied(batch):
-            return
-        self._commit(changes, self._live_changes(), 1, batch)
-        while True:
-            live = self._live_changes()
-            older, recent = live[: -self._merge_every], live[-self._merge_every :]
-            sizes = [change.merged_changes for change in recent]
-            if sizes.count(sizes[-1]) < self._merge_every:
-                return
-            self._commit(self._newest(self._scan(recent)), older, sum(sizes), batch)
-
-    def _discard_superseded(self) -> None:
-        """Remove folders written through this object once no recent state of the table uses them."""
-        changes = self._changes()
-        recent = sorted(changes)[-2 * self._merge_every :]
-        in_use = {change.path for number in recent for change in _chain(changes, number)}
-        for path in self._written_here.keys() - in_use:
-            self._written_here.pop(path).remove()
+            self._written_here.append(folder)
+
+
+def _label(batch: Batch) -> str:
+    return "" if batch is None else quote(str(batch), safe="")
+
+
+def _kind_and_label(folder: str) -> list[str]:
+    return folder.rpartition("/")[2].split("-", 2)[1:]

@@ -10,6 +10,7 @@ from fieldtally.functions.payloads import decode
 from fieldtally.functions.rules import HIGH_RISK_SCORE, STANDARD_RULES, Rules
 from fieldtally.functions.times import from_micros, to_micros
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.merging import add_up, merge_into, within_ranges_of
 from fieldtally.operators.ordering import OrderedGroups, sum_before
 from fieldtally.plans.invoicing import with_contract
 from fieldtally.schemas import COUNT, INVOICE, NUMBER, ORIGIN, TEXT, TIME, record
@@ -17,7 +18,7 @@ from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.topics import Topic, archived_topic
-from fieldtally.streaming.runs import StreamRun, scratch_run, state_on_disk
+from fieldtally.streaming.runs import StreamRun, scratch_run
 from fieldtally.streaming.totals import billers_messages
 
 
@@ -69,46 +70,34 @@ def stream_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 class RiskAlerts:
     """The sliding windows of arrival time in which a biller's mean score is high-risk.
 
-    An alert is raised as soon as a window qualifies, and withdrawn if later messages dilute it. Every
-    window stays open unless ``forget_after`` names a time such as ``30 days``. That bounds the state,
-    at the price of ignoring messages so far behind the newest one.
+    An alert stands as soon as a window qualifies, and is withdrawn if later messages dilute it. The table holds
+    each window's count and total score, which a batch adds to. The stream therefore keeps no state, and no
+    message is too late, whatever the time stamps of the others.
     """
 
-    _STORED = record(subcontractor_id=TEXT, window_start=TIME, window_end=TIME, records=COUNT, avg_anomaly_score=NUMBER)
+    _STORED = record(start=COUNT, end=COUNT, subcontractor_id=TEXT, records=COUNT, total_score=NUMBER)
 
-    def __init__(
-        self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, forget_after: str | None = None
-    ) -> None:
-        self._table = IncrementalTable(spark, path, self._STORED, key=["subcontractor_id", "window_start"])
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
+        self._table = IncrementalTable(spark, path, self._STORED, key=["start", "end", "subcontractor_id"])
         self._rules = rules
-        self._forget_after = forget_after
-
-    def start(
-        self, topic: Topic, run: StreamRun, length: str = "24 hours", slide: str = "6 hours", min_records: int = 3
-    ) -> StreamingQuery:
-        """Assess every window that has at least ``min_records`` messages, again whenever it grows."""
-        # A watermark needs a timestamp with a zone, so the zone-less clock is taken for UTC.
-        instant = F.timestamp_micros(to_micros("received_at"))
-        messages = billers_messages(self._table.spark, topic, run).withColumn("instant", instant)
-        if self._forget_after:
-            messages = messages.withWatermark("instant", self._forget_after)
-        windows = (
-            messages.groupBy("subcontractor_id", F.window("instant", length, slide))
-            .agg(F.count("*").alias("records"), F.avg(self._rules.anomaly_score()).alias("avg_anomaly_score"))
-            .where(F.col("records") >= min_records)
-            .withColumns({f"window_{edge}": from_micros(F.unix_micros(f"window.{edge}")) for edge in ("start", "end")})
-            .drop("window")
-        )
-        with state_on_disk(self._table.spark):
-            return run.for_each_update(windows, self._revise)
 
-    def read(self) -> DataFrame:
-        """The standing alerts, those of windows that are still open included."""
-        return self._table.read()
+    def start(self, topic: Topic, run: StreamRun, length: str = "24 hours", slide: str = "6 hours") -> StreamingQuery:
+        """Add every message that names a biller to the windows that it falls into."""
+        window = F.window("received_at", length, slide)
+
+        def add(messages: DataFrame, batch: int) -> None:
+            windows = messages.select("subcontractor_id", window, self._rules.anomaly_score().alias("total_score"))
+            edges = {edge: to_micros(f"window.{edge}") for edge in ("start", "end")}
+            merge_into(self._table, windows.withColumns({**edges, "records": F.lit(1)}), add_up, batch)
+
+        return run.for_each_batch(billers_messages(self._table.spark, topic, run), add)
 
-    def _revise(self, windows: DataFrame, batch: int) -> None:
-        risky = F.col("avg_anomaly_score") >= HIGH_RISK_SCORE
-        self._table.upsert(windows.where(risky), batch, remove=windows.where(~risky))
+    def read(self, min_records: int = 3) -> DataFrame:
+        """The standing alerts on windows of at least ``min_records`` messages, those still open included."""
+        edges = [from_micros(edge).alias(f"window_{edge}") for edge in ("start", "end")]
+        mean = F.col("total_score") / F.col("records")
+        risky = self._table.read().where((F.col("records") >= min_records) & (mean >= HIGH_RISK_SCORE))
+        return risky.select("subcontractor_id", *edges, "records", mean.alias("avg_anomaly_score"))
 
 
 def stream_sliding_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +120,7 @@ class DuplicateAlerts:
     _ALERT = record(_SIGHTING, earlier_bills=COUNT)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._sightings = IncrementalTable(spark, f"{path}/sightings", self._SIGHTING)
+        self._sightings = IncrementalTable(spark, f"{path}/sightings", self._SIGHTING, order=self._BILL)
         self._alerts = IncrementalTable(spark, f"{path}/alerts", self._ALERT, key=self._BILL)
 
     def start(self, topic: Topic, history: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -148,10 +137,12 @@ class DuplicateAlerts:
 
     def _add(self, messages: DataFrame, batch: int) -> None:
         self._sightings.append(messages.groupBy(self._BILL).agg(F.min("received_at").alias("first_seen")), batch)
-        jobs = self._sightings.read_batch(batch).groupBy("intervention_id").agg(F.min("first_seen").alias("since"))
+        arrivals = self._sightings.read_batch(batch)
+        nearby = self._sightings.read(within_ranges_of(arrivals, "intervention_id"))
+        jobs = arrivals.groupBy("intervention_id").agg(F.min("first_seen").alias("since"))
         earliest = F.when(F.count("first_seen") == F.count("*"), F.min("first_seen"))
         bills = (
-            lookup(self._sightings.read(), jobs, ["intervention_id"], "inner")
+            lookup(nearby, jobs, ["intervention_id"], "inner")
             .groupBy(*self._BILL, "since")
             .agg(earliest.alias("first_seen"), F.count("*").alias("sightings"))
         )

@@ -1,8 +1,8 @@
 """Patterns in the order of a biller's messages: bursts of submissions and streaks of anomalies.
 
 A late message can join two bursts or break a streak, so nothing is ever final. Each batch reopens
-the stored runs that its messages can touch and replaces just those. Times are stored as
-microseconds, whose Parquet statistics let a batch skip the files of earlier periods.
+the stored runs that its messages can touch and replaces just those. A run's end is part of its key,
+in microseconds, so the test for recent runs reaches the scan of every stored folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,7 +39,7 @@ class SubmissionBursts:
     _RUN = record(subcontractor_id=TEXT, first=COUNT, last=COUNT, records=COUNT, anomaly_count=COUNT)
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES, gap_minutes: int = 10) -> None:
-        self._runs = IncrementalTable(spark, path, self._RUN, key=[_BILLER, "first"])
+        self._runs = IncrementalTable(spark, path, self._RUN, key=["last", _BILLER])
         self._rules = rules
         self._gap = gap_minutes * MINUTE
 
@@ -71,8 +71,7 @@ class SubmissionBursts:
         )
         earliest = pieces.agg(F.min("first") - self._gap).first()[0]
         reopened = (
-            self._runs.read()
-            .where(F.col("last") >= earliest)
+            self._runs.read(F.col("last") >= earliest)
             .join(reach, _BILLER)
             .where("last >= since AND first <= until")
             .select(self._RUN.names)
@@ -111,8 +110,8 @@ class AnomalyStreaks:
     _STREAK = record(subcontractor_id=TEXT, first=_POSITION, last=_POSITION, length=COUNT, ended_by=_POSITION)
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
-        self._messages = IncrementalTable(spark, f"{path}/messages", _SUBMISSION)
-        self._streaks = IncrementalTable(spark, f"{path}/streaks", self._STREAK, key=["first"])
+        self._messages = IncrementalTable(spark, f"{path}/messages", _SUBMISSION, order=["at"])
+        self._streaks = IncrementalTable(spark, f"{path}/streaks", self._STREAK, key=["ended_by", "first"])
         self._rules = rules
 
     def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
@@ -136,7 +135,7 @@ class AnomalyStreaks:
 
         first_arrivals = arrivals.groupBy(_BILLER).agg(F.min(_position()).alias("since"))
         earliest = arrivals.agg(F.min("at")).first()[0]
-        recent = self._streaks.read().where(F.col("ended_by.at").isNull() | (F.col("ended_by.at") >= earliest))
+        recent = self._streaks.read(F.col("ended_by.at").isNull() | (F.col("ended_by.at") >= earliest))
         reopened = materialize(
             lookup(recent, first_arrivals, [_BILLER], "inner").where("ended_by IS NULL OR ended_by > since")
         )
@@ -145,7 +144,7 @@ class AnomalyStreaks:
         # wholly before the arrivals can only be continued or ended, so it takes part as one row.
         entered = reopened.where("last > since").select(_BILLER, F.col("first").alias("since"))
         starts = materialize(first_arrivals.unionByName(entered).groupBy(_BILLER).agg(F.min("since").alias("since")))
-        stored = self._messages.read().where(F.col("at") >= starts.agg(F.min("since.at")).first()[0])
+        stored = self._messages.read(F.col("at") >= starts.agg(F.min("since.at")).first()[0])
         biller, length = by_biller(stored), F.col("flagged").cast("long")
         replayed = (
             lookup(stored, starts, biller, "inner")

@@ -36,6 +36,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {JVM_OPTIONS}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            # Some tests count the rows that their jobs read, while other queries run beside them.
+            "spark.ui.retainedJobs": "5000",
+            "spark.ui.retainedStages": "10000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",

@@ -5,8 +5,8 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import redirect_stdout, suppress
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -97,6 +97,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def job_group(spark: SparkSession) -> Iterator[str]:
+    """A new name for the Spark jobs that this thread runs inside the block."""
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name := uuid.uuid4().hex)
+    try:
+        yield name
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def rows_read(spark: SparkSession, group: str) -> int:
+    """The rows that the jobs of a group took from their sources, by Spark's own task metrics."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -1,23 +1,33 @@
-"""The stateful streams when they are told to forget."""
+"""The streams keep little state, and a batch reads little of what is stored."""
 
 import json
 from datetime import datetime
 
-from fieldtally.schemas import MESSAGE
+import pytest
+from pyspark.sql import functions as F
+
+from fieldtally.operators.merging import add_up, merge_into
+from fieldtally.schemas import COUNT, MESSAGE, TEXT, record
+from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.lake import Lake
 from fieldtally.sources.topics import FolderTopic
 from fieldtally.streaming.alerts import RiskAlerts
 from fieldtally.streaming.runs import scratch_run
 from fieldtally.streaming.scoring import start_scoring_once
-from tests.support import add_file, rows_of
+from fieldtally.streaming.sequences import AnomalyStreaks, SubmissionBursts
+from tests.support import add_file, job_group, rows_of, rows_read
+
+
+def deliver(folder, moment, contents):
+    arrival = {"msg_partition": moment.day, "received_at": moment}
+    payloads = [json.dumps(content).encode() for content in contents]
+    add_file(folder, MESSAGE, [{**arrival, "msg_offset": n, "value": value} for n, value in enumerate(payloads)])
 
 
-def send(folder, day, *invoice_ids):
+def send(folder, day, *invoice_ids, year=2025):
     """Deliver overbilled invoices of one biller, received on a day of April."""
     content = {"subcontractor_id": "SUB1", "billed_duration": 2.0, "real_duration": 1.0}
-    payloads = [json.dumps({"invoice_id": invoice_id, **content}).encode() for invoice_id in invoice_ids]
-    arrival = {"msg_partition": day, "received_at": datetime(2025, 4, day)}
-    add_file(folder, MESSAGE, [{**arrival, "msg_offset": n, "value": value} for n, value in enumerate(payloads)])
+    deliver(folder, datetime(year, 4, day), [{"invoice_id": invoice_id, **content} for invoice_id in invoice_ids])
     return FolderTopic(str(folder), "earliest")
 
 
@@ -40,9 +50,40 @@ def test_forgotten_invoices_leave_no_state(spark, tmp_path):
     assert lake.snapshot().count() == 2
 
 
-def test_closed_windows_leave_the_state_but_keep_their_alerts(spark, tmp_path):
-    alerts = RiskAlerts(spark, str(tmp_path / "alerts"), forget_after="2 days")
-    send(tmp_path / "topic", 1, *"abc")
-    topic = send(tmp_path / "topic", 20, "d")
-    assert rows_in_state(alerts.start(topic, scratch_run(spark))) == 4
+def test_risk_alerts_keep_no_state_and_a_far_future_stamp_costs_none(spark, tmp_path):
+    alerts, run = RiskAlerts(spark, str(tmp_path / "alerts")), scratch_run(spark)
+    for year, invoice_ids in ((2052, "z"), (2025, "ab"), (2025, "c")):
+        assert rows_in_state(alerts.start(send(tmp_path / "topic", 1, *invoice_ids, year=year), run)) == 0
     assert rows_of(alerts.read().select("records", "avg_anomaly_score")) == [(3, 0.5)] * 4
+
+
+def test_a_merge_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
+    def cost(history):
+        table = IncrementalTable(spark, str(tmp_path / str(history)), record(key=TEXT, value=COUNT), ["key"])
+        rows = spark.range(0, history, numPartitions=1).selectExpr("format_string('INV%08d', id) AS key", "1L AS value")
+        table.replace(rows.sortWithinPartitions(F.hash("key")))
+        arrivals = spark.range(0, history, history - 1).selectExpr("format_string('INV%08d', id) AS key", "1L AS value")
+        with job_group(spark) as group:
+            merge_into(table, arrivals, add_up)
+        assert table.read().where("value = 2").count() == 2
+        return rows_read(spark, group)
+
+    assert cost(1_000_000) < 1.2 * cost(100_000)
+
+
+@pytest.mark.parametrize("live_table", [RiskAlerts, SubmissionBursts, AnomalyStreaks])
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, live_table):
+    def cost(billers):
+        folder, run = tmp_path / f"topic-{billers}", scratch_run(spark)
+        table, topic = live_table(spark, f"{folder}-table"), FolderTopic(str(folder), "earliest", max_files_per_batch=1)
+        for day in (1, 5):
+            # Each biller sends an overbilled invoice and then a correct one.
+            bills = [(f"S{biller}", hours) for biller in range(billers) for hours in (2, 1)]
+            contents = [{"subcontractor_id": name, "billed_duration": hours, "real_duration": 1} for name, hours in bills]
+            deliver(folder, datetime(2025, 4, day), contents)
+        table.start(topic, run).awaitTermination()
+        query = table.start(send(folder, 20, *"abc"), run)
+        query.awaitTermination()
+        return rows_read(spark, query.runId)
+
+    assert 0 < cost(1_000) < 1.2 * cost(100)
