@@ -1,7 +1,7 @@
 """The daily audit: from the whole lake to the two serving tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fieldtally.functions.columns import sum_or_zero
 from fieldtally.functions.times import time_literal
 from fieldtally.plans.duplicates import duplicate_invoices
-from fieldtally.plans.kpis import subcontractor_kpis
+from fieldtally.plans.kpis import as_kpis, kpi_totals, subcontractor_kpis
 from fieldtally.plans.lake_upkeep import history_lake
 from fieldtally.sources.lake import Lake, Period
-from fieldtally.sources.scratch import scratch_folder
+from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.serving import DUPLICATES_TABLE, KPI_TABLE, ParquetServing, Serving
 
 log = logging.getLogger(__name__)
@@ -26,32 +26,35 @@ _BUILDERS = {KPI_TABLE: subcontractor_kpis, DUPLICATES_TABLE: duplicate_invoices
 
 def publish(scored: DataFrame, serving: Serving, run_at: datetime, tables: Sequence[str] = tuple(_BUILDERS)) -> None:
     """Compute serving tables from scored invoices and replace them together, stamped ``run_at``."""
-    stamp = time_literal(run_at)
-    serving.replace({name: _BUILDERS[name](scored).withColumn("batch_timestamp", stamp) for name in tables})
+    _replace(serving, {name: _BUILDERS[name](scored) for name in tables}, run_at)
+
+
+def _replace(serving: Serving, tables: Mapping[str, DataFrame], run_at: datetime) -> None:
+    serving.replace({name: rows.withColumn("batch_timestamp", time_literal(run_at)) for name, rows in tables.items()})
 
 
 def run_audit(lake: Lake, serving: Serving, run_at: datetime | None = None, period: Period | None = None) -> DataFrame:
     """Replace both serving tables from one committed state of the lake and return the run's totals.
 
     The scoring stream may keep appending meanwhile; what it adds is left to the next run. The audit
-    covers all history unless it is limited to a ``period``, which hides duplicates that reach beyond it.
+    covers all history. One that is limited to a ``period`` misses the duplicates that reach beyond it, so it
+    publishes to that period's own tables and leaves the others alone.
     """
-    return audit_snapshot(lake.snapshot(period), serving, run_at or datetime.now())
+    target = serving.for_period(period) if period else serving
+    return audit_snapshot(lake.snapshot(period), target, run_at or datetime.now())
 
 
 def audit_snapshot(scored: DataFrame, serving: Serving, run_at: datetime) -> DataFrame:
-    """Publish both tables from a snapshot of the lake, and return its size with their totals."""
-    publish(scored, serving, run_at)
-    records_found = scored.count()
-    log.info("Published the audit of %d records as of %s", records_found, run_at)
-    return published_totals(serving).select(F.lit(records_found).cast("long").alias("records_found"), "*")
-
+    """Publish both tables from a snapshot of the lake, and return its size with their totals as read back."""
+    totals = materialize(kpi_totals(scored))
+    _replace(serving, {KPI_TABLE: as_kpis(totals), DUPLICATES_TABLE: duplicate_invoices(scored)}, run_at)
+    log.info("Published the audit as of %s", run_at)
 
-def published_totals(serving: Serving) -> DataFrame:
-    """One row with the sizes and totals of both published tables."""
     kpis = serving.read(KPI_TABLE).select("total_invoices", "anomaly_count", "total_billed")
     duplicates = serving.read(DUPLICATES_TABLE).select("invoice_count", F.col("total_billed").alias("billed_again"))
-    return kpis.unionByName(duplicates, allowMissingColumns=True).agg(
+    published = kpis.unionByName(duplicates, allowMissingColumns=True)
+    return published.unionByName(totals.select("records"), allowMissingColumns=True).agg(
+        sum_or_zero("records").alias("records_found"),
         F.count("total_invoices").alias("kpi_rows"),
         F.count("invoice_count").alias("duplicates_found"),
         sum_or_zero("total_invoices").alias("total_invoices"),

@@ -32,7 +32,8 @@ _KPI_TOTALS = record(
 )
 
 
-def _kpi_totals(scored: DataFrame) -> DataFrame:
+def kpi_totals(scored: DataFrame) -> DataFrame:
+    """The sums and counts behind each biller's KPIs, and its number of ``records``."""
     return scored.groupBy("subcontractor_id").agg(
         F.count("*").alias("records"),
         F.count("invoice_id").alias("total_invoices"),
@@ -45,14 +46,15 @@ def _kpi_totals(scored: DataFrame) -> DataFrame:
     )
 
 
-def _as_kpis(totals: DataFrame) -> DataFrame:
+def as_kpis(totals: DataFrame) -> DataFrame:
+    """The KPIs that follow from ``kpi_totals``."""
     mean_score = F.col("total_score") / F.col("records")
     return totals.withColumn("avg_anomaly_score", mean_score).select(SUBCONTRACTOR_KPIS.names)
 
 
 def subcontractor_kpis(scored: DataFrame) -> DataFrame:
     """Each biller's invoice and anomaly counts, amounts and mean score, from a table or a stream."""
-    return _as_kpis(_kpi_totals(scored))
+    return as_kpis(kpi_totals(scored))
 
 
 class KpiStore:
@@ -63,11 +65,11 @@ class KpiStore:
 
     def add(self, scored: DataFrame, batch: Batch) -> None:
         """Count in a batch of scored invoices, unless one of that name was counted before."""
-        merge_into(self._totals, _kpi_totals(scored), add_up, batch)
+        merge_into(self._totals, kpi_totals(scored), add_up, batch)
 
     def read(self) -> DataFrame:
         """The KPIs over everything added so far."""
-        return _as_kpis(self._totals.read())
+        return as_kpis(self._totals.read())
 
 
 def risk_movements(

@@ -1,13 +1,16 @@
 """Serving targets: where the audit publishes the two tables that dashboards read."""
 
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.schemas import DUPLICATE_INVOICES, SUBCONTRACTOR_KPIS, TIME, record
+from fieldtally.sources.lake import Period
 from fieldtally.sources.scratch import materialize, scratch_scope
 from fieldtally.sources.versions import Versions
 
@@ -28,6 +31,22 @@ class Serving(Protocol):
     def read(self, table: str) -> DataFrame:
         """The published rows of a table."""
 
+    def for_period(self, period: Period) -> "Serving":
+        """The tables of one period, which have names of their own beside those for all time."""
+
+
+def _period_name(period: Period) -> str:
+    return "_".join(day.isoformat().replace("-", "") for day in period)
+
+
+def key_ranges(column: str, boundaries: Sequence[str]) -> list[str]:
+    """SQL conditions of which every value, null included, meets exactly one. ``boundaries`` are in ascending order."""
+    cuts = ["'{}'".format(boundary.replace("'", "''")) for boundary in boundaries]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
+
 
 class ParquetServing:
     """Serving tables as Parquet in a folder, for query engines that read files."""
@@ -41,6 +60,9 @@ class ParquetServing:
     def read(self, table: str) -> DataFrame:
         return self._versions.read(table, SERVING_TABLES[table])
 
+    def for_period(self, period: Period) -> Serving:
+        return ParquetServing(self._versions.spark, f"{self._versions.path}/period_{_period_name(period)}")
+
 
 class JdbcServing:
     """Serving tables in a SQL database.
@@ -48,14 +70,17 @@ class JdbcServing:
     Executors load staging tables in parallel, and one transaction then moves their rows into the
     real tables. Those keep their definitions, indexes and grants, and dashboards never see one
     that is empty or half written. ``options`` are Spark's JDBC options, such as ``user``,
-    ``password``, ``batchsize`` and ``numPartitions``.
+    ``password``, ``batchsize`` and ``numPartitions``. A large table is read in ranges of its id, and
+    ``suffix`` is added to every table's name.
     """
 
     LOAD_ATTEMPTS = 3
+    LEAST_ROWS_PER_READER = 100_000
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> None:
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, suffix: str = "") -> None:
         self._spark = spark
         self._url = url
+        self._suffix = suffix
         self._options = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000", **(options or {})}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
@@ -65,12 +90,32 @@ class JdbcServing:
                 quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
                 for name, staging in staged.items():
                     columns = ", ".join(f"{quote}{column}{quote}" for column in SERVING_TABLES[name].names)
-                    statement.execute(f"DELETE FROM {name}")
-                    statement.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+                    statement.execute(f"DELETE FROM {name}{self._suffix}")
+                    statement.execute(f"INSERT INTO {name}{self._suffix} ({columns}) SELECT {columns} FROM {staging}")
 
     def read(self, table: str) -> DataFrame:
         options = {**self._options, "preferTimestampNTZ": "true"}
-        return self._spark.read.jdbc(self._url, table, properties=options).select(SERVING_TABLES[table].names)
+        name, columns = table + self._suffix, SERVING_TABLES[table].names
+        ranges = self._even_ranges(name, columns[0])
+        return self._spark.read.jdbc(self._url, name, predicates=ranges, properties=options).select(columns)
+
+    def for_period(self, period: Period) -> Serving:
+        return JdbcServing(self._spark, self._url, self._options, f"_{_period_name(period)}")
+
+    def _even_ranges(self, table: str, key: str) -> list[str]:
+        """Ranges of ``key`` with about as many rows each, by the database's own order of texts."""
+        rows, boundaries = self._count(table), []
+        readers = min(rows // self.LEAST_ROWS_PER_READER, int(self._options["numPartitions"]))
+        with self._transaction() as statement:
+            quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+            column = f"{quote}{key}{quote}"
+            in_order = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+            for reader in range(1, readers):
+                found = statement.executeQuery(f"{in_order} OFFSET {reader * rows // readers} ROWS FETCH NEXT 1 ROWS ONLY")
+                # Databases escape other characters in different ways; without the boundary a range is only larger.
+                if found.next() and re.fullmatch(r"[\w /-]+", boundary := found.getString(1), re.ASCII):
+                    boundaries.append(boundary)
+        return key_ranges(column, boundaries)
 
     def _load(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self._url, table, mode="append", properties=self._options)
@@ -79,7 +124,7 @@ class JdbcServing:
         """Load ``rows`` into a new staging table and return its name."""
         rows = materialize(rows.to(SERVING_TABLES[table]))
         expected = rows.count()
-        self._load(rows.limit(0), table)
+        self._load(rows.limit(0), table + self._suffix)
         # An executor lost just after it committed has its rows inserted again by the retry.
         for _ in range(self.LOAD_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
@@ -90,9 +135,9 @@ class JdbcServing:
                 return staging
         raise RuntimeError(f"Could not load exactly {expected} rows for {table}; it is left as it was.")
 
-    def _count(self, staging: str) -> int:
+    def _count(self, table: str) -> int:
         with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()
             return result.getLong(1)
 

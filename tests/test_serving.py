@@ -1,8 +1,9 @@
 """The audit against both kinds of serving target. The database is Derby, inside this process."""
 
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,16 @@ from fieldtally.plans.lake_upkeep import backfill
 from fieldtally.plans.reports import PANELS
 from fieldtally.schemas import INVOICE
 from fieldtally.sources.lake import Lake
-from fieldtally.sources.serving import DUPLICATES_TABLE, KPI_TABLE, SERVING_TABLES, JdbcServing, ParquetServing
+from fieldtally.sources.serving import (
+    DUPLICATES_TABLE,
+    KPI_TABLE,
+    SERVING_TABLES,
+    JdbcServing,
+    ParquetServing,
+    key_ranges,
+)
 from fieldtally.sources.tables import empty_table
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, job_group, rows_of, rows_read
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 3, 30, 2, 30), datetime(2025, 4, 2)
 LONG_ID = "J" * 400
@@ -130,3 +138,39 @@ def test_rows_inserted_twice_by_a_retried_task_are_not_published(spark, lake):
     serving = LosesAnExecutor(spark, new_database())
     run_audit(lake, serving, FIRST_RUN)
     assert serving.lost and serving.read(KPI_TABLE).count() == 3
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_period_audit_leaves_the_all_time_tables_alone(spark, lake, tmp_path, in_database):
+    serving = JdbcServing(spark, new_database()) if in_database else ParquetServing(spark, str(tmp_path))
+    period = date(2025, 2, 1), date(2025, 2, 28)
+    run_audit(lake, serving, FIRST_RUN)
+    run_audit(lake, serving, SECOND_RUN, period)
+    assert_rows(serving.read(DUPLICATES_TABLE).drop("batch_timestamp"), DUPLICATES)
+    assert rows_of(serving.for_period(period).read(DUPLICATES_TABLE)) == []
+
+
+@pytest.mark.parametrize("boundaries", [[], ["B"], ["", "B", "B", "O'Neil", "é"]])
+def test_key_ranges_cover_every_key_once(boundaries):
+    keys = [None, "", "A", "B", "BB", "O'Neil", "z", "é", "ü"]
+    hits = " + ".join(f"coalesce({condition}, false)::INT" for condition in key_ranges("id", boundaries))
+    assert duckdb.execute(f"SELECT {hits} FROM unnest(?) keys(id)", [keys]).fetchall() == [(1,)] * len(keys)
+
+
+def test_a_large_table_is_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(JdbcServing, "LEAST_ROWS_PER_READER", 25)
+    url, schema = new_database(), SERVING_TABLES[DUPLICATES_TABLE]
+    rows = frame(spark, schema, *[{"intervention_id": f"INT{number}"} for number in range(100)])
+    rows.write.option("createTableColumnTypes", "intervention_id VARCHAR(50)").jdbc(url, DUPLICATES_TABLE)
+    read = JdbcServing(spark, url).read(DUPLICATES_TABLE)
+    assert_rows(read, rows_of(rows))
+    assert_rows(read.groupBy(F.spark_partition_id()).count(), [(task, 25) for task in range(4)])
+
+
+def test_an_audit_with_a_hot_job_passes_over_the_lake_four_times(cluster_like, tmp_path):
+    lake = Lake(cluster_like, str(tmp_path / "lake"))
+    bills = [{"invoice_id": "I", "intervention_id": f"J{number}" if number % 3 else "N/A"} for number in range(9_000)]
+    backfill(frame(cluster_like, INVOICE, *bills), lake)
+    with job_group(cluster_like) as group:
+        assert run_audit(lake, ParquetServing(cluster_like, str(tmp_path / "serving"))).first().records_found == 9_000
+    assert 2 * len(bills) <= rows_read(cluster_like, group) < 4.1 * len(bills)
