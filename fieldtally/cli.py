@@ -85,7 +85,7 @@ _OPTIONS = {
     "fail_on_data_loss": {"help": "fail if unread messages have expired", "action": "store_true"},
     "batch_limit": {"help": "most messages (broker) or files (folder) per micro-batch", "type": int},
     "drop_redeliveries": {"help": "store equal invoices only once", "action": "store_true"},
-    "forget_after": {"help": "bound the state of --drop-redeliveries or risk-alerts, such as '30 days'"},
+    "forget_after": {"help": "bound the state of --drop-redeliveries, such as '30 days'"},
     "keep_origin": {"help": "the lake has each message's partition and offset", "action": "store_true"},
     "connection_file": {"help": "file of NAME=VALUE lines with Kafka or JDBC options, such as credentials"},
     "set": {"help": "a parameter of the query", "metavar": "NAME=VALUE", "action": "append"},
@@ -154,13 +154,14 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace both serving tables from the whole lake."""
+    """Replace both serving tables from the whole lake, or those of one period."""
     return run_audit(_lake(spark, args), _serving(spark, args), args.run_at, args.period)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a dashboard panel from the serving tables."""
-    return PANELS[args.name](_serving(spark, args))
+    serving = _serving(spark, args)
+    return PANELS[args.name](serving.for_period(args.period) if args.period else serving)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +185,11 @@ def _census(spark: SparkSession, args: Namespace) -> DataFrame:
     return flag_census(_lake(spark, args).snapshot(args.period))
 
 
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """List the Parquet files that make up the lake, for other engines to read."""
+    print(*_lake(spark, args).manifest(), sep="\n")
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare a lake that keeps its rows' origin with the invoice topic."""
     lake = Lake(spark, args.lake, keep_origin=True)
@@ -230,8 +236,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         return read_table(spark, _given(args, "data"), name)
 
     table, inputs = LIVE_TABLES[args.name]
-    offered = {"rules": _rules(args), "forget_after": args.forget_after}
-    options = {name: offered[name] for name in inspect.signature(table).parameters if name in offered}
+    options = {"rules": _rules(args)} if "rules" in inspect.signature(table).parameters else {}
     table(spark, args.state, **options).start(*map(open_input, inputs), _run(args)).awaitTermination()
 
 
@@ -287,15 +292,16 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(_flag(option), required=option in required, **_OPTIONS[option])
 
     live = {name: table for name, (table, _) in LIVE_TABLES.items()}
-    scoring = [*_STREAM, *_RULES, "forget_after"]
+    scoring = [*_STREAM, *_RULES]
     live_inputs = ["invoice_topic", "job_topic", "data", "lake", "model"]
-    add(_score, ["invoice_topic", "lake", "checkpoint"], [*scoring, "drop_redeliveries", "keep_origin"])
+    add(_score, ["invoice_topic", "lake", "checkpoint"], [*scoring, "drop_redeliveries", "forget_after", "keep_origin"])
     add(_audit, ["lake", "serving"], ["run_at", "period", "keep_origin", "connection_file", *_RESULT])
-    add(_report, ["serving"], ["connection_file", *_RESULT], PANELS)
+    add(_report, ["serving"], ["period", "connection_file", *_RESULT], PANELS)
     add(_backfill, ["data", "lake"], _RULES)
     add(_compact, ["lake", "into"], ["keep_origin", *_RESULT])
     add(_archive, ["lake", "into", "checkpoint"], ["keep_origin"])
     add(_census, ["lake"], ["period", "keep_origin", *_RESULT])
+    add(_manifest, ["lake"], ["keep_origin"])
     add(_reconcile, ["invoice_topic", "lake"], ["connection_file", *_RESULT])
     add(_replay, ["data", "job_topic", "invoice_topic"], ["connection_file"])
     add(_draft, ["job_topic", "data", "invoice_topic", "checkpoint"], _STREAM)

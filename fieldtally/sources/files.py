@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,7 +40,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has an entry that Spark would read, that is, one not hidden by its name."""
     system, pattern = _locate(spark, f"{folder}/[^_.]*")
-    return len(system.globStatus(pattern)) > 0
+    return len(system.globStatus(pattern) or ()) > 0
+
+
+def one_file_per_layout(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """One of the given Parquet files for each list of columns among them. Only their footers are read."""
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path, uri = getattr(java, "org.apache.hadoop.fs.Path"), getattr(java, "java.net.URI")
+    read_footer = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+
+    def layout_and_path(file: str) -> tuple[str, str]:
+        location = path(uri(file))
+        return read_footer(settings, location).getFileMetaData().getSchema().toString(), location.toString()
+
+    with ThreadPoolExecutor(min(len(uris) // 64 + 1, 32)) as pool:
+        return list(dict(pool.map(layout_and_path, uris)).values())
 
 
 def make_marker(spark: SparkSession, path: str) -> None:

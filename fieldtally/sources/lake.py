@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldtally.functions.times import read_day
 from fieldtally.schemas import ORIGIN, SCORED_INVOICE, record
@@ -15,6 +15,9 @@ from fieldtally.sources.versions import Versions
 HISTORY_TABLE = "invoices"
 DAY_COLUMN = "billing_day"
 
+# Ends the name of a history version that is a copy of a whole other lake.
+COMPACTED = "-compacted"
+
 # A first and a last billing day, both included.
 Period = tuple[date, date]
 
@@ -28,7 +31,9 @@ class Lake:
 
     The stream's file sink writes into the folder itself and logs what it commits. Bulk loads are
     the versions of ``history``, and streams with a second output append to ``batches``. With
-    ``keep_origin``, each row also has the partition and offset of its message.
+    ``keep_origin``, each row also has the partition and offset of its message, or nulls if it was backfilled.
+
+    A plain Parquet reader sees only the folder itself. Other engines should read the files of ``manifest``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_origin: bool = False) -> None:
@@ -37,6 +42,7 @@ class Lake:
         self.schema = record(ORIGIN, SCORED_INVOICE) if keep_origin else SCORED_INVOICE
         self.history = Versions(spark, f"{path}/_history")
         self.batches = IncrementalTable(spark, f"{path}/_batches", self.schema)
+        self._checked_files: set[str] = set()
 
     def snapshot(self, period: Period | None = None) -> DataFrame:
         """The rows committed so far, after checking the stored columns.
@@ -47,29 +53,47 @@ class Lake:
         """
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"There is no lake at {self.path}.")
-        folders = [history] if (history := self.history.find(HISTORY_TABLE)) else []
-        if files.exists(self.spark, f"{self.path}/_spark_metadata") or files.holds_data(self.spark, self.path):
-            folders.append(self.path)
+        parts = []
+        if history := self.history.find(HISTORY_TABLE):
+            parts.append(self._read_checked(history, SCORED_INVOICE, self.schema))
+        if self._has_own_files():
+            parts.append(self._read_checked(self.path, self.schema))
         rows = _within(self.batches.read(), period)
-        for folder in folders:
-            rows = rows.unionByName(_within(self._read_checked(folder), period).drop(DAY_COLUMN))
+        for part in parts:
+            rows = rows.unionByName(_within(part, period).drop(DAY_COLUMN))
         return rows
 
-    def _read_checked(self, folder: str) -> DataFrame:
-        try:
-            rows = self.spark.read.option("mergeSchema", True).parquet(folder)
-        except AnalysisException:
-            # Without any file there are no stored columns to infer.
-            rows = self.spark.read.schema(self.schema).parquet(folder)
-            if not rows.isEmpty():
-                raise
-        stored = dict(rows.drop(DAY_COLUMN).dtypes)
-        declared = {field.name: field.dataType.simpleString() for field in self.schema}
-        if stored != declared:
-            raise LakeSchemaError(f"{folder} has the columns {stored}, not {declared}.")
+    def manifest(self) -> list[str]:
+        """The Parquet files that together hold every committed row once."""
+        return sorted(self.snapshot().inputFiles())
+
+    def is_streamed_to(self) -> bool:
+        """Whether the lake has anything besides its history."""
+        return self._has_own_files() or self.batches.exists()
+
+    def is_compacted_copy(self) -> bool:
+        """Whether the lake's history is all of another lake, its streamed rows included."""
+        return (self.history.newest() or "").endswith(COMPACTED)
+
+    def _has_own_files(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_spark_metadata") or files.holds_data(self.spark, self.path)
+
+    def _read_checked(self, folder: str, *allowed: StructType) -> DataFrame:
+        """Each file is checked by itself, and once: in a merged schema one good file would cover for the others."""
+        rows = self.spark.read.schema(self.schema).parquet(folder)
+        unchecked = sorted(set(rows.inputFiles()) - self._checked_files)
+        for file in files.one_file_per_layout(self.spark, unchecked):
+            stored = _columns(self.spark.read.parquet(file).schema)
+            if stored not in map(_columns, allowed):
+                raise LakeSchemaError(f"{file} has the columns {stored}, not {_columns(self.schema)}.")
+        self._checked_files.update(unchecked)
         return rows
 
 
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _within(rows: DataFrame, period: Period | None) -> DataFrame:
     if period is None:
         return rows

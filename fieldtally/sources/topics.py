@@ -1,20 +1,25 @@
 """Message topics: on a Kafka broker, or as a folder of Parquet files with the same records."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldtally.functions.columns import place_in_partition
+from fieldtally.functions.columns import is_true, place_in_partition
 from fieldtally.schemas import MESSAGE
 from fieldtally.sources import files
 from fieldtally.sources.tables import table_path
 from fieldtally.sources.versions import Versions
 
 
+class DataLossError(RuntimeError):
+    """Messages left a topic before its consumer had read them."""
+
+
 class Topic(Protocol):
     """What the jobs need from a topic. Records have the columns of ``schemas.MESSAGE``."""
 
@@ -90,14 +95,19 @@ class KafkaTopic:
 class FolderTopic:
     """A topic's records in Parquet files, for replaying an archive or working without a broker.
 
-    ``starting_offsets`` is ``latest`` or ``earliest`` and matters on a consumer's first start
-    only. Unless ``fail_on_data_loss`` is set, files that expire before they are read are skipped.
+    ``starting_offsets`` is ``latest`` or ``earliest`` and matters on a consumer's first start only.
+    ``latest`` skips the files that are there by then. Every later file is read, also if its offsets start again.
+
+    Files that expire before they are read are skipped. With ``fail_on_data_loss`` that is an error instead, and
+    so is a restart at which a partition's next message does not follow the last one read. An archive whose
+    files are never removed can turn off ``expires`` to save that comparison.
     """
 
     path: str
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
     max_files_per_batch: int | None = None
+    expires: bool = True
 
     def __post_init__(self) -> None:
         if self.starting_offsets not in ("earliest", "latest"):
@@ -109,14 +119,14 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
         records = files.stream_files(spark, self.path, MESSAGE, ignoreMissingFiles=not self.fail_on_data_loss, **limit)
-        backlog_ends = self._backlog_ends(spark, checkpoint)
-        if backlog_ends is None:
+        # One consumer may follow several topics.
+        notes = f"{checkpoint}/topic-{hashlib.sha256(self.path.rstrip('/').encode()).hexdigest()[:16]}"
+        backlog = self._backlog(Versions(spark, f"{notes}/first_start"), checkpoint)
+        if self.fail_on_data_loss and self.expires:
+            self._check_for_loss(Versions(spark, f"{notes}/positions"), checkpoint)
+        if backlog is None:
             return records
-        return (
-            records.join(backlog_ends, "msg_partition", "left")
-            .where(F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end")))
-            .select(MESSAGE.names)
-        )
+        return records.select("*", "_metadata.file_name").join(backlog, "file_name", "left_anti").select(MESSAGE.names)
 
     def publish(self, messages: DataFrame) -> None:
         spark = messages.sparkSession
@@ -136,18 +146,42 @@ class FolderTopic:
         """Each message keeps the position and time stamp of the record it was made from."""
         return messages.select(MESSAGE.names).writeStream.format("parquet").option("path", self.path)
 
-    def _backlog_ends(self, spark: SparkSession, checkpoint: str) -> DataFrame | None:
-        """The last offset of each partition that the consumer's first start chose to skip, if any."""
-        first_start = Versions(spark, f"{checkpoint}/first_start")
+    def _backlog(self, first_start: Versions, checkpoint: str) -> DataFrame | None:
+        """The names of the files that the consumer's first start chose to skip, if any."""
+        spark = first_start.spark
         if first_start.newest() is None:
             skipped = {}
-            if self.starting_offsets == "latest":
-                last_offset = F.max("msg_offset").alias("backlog_end")
-                skipped["backlog_ends"] = self.read(spark).groupBy("msg_partition").agg(last_offset)
+            if self.starting_offsets == "latest" and not files.holds_data(spark, f"{checkpoint}/offsets"):
+                skipped["backlog"] = self.read(spark).select("_metadata.file_name").distinct()
             first_start.write(skipped)
-        return first_start.read("backlog_ends") if first_start.find("backlog_ends") else None
+        return first_start.read("backlog") if first_start.find("backlog") else None
+
+    def _check_for_loss(self, positions: Versions, checkpoint: str) -> None:
+        """Compare each partition's last offset in the files that were taken with its next one in the others.
+
+        Spark's checkpoint names the files that it took. Their offsets are noted at every start, because the
+        files may have expired by the next.
+        """
+        spark, partition = positions.spark, Window.partitionBy("msg_partition")
+        spans = self.read(spark).groupBy(F.col("_metadata.file_name").alias("file_name"), "msg_partition")
+        spans = spans.agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+        if files.holds_data(spark, f"{checkpoint}/sources/*"):
+            log = spark.read.schema("path string").json(f"{checkpoint}/sources/*/*")
+            taken = log.select(F.substring_index("path", "/", -1).alias("file_name"), F.lit(True).alias("taken"))
+            known = spans.withColumn("present", F.lit(True))
+            if positions.find("spans"):
+                known = known.unionByName(positions.read("spans"), allowMissingColumns=True)
+            known = known.join(taken.distinct(), "file_name", "left").withColumn(
+                "position", F.max(F.when(F.col("taken"), F.col("last"))).over(partition)
+            )
+            following = F.min(F.when(F.col("present"), F.col("first"))).alias("next")
+            ahead = known.where("last > position").groupBy("msg_partition", "position").agg(following)
+            if gap := ahead.where(~is_true(F.col("next") <= F.col("position") + 1)).first():
+                raise DataLossError(f"{self.path} lost messages of partition {gap.msg_partition} after {gap.position}.")
+            spans = known.where("present OR last = position").select(spans.columns).distinct()
+        positions.write({"spans": spans})
 
 
 def archived_topic(data_dir: str, table: str) -> FolderTopic:
     """A message table of the data folder, read from its first message."""
-    return FolderTopic(table_path(data_dir, table), starting_offsets="earliest", fail_on_data_loss=True)
+    return FolderTopic(table_path(data_dir, table), starting_offsets="earliest", fail_on_data_loss=True, expires=False)

@@ -17,6 +17,8 @@ def start_archiving(source: Lake, archive: Lake, run: StreamRun) -> StreamingQue
     """
     if source.path == archive.path:
         raise ValueError("Archive into another lake; in the same one, every row would count twice.")
+    if archive.is_compacted_copy():
+        raise ValueError("A compacted lake has the streamed rows already; archiving into it would count them twice.")
     if source.batches.exists():
         raise ValueError("A lake that is filled beside a quarantine cannot be followed; compact it instead.")
     appended = stream_files(source.spark, source.path, source.schema)

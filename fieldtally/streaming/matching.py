@@ -49,7 +49,7 @@ class JobMatches:
         """Follow both topics in one query."""
 
         def stream(side: str, topic: Topic, schema: StructType, hours: str) -> DataFrame:
-            messages = topic.read_stream(self._matches.spark, f"{run.checkpoint}/{side}_topic")
+            messages = topic.read_stream(self._matches.spark, run.checkpoint)
             return decode(messages, schema, only=["intervention_id", hours]).select(
                 *ORIGIN.names,
                 F.lit(side).alias("side"),

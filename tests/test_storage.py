@@ -154,12 +154,20 @@ def test_an_empty_lake_has_no_rows_and_a_missing_one_is_an_error(spark, tmp_path
     ],
     ids=["missing", "extra", "retyped"],
 )
-def test_a_lake_with_other_columns_is_refused(spark, tmp_path, change):
+def test_a_lake_with_other_columns_in_all_files_or_in_one_is_refused(spark, tmp_path, change):
     lake = Lake(spark, str(tmp_path))
     lake.history.write({HISTORY_TABLE: change(STANDARD_RULES.score(frame(spark, INVOICE, {})))})
     with pytest.raises(LakeSchemaError):
         lake.snapshot()
 
+    mixed, good = Lake(spark, str(tmp_path / "mixed")), STANDARD_RULES.score(frame(spark, INVOICE, {}))
+    good.write.parquet(mixed.path)
+    assert mixed.snapshot().count() == 1
+    for rows in (change(good), good):
+        rows.write.mode("append").parquet(mixed.path)
+    with pytest.raises(LakeSchemaError):
+        mixed.snapshot()
+
 
 def test_compaction_keeps_every_row_and_splits_only_large_days(cluster_like, odd_dir, tmp_path):
     source, target = Lake(cluster_like, str(tmp_path / "source")), Lake(cluster_like, str(tmp_path / "target"))

@@ -4,14 +4,16 @@ import json
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fieldtally.plans.audit import audit_snapshot, scratch_serving
+from fieldtally.plans.audit import audit_snapshot, run_audit, scratch_serving
 from fieldtally.plans.invoicing import publish_rows
+from fieldtally.plans.lake_upkeep import backfill, compact
 from fieldtally.schemas import INVOICE, MESSAGE, ORIGIN
 from fieldtally.sources.lake import Lake
-from fieldtally.sources.topics import FolderTopic, KafkaTopic
+from fieldtally.sources.topics import DataLossError, FolderTopic, KafkaTopic
 from fieldtally.streaming.archiving import start_archiving
 from fieldtally.streaming.runs import StreamRun, scratch_run
 from fieldtally.streaming.scoring import start_scoring
@@ -80,6 +82,51 @@ def test_messages_that_expire_under_a_planned_batch_are_skipped(site):
     assert site.drain() == [(0, 1), (0, 3)]
 
 
+def test_messages_after_the_offsets_start_again_are_stored(site):
+    site.send((0, 499), (0, 500))
+    site.drain()
+    site.send((0, 0), (0, 1), (0, 2))
+    assert site.drain() == [(0, 0), (0, 1), (0, 2)]
+
+
+@pytest.mark.parametrize("read_files_expire", [False, True])
+def test_a_strict_consumer_fails_only_if_unread_messages_expired(site, read_files_expire):
+    strict = {"starting_offsets": "earliest", "fail_on_data_loss": True}
+    for offset in (0, 1):
+        read = site.send((0, offset))
+        assert site.drain(**strict)[-1] == (0, offset)
+        if read_files_expire:
+            read.unlink()
+    site.send((0, 2)).unlink()
+    site.send((0, 3))
+    with pytest.raises(DataLossError):
+        site.drain(**strict)
+    assert site.drain() == [(0, 0), (0, 1), (0, 3)]
+
+
+def test_a_backfilled_lake_that_keeps_origins_is_audited_and_listed_whole(spark, site):
+    site.send((0, 1))
+    site.drain(starting_offsets="earliest")
+    for opened in (site.lake, Lake(spark, site.lake.path)):
+        backfill(frame(spark, INVOICE, {}, {}), opened)
+        assert_rows(site.lake.snapshot().select(ORIGIN.names), [(0, 1), (None, None), (None, None)])
+    assert run_audit(site.lake, scratch_serving(spark)).first().records_found == 3
+    assert sum(pq.read_table(file).num_rows for file in site.lake.manifest()) == 3
+
+
+def test_compacting_and_archiving_into_one_lake_is_refused(spark, site, tmp_path):
+    site.send((0, 1))
+    site.drain(starting_offsets="earliest")
+    compacted, archived = (Lake(spark, str(tmp_path / name), keep_origin=True) for name in ("compacted", "archived"))
+    compact(site.lake, compacted)
+    start_archiving(site.lake, archived, scratch_run(spark)).awaitTermination()
+    with pytest.raises(ValueError, match="twice"):
+        start_archiving(site.lake, compacted, scratch_run(spark))
+    with pytest.raises(ValueError, match="twice"):
+        compact(site.lake, archived)
+    assert compacted.snapshot().count() == archived.snapshot().count() == 1
+
+
 def test_an_audit_sees_one_state_of_the_lake_while_the_stream_appends(spark, site):
     site.send((0, 1), (0, 2))
     topic = replace(site.topic, starting_offsets="earliest")
