@@ -24,6 +24,7 @@ from fieldtally.llm.capture_index import capture_prefix, find_captures, write_in
 from fieldtally.llm.corpus import read_corpus
 from fieldtally.llm.steps import store
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.partitioning import shuffle_width
 from fieldtally.operators.skew import Key
 from fieldtally.sources import files
 from fieldtally.sources.scratch import scratch_folder, scratch_scope
@@ -178,8 +179,9 @@ def _read_records(captures: DataFrame, folder: str) -> DataFrame:
                 records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, _RECORD)
 
-    in_order = captures.repartitionByRange("filename", "offset").sortWithinPartitions("filename", "offset")
-    return in_order.mapInArrow(read, _RECORD_DDL)
+    # A stated count stops adaptive execution from merging tasks whose few rows stand for many bytes.
+    in_ranges = captures.repartitionByRange(shuffle_width(captures), "filename", "offset")
+    return in_ranges.sortWithinPartitions("filename", "offset").mapInArrow(read, _RECORD_DDL)
 
 
 def read_archive(wanted: DataFrame, folder: str) -> DataFrame:
