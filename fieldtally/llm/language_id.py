@@ -1,14 +1,16 @@
 """Language identification by character language models, with calibrated rejection.
 
 Spark counts the n-grams of all labelled texts. A text gets the language whose model spends the fewest
-bits per character on it. A logistic curve then turns those bits into the probability that the text is
-really in that language. The curve is fitted on a tenth of the labelled texts that the counts leave
-out: under their own language they show what is normal, and under the best other language, or read
-backwards, they show what an unknown language looks like.
+bits per character on it. For rejection, each short stretch of the text may use its own best model, so that
+a mix of known languages is not taken for an unknown one. A logistic curve turns those bits into the
+probability that the text is in known languages. It is fitted on a tenth of the labelled texts that the counts
+leave out: as they are they show what is normal, and without their own language's model, or read backwards,
+they show what an unknown language looks like.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,9 @@ MAX_LANGUAGES = 2_000
 # Characters that a task turns into n-grams at a time. A longer text is read in pieces, all of them.
 _CHUNK_CHARS = 1_000_000
 
+# The symbols of a stretch, about a sentence.
+_STRETCH = 64
+
 
 def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """The texts that have a letter, as pieces with the numbers of their texts, a bounded amount at a time."""
@@ -59,6 +64,15 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+class Reading(NamedTuple):
+    """Per text: its best model, the bits per symbol under that and under the best of each stretch, and its length."""
+
+    model: np.ndarray
+    bits: np.ndarray
+    stretch_bits: np.ndarray
+    symbols: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """One model per language, the bits per symbol that each usually needs, and the calibration curve."""
@@ -68,29 +82,31 @@ class LanguageModels:
     usual_bits: np.ndarray
     curve: np.ndarray
 
-    def cross_entropies(self, texts: Iterable[str | None], count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol of ``count`` texts (rows) in each language (columns), and the texts' numbers of symbols."""
-        bits, symbols = np.zeros((count, len(self.models))), np.zeros(count, np.int64)
+    def read(self, texts: Iterable[str | None], allowed: np.ndarray) -> Reading:
+        """The cross-entropies of ``texts``. ``allowed`` tells which models (columns) each text (row) may use."""
+        bits, stretch_bits = np.zeros(allowed.shape), np.zeros(len(allowed))
+        symbols = np.zeros(len(allowed), np.int64)
         for rows, pieces in _chunks(texts):
             grams, lengths = ngrams(pieces)
             places, distinct = pd.factorize(grams)
-            rows, lengths = np.array(rows)[lengths > 0], lengths[lengths > 0]
+            starts = [np.arange(end - length, end, _STRETCH) for end, length in zip(np.cumsum(lengths), lengths)]
+            owners, starts = np.repeat(rows, [len(own) for own in starts]), np.concatenate(starts)
+            stretches = np.column_stack([np.add.reduceat(one.bits(distinct)[places], starts) for one in self.models])
+            stretches[~allowed[owners]] = np.inf
+            np.add.at(bits, owners, stretches)
+            np.add.at(stretch_bits, owners, stretches.min(axis=1))
             np.add.at(symbols, rows, lengths)
-            for column, model in enumerate(self.models):
-                totals = np.add.reduceat(model.bits(distinct)[places], np.cumsum(lengths) - lengths)
-                np.add.at(bits[:, column], rows, totals)
-        return bits / np.maximum(symbols, 1)[:, None], symbols
+        divisor = np.maximum(symbols, 1)
+        return Reading(bits.argmin(axis=1), bits.min(axis=1) / divisor, stretch_bits / divisor, symbols)
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred``, ``score`` and ``bits_per_char`` of each text."""
-        names, scores, least = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
-        bits, symbols = self.cross_entropies(_strings(texts), len(texts))
-        known = (symbols > 0) & bool(self.languages)
-        if known.any():
-            best, least[known] = bits[known].argmin(axis=1), bits[known].min(axis=1)
-            names[known] = np.array(self.languages, object)[best]
-            scores[known] = _logistic(_evidence(least[known] - self.usual_bits[best], symbols[known]) @ self.curve)
-        fields = [pa.array(names, pa.string()), pa.array(scores), pa.array(least, mask=~known)]
+        if not self.models:
+            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_char": 0.0}] * len(texts))
+        found = self.read(_strings(texts), np.ones((len(texts), len(self.models)), bool))
+        names = np.where(found.symbols > 0, np.array(self.languages, object)[found.model], UNDETERMINED)
+        chance = _logistic(_evidence(found.stretch_bits - self.usual_bits[found.model], found.symbols) @ self.curve)
+        fields = [pa.array(names, pa.string()), np.where(found.symbols > 0, chance, 0.0), found.bits]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_char"])
 
 
@@ -133,7 +149,8 @@ def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
     """At most ``per_language`` n-grams of each language, cut at a level of a histogram instead of by a sort."""
     levelled = counts.withColumn("level", F.floor(F.log2("count") * 4) * 64 + F.pmod(F.xxhash64("gram"), F.lit(64)))
     from_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    fitting = levelled.groupBy("lang", "level").count().withColumn("kept", from_top).where(F.col("kept") <= per_language)
+    histogram = levelled.groupBy("lang", "level").count()
+    fitting = histogram.withColumn("kept", from_top).where(F.col("kept") <= per_language)
     # One row per language.
     cuts = F.broadcast(fitting.groupBy("lang").agg(F.min("level").alias("cut")))
     return levelled.join(cuts, "lang").where("level >= cut").select("lang", "gram", "count")
@@ -147,13 +164,15 @@ def _calibrated(models: LanguageModels, held_aside: DataFrame) -> LanguageModels
         known = shared.value
         for batch in batches:
             is_own = np.array(batch["lang"].to_pylist(), object)[:, None] == np.array(known.languages, object)
-            forwards, symbols = known.cross_entropies(_strings(batch["text"]), len(batch))
-            backwards, _ = known.cross_entropies((text[::-1] for text in _strings(batch["text"])), len(batch))
-            own, rivals = np.where(is_own, forwards, np.inf), np.where(is_own, np.inf, forwards)
-            for genuine, bits in ((True, own), (False, rivals), (False, backwards)):
-                columns = {"model": bits.argmin(axis=1), "bits": bits.min(axis=1), "symbols": symbols}
+            text, every = batch["text"], np.ones_like(is_own)
+            for genuine, found in (
+                (True, known.read(_strings(text), every)),
+                (False, known.read(_strings(text), ~is_own)),
+                (False, known.read((forwards[::-1] for forwards in _strings(text)), every)),
+            ):
+                columns = {"model": found.model, "bits": found.stretch_bits, "symbols": found.symbols}
                 trial = pa.record_batch({**columns, "genuine": np.full(len(batch), genuine)})
-                yield trial.filter((symbols > 0) & np.isfinite(columns["bits"]))
+                yield trial.filter((found.symbols > 0) & np.isfinite(found.stretch_bits))
 
     bins = (F.round("bits", 1).alias("bits"), F.pow(2, F.round(F.log2("symbols"))).alias("symbols"))
     tried = held_aside.mapInArrow(trials, "model long, bits double, symbols long, genuine boolean")

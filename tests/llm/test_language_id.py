@@ -33,7 +33,9 @@ def textbook_chance(counts, gram):
     following = [count for known, count in counts.items() if known[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = once / (once + 2 * twice) if once and twice else 0.75
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_model_is_the_textbook_formula_and_sums_to_one():
@@ -69,13 +71,22 @@ def test_an_unlearned_language_is_rejected_and_learned_ones_are_kept(session, sa
     assert after[False] >= 0.99 * before[False]
 
 
+def test_texts_that_mix_two_learned_languages_are_kept(session, sample_dir):
+    rows = table_rows(sample_dir, "documents")
+    english, spanish = ([row["text"][:800] for row in rows if row["lang"] == name] for name in ("en", "es"))
+    mixed = [f"{first} {second}" for first, second in zip(english, spanish)]
+    labelled = [(row["text"], row["lang"]) for row in rows] + [(text, "en") for text in mixed[:30]]
+    models = train_language_models(table(session, LABELLED, labelled))
+    assert not any(row.rejected for row in identified(session, models, mixed[30:]))
+
+
 def test_odd_texts(session, sample_dir, without_german):
     prose = {row["lang"]: row["text"] for row in table_rows(sample_dir, "documents") if len(row["text"]) > 2_000}
     mostly_french = (prose["en"] * 600)[:1_100_000] + (prose["fr"] * 2_000)[:3_500_000]
     noise = " ".join(words(random.Random(0), 80))
-    *letterless, long, first, again, random_letters, cyrillic = identified(
-        session, without_german, [None, "", "12 + 3!", "\N{COMBINING ACUTE ACCENT}", mostly_french, prose["es"], prose["es"], noise, "слово 𐐀"]
-    )
+    texts = [None, "", "12 + 3!", "\N{COMBINING ACUTE ACCENT}"]
+    texts += [mostly_french, prose["es"], prose["es"], noise, "слово 𐐀"]
+    *letterless, long, first, again, random_letters, cyrillic = identified(session, without_german, texts)
     assert {(row.lang_pred, row.score, row.rejected) for row in letterless} == {("und", 0.0, True)}
     assert long.lang_pred == "fr"
     assert first == again and (first.lang_pred, first.rejected) == ("es", False)
