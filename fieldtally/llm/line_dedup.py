@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import all_of
 from fieldtally.llm.corpus import DOCUMENT_KEY, keyed, read_corpus, with_facts
-from fieldtally.llm.linking import Linker, shared_buckets
+from fieldtally.llm.linking import Linker, ShingleSets, shared_buckets
 from fieldtally.llm.steps import store, stores_result
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import join_on
@@ -25,7 +25,7 @@ _CHAR_BYTES = 4
 
 
 @dataclass(frozen=True)
-class LineMinHash:
+class LineMinHash(ShingleSets):
     """What counts as the same line, and how candidates are found."""
 
     shingle_chars: int = 7
@@ -103,9 +103,9 @@ def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> Dat
         .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
         .select(*_PLACE, "node", _trimmed(F.col("lines")[F.col("line_no")]).alias("content"))
         .distinct()
-        .withColumn("size", F.size(F.array_distinct(scheme.shingles(F.col("content")))).cast("long"))
+        .withColumn("size", scheme.size(F.col("content")))
     )
-    forest = Linker(items, scheme.shingles, scheme.percent).components(members)
+    forest = Linker(items, scheme.percent, scheme).components(members)
 
     rooted = store(forest.find(items.select("node", F.struct(*_PLACE).alias("place"))))
     later = Groups.of(rooted, ["root"]).with_totals(first=F.min("place")).rows.where("place != first")

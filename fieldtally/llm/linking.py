@@ -11,7 +11,6 @@ may hold any share of the input, so they are reached in three cheaper steps:
 3. Whatever pairs of different components neither step has ruled out are compared.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,17 +45,32 @@ def shared_buckets(signatures: DataFrame, keys: Step) -> DataFrame:
     return members.drop("bucket").withColumnRenamed("members", "bucket").distinct()
 
 
+class ShingleSets:
+    """How an item's content is read as a set. Here the content is the array of its 64-bit shingle hashes."""
+
+    def shingles(self, content: Column) -> Column:
+        """The hashes of the content's shingles, which may repeat."""
+        return content
+
+    def size(self, content: Column) -> Column:
+        """The number of distinct shingles."""
+        return F.size(F.array_distinct(self.shingles(content))).cast("long")
+
+    def overlap(self, first: Column, second: Column) -> Column:
+        """The number of distinct shingles that two contents share."""
+        return F.size(F.array_intersect(self.shingles(first), self.shingles(second)))
+
+
 @dataclass(frozen=True)
 class Linker:
     """Links items whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    ``items`` is stored and has ``node``, ``size`` and ``content``. ``shingles`` turns a content into an
-    array of 64-bit shingle hashes, of which ``size`` are distinct.
+    ``items`` is stored and has ``node``, ``content`` and the ``size`` of the set that ``sets`` reads from it.
     """
 
     items: DataFrame
-    shingles: Callable[[Column], Column]
     percent: int
+    sets: ShingleSets = ShingleSets()
 
     def components(self, members: DataFrame) -> Forest:
         """The components of the links within buckets, from the stored result of ``shared_buckets``."""
@@ -85,7 +99,7 @@ class Linker:
             return pairs
         others = self.items.selectExpr("node AS other", "size AS other_size", "content AS other_content")
         both = lookup(lookup(pairs, self.items, ["node"], "inner"), others, Key(pairs, "other"), "inner")
-        common = F.size(F.array_intersect(self.shingles(F.col("content")), self.shingles(F.col("other_content"))))
+        common = self.sets.overlap(F.col("content"), F.col("other_content"))
 
         def suffices(overlap: Column) -> Column:
             return overlap.cast("long") * (100 + self.percent) >= (F.col("size") + F.col("other_size")) * self.percent
@@ -101,13 +115,13 @@ class Linker:
         is an item's ``reach``-th commonest, at most ``reach`` are shared, and the partner's size is at most ``room``.
         """
         models = self.items.join(crowds.select(F.col("crowd").alias("node")).distinct(), "node")
-        models = store(models.select(F.col("node").alias("crowd"), self.shingles(F.col("content")).alias("model")))
+        models = store(models.select(F.col("node").alias("crowd"), self.sets.shingles(F.col("content")).alias("model")))
         item = ["crowd", "node", "root", "size"]
         least_reach = F.expr(f"CAST((size * {self.percent} + 99) DIV 100 AS INT)")
         usual = F.sort_array(F.array_intersect("shingles", "model"))
         split = store(
             lookup(crowds.join(self.items, "node"), models, Key(crowds, "crowd"), "inner")
-            .withColumn("shingles", self.shingles(F.col("content")))
+            .withColumn("shingles", self.sets.shingles(F.col("content")))
             .withColumn("unusual", F.array_except("shingles", "model"))
             .withColumn("n_usual", (F.col("size") - F.size("unusual")).cast("int"))
             .withColumn("last_usual", F.when(F.col("n_usual") >= least_reach, F.slice(usual, least_reach, "n_usual")))

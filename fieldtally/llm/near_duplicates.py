@@ -133,7 +133,7 @@ def group_near_duplicates(docs: DataFrame, scheme: TensoredMinHash = TensoredMin
     candidates = sets.select("node", "size", *DOCUMENT_KEY).join(members.select("node").distinct(), "node")
     texts = join_on(keyed(docs, "text"), candidates, DOCUMENT_KEY, "inner", nulls_match=True).dropDuplicates(["node"])
     items = store(texts.select("node", "size", _shingles(F.col("text"), scheme.shingle_words).alias("content")))
-    forest = Linker(items, lambda content: content, scheme.percent).components(members)
+    forest = Linker(items, scheme.percent).components(members)
 
     rooted = store(forest.find(sets.select("node", "fingerprint", "doc_id")))
     named = Groups.of(rooted, ["root"]).with_totals(least_id=F.min("doc_id")).rows.select("fingerprint", "least_id")

@@ -1,10 +1,15 @@
 import random
 from collections import defaultdict
 
+import pytest
+
+from fieldtally.llm.line_arrays import ArrayLineMinHash
 from fieldtally.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
 from tests.llm.support import TEXTS, PlanRecorder, edited, least_reachable, similar_pairs, table, with_clashes, words
 from tests.support import assert_rows
 
+both_schemes = pytest.mark.parametrize("scheme", [LineMinHash(), ArrayLineMinHash()], ids=["built-in", "arrays"])
+
 
 def shingles(line):
     padded = "\n" * 6 + line.strip(" \t\r") + "\n" * 6
@@ -22,7 +27,8 @@ def brute_force(docs):
         yield doc_id, None if text is None else remaining, *counts
 
 
-def test_odd_lines_and_large_groups_match_all_pairs_without_python(wide_session, monkeypatch):
+@both_schemes
+def test_odd_lines_and_large_groups_match_all_pairs(wide_session, monkeypatch, scheme):
     draw = random.Random(5)
     base, passage, long = words(draw, 60), words(draw, 30), words(draw, 20_000)
     makers = [
@@ -39,12 +45,14 @@ def test_odd_lines_and_large_groups_match_all_pairs_without_python(wide_session,
     docs += docs[:5]
 
     plans = PlanRecorder(monkeypatch)
-    result = dedup_lines(with_clashes(table(wide_session, TEXTS, docs)))
+    result = dedup_lines(with_clashes(table(wide_session, TEXTS, docs)), scheme)
     assert_rows(result, brute_force(docs))
-    plans.assert_built_in_only(result)
+    if not isinstance(scheme, ArrayLineMinHash):
+        plans.assert_built_in_only(result)
 
 
-def test_bands_reach_their_stated_recall_at_the_threshold(session):
+@both_schemes
+def test_bands_reach_their_stated_recall_at_the_threshold(session, scheme):
     draw, pairs = random.Random(6), []
     while len(pairs) < 1_500:
         original = words(draw, draw.randint(12, 80))
@@ -54,10 +62,10 @@ def test_bands_reach_their_stated_recall_at_the_threshold(session):
             pairs.append(pair)
     lines = table(session, "number long, line string", enumerate(line for pair in pairs for line in pair))
     keys = defaultdict(set)
-    for row in LineMinHash().sign(lines).collect():
+    for row in scheme.sign(lines).collect():
         keys[row.number].add(row.bucket)
     met = sum(bool(keys[2 * number] & keys[2 * number + 1]) for number in range(len(pairs)))
-    assert met / len(pairs) >= LineMinHash().recall(0.8) - 0.005
+    assert met / len(pairs) >= scheme.recall(0.8) - 0.005
 
 
 def test_dropping_keeps_other_columns_and_removes_emptied_rows(session):
@@ -68,5 +76,6 @@ def test_dropping_keeps_other_columns_and_removes_emptied_rows(session):
     assert_rows(result, map(tuple, expected.collect()))
 
 
-def test_empty_table(session):
-    assert dedup_lines(table(session, TEXTS, [])).isEmpty()
+@both_schemes
+def test_empty_table(session, scheme):
+    assert dedup_lines(table(session, TEXTS, []), scheme).isEmpty()

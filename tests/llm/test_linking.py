@@ -35,7 +35,7 @@ def test_one_bucket_of_everything_gives_the_components_of_all_pairs(session, see
 
     expected = least_reachable(sets, similar_pairs(sets, percent))
     assert 20 < len(set(expected.values())) < 380
-    assert roots(session, Linker(items, lambda content: content, percent).components(members), sets) == expected
+    assert roots(session, Linker(items, percent).components(members), sets) == expected
 
 
 def test_shared_boilerplate_costs_a_few_comparisons_per_item(wide_session, monkeypatch):
@@ -47,6 +47,6 @@ def test_shared_boilerplate_costs_a_few_comparisons_per_item(wide_session, monke
     compared, confirm = [], Linker._confirm
     monkeypatch.setattr(Linker, "_confirm", lambda self, pairs: compared.append(pairs.count()) or confirm(self, pairs))
 
-    forest = Linker(items, lambda content: content, 75).components(members)
+    forest = Linker(items, 75).components(members)
     assert roots(wide_session, forest, own) == {node: 1 if node % 2 else node for node in own}
     assert sum(compared) < 2 * len(own)
