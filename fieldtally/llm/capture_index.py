@@ -99,7 +99,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
             return json.loads(gzip.decompress(packed))
 
         found = (
-            {"prefix": row["prefix"], "filename": shard["filename"], "offset": block["offset"], "length": block["length"]}
+            {**row, "filename": shard["filename"], "offset": block["offset"], "length": block["length"]}
             for row in rows_in(batches)
             for shard in _holding(shards.value, row["prefix"], *ends)
             for block in _holding(directory(**shard), row["prefix"], *ends)
@@ -115,8 +115,8 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
         )
         for block, packed in read_ranges(folder, blocks):
             lines = gzip.decompress(packed).decode().split("\n")[:-1]
-            found = [line.split(" ", 2)[2] for prefix in block["prefixes"] for line in _holding(lines, prefix, str, str)]
-            yield pa.record_batch({"fields": pa.array(found, pa.string())})
+            found = (line for prefix in block["prefixes"] for line in _holding(lines, prefix, str, str))
+            yield pa.record_batch({"fields": pa.array([line.split(" ", 2)[2] for line in found], pa.string())})
 
     prefixes = wanted.select("prefix").dropna().distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")
     blocks = store(prefixes.mapInArrow(find_blocks, f"prefix string, {_PLACE}"))

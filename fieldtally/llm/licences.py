@@ -63,7 +63,8 @@ def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
 
 def _with_features(paragraphs: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
     """Only known n-grams count towards the unit length, so a long paragraph does not drown a notice."""
-    return Normalizer(inputCol="present", outputCol="features").transform(vocabulary.transform(_with_ngrams(paragraphs)))
+    counted = vocabulary.transform(_with_ngrams(paragraphs))
+    return Normalizer(inputCol="present", outputCol="features").transform(counted)
 
 
 def _examples(templates: Mapping[str, Sequence[str]], ordinary: Sequence[str], seed: int) -> Iterator[tuple[str, str]]:
@@ -72,7 +73,8 @@ def _examples(templates: Mapping[str, Sequence[str]], ordinary: Sequence[str], s
     fillers = [word for text in ordinary for word in text.split()[:20]]
 
     def damaged(notice: str) -> str:
-        words = [draw.choice(fillers) if draw.random() < 0.02 else word for word in notice.split() if draw.random() > 0.02]
+        kept = (word for word in notice.split() if draw.random() > 0.02)
+        words = [draw.choice(fillers) if draw.random() < 0.02 else word for word in kept]
         before, after = (draw.choice(ordinary) if draw.random() < 0.4 else "" for _ in range(2))
         return " ".join([before, *words, after])
 

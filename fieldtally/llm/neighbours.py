@@ -208,7 +208,8 @@ def top_inner_products(
     queries, rows = _in_groups(_in_cells(queries, pivots), len(pivots), layout.group_queries), _in_cells(rows, pivots)
 
     # A group gets enough tiles to bound their size, and few groups get enough to keep the cluster busy.
-    busy = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / math.ceil(queries.count() / layout.group_queries))
+    groups = math.ceil(queries.count() / layout.group_queries)
+    busy = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / groups)
     tiles = F.greatest(F.ceil(F.sum("rows").over(Window.partitionBy("group")) / layout.tile_rows), F.lit(busy))
     routes = store(_routes(queries, _summarise(rows, pivots, k), k).withColumn("tiles", tiles.cast("int")))
 

@@ -44,7 +44,9 @@ DICTIONARY = tuple(
 )
 
 # Words that announce a credential, and words that announce something that only looks like one.
-_CREDENTIAL_WORDS = r"pass(word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|(api|access|private)\W?_?key"
+_CREDENTIAL_WORDS = (
+    r"pass(word|wd|phrase)|pwd|secret|token|credential|bearer|authorization|(api|access|private)\W?_?key"
+)
 _HARMLESS_WORDS = r"commit|sha\d*\b|md5|checksum|digest|hash|uuid|etag|revision|version|(\b|_)id\b|example|dummy|sample"
 
 # Paths that tend to hold made-up credentials, and paths that tend to hold real ones.
@@ -163,7 +165,9 @@ def score_candidates(candidates: DataFrame, forest: SecretForest) -> DataFrame:
     return featured.withColumn("probability", probability).drop("features")
 
 
-def find_secrets(docs: DataFrame, forest: SecretForest, path: str | None = None, min_probability: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, forest: SecretForest, path: str | None = None, min_probability: float = 0.5
+) -> DataFrame:
     """The candidates that the forest takes for secrets, without repeating the secrets themselves.
 
     The columns are ``doc_id``, ``path``, the characters from ``start`` up to ``end``, the ``probability`` and the

@@ -43,7 +43,8 @@ def test_snapshots_branches_copies_and_one_huge_conversation(wide_session):
         for conv_id in range(150)
         for turn in range(draw.randint(1, 5))
     ]
-    rows += [(conv_id, turn, roles[turn % 2], "on") for conv_id, size in ((900, 420), (901, 400)) for turn in range(size)]
+    for conv_id, size in ((900, 420), (901, 400)):
+        rows += [(conv_id, turn, roles[turn % 2], "on") for turn in range(size)]
     rows += [(902, 0, "user", "long " * 200_000), *rows[:30]]
     draw.shuffle(rows)
     assert_rows(format_chats(with_clashes(table(wide_session, TURNS, rows)), turns_per_row=100), brute_force(rows, 100))

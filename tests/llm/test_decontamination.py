@@ -34,13 +34,15 @@ def overlapping_tokens(docs, items):
                 by_part[part].add(window)
     for doc_id, text in docs:
         for start, window, parts in windows(text):
-            if any(sum(a != b for a, b in zip(window, other)) <= 2 for part in parts for other in by_part.get(part, ())):
+            others = (other for part in parts for other in by_part.get(part, ()))
+            if any(sum(a != b for a, b in zip(window, other)) <= 2 for other in others):
                 found[doc_id].update(range(start, start + 13))
     return found
 
 
 def test_sample_matches_an_independent_search(session, sample_dir):
-    docs, items = ([tuple(row.values())[:2] for row in table_rows(sample_dir, name)] for name in ("documents", "benchmark"))
+    docs = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in table_rows(sample_dir, "benchmark")]
     expected = overlapping_tokens(docs, items)
     assert expected
     report = benchmark_contamination(session, sample_dir).drop("passages")
@@ -77,7 +79,8 @@ def test_short_items_formatting_and_odd_rows(session):
     docs = with_clashes(table(session, TEXTS, [*rows, (4, "Too short to tell.")]))
 
     passages = [{"start": 1, "end": 10, "item_ids": [7], "substitutions": 0}]
-    expected = [(doc_id, True, 9, passages) for doc_id in (1, 1, None)] + [(doc_id, False, 0, None) for doc_id in (1, 2, 3, 4)]
+    expected = [(doc_id, True, 9, passages) for doc_id in (1, 1, None)]
+    expected += [(doc_id, False, 0, None) for doc_id in (1, 2, 3, 4)]
     assert_rows(contamination_report(docs, items), expected)
     assert_rows(drop_contaminated(docs, items), [tuple(row) for row in docs.collect() if row.text != leaked])
 

@@ -99,7 +99,8 @@ def test_little_or_nothing_to_learn_from(session):
     assert identified(session, train_language_models(table(session, LABELLED, [])), []) == []
 
     tied = train_language_models(table(session, LABELLED, [("same words", "yy"), ("same words", "xx")]))
-    assert [(row.lang_pred, row.score, row.rejected) for row in identified(session, tied, ["same"])] == [("xx", 0.5, False)]
+    [found] = identified(session, tied, ["same"])
+    assert (found.lang_pred, found.score, found.rejected) == ("xx", 0.5, False)
 
 
 def test_model_size_is_bounded(session, sample_dir):

@@ -35,7 +35,8 @@ def scanned(session, classifier, docs):
 
 
 def test_sample_notices_are_all_found_and_nothing_else_is_confirmed(session, sample_dir, classifier):
-    telltales = {"apache": "Apache", "mit license": "MIT", "gnu general": "GPL", "by-nc": "CC-BY-NC", "reserved": "Proprietary"}
+    telltales = {"apache": "Apache", "mit license": "MIT", "gnu general": "GPL"}
+    telltales |= {"by-nc": "CC-BY-NC", "reserved": "Proprietary"}
     texts = {row["doc_id"]: row["text"].lower() for row in table_rows(sample_dir, "documents")}
     planted = {(doc_id, family) for doc_id, text in texts.items() for word, family in telltales.items() if word in text}
     found = find_licences(read_corpus(session, sample_dir, "documents"), classifier).where("confirmed").collect()
@@ -57,7 +58,8 @@ def test_odd_rows(session, classifier):
     long = " ".join(words(random.Random(0), 100_000)) + " Released under the MIT License."
     two = "Intro.\nAll rights reserved.\nLicensed under the ISC License."
     docs = [(1, None), (2, ""), (3, "\n\n"), (4, long), (5, two), (5, two), (None, "All rights reserved.")]
-    expected = [(4, 0, "MIT", True), *[(5, 1, "Proprietary", True), (5, 2, "ISC", True)] * 2, (None, 0, "Proprietary", True)]
+    expected = [(5, 1, "Proprietary", True), (5, 2, "ISC", True)] * 2
+    expected += [(4, 0, "MIT", True), (None, 0, "Proprietary", True)]
     assert scanned(session, classifier, docs) == sorted(expected, key=str)
 
 

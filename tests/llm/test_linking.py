@@ -41,7 +41,7 @@ def test_one_bucket_of_everything_gives_the_components_of_all_pairs(session, see
 def test_shared_boilerplate_costs_a_few_comparisons_per_item(wide_session, monkeypatch):
     # Half of the sets are near copies, and the others have only the same two thirds in common.
     own = {node: 2 if node % 2 else 30 for node in range(2_000)}
-    rows = [(node, 60 + size, [*range(60), *range(100 * node + 100, 100 * node + 100 + size)]) for node, size in own.items()]
+    rows = [(node, 60 + size, [*range(-60, 0), *range(100 * node, 100 * node + size)]) for node, size in own.items()]
     items = store(table(wide_session, "node long, size long, content array<long>", rows))
     members = store(shared_buckets(items, lambda some: some.selectExpr("node", "0L AS bucket")))
     compared, confirm = [], Linker._confirm

@@ -55,7 +55,8 @@ def test_budgets_are_filled_epoch_by_epoch_without_python(session, wide_session,
 
 
 def test_odd_rows_and_clashing_columns(session):
-    rows = [(1, "a b", "s"), (1, "a b", "s"), (1, "c d", "s"), (None, "e " * 300_000, "s"), (3, None, "s"), (4, " ", "t")]
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (1, "c d", "s"), (None, "e " * 300_000, "s")]
+    rows += [(3, None, "s"), (4, " ", "t")]
     mixed = mix_documents(with_clashes(table(session, DOCS, rows)).selectExpr("*", "'own' AS epoch"))
     assert mixed.columns == ["doc_id", "text", "source", *CLASHING, "epoch", "progress"]
     found = Counter((row.doc_id, len(row.text), row.tokens, row.epoch) for row in mixed.collect())

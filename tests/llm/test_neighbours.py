@@ -19,8 +19,10 @@ def brute_force(queries, rows, k):
 
 
 def test_sample_matches_brute_force(session, sample_dir):
-    rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in table_rows(sample_dir, "embeddings")]
-    assert_rows(nearest_embeddings(session, sample_dir), brute_force([row for row in rows if row[0] % 20 == 0], rows, 20))
+    embeddings = table_rows(sample_dir, "embeddings")
+    rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in embeddings]
+    queries = [row for row in rows if row[0] % 20 == 0]
+    assert_rows(nearest_embeddings(session, sample_dir), brute_force(queries, rows, 20))
 
 
 def test_clusters_are_pruned_and_nothing_is_lost(session, monkeypatch):
@@ -38,7 +40,8 @@ def test_clusters_are_pruned_and_nothing_is_lost(session, monkeypatch):
 def test_ties_uneven_norms_and_a_hot_vector(wide_session):
     draw = random.Random(9)
     vectors = [[draw.randint(-3, 3) * scale for _ in range(3)] for scale in (1, 1, 10, 200) for _ in range(120)]
-    vectors += [[2, 2, 1]] * 300 + [[], [0, 0, 0], [5], [1, 1, 1, 9], [2**30 + 1, 3, 0], [2**30 + 1, 4, 0], [2**30, 1, 1]]
+    vectors += [[2, 2, 1]] * 300 + [[], [0, 0, 0], [5], [1, 1, 1, 9]]
+    vectors += [[2**30 + 1, 3, 0], [2**30 + 1, 4, 0], [2**30, 1, 1]]
     rows = list(zip(draw.sample(range(-100, 5_000), len(vectors)), vectors))
     queries = rows[:-7:9] + rows[-7:] + [(rows[0][0], [7, -7, 7])]
     rows += rows[:40]
@@ -53,7 +56,8 @@ def test_fewer_rows_than_asked_for_and_none(session):
     assert_rows(top_inner_products(some, some, 20), brute_force(rows, rows, 20))
     assert top_inner_products(some.where("vec_id = 1"), some.where("vec_id = 1"), 20).isEmpty()
     for empty in (top_inner_products(none, some, 20), top_inner_products(some, none, 20)):
-        assert empty.isEmpty() and empty.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
+        assert empty.isEmpty()
+        assert empty.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
 
 
 def test_quantising(session):

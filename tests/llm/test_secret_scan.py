@@ -47,7 +47,8 @@ def test_held_out_precision_and_recall_without_python(session, forest, monkeypat
 
 def test_candidates_and_their_places(session):
     block = f"-----BEGIN RSA PRIVATE KEY-----\n{KEY}\n{KEY}==\n-----END RSA PRIVATE KEY-----"
-    text = f"é😀 pwd: hunter2!x\nsee https://example.org/a and db://me:s3cr3tpw@host, {KEY} or {KEY}.\n{block} short=1"
+    text = "é😀 pwd: hunter2!x\nsee https://example.org/a and db://me:s3cr3tpw@host, "
+    text += f"{KEY} or {KEY}.\n{block} short=1"
     found = sorted(find_candidates(table(session, FILES, [(1, text, None)])).collect(), key=lambda row: row.start)
     assert [row.value for row in found] == ["hunter2!x", "s3cr3tpw", KEY, KEY, block]
     assert len({row.start for row in found}) == 5

@@ -41,8 +41,9 @@ def test_sample_round_trip(session, sample_dir):
 
 def test_odd_pages_round_trip_and_are_plain_warc(wide_session, tmp_path):
     pages = [(number, f"https://hot.example.org/{number % 3}", "é" * 500) for number in range(100, 160)]
-    pages += [(1, None, None), (2, "", ""), (3, "no url\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\x00"), (None, "u", "é" * 500)]
-    pages += [(4, "http://ü.example/ a", "y" * 999), (5, "http://b", "y" * 999), (-6, None, "z" * 1000), (-7, "a", "z" * 1000)]
+    pages += [(1, None, None), (2, "", ""), (3, "no url\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\x00")]
+    pages += [(4, "http://ü.example/ a", "y" * 999), (5, "http://b", "y" * 999), (None, "u", "é" * 500)]
+    pages += [(-6, None, "z" * 1000), (-7, "a", "z" * 1000)]
     pages += [(8, "http://long.example", " ".join(words(random.Random(0), 300_000))), pages[0], pages[59]]
     write_archive(with_clashes(table(wide_session, PAGES, pages)), str(tmp_path), MOMENT, file_bytes=4_000)
 
@@ -84,7 +85,7 @@ def test_search_across_blocks_and_shards_matches_a_scan(wide_session, tmp_path):
     write_index(table(wide_session, columns, rows), str(tmp_path), block_lines=8)
 
     asked = ["http://hot.org/", "http://s3.site1.org/4", "http://s3.site1.org/", "http://zzz.org", "http://a.com"]
-    by_url = table(wide_session, "url string", [(url,) for url in asked]).select(url_prefix(F.col("url")).alias("prefix"))
+    by_url = table(wide_session, "url string", zip(asked)).select(url_prefix(F.col("url")).alias("prefix"))
     found = find_captures(by_url.union(searching(wide_session, "org,site0,")), str(tmp_path))
     assert_rows(found, [row for row in rows if row[1] in asked or ".site0." in row[1]])
     assert len(list(tmp_path.glob("shard-*"))) > 1
@@ -98,7 +99,7 @@ def test_url_keys(session):
         "example.net?x": "net,example)/?x",
         None: ")/",
     }
-    assert dict(table(session, "url string", [(url,) for url in keys]).select("url", url_key(F.col("url"))).collect()) == keys
+    assert dict(table(session, "url string", zip(keys)).select("url", url_key(F.col("url"))).collect()) == keys
 
 
 def test_empty_table(session, tmp_path):
