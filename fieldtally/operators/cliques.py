@@ -132,7 +132,7 @@ class CliqueGraph:
 
     @cached_property
     def _circle_links(self) -> DataFrame:
-        """For each ``circle``, those outside its main crowd that share another with it. All their members are linked."""
+        """For each ``circle``, those outside its main crowd that share another crowd with it."""
         crowds, width = self._circle_crowds, shuffle_width(self.shared)
         lesser = crowds.where("group != main")
         fellows = crowds.select("group", F.col("circle").alias("other_circle")).repartition(width)
@@ -185,10 +185,12 @@ class CliqueGraph:
         """The part of ``_neighbour_values`` that comes through crowds, tallied once per circle and per crowd."""
         members, total = self._circles.join(values, "node"), F.sum("count").alias("count")
         tallies = members.groupBy("circle", "value").count()
-        per_crowd = self._circle_crowds.join(tallies, "circle").groupBy(F.col("group").alias("main"), "value").agg(total)
+        in_crowds = self._circle_crowds.join(tallies, "circle")
+        per_crowd = in_crowds.groupBy(F.col("group").alias("main"), "value").agg(total)
         as_others = tallies.withColumnRenamed("circle", "other_circle")
         outside = lookup(self._circle_links, as_others, self._by_other_circle, "inner").drop("other_circle")
-        around = self._mains.join(per_crowd, "main").drop("main").unionByName(outside).groupBy("circle", "value").agg(total)
+        inside = self._mains.join(per_crowd, "main").drop("main")
+        around = inside.unionByName(outside).groupBy("circle", "value").agg(total)
         itself = (F.col("value") == F.col("own_value")).cast("long")
         asking = _among(members, only).withColumnRenamed("value", "own_value")
         seen = lookup(asking, around, self._by_circle, "inner")

@@ -76,10 +76,10 @@ def match_credit_notes(invoices: DataFrame) -> DataFrame:
     )
     # A row without an invoice id is a version of no other.
     document = F.struct("invoice_id", is_credit, F.when(~are_present("invoice_id"), F.struct(*INVOICE.names)))
-    versions = lookup(entries, credited_accounts, account, "left_semi", nulls_match=True).withColumn("document", document)
+    versions = lookup(entries, credited_accounts, account, "left_semi", nulls_match=True)
     latest_first = [read_time("billing_date").desc(), F.desc("billed_amount")]
     return (
-        first_of_each(versions, [*account, "document"], latest_first, 1, "age")
+        first_of_each(versions.withColumn("document", document), [*account, "document"], latest_first, 1, "age")
         .groupBy(account)
         .agg(
             F.count_if(is_credit).alias("credit_notes"),

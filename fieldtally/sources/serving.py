@@ -77,7 +77,9 @@ class JdbcServing:
     LOAD_ATTEMPTS = 3
     LEAST_ROWS_PER_READER = 100_000
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, suffix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, suffix: str = ""
+    ) -> None:
         self._spark = spark
         self._url = url
         self._suffix = suffix
@@ -111,7 +113,8 @@ class JdbcServing:
             column = f"{quote}{key}{quote}"
             in_order = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
             for reader in range(1, readers):
-                found = statement.executeQuery(f"{in_order} OFFSET {reader * rows // readers} ROWS FETCH NEXT 1 ROWS ONLY")
+                skipped = reader * rows // readers
+                found = statement.executeQuery(f"{in_order} OFFSET {skipped} ROWS FETCH NEXT 1 ROWS ONLY")
                 # Databases escape other characters in different ways; without the boundary a range is only larger.
                 if found.next() and re.fullmatch(r"[\w /-]+", boundary := found.getString(1), re.ASCII):
                     boundaries.append(boundary)

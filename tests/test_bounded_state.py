@@ -78,8 +78,8 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, live
         table, topic = live_table(spark, f"{folder}-table"), FolderTopic(str(folder), "earliest", max_files_per_batch=1)
         for day in (1, 5):
             # Each biller sends an overbilled invoice and then a correct one.
-            bills = [(f"S{biller}", hours) for biller in range(billers) for hours in (2, 1)]
-            contents = [{"subcontractor_id": name, "billed_duration": hours, "real_duration": 1} for name, hours in bills]
+            senders = [{"subcontractor_id": f"S{biller}", "real_duration": 1} for biller in range(billers)]
+            contents = [{**sender, "billed_duration": hours} for sender in senders for hours in (2, 1)]
             deliver(folder, datetime(2025, 4, day), contents)
         table.start(topic, run).awaitTermination()
         query = table.start(send(folder, 20, *"abc"), run)

@@ -23,7 +23,8 @@ def bill(invoice_id, job, amount, day=1, **changes):
 
 
 def job(name, hours=2.0):
-    return {"intervention_id": name, "subcontractor_id": "A", "start_time": "2025-02-20T08:00:00", "real_duration": hours}
+    work = {"start_time": "2025-02-20T08:00:00", "real_duration": hours}
+    return {"intervention_id": name, "subcontractor_id": "A"} | work
 
 
 def test_credit_notes_meet_the_latest_version_of_each_charge(spark):
@@ -44,14 +45,16 @@ def test_credit_notes_meet_the_latest_version_of_each_charge(spark):
 
 
 def test_corrections_compare_the_first_version_with_the_last(spark):
-    cleared = [bill("I1", "J1", 150.0, billed_duration=3.0), bill("I1", "J1", 110.0, day=2), bill("I1", "J1", 100.0, day=5)]
+    cleared = [bill("I1", "J1", 150.0, billed_duration=3.0), bill("I1", "J1", 110.0, day=2)]
+    cleared += [bill("I1", "J1", 100.0, day=5)]
     others = [bill("I2", "J2", 100.0), bill("I2", "J2", 100.0), bill("I2", "J3", 100.0, day=9)]
     expected = [("I1", "J1", "A", datetime(2025, 3, 1), datetime(2025, 3, 5), 15_000, 10_000, "cleared")]
     assert_rows(find_corrections(frame(spark, INVOICE, *cleared, *others)), expected)
 
 
 def test_lag_is_per_billing_day_and_half_a_second_can_make_it_late(spark):
-    arrivals = [datetime(2025, 2, 28, 23, 59), datetime(2025, 3, 2), datetime(2025, 3, 2, 0, 0, 0, 500_000), datetime(2025, 3, 4)]
+    arrivals = [datetime(2025, 2, 28, 23, 59), datetime(2025, 3, 2)]
+    arrivals += [datetime(2025, 3, 2, 0, 0, 0, 500_000), datetime(2025, 3, 4)]
     payload = json.dumps(bill("I1", "J1", 100.0)).encode()
     lags = measure_lag(frame(spark, MESSAGE, *[{"received_at": moment, "value": payload} for moment in arrivals]))
     chosen = lags.select("billing_day", "messages", "postdated", "over_a_day", "p50_seconds", "max_seconds")
@@ -68,7 +71,8 @@ def test_amounts_that_move_to_any_other_bin_are_drift(spark, before, now):
 
 def test_a_statement_adds_up_what_is_paid_held_and_refused(spark, tmp_path):
     paid = [bill("I1", "J1", 120.0), bill("I1", "J1", 100.0, day=2)]
-    held, refused = [bill("I2", "J2", 150.0, billed_duration=3.0)], [bill("I3", "J1", 7.0, day=9), bill("I4", "J9", 1.0)]
+    held = [bill("I2", "J2", 150.0, billed_duration=3.0)]
+    refused = [bill("I3", "J1", 7.0, day=9), bill("I4", "J9", 1.0)]
     data_dir = write_tables(tmp_path, invoices=paid + held + refused, interventions=[job("J1"), job("J2")])
     assert_rows(subcontractor_statements(spark, data_dir).drop("billing_month"), [("A", 1, 10_000, 1, 15_000, 2, 800)])
 
