@@ -35,10 +35,12 @@ def within_ranges_of(batch: DataFrame, column: str) -> Column:
 
     With several ranges, a few old keys among many new ones do not pull in all that lies between.
     """
-    value = F.col(column)
+    value, kind = F.col(column), batch.schema[column].dataType
     parts = batch.select(column).repartitionByRange(_KEY_RANGES, column).groupBy(F.spark_partition_id())
-    ranges = parts.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).collect()
-    tests = [value.between(least, greatest) for _, least, greatest, _ in ranges if least is not None]
+    # The ends travel as text, because not every date and time survives the way through Python.
+    ranges = parts.agg(F.min(value).cast("string"), F.max(value).cast("string"), F.bool_or(value.isNull())).collect()
+    ends = [(F.lit(least).cast(kind), F.lit(most).cast(kind)) for _, least, most, _ in ranges if least is not None]
+    tests = [value.between(*pair) for pair in ends]
     return reduce(or_, tests, value.isNull() if any(has_null for *_, has_null in ranges) else F.lit(False))
 
 
