@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI that ``path`` means to Spark, with the scheme and host of the default file system if it has none."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """A Parquet file, or a folder with the files that are added to it later, as a stream."""
     system, location = _locate(spark, path)
