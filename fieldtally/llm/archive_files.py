@@ -1,4 +1,7 @@
-"""Writing and range-reading files on shared storage from within tasks."""
+"""Writing and range-reading files on shared storage from within tasks.
+
+Folders are full URIs: to Arrow, a bare path would mean the executor's own disk.
+"""
 
 import hashlib
 import uuid

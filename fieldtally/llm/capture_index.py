@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.archive_files import MemberFile, read_ranges, rows_in
 from fieldtally.llm.steps import share, store
+from fieldtally.sources.files import full_uri
 
 _PLACE = "filename string, offset long, length long"
 _CAPTURE = f"page_id long, url string, record_type string, {_PLACE}"
@@ -55,11 +56,12 @@ def capture_prefix(url: Column, page_id: Column) -> Column:
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = 1_000) -> None:
     """Index stored ``captures`` in a new ``folder``, with one shard per range of keys."""
+    uri = full_uri(captures.sparkSession, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, shard, directory = rows_in(batches), None, []
         while block := list(islice(rows, block_lines)):
-            shard = shard or MemberFile(folder)
+            shard = shard or MemberFile(uri)
             lines = "".join(f"{row['key']}{row['fields']}\n" for row in block)
             place = shard.append(gzip.compress(lines.encode(), 6, mtime=0))
             directory.append({"first": block[0]["key"], "last": block[-1]["key"], **place})
@@ -88,6 +90,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
     are dealt out before they are read, so a large site is read by many tasks.
     """
     spark, ends = wanted.sparkSession, (itemgetter("first"), itemgetter("last"))
+    uri = full_uri(spark, folder)
     # One row for each task that wrote a shard.
     listed = spark.read.schema(_SHARD).parquet(f"{folder}/shards").toArrow().to_pylist()
     shards = share(spark, sorted(listed, key=itemgetter("first", "last")))
@@ -95,7 +98,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
     def find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=4)
         def directory(**shard: object) -> list[dict]:
-            ((_, packed),) = read_ranges(folder, [shard])
+            ((_, packed),) = read_ranges(uri, [shard])
             return json.loads(gzip.decompress(packed))
 
         found = (
@@ -113,7 +116,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
             for batch in batches
             for (name, offset, length), rows in groupby(rows_in([batch]), itemgetter("filename", "offset", "length"))
         )
-        for block, packed in read_ranges(folder, blocks):
+        for block, packed in read_ranges(uri, blocks):
             lines = gzip.decompress(packed).decode().split("\n")[:-1]
             found = (line for prefix in block["prefixes"] for line in _holding(lines, prefix, str, str))
             yield pa.record_batch({"fields": pa.array([line.split(" ", 2)[2] for line in found], pa.string())})

@@ -1,7 +1,7 @@
 """Web archives in WARC 1.1 (ISO 28500), written in parallel and read back through their capture index.
 
 An archive is a folder with ``warc``, files in which every record is a gzip member of its own, and ``index``.
-It counts once its index is complete. The folder must be a URI or absolute path that both Spark and Arrow can
+It counts once its index is complete. The folder must be on a file system that both Spark and Arrow can
 open from every executor.
 """
 
@@ -140,6 +140,7 @@ def write_archive(
     """
     if files.exists(pages.sparkSession, f"{folder}/index/shards"):
         raise FileExistsError(f"{folder} already holds an archive")
+    uri = files.full_uri(pages.sparkSession, f"{folder}/warc")
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     capture = pa.schema([*list(_RECORD)[:3], ("offset", pa.int64()), ("length", pa.int64())])
 
@@ -150,7 +151,7 @@ def write_archive(
 
         file, written = None, []
         for page in rows_in(batches):
-            file = file or MemberFile(f"{folder}/warc")
+            file = file or MemberFile(uri)
             place, kind = file.append(_pack(page, date)), "revisit" if page["original"] else "response"
             written.append({"page_id": page["page_id"], "url": page["url"], "record_type": kind, **place})
             if file.size >= file_bytes:
@@ -168,10 +169,11 @@ def write_archive(
 
 def _read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read the byte range of each stored capture, in the order in which they lie in the files."""
+    uri = files.full_uri(captures.sparkSession, f"{folder}/warc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for capture, member in read_ranges(f"{folder}/warc", rows_in(batches)):
+        for capture, member in read_ranges(uri, rows_in(batches)):
             records.append({**_unpack(member), "url": capture["url"]})
             size += len(member) + len(records[-1]["payload"])
             if size >= _BATCH_BYTES:

@@ -102,6 +102,13 @@ def test_url_keys(session):
     assert dict(table(session, "url string", zip(keys)).select("url", url_key(F.col("url"))).collect()) == keys
 
 
+def test_spark_and_the_tasks_agree_on_an_unusual_folder_name(session, tmp_path):
+    folder = f"file:{tmp_path}/crawl été"
+    write_archive(table(session, PAGES, [(1, "http://a.org/", "text")]), folder, MOMENT)
+    assert_rows(read_archive(searching(session, ""), folder), [(1, "http://a.org/", "response", None, b"text")])
+    assert sorted(entry.name for entry in (tmp_path / "crawl été").iterdir()) == ["index", "warc"]
+
+
 def test_empty_table(session, tmp_path):
     write_archive(table(session, PAGES, []), str(tmp_path), MOMENT)
     assert read_archive(searching(session, ""), str(tmp_path)).isEmpty()
