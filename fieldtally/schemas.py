@@ -65,6 +65,8 @@ INTERVENTION_TYPE = record(intervention_type=TEXT, min_hours=NUMBER, max_hours=N
 ORIGIN = record(msg_partition=COUNT, msg_offset=COUNT)
 MESSAGE = record(ORIGIN, received_at=TIME, value=T.BinaryType())
 
+PAYMENT = record(run_no=T.IntegerType(), **dict.fromkeys(INVOICE_IDS, TEXT), owed_cents=COUNT, paid_cents=COUNT)
+
 SUBCONTRACTOR_KPIS = record(
     subcontractor_id=TEXT,
     total_invoices=COUNT,
