@@ -7,8 +7,8 @@ from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_day
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.partitioning import shuffle_width, spread
-from fieldtally.schemas import DAY, ORIGIN, SCORED_INVOICE, record
-from fieldtally.sources.lake import COMPACTED, DAY_COLUMN, HISTORY_TABLE, Lake
+from fieldtally.schemas import DAY, ORIGIN, record
+from fieldtally.sources.lake import COMPACTED, DAY_COLUMN, HISTORY_TABLE, Lake, PlainLake
 from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from fieldtally.sources.tables import read_table
 
@@ -18,8 +18,8 @@ MAX_ROWS_PER_FILE = 4_000_000
 
 
 def backfill(invoices: DataFrame, lake: Lake, rules: Rules = STANDARD_RULES) -> None:
-    """Score stored invoices and make them the lake's history, in place of any earlier backfill."""
-    lake.history.write({HISTORY_TABLE: rules.score(invoices).select(SCORED_INVOICE.names)})
+    """Score stored invoices and make them the lake's history. A repeated backfill doubles nothing."""
+    lake.load_history(rules.score(invoices))
 
 
 def history_lake(spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES) -> Lake:
@@ -43,6 +43,8 @@ def compact(source: Lake, target: Lake, rows_per_file: int | None = None) -> Dat
     """
     if source.path == target.path or target.is_streamed_to():
         raise ValueError("Compact into another lake that no stream or archive writes to, or rows would count twice.")
+    if isinstance(target, PlainLake):
+        raise ValueError("A plain lake takes only backfills and streams; compact into an ordinary one.")
     rows = source.snapshot().withColumn(DAY_COLUMN, read_day("billing_date"))
     before = rows.count()
     rows_per_file = rows_per_file or min(max(before // shuffle_width(rows), MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)

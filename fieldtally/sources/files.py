@@ -74,11 +74,22 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._java = spark._jvm
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)
         self._system.mkdirs(self._location)
 
+    def hand_over(self, part: str, target: str) -> None:
+        """Rename the subfolder ``part`` to the new path ``target`` on the same file system."""
+        path = getattr(self._java, "org.apache.hadoop.fs.Path")
+        destination = path(target)
+        if self._system.exists(destination):
+            raise FileExistsError(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(path(self._location, part), destination):
+            raise OSError(f"{self.path}/{part} could not be renamed to {target}.")
+
     def remove(self) -> None:
         """Remove the folder with its contents."""
         self._system.delete(self._location, True)

@@ -1,19 +1,24 @@
 """The lake: every scored invoice ever received, as Parquet."""
 
+import uuid
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldtally.functions.columns import exact
 from fieldtally.functions.times import read_day
 from fieldtally.schemas import ORIGIN, SCORED_INVOICE, record
 from fieldtally.sources import files
 from fieldtally.sources.incremental import IncrementalTable
+from fieldtally.sources.tables import empty_table
 from fieldtally.sources.versions import Versions
 
 HISTORY_TABLE = "invoices"
 DAY_COLUMN = "billing_day"
+LOAD_COLUMN = "load"
 
 # Ends the name of a history version that is a copy of a whole other lake.
 COMPACTED = "-compacted"
@@ -33,7 +38,8 @@ class Lake:
     the versions of ``history``, and streams with a second output append to ``batches``. With
     ``keep_origin``, each row also has the partition and offset of its message, or nulls if it was backfilled.
 
-    A plain Parquet reader sees only the folder itself. Other engines should read the files of ``manifest``.
+    A plain Parquet reader sees only the folder itself. Give other engines the files of ``manifest``, or keep
+    a ``PlainLake``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_origin: bool = False) -> None:
@@ -60,9 +66,17 @@ class Lake:
             parts.append(self._read_checked(self.path, self.schema))
         rows = _within(self.batches.read(), period)
         for part in parts:
-            rows = rows.unionByName(_within(part, period).drop(DAY_COLUMN))
+            rows = rows.unionByName(_within(part, period).drop(DAY_COLUMN, LOAD_COLUMN))
         return rows
 
+    def load_history(self, scored: DataFrame) -> None:
+        """Make ``scored`` the history, in place of any earlier one. Streamed rows stay."""
+        self.history.write({HISTORY_TABLE: scored.select(SCORED_INVOICE.names)})
+
+    def append(self, scored: DataFrame, batch: int | str) -> None:
+        """Add the rows of a ``batch``, unless it was added before."""
+        self.batches.append(scored, batch)
+
     def manifest(self) -> list[str]:
         """The Parquet files that together hold every committed row once."""
         return sorted(self.snapshot().inputFiles())
@@ -90,6 +104,66 @@ class Lake:
         return rows
 
 
+class PlainLake(Lake):
+    """A lake that any Parquet reader sees whole, given nothing but its folder.
+
+    The history and each batch are one partition folder, ``load=NAME``, and all files have the same columns. A load
+    is written beside the lake and then renamed into it, so it appears whole or not at all. That needs a file system
+    which renames folders in one step, such as HDFS. Loads are never replaced.
+    """
+
+    def load_history(self, scored: DataFrame) -> None:
+        """Add the history. Loading the same rows again changes nothing, and loading others is an error."""
+        rows = empty_table(self.spark, self.schema).unionByName(
+            scored.select(SCORED_INVOICE.names), allowMissingColumns=True
+        )
+        folder = self._folder("history")
+        if not files.exists(self.spark, folder):
+            self._add(rows, folder)
+        elif _checksum(self.spark.read.schema(self.schema).parquet(folder)) != _checksum(rows):
+            raise ValueError(f"{self.path} has another history. Build a new lake, and point the readers to it.")
+
+    def append(self, scored: DataFrame, batch: int | str) -> None:
+        folder = self._folder(f"batch-{batch}")
+        if not files.exists(self.spark, folder):
+            self._add(scored.select(self.schema.names), folder)
+
+    def _folder(self, load: str) -> str:
+        return f"{self.path}/{LOAD_COLUMN}={quote(load, safe='')}"
+
+    def _add(self, rows: DataFrame, folder: str) -> None:
+        if not self._checked_files:
+            self._check_layout()
+        staging = files.OwnFolder(self.spark, f"{self.path.rstrip('/')}-staging-{uuid.uuid4().hex}")
+        try:
+            rows.write.parquet(f"{staging.path}/rows")
+            staging.hand_over("rows", folder)
+        finally:
+            staging.remove()
+
+    def _check_layout(self) -> None:
+        entries = files.names_in(self.spark, self.path)
+        if not all(map(_is_load, entries)):
+            raise ValueError(f"{self.path} holds more than plain loads, so outside readers would not see all of it.")
+        if entries:
+            self._read_checked(f"{self.path}/{entries[0]}", self.schema)
+
+
+def open_lake(spark: SparkSession, path: str, keep_origin: bool = False, plain: bool = False) -> Lake:
+    """The lake at ``path``. One that was started as a ``PlainLake`` stays one."""
+    layout = PlainLake if plain or any(map(_is_load, files.names_in(spark, path))) else Lake
+    return layout(spark, path, keep_origin)
+
+
+def _is_load(name: str) -> bool:
+    return name.startswith(f"{LOAD_COLUMN}=")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The same for the same rows in any order. Hashing JSON tells a null in one column from a null in the next."""
+    return tuple(rows.agg(F.count("*"), F.sum(exact(F.xxhash64(F.to_json(F.struct("*")))))).first())
+
+
 def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 

@@ -4,7 +4,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.times import read_day
 from fieldtally.sources.files import stream_files
-from fieldtally.sources.lake import DAY_COLUMN, Lake
+from fieldtally.sources.lake import DAY_COLUMN, Lake, PlainLake
 from fieldtally.streaming.runs import StreamRun
 
 
@@ -19,6 +19,8 @@ def start_archiving(source: Lake, archive: Lake, run: StreamRun) -> StreamingQue
         raise ValueError("Archive into another lake; in the same one, every row would count twice.")
     if archive.is_compacted_copy():
         raise ValueError("A compacted lake has the streamed rows already; archiving into it would count them twice.")
+    if isinstance(source, PlainLake) or isinstance(archive, PlainLake):
+        raise ValueError("A plain lake can neither be followed nor be an archive; compact it instead.")
     if source.batches.exists():
         raise ValueError("A lake that is filled beside a quarantine cannot be followed; compact it instead.")
     appended = stream_files(source.spark, source.path, source.schema)

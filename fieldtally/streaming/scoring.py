@@ -6,21 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.columns import are_present
 from fieldtally.functions.payloads import decode, decode_with_defects
+from fieldtally.functions.repairs import decode_repaired
 from fieldtally.functions.rules import STANDARD_RULES, Rules
-from fieldtally.schemas import INVOICE, INVOICE_IDS, MESSAGE, ORIGIN, TEXT, number_fields, record
+from fieldtally.operators.joins import join_on
+from fieldtally.plans.lake_upkeep import backfill
+from fieldtally.schemas import INVOICE, INVOICE_IDS, MESSAGE, ORIGIN, SCORED_INVOICE, TEXT, TIME, number_fields, record
 from fieldtally.sources.incremental import IncrementalTable
-from fieldtally.sources.lake import Lake
-from fieldtally.sources.scratch import scratch_folder
+from fieldtally.sources.lake import LOAD_COLUMN, Lake, PlainLake
+from fieldtally.sources.scratch import materialize, scratch_folder, scratch_scope
+from fieldtally.sources.tables import empty_table, read_table
 from fieldtally.sources.topics import Topic, archived_topic
+from fieldtally.sources.versions import Versions, version_number
 from fieldtally.streaming.runs import StreamRun, scratch_run, state_on_disk
 
 # However often one invoice is resent, no more copies of it than this reach the same task.
 _RETRY_LANES = 4_096
 
+# The time stamp tells messages apart whose offsets are equal because their topic started again.
+_DELIVERY = record(ORIGIN, received_at=TIME)
+_RELEASED = record(_DELIVERY, SCORED_INVOICE)
+
 
 def score_into_lake(invoices: DataFrame, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
     """Score a stream of decoded invoices and append every row to the lake."""
-    return run.append_to(lake.path, rules.score(invoices).select(lake.schema.names))
+    scored = rules.score(invoices).select(lake.schema.names)
+    # The log of Spark's file sink would hide all other files of a plain lake from its readers.
+    return run.for_each_batch(scored, lake.append) if isinstance(lake, PlainLake) else run.append_to(lake.path, scored)
 
 
 def start_scoring(topic: Topic, lake: Lake, run: StreamRun, rules: Rules = STANDARD_RULES) -> StreamingQuery:
@@ -81,6 +92,7 @@ class Quarantine:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = STANDARD_RULES) -> None:
         self._table = IncrementalTable(spark, path, record(MESSAGE, reason=TEXT))
+        self._replays = Versions(spark, f"{path}/replays")
         self._rules = rules
 
     def start(self, topic: Topic, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -95,16 +107,40 @@ class Quarantine:
         def route(messages: DataFrame, batch: int) -> None:
             messages.persist()
             try:
-                lake.batches.append(self._rules.score(messages.where("reason IS NULL")), batch)
+                lake.append(self._rules.score(messages.where("reason IS NULL")), batch)
                 self._table.append(messages.where("reason IS NOT NULL"), batch)
             finally:
                 messages.unpersist()
 
         return run.for_each_batch(checked, route)
 
+    def replay(self, lake: Lake) -> None:
+        """Move the messages that ``decode_repaired`` makes sound into the lake, each once. The others stay.
+
+        The released rows are recorded before the lake gets them, so the next replay completes one that crashed.
+        Unless the lake is a ``PlainLake``, its stream must be stopped meanwhile.
+        """
+        self._deliver_newest(lake)
+        with scratch_scope():
+            sound = decode_repaired(self.read(), INVOICE).where(F.col("well_formed") & are_present(*INVOICE_IDS))
+            released = materialize(self._rules.score(sound).select(_RELEASED.names))
+            if not released.isEmpty():
+                self._replays.write({"rows": released})
+                self._deliver_newest(lake)
+
+    def _deliver_newest(self, lake: Lake) -> None:
+        if newest := self._replays.newest():
+            lake.append(self._replays.read("rows", _RELEASED), f"replay{version_number(newest)}")
+
+    def released(self) -> DataFrame:
+        """The repaired and scored messages that replays have taken out."""
+        spark = self._replays.spark
+        folders = [f"{folder}/rows" for folder in self._replays.folders() if self._replays.is_committed(folder)]
+        return spark.read.schema(_RELEASED).parquet(*folders) if folders else empty_table(spark, _RELEASED)
+
     def read(self) -> DataFrame:
-        """The rejected messages."""
-        return self._table.read()
+        """The rejected messages that are still held."""
+        return join_on(self._table.read(), self.released(), _DELIVERY.names, "left_anti", nulls_match=True)
 
     def summary(self) -> DataFrame:
         """The rejected messages with the size of each payload in place of its bytes."""
@@ -117,3 +153,23 @@ def stream_quarantine_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine, lake = Quarantine(spark, scratch_folder(spark)), Lake(spark, scratch_folder(spark))
     quarantine.start(archived_topic(data_dir, "invoice_messages"), lake, scratch_run(spark)).awaitTermination()
     return quarantine.summary()
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected invoice message after repair, and whether it was ``replayed`` into the lake."""
+    quarantine, lake = Quarantine(spark, scratch_folder(spark)), Lake(spark, scratch_folder(spark), keep_origin=True)
+    quarantine.start(archived_topic(data_dir, "invoice_messages"), lake, scratch_run(spark)).awaitTermination()
+    quarantine.replay(lake)
+    fields = [*ORIGIN.names, *INVOICE.names]
+    released = quarantine.released().select(*fields, F.lit(True).alias("replayed"), "anomaly_score")
+    return released.union(decode_repaired(quarantine.read(), INVOICE).select(*fields, F.lit(False), F.lit(None)))
+
+
+def lake_for_outside_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What any Parquet reader finds in a plain lake after a backfill, the quarantining stream and another backfill."""
+    lake, history = PlainLake(spark, scratch_folder(spark), keep_origin=True), read_table(spark, data_dir, "invoices")
+    quarantine = Quarantine(spark, scratch_folder(spark))
+    backfill(history, lake)
+    quarantine.start(archived_topic(data_dir, "invoice_messages"), lake, scratch_run(spark)).awaitTermination()
+    backfill(history, lake)
+    return spark.read.parquet(lake.path).drop(LOAD_COLUMN)

@@ -21,3 +21,10 @@ SELECT msg_partition, msg_offset, received_at,
        coalesce(octet_length(value), 0) AS payload_bytes
 FROM {json_objects("invoice_messages")} WHERE reason IS NOT NULL
 """
+
+HISTORY_AND_ACCEPTED_SQL = f"""
+SELECT NULL::BIGINT AS msg_partition, NULL::BIGINT AS msg_offset, {INVOICE_FIELDS}, {FLAGS_AND_SCORE} FROM invoices
+UNION ALL
+SELECT msg_partition, msg_offset, {INVOICE_FIELDS}, {FLAGS_AND_SCORE}
+FROM {INVOICE_MESSAGES} ANTI JOIN ({QUARANTINED_MESSAGES_SQL}) USING (msg_partition, msg_offset)
+"""
