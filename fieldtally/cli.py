@@ -28,9 +28,10 @@ from fieldtally.plans.payments import run_payments
 from fieldtally.plans.quality import separate_invalid
 from fieldtally.plans.rates import RateHistory
 from fieldtally.plans.reports import PANELS
+from fieldtally.plans.settlement import PaymentLedger
 from fieldtally.schemas import INVOICE, MESSAGE
 from fieldtally.session import build_session
-from fieldtally.sources.lake import Lake
+from fieldtally.sources.lake import Lake, open_lake
 from fieldtally.sources.serving import JdbcServing, ParquetServing, Serving
 from fieldtally.sources.tables import read_table, read_tables
 from fieldtally.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -60,6 +61,7 @@ LIVE_TABLES = {
     "probabilities": (OverchargeProbabilities, ["invoice_topic", "model"]),
 }
 MERGED_TABLES = {"ledger": InvoiceLedger, "register": JobRegister, "rates": RateHistory, "kpis": KpiStore}
+STORED_TABLES = {name: table for name, (table, _) in LIVE_TABLES.items()} | MERGED_TABLES | {"payments": PaymentLedger}
 
 _OPTIONS = {
     "data": {"help": "folder of input tables"},
@@ -87,12 +89,15 @@ _OPTIONS = {
     "drop_redeliveries": {"help": "store equal invoices only once", "action": "store_true"},
     "forget_after": {"help": "bound the state of --drop-redeliveries, such as '30 days'"},
     "keep_origin": {"help": "the lake has each message's partition and offset", "action": "store_true"},
+    "plain": {"help": "start a lake that any Parquet reader sees whole", "action": "store_true"},
+    "run_no": {"help": "number of the payment run, so that it is entered once", "type": int},
     "connection_file": {"help": "file of NAME=VALUE lines with Kafka or JDBC options, such as credentials"},
     "set": {"help": "a parameter of the query", "metavar": "NAME=VALUE", "action": "append"},
     "conf": {"help": "Spark setting, if not run by spark-submit", "metavar": "NAME=VALUE", "action": "append"},
 }
 _RULES = ["hours_factor", "rate_factor"]
 _RESULT = ["output", "rows"]
+_LAYOUT = ["keep_origin", "plain"]
 _STREAM = ["drain", "interval", "starting_offsets", "fail_on_data_loss", "batch_limit", "connection_file"]
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -136,7 +141,7 @@ def _serving(spark: SparkSession, args: Namespace) -> Serving:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, _given(args, "lake"), args.keep_origin)
+    return open_lake(spark, _given(args, "lake"), args.keep_origin, args.plain)
 
 
 def _rules(args: Namespace) -> Rules:
@@ -171,12 +176,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the lake into another with few large files per billing day."""
-    return compact(_lake(spark, args), Lake(spark, args.into, args.keep_origin))
+    return compact(_lake(spark, args), open_lake(spark, args.into, args.keep_origin))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Add the lake's newly streamed rows to another lake, as large files per billing day."""
-    archive = Lake(spark, args.into, args.keep_origin)
+    archive = open_lake(spark, args.into, args.keep_origin)
     start_archiving(_lake(spark, args), archive, StreamRun(args.checkpoint, drain=True)).awaitTermination()
 
 
@@ -218,6 +223,17 @@ def _pay(spark: SparkSession, args: Namespace) -> None:
     run_payments(*read_tables(spark, args.data, "invoices", "interventions"), Versions(spark, args.into), _rules(args))
 
 
+def _settle(spark: SparkSession, args: Namespace) -> None:
+    """Enter in the payment ledger what is newly owed, and what is to be reclaimed."""
+    ledger = PaymentLedger(spark, args.state, _rules(args))
+    ledger.settle(args.run_no, *read_tables(spark, args.data, "invoices", "interventions"))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Replay the quarantined messages whose meaning is plain into the lake."""
+    Quarantine(spark, args.state, _rules(args)).replay(_lake(spark, args))
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the overcharge model on the stored invoices."""
     OverchargeModel(spark, args.model).train(read_table(spark, args.data, "invoices"))
@@ -254,9 +270,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Read a live or merged table."""
-    table = MERGED_TABLES.get(args.name) or LIVE_TABLES[args.name][0]
-    return table(spark, args.state).read()
+    """Read a live or merged table, or the payment ledger."""
+    return STORED_TABLES[args.name](spark, args.state).read()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -273,7 +288,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("fieldtally", description=__doc__, formatter_class=layout)
-    parser.set_defaults(starting_offsets="latest", fail_on_data_loss=False, batch_limit=None, keep_origin=False)
+    parser.set_defaults(starting_offsets="latest", fail_on_data_loss=False, batch_limit=None)
+    parser.set_defaults(keep_origin=False, plain=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Command, required: Sequence[str], optional: Sequence[str] = (), names: dict | None = None) -> None:
@@ -294,10 +310,10 @@ def build_parser() -> argparse.ArgumentParser:
     live = {name: table for name, (table, _) in LIVE_TABLES.items()}
     scoring = [*_STREAM, *_RULES]
     live_inputs = ["invoice_topic", "job_topic", "data", "lake", "model"]
-    add(_score, ["invoice_topic", "lake", "checkpoint"], [*scoring, "drop_redeliveries", "forget_after", "keep_origin"])
+    add(_score, ["invoice_topic", "lake", "checkpoint"], [*scoring, "drop_redeliveries", "forget_after", *_LAYOUT])
     add(_audit, ["lake", "serving"], ["run_at", "period", "keep_origin", "connection_file", *_RESULT])
     add(_report, ["serving"], ["period", "connection_file", *_RESULT], PANELS)
-    add(_backfill, ["data", "lake"], _RULES)
+    add(_backfill, ["data", "lake"], [*_RULES, *_LAYOUT])
     add(_compact, ["lake", "into"], ["keep_origin", *_RESULT])
     add(_archive, ["lake", "into", "checkpoint"], ["keep_origin"])
     add(_census, ["lake"], ["period", "keep_origin", *_RESULT])
@@ -307,10 +323,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(_draft, ["job_topic", "data", "invoice_topic", "checkpoint"], _STREAM)
     add(_validate, ["data", "into"])
     add(_pay, ["data", "into"], _RULES)
+    add(_settle, ["data", "state", "run_no"], _RULES)
+    add(_repair, ["state", "lake"], [*_RULES, "keep_origin"])
     add(_train, ["data", "model"])
-    add(_follow, ["state", "checkpoint"], [*live_inputs, *scoring], live)
+    add(_follow, ["state", "checkpoint"], [*live_inputs, *scoring, *_LAYOUT], live)
     add(_merge, ["state", "input"], ["batch", *_RULES], MERGED_TABLES)
-    add(_show, ["state"], _RESULT, live | MERGED_TABLES)
+    add(_show, ["state"], _RESULT, STORED_TABLES)
     add(_query, ["data"], ["set", *_RESULT], find_queries())
     return parser
 

@@ -40,6 +40,8 @@ from fieldtally.plans import (
     risk_sql,
     sampling,
     sampling_sql,
+    settlement,
+    settlement_sql,
     thresholds,
     thresholds_sql,
 )
@@ -126,11 +128,13 @@ STATEMENTS = {
     risk.rolling_subcontractor_risk: risk_sql.ROLLING_RISK_SQL,
     risk.smoothed_subcontractor_risk: risk_sql.SMOOTHED_SHARES_SQL,
     sampling.monetary_unit_sample: sampling_sql.MONETARY_UNIT_SAMPLE_SQL,
+    scoring.lake_for_outside_readers: scoring_sql.HISTORY_AND_ACCEPTED_SQL,
     scoring.stream_drop_redeliveries: scoring_sql.DISTINCT_SCORED_MESSAGES_SQL,
     scoring.stream_quarantine_invoices: scoring_sql.QUARANTINED_MESSAGES_SQL,
     scoring.stream_score_to_lake: scoring_sql.SCORED_MESSAGES_SQL,
     sequences.stream_anomaly_streaks: sequences_sql.STREAKS_SQL,
     sequences.stream_submission_bursts: sequences_sql.BURSTS_SQL,
+    settlement.payment_ledger: settlement_sql.PAYMENT_ENTRIES_SQL,
     thresholds.learn_rule_thresholds: thresholds_sql.BEST_THRESHOLDS_SQL,
     thresholds.rule_label_agreement: thresholds_sql.LABEL_AGREEMENT_SQL,
     thresholds.threshold_hugging: thresholds_sql.THRESHOLD_HUGGERS_SQL,
