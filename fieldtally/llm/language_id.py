@@ -33,12 +33,19 @@ _CHUNK_CHARS = 1_000_000
 # The symbols of a stretch, about a sentence.
 _STRETCH = 64
 
+# A key, address or other code: a run of visible ASCII characters with a digit or an at sign.
+_CODE = r"[!-~]*[0-9@][!-~]*"
+
+
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
 
 def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """The texts that have a letter, as pieces with the numbers of their texts, a bounded amount at a time."""
     rows, pieces, chars = [], [], 0
     for row, text in enumerate(texts):
-        if text and any(map(str.isalpha, text)):
+        if _has_letter(text):
             for start in range(0, len(text), _CHUNK_CHARS):
                 rows.append(row)
                 pieces.append(text[start : start + _CHUNK_CHARS])
@@ -51,12 +58,14 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[str]]
 
 
 def _strings(texts: pa.Array) -> Iterator[str | None]:
-    return (text.as_py() for text in texts)
+    """Each text without its codes, which belong to no language, unless they hold all its letters."""
+    for whole, prose in zip(texts, pc.replace_substring_regex(texts, _CODE, " ")):
+        yield words if _has_letter(words := prose.as_py()) else whole.as_py()
 
 
 def _evidence(excess_bits: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The inputs of the calibration curve. The mean of a short text is noisy, so its length matters."""
-    noise = 1 / np.sqrt(np.maximum(symbols, 1))
+    noise = np.sqrt(_STRETCH / np.maximum(symbols, 1))
     return np.column_stack([np.ones_like(noise), excess_bits, noise, excess_bits * noise])
 
 

@@ -80,6 +80,17 @@ def test_texts_that_mix_two_learned_languages_are_kept(session, sample_dir):
     assert not any(row.rejected for row in identified(session, models, mixed[30:]))
 
 
+def test_keys_and_addresses_do_not_count_against_a_short_text(session, sample_dir, without_german):
+    english = next(row["text"] for row in table_rows(sample_dir, "documents") if row["lang"] == "en")
+    sentence = " ".join(english.split()[:8])
+    # These credentials and addresses are made up for the test.
+    codes = ["key=0fbc9dfe1cbbdf7e", "QXZV7KWPJ4GDKZLV", "zqxv.kw@mail.example.com"]
+    texts = [sentence, *(f"{sentence} {code}" for code in codes), codes[0]]
+    plain, *with_codes, only_code = identified(session, without_german, texts)
+    assert not plain.rejected and with_codes == [plain] * len(codes)
+    assert only_code.rejected and only_code.lang_pred in without_german.languages
+
+
 def test_odd_texts(session, sample_dir, without_german):
     prose = {row["lang"]: row["text"] for row in table_rows(sample_dir, "documents") if len(row["text"]) > 2_000}
     mostly_french = (prose["en"] * 600)[:1_100_000] + (prose["fr"] * 2_000)[:3_500_000]
