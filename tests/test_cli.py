@@ -7,11 +7,11 @@ import pytest
 from fieldtally.catalog import find_queries
 from fieldtally.cli import LIVE_TABLES, build_parser, main, open_topic
 from fieldtally.functions.terms_sql import BILLED_AT, INVOICE_MESSAGES
-from fieldtally.plans import audit_sql, ledgers_sql, quality_sql, rates_sql, reports_sql, thresholds_sql
+from fieldtally.plans import audit_sql, ledgers_sql, quality_sql, rates_sql, reports_sql, settlement_sql, thresholds_sql
 from fieldtally.sources.topics import KafkaTopic
 from fieldtally.sources.versions import Versions
-from fieldtally.streaming import totals_sql
-from tests.support import assert_matches_sql, rows_of
+from fieldtally.streaming import scoring_sql, totals_sql
+from tests.support import assert_matches_sql, rows_of, table_rows
 
 
 @pytest.fixture
@@ -105,6 +105,26 @@ def test_no_job_is_paid_twice(spark, cli, tmp_path):
     assert paid.count() == paid.distinct().count() > 0
 
 
+def test_a_second_settlement_of_the_same_invoices_pays_nothing(cli, assert_output):
+    cli("settle --data DATA --state ~/ledger --run-no 1")
+    cli("settle --data DATA --state ~/ledger --run-no 2")
+    first_run = f"FROM ({settlement_sql.PAYMENT_ENTRIES_SQL}) WHERE run_no = 1"
+    assert_output("show payments --state ~/ledger", first_run)
+
+
+def test_a_plain_lake_stays_plain_for_later_commands(spark, cli, odd_dir, tmp_path):
+    lake, topic = "--lake ~/lake --keep-origin", "--invoice-topic DATA/invoice_messages.parquet"
+    cli(f"backfill --data DATA {lake} --plain")
+    cli(f"follow quarantine {topic} {lake} --state ~/held --checkpoint ~/progress --starting-offsets earliest --drain")
+    accepted = spark.read.parquet(str(tmp_path / "lake")).drop("load").toArrow()
+    assert_matches_sql(accepted, odd_dir, scoring_sql.HISTORY_AND_ACCEPTED_SQL)
+
+    cli(f"repair --state ~/held {lake}")
+    cli("show quarantine --state ~/held --output ~/left")
+    stored = sum(spark.read.parquet(str(tmp_path / folder)).count() for folder in ("lake", "left"))
+    assert stored == sum(len(table_rows(odd_dir, table)) for table in ("invoices", "invoice_messages"))
+
+
 def test_queries_are_listed_and_run_by_name(cli, assert_output, capsys):
     with pytest.raises(SystemExit):
         cli("query --help")
