@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import WindowSpec
 
 from fieldtally.operators.joins import join_on
@@ -79,5 +80,8 @@ class Groups:
         return Groups(self.key, for_ordinary(self.ordinary), None if self.hot is None else for_hot(self.hot))
 
     def _window(self) -> WindowSpec:
+        # Spark sorts by a single integer without any comparisons.
+        if [self.ordinary.schema[name].dataType for name in self.key.columns] == [LongType()]:
+            return Window.partitionBy(*self.key.columns)
         # Ids share their first bytes, so a leading hash makes the sort much cheaper.
         return Window.partitionBy(self.key.fingerprint, *self.key.columns)
