@@ -94,7 +94,7 @@ class ArrayLineMinHash(LineMinHash):
                 places = np.searchsorted(rings, numbers[:, None] + cuts)[:, :, None]
                 start, end = places[:, :1], places[:, -1:]
                 chosen = rings[start + (places[:, :-1] - start + steps) % (end - start)] - numbers[:, None, None]
-                keys.append((chosen * folding).sum(axis=2).view(np.int64).ravel())
+                keys.append(((chosen * folding).sum(axis=2) + cuts[:-1]).view(np.int64).ravel())
             return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * (len(cuts) - 1), np.concatenate(keys))
 
         return lines.select(*lines.drop("line").columns, F.posexplode(band_keys("line")).alias("band", "bucket"))

@@ -1,8 +1,8 @@
 """Removing repeated and nearly repeated lines across a corpus, with built-in functions only.
 
 Signatures use one-permutation MinHash (Li, Owen and Zhang, 2012): every character shingle is hashed
-once, onto a ring. Each band starts at a fixed point of the ring, and its key is made of the least
-hashes from there on. Two lines agree in a band if the first shingles of their union are in both, which
+once, onto a ring. Each band cuts the ring at a fixed point, and its key is made of the distinct hashes
+nearest before the cut. Two lines agree in a band if the nearest shingles of their union are in both, which
 has the same chance as with independent minhashes, at a fraction of the work.
 """
 
@@ -19,6 +19,7 @@ from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import join_on
 
 _PLACE = (*DOCUMENT_KEY, "line_no")
+_BLANKS = " \t\r"
 
 # Lines are shingled in UTF-32, where the n-th character is found without reading those before it.
 _CHAR_BYTES = 4
@@ -50,32 +51,57 @@ class LineMinHash(ShingleSets):
         return F.transform(F.array(F.encode(F.concat(padding, line, padding), "UTF-32")), hashes)[0]
 
     def sign(self, lines: DataFrame) -> DataFrame:
-        """One row per line and ``band``, with its key as ``bucket`` in place of the column ``line``."""
-        cuts = F.array(*[F.lit(band * 2**64 // self.bands - 2**63).cast("long") for band in range(self.bands)])
-        return (
-            lines.withColumn("ring", F.sort_array(self.shingles(F.col("line"))))
-            .withColumns({"with_cuts": F.sort_array(F.concat("ring", cuts)), "two_laps": F.concat("ring", "ring")})
-            # One expression for all bands would be too much generated code for the JVM to compile.
-            .select("*", F.posexplode(cuts).alias("band", "cut"))
-            .withColumn("first", F.array_position("with_cuts", F.col("cut")).cast("int") - F.col("band"))
-            .select(*lines.drop("line").columns, "band", self._key(F.col("two_laps"), F.col("first")).alias("bucket"))
+        """One row per line and ``band``, with its key as ``bucket`` in place of the column ``line``.
+
+        The cuts are sorted in among the hashes, so one sort serves all bands, and each band then takes a few
+        steps back from its cut. Positions on the ring count from 1.
+        """
+        cuts = [F.lit((band + 1) * 2**64 // self.bands - 2**63 - 1).cast("long") for band in range(self.bands)]
+        ranks = F.array(*[F.element_at("marks", number) - number for number in range(1, self.bands + 1)])
+        walks = (
+            lines.withColumn("ring", F.sort_array(F.concat(self.shingles(F.col("line")), F.array(*cuts))))
+            .withColumn("marks", F.array(*[F.array_position("ring", cut) for cut in cuts]).cast("array<int>"))
+            .withColumn("ranks", ranks)
+            # A plain explode would add a filter that computes the ring again.
+            .select("*", F.posexplode_outer("ranks").alias("band", "rank"))
+            .withColumn("at", _before_cut(F.col("rank")))
+            .withColumn("bucket", F.xxhash64("band", _on_ring(F.col("at"))))
         )
+        for _ in range(self.hashes_per_band - 1):
+            walks = _step_back(walks, F.array(*cuts)).withColumn("bucket", F.xxhash64("bucket", _on_ring(F.col("at"))))
+        return walks.select(*lines.drop("line").columns, "band", "bucket")
 
-    def _key(self, hashes: Column, first: Column) -> Column:
-        """A hash of the next distinct ``hashes`` from position ``first`` on.
 
-        Removing repeats costs more than all else, so it is done only where there are any, and on a short
-        stretch if that is enough.
-        """
-        wanted = self.hashes_per_band
-        no_repeat = all_of(F.get(hashes, first + step - 1) != F.get(hashes, first + step) for step in range(wanted - 1))
-        near, whole = (F.array_distinct(F.slice(hashes, first, reach)) for reach in (4 * wanted, F.size(hashes)))
-        stretch = F.when(no_repeat, F.slice(hashes, first, wanted)).when(F.size(near) >= wanted, near).otherwise(whole)
-        return F.xxhash64(F.slice(stretch, 1, wanted))
+def _position(values: Column | str, value: Column) -> Column:
+    return F.array_position(values, value).cast("int")
+
+
+def _on_ring(position: Column) -> Column:
+    return F.get("ring", position - 1)
+
+
+def _before_cut(rank: Column) -> Column:
+    """The position of the hash nearest before a cut that has ``rank`` hashes below it, going round if it has none."""
+    rank = F.when(rank > 0, rank).otherwise(F.size("ring") - F.size("ranks"))
+    return rank + _position("ranks", rank) - 1
+
+
+def _step_back(walks: DataFrame, cuts: Column) -> DataFrame:
+    """Move ``at`` to the previous hash of the ring, passing over repeats and ``cuts``."""
+    at, cut = F.col("at"), F.col("cut")
+    first_repeat = F.when(_on_ring(at - 1) == _on_ring(at), _position("ring", _on_ring(at))).otherwise(at)
+    return (
+        # An explode starts a new method in generated code, and the JVM optimises small methods much better.
+        walks.withColumn("at", F.explode(F.array(first_repeat - 1)))
+        .withColumn("cut", _position(cuts, _on_ring(at)))
+        .withColumn("at", F.when(cut == 0, at).otherwise(_before_cut(at - cut)))
+    )
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    # Trimming on the right reads the whole line, so it is done only where there is something to trim.
+    is_clean = all_of(~line.endswith(blank) for blank in _BLANKS)
+    return F.when(is_clean, F.ltrim(line, F.lit(_BLANKS))).otherwise(F.btrim(line, F.lit(_BLANKS)))
 
 
 @stores_result
@@ -89,12 +115,13 @@ def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> Dat
         .groupBy(F.xxhash64("line"), "line")
         .agg(F.min(F.struct(*_PLACE)).alias("place"))
         .where(F.col("line") != "")
-        .select("line", "place", F.monotonically_increasing_id().alias("node"))
+        .select("line", "place.*", F.monotonically_increasing_id().alias("node"))
     )
-    signed = store(scheme.sign(distinct).select("node", "bucket", F.expr("IF(band = 0, place, NULL) AS place")))
-    members = store(shared_buckets(signed, lambda rows: rows.drop("place")))
+    place_once = [F.when(F.col("band") == 0, F.col(name)).alias(name) for name in _PLACE]
+    signed = store(scheme.sign(distinct).select("node", "bucket", *place_once))
+    members = store(shared_buckets(signed, lambda rows: rows.drop(*_PLACE)))
 
-    places = signed.where("place.line_no IS NOT NULL").select("node", "place.*")
+    places = signed.where("line_no IS NOT NULL").drop("bucket")
     candidates = places.join(members.select("node").distinct(), "node")
     wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     items = store(
@@ -109,8 +136,11 @@ def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> Dat
 
     rooted = store(forest.find(items.select("node", F.struct(*_PLACE).alias("place"))))
     later = Groups.of(rooted, ["root"]).with_totals(first=F.min("place")).rows.where("place != first")
-    firsts = places.join(later.select("node"), "node", "left_anti")
-    return firsts.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("survivors"))
+    dropped = later.select("place.*").withColumnRenamed("line_no", "dropped")
+    # A task holds few lines of any one document, so gathering them before the shuffle would save nothing.
+    numbers = places.drop("node").unionByName(dropped, allowMissingColumns=True).repartition(*DOCUMENT_KEY)
+    survivors = F.array_except(F.collect_list("line_no"), F.collect_list("dropped"))
+    return numbers.groupBy(*DOCUMENT_KEY).agg(survivors.alias("survivors"))
 
 
 def _rewritten(docs: DataFrame, scheme: LineMinHash) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally.llm.line_arrays import ArrayLineMinHash
 from fieldtally.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
@@ -68,6 +69,28 @@ def test_bands_reach_their_stated_recall_at_the_threshold(session, scheme):
     assert met / len(pairs) >= scheme.recall(0.8) - 0.005
 
 
+@both_schemes
+def test_unrelated_short_lines_share_no_bucket_even_with_themselves(session, scheme):
+    draw = random.Random(7)
+    lines = table(session, "line string", [(" ".join(words(draw, 4)),) for _ in range(300)])
+    assert len({row.bucket for row in scheme.sign(lines).collect()}) == 300 * scheme.bands
+
+
+@pytest.mark.parametrize("scheme", [LineMinHash(), LineMinHash(shingle_chars=1)], ids=["default", "tiny sets"])
+def test_a_key_is_made_of_the_nearest_distinct_hashes_before_its_cut(session, scheme):
+    draw = random.Random(8)
+    texts = ["x", "=" * 90, *(" ".join(words(draw, draw.randint(1, 40)) * draw.randint(1, 3)) for _ in range(200))]
+    lines, nearest = table(session, "number long, line string", enumerate(texts)), []
+    for number, hashes in lines.select("number", scheme.shingles(F.col("line"))).collect():
+        for band in range(scheme.bands):
+            cut = (band + 1) * 2**64 // scheme.bands - 2**63 - 1
+            lap = sorted(set(hashes), key=lambda value: (cut - value) % 2**64)
+            nearest.append((number, band, (lap * 5)[:5]))
+    key = "aggregate(slice(hashes, 2, 4), xxhash64(band, hashes[0]), (key, value) -> xxhash64(key, value))"
+    expected = table(session, "number long, band int, hashes array<long>", nearest).selectExpr("number", "band", key)
+    assert_rows(scheme.sign(lines), map(tuple, expected.collect()))
+
+
 def test_dropping_keeps_other_columns_and_removes_emptied_rows(session):
     rows = [(2, "menu\nsecond"), (1, "menu\nfirst\nfirst"), (3, "menu\n"), (4, None), (None, "first\nnameless")]
     result = drop_repeated_lines(with_clashes(table(session, TEXTS, rows)))
