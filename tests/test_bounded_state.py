@@ -11,7 +11,7 @@ from fieldtally.schemas import COUNT, MESSAGE, TEXT, record
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.lake import Lake
 from fieldtally.sources.topics import FolderTopic
-from fieldtally.streaming.alerts import RiskAlerts
+from fieldtally.streaming.alerts import DuplicateAlerts, RiskAlerts
 from fieldtally.streaming.runs import scratch_run
 from fieldtally.streaming.scoring import start_scoring_once
 from fieldtally.streaming.sequences import AnomalyStreaks, SubmissionBursts
@@ -87,3 +87,19 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, live
         return rows_read(spark, query.runId)
 
     assert 0 < cost(1_000) < 1.2 * cost(100)
+
+
+def test_a_batch_of_bills_reads_no_more_after_ten_times_the_billing_history(spark, tmp_path):
+    def cost(jobs):
+        folder, run = tmp_path / f"topic-{jobs}", scratch_run(spark)
+        alerts, topic = DuplicateAlerts(spark, f"{folder}-table"), FolderTopic(str(folder), "earliest")
+        bills = "format_string('INT%08d', id) AS intervention_id", "'INV0' AS invoice_id"
+        history = spark.range(0, jobs, numPartitions=1).selectExpr(*bills)
+        for day in (1, 2):
+            deliver(folder, datetime(2025, 4, day), [{"intervention_id": "INT00000007", "invoice_id": f"INV{day}"}])
+            query = alerts.start(topic, history, run)
+            query.awaitTermination()
+        assert sorted(rows_of(alerts.read().select("invoice_id", "earlier_bills"))) == [("INV1", 1), ("INV2", 2)]
+        return rows_read(spark, query.runId)
+
+    assert 0 < cost(1_000_000) < 1.2 * cost(100_000)
