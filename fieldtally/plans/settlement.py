@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.columns import are_present, is_true, sum_or_zero
@@ -10,15 +10,47 @@ from fieldtally.functions.numbers import are_usable, cents
 from fieldtally.functions.payloads import decode
 from fieldtally.functions.rules import STANDARD_RULES, Rules
 from fieldtally.functions.times import read_micros, time_literal
+from fieldtally.operators.groups import Groups
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.skew import Key
-from fieldtally.schemas import INTERVENTION, INVOICE, INVOICE_IDS, PAYMENT
+from fieldtally.plans.register import by_job
+from fieldtally.schemas import INTERVENTION, INVOICE, INVOICE_IDS, PAYMENT, number_fields
 from fieldtally.sources.incremental import IncrementalTable
 from fieldtally.sources.scratch import materialize, scratch_folder
 from fieldtally.sources.tables import read_table, read_tables
 
 _JOB_AND_BILLER = ("intervention_id", "subcontractor_id")
 
+# An invoice's other fields come after these, so they only break ties between bills that are owed the same.
+_DECIDING_FIELDS = (*INVOICE_IDS, *number_fields(INVOICE))
+
+
+def _of_named_billers(bills: DataFrame, named: DataFrame, job: Key) -> Groups:
+    """The bills whose job and biller are a row of ``named``, grouped by job.
+
+    A join would partition them by biller too, and they would have to be shuffled again to compare a job's bills.
+    """
+    is_job = F.isnull("invoice_id")
+    is_named = F.bool_or(is_job).over(Window.partitionBy(job.fingerprint, *_JOB_AND_BILLER))
+    together = Groups.of(bills.unionByName(named, allowMissingColumns=True), job).ordinary
+    ordinary = together.withColumn("is_named", is_named).where(F.col("is_named") & ~is_job).drop("is_named")
+    if not job.is_skewed:
+        return Groups(job, ordinary, None)
+    hot = lookup(bills.where(job.is_hot), named.where(job.is_hot).distinct(), _JOB_AND_BILLER, "inner")
+    return Groups(job, ordinary, hot)
+
+
+def _first_standing(bills: DataFrame, job: Key) -> DataFrame:
+    """Per job, the first ``bill`` among the latest versions of its invoices."""
+    newest_first = F.struct(-F.col("billed_at"), F.struct("billed_at", *_DECIDING_FIELDS).alias("bill"))
+    return (
+        # Ids share their first bytes, so a leading hash makes the sort much cheaper.
+        bills.groupBy(job.fingerprint.alias("job_hash"), "intervention_id", "invoice_id")
+        .agg(F.min(newest_first)["bill"].alias("bill"))
+        .groupBy("job_hash", "intervention_id")
+        .agg(F.min("bill").alias("bill"))
+    )
+
 
 def amounts_owed(invoices: DataFrame, jobs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The ids and ``owed_cents`` of the one bill to pay for each job that has any.
@@ -28,17 +60,15 @@ def amounts_owed(invoices: DataFrame, jobs: DataFrame, rules: Rules = STANDARD_R
     """
     valid = (
         invoices.where(are_present(*INVOICE_IDS) & are_usable("billed_amount"))
-        .select(read_micros("billing_date").alias("billed_at"), *INVOICE.names)
+        .select(read_micros("billing_date").alias("billed_at"), *_DECIDING_FIELDS)
         .where(are_present("billed_at"))
     )
-    newest_first = F.struct(-F.col("billed_at"), F.struct(*valid.columns).alias("bill"))
+    named = jobs.select(*_JOB_AND_BILLER)
+    job = by_job(invoices.select(*_JOB_AND_BILLER).union(named))
     return (
-        lookup(valid, jobs.select(*_JOB_AND_BILLER).distinct(), Key(invoices, *_JOB_AND_BILLER), "inner")
-        .groupBy("intervention_id", "invoice_id")
-        .agg(F.min(newest_first)["bill"].alias("bill"))
-        .groupBy("intervention_id")
-        .agg(F.min("bill").alias("bill"))
-        .select("bill.*")
+        _of_named_billers(valid, named, job)
+        .reduce(lambda bills: _first_standing(bills, job))
+        .rows.select("bill.*")
         .where(~is_true(rules.flagged()))
         .select(*INVOICE_IDS, cents("billed_amount").alias("owed_cents"))
     )

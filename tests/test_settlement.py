@@ -1,8 +1,8 @@
 """The payment ledger over runs whose entries are worked out by hand."""
 
-from fieldtally.plans.settlement import PaymentLedger
+from fieldtally.plans.settlement import PaymentLedger, amounts_owed
 from fieldtally.schemas import INTERVENTION, INVOICE
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def bill(invoice, job, day, amount, **fields):
@@ -34,3 +34,23 @@ def test_later_runs_pay_differences_and_reclaim(spark, tmp_path):
         (2, "e", "M", "S", 0, -1_000),
     ]
     assert_rows(PaymentLedger(spark, str(tmp_path)).read(), expected)
+
+
+def test_bills_are_shuffled_once_and_without_their_texts(cluster_like):
+    bills = [bill(f"i{job}", f"J{job}", 1, 10.0, anomaly_type="duplicate") for job in range(200)]
+    jobs = [{"intervention_id": f"J{job}", "subcontractor_id": "ST"[job % 2]} for job in range(200)]
+    owed = amounts_owed(frame(cluster_like, INVOICE, *bills), frame(cluster_like, INTERVENTION, *jobs))
+    after_shuffle, *before_shuffle = plan_of(owed).split("Exchange ")
+    assert len(before_shuffle) == 1
+    assert "billing_date" not in after_shuffle and "anomaly_type" not in after_shuffle
+    assert_rows(owed, [(f"i{job}", f"J{job}", "S", 1_000) for job in range(0, 200, 2)])
+
+
+def test_a_job_with_half_of_all_bills_is_owed_like_any_other(cluster_like):
+    bills = [bill(f"i{number:03d}", job, 2, 10.0) for number in range(200) for job in ("N/A", f"J{number}")]
+    jobs = [{"intervention_id": row["intervention_id"], "subcontractor_id": "S"} for row in bills]
+    for job in ("N/A", "J0"):
+        bills += [bill("i000", job, 3, 30.0), bill("i001", job, 1, 5.0, subcontractor_id="T")]
+    owed = amounts_owed(frame(cluster_like, INVOICE, *bills), frame(cluster_like, INTERVENTION, *jobs))
+    unchanged = [(f"i{number:03d}", f"J{number}", "S", 1_000) for number in range(1, 200)]
+    assert_rows(owed, [("i001", "N/A", "S", 1_000), ("i000", "J0", "S", 3_000), *unchanged])
