@@ -4,10 +4,11 @@ The components are those that comparing every two members of every bucket would
 may hold any share of the input, so they are reached in three cheaper steps:
 
 1. Each item is compared with one leader. That settles nearly all buckets of true near copies.
-2. Large buckets that still span components are gathered into crowds, and each member's shingles are
-   ordered from rare to common within its crowd. Two similar sets must share one of their first few
-   shingles (prefix and position filters; Xiao, Wang, Lin and Yu, WWW 2008), which rules out the items
-   that merely share boilerplate. The others are compared with their most promising partner.
+2. Large buckets that still span components are gathered into crowds, and each member is described by its
+   edits: the shingles that it adds to, or lacks from, what is usual in its crowd. Members with few edits are
+   similar whatever those are, and the crowd's centre links them all. Any other two must share edits, and so one
+   of their rarest few (prefix and position filters; Xiao, Wang, Lin and Yu, WWW 2008). What a whole crowd has in
+   common thus pairs nobody. Each member is compared with the centre or its most promising partner.
 3. Whatever pairs of different components neither step has ruled out are compared.
 """
 
@@ -28,6 +29,9 @@ _SMALL_BUCKET = 8
 # The share of the items in which hot keys are looked for. It steers rows and changes no result.
 _PROBED_SHARE = 0.1
 
+# So many members vote on what is usual in a crowd. Any outcome gives the same links, and a typical one less work.
+_VOTERS = 5
+
 
 def _grouped(items: DataFrame, keys: Step, column: str) -> Groups:
     """The many rows that ``keys`` makes of each stored item, grouped by ``column``."""
@@ -82,11 +86,15 @@ class Linker:
 
         remaining = []
         crowded = unsettled.where(F.col("members") > _SMALL_BUCKET)
-        if not crowded.isEmpty() and not (prefixes := self._prefixes(store(_crowds(crowded)))).isEmpty():
-            promising = store(_likeliest_partners(prefixes))
+        if not crowded.isEmpty():
+            edited = self._edited(store(_crowds(crowded)))
+            prefixes = self._prefixes(edited)
+            central = _as_pairs(edited.where("centre IS NOT NULL").selectExpr("node", "centre AS other"))
+            promising = store(central.union(_likeliest_partners(prefixes)).distinct())
             forest = forest.union(self._confirm(promising))
             tried = tried.unionByName(promising)
-            remaining.append(_pairs_by_prefix(store(forest.find(prefixes))))
+            if not prefixes.isEmpty():
+                remaining.append(_pairs_by_prefix(store(forest.find(prefixes))))
 
         pairs = _pairs_by_bucket(forest.find(unsettled.where(F.col("members") <= _SMALL_BUCKET)))
         for more in remaining:
@@ -107,43 +115,61 @@ class Linker:
         similar = F.when(suffices(F.least("size", "other_size")), suffices(common))
         return store(both.where(similar).select("node", "other"))
 
-    def _prefixes(self, crowds: DataFrame) -> DataFrame:
-        """The shingles (``token``) that could be the rarest one an item shares with a similar item.
-
-        The shingles of the item that a crowd is named after count as its commonest, so only the others need
-        counting. Of those, the ones that a single component holds link nothing new. If the rarest shared shingle
-        is an item's ``reach``-th commonest, at most ``reach`` are shared, and the partner's size is at most ``room``.
+    def _models(self, crowds: DataFrame) -> DataFrame:
+        """Per crowd, the shingles that most of its voters have, as ``model``."""
+        turn = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("node")))
+        voters = crowds.withColumn("turn", turn).where(F.col("turn") <= _VOTERS).join(self.items, "node")
+        ballots = voters.select("crowd", F.array_distinct(self.sets.shingles(F.col("content"))).alias("ballot"))
+        votes = ballots.groupBy("crowd").agg(F.sort_array(F.flatten(F.collect_list("ballot"))).alias("votes"))
+        majority = F.filter("votes", lambda vote, at: vote == F.get("votes", at + _VOTERS // 2))
+        return store(votes.select("crowd", F.array_distinct(majority).alias("model")))
+
+    def _edited(self, crowds: DataFrame) -> DataFrame:
+        """The members with their ``edits`` of the crowd's model, and the ``excess`` of those over what they can afford.
+
+        Two sets differ in just the edits that they do not share. So they are similar exactly if their excesses add up
+        to at most ``2 * (100 + percent)`` per shared edit. The centre has the least excess. A member of another
+        component that is similar to it without sharing any has it as ``centre``, and already takes its ``root``.
         """
-        models = self.items.join(crowds.select(F.col("crowd").alias("node")).distinct(), "node")
-        models = store(models.select(F.col("node").alias("crowd"), self.sets.shingles(F.col("content")).alias("model")))
-        item = ["crowd", "node", "root", "size"]
-        least_reach = F.expr(f"CAST((size * {self.percent} + 99) DIV 100 AS INT)")
-        usual = F.sort_array(F.array_intersect("shingles", "model"))
-        split = store(
-            lookup(crowds.join(self.items, "node"), models, Key(crowds, "crowd"), "inner")
+        edits = F.concat(F.array_except("shingles", "model"), F.array_except("model", "shingles"))
+        excess = F.size("edits").cast("long") * (100 + self.percent) - F.col("size") * (100 - self.percent)
+        edited = store(
+            lookup(crowds.join(self.items, "node"), self._models(crowds), Key(crowds, "crowd"), "inner")
             .withColumn("shingles", self.sets.shingles(F.col("content")))
-            .withColumn("unusual", F.array_except("shingles", "model"))
-            .withColumn("n_usual", (F.col("size") - F.size("unusual")).cast("int"))
-            .withColumn("last_usual", F.when(F.col("n_usual") >= least_reach, F.slice(usual, least_reach, "n_usual")))
-            .select(*item, "unusual", "n_usual", "last_usual")
+            .select("crowd", "node", "root", "size", edits.alias("edits"))
+            .withColumn("excess", excess)
         )
+        centres = store(edited.groupBy("crowd").agg(F.min(F.struct("excess", "node", "root")).alias("centre")))
+        joins = F.expr("excess + centre.excess <= 0 AND root != centre.root")
+        root = F.when(joins, F.col("centre.root")).otherwise(F.col("root"))
+        centred = lookup(edited, centres, Key(crowds, "crowd"), "inner")
+        return centred.withColumns({"root": root, "centre": F.when(joins, F.col("centre.node"))})
+
+    def _prefixes(self, edited: DataFrame) -> DataFrame:
+        """The edits (``token``) that could be the rarest one an item shares with a similar item.
+
+        Edits that a single component holds link nothing new, and those with the same holders become one token. If the
+        rarest shared edit is an item's ``reach``-th commonest, at most ``reach`` are shared, and the partner's excess
+        is at most ``room``.
+        """
+        item = ["crowd", "node", "root", "excess"]
+        least_reach = F.expr(f"size(edits) - size * {100 - self.percent} DIV {self.percent}")
 
-        token = F.xxhash64("crowd", "col").alias("token")
-
-        def unusual(rows: DataFrame) -> DataFrame:
-            return rows.select(*item, "n_usual", F.explode("unusual")).select(*item, "n_usual", token)
+        def tokens(rows: DataFrame) -> DataFrame:
+            each = rows.withColumn("least_reach", least_reach).select(*item, "least_reach", F.explode("edits"))
+            return each.select(*item, "least_reach", F.xxhash64("crowd", "col").alias("token"))
 
-        commonest_first = Window.partitionBy("node", "crowd").orderBy(F.desc("holders"), "token")
+        totals = {"holders": F.count("*"), "who": F.bit_xor(F.xxhash64("crowd", "node"))}
+        reach = F.count("*").over(Window.partitionBy("node", "crowd").orderBy(F.desc("holders"), "token"))
         counted = (
-            _grouped(split, unusual, "token")
-            .with_totals(holders=F.count("*"), low=F.min("root"), high=F.max("root"))
+            _grouped(edited, tokens, "token")
+            .with_totals(**totals, low=F.min("root"), high=F.max("root"))
             .rows.where("low != high")
-            .select(*item, "token", (F.col("n_usual") + F.row_number().over(commonest_first)).alias("reach"))
+            .select(*item, "least_reach", "holders", F.col("who").alias("token"))
         )
-        assumed = split.select(*item, F.posexplode("last_usual")).select(*item, token, least_reach + F.col("pos"))
-        room = F.expr(f"reach * {100 + self.percent}L DIV {self.percent} - size").alias("room")
-        prefixes = counted.union(assumed).where(F.col("reach") >= least_reach)
-        return store(prefixes.select("token", "node", "root", "size", room))
+        prefixes = counted.withColumn("reach", reach).where("reach >= least_reach").distinct()
+        room = (F.col("reach") * (2 * (100 + self.percent)) - F.col("excess")).alias("room")
+        return store(prefixes.select("token", "node", "root", "excess", room))
 
 
 def _as_pairs(rows: DataFrame) -> DataFrame:
@@ -171,30 +197,30 @@ def _crowds(members: DataFrame) -> DataFrame:
 
 
 def _likeliest_partners(prefixes: DataFrame) -> DataFrame:
-    """Pair each node with the most central item of another component that shares one of its prefix shingles."""
-    profile = F.struct((F.col("room") - F.col("size")).alias("slack"), "node", "root", "size", "room")
-    best = prefixes.where("size <= room").groupBy("token").agg(F.max(profile).alias("best"))
+    """Pair each node with the most central item of another component that shares one of its prefix edits."""
+    profile = F.struct((F.col("room") - F.col("excess")).alias("slack"), "node", "root", "excess", "room")
+    best = prefixes.where("excess <= room").groupBy("token").agg(F.max(profile).alias("best"))
     offers = lookup(prefixes, best, ["token"], "inner").where(
-        "root != best.root AND size <= best.room AND best.size <= room"
+        "root != best.root AND excess <= best.room AND best.excess <= room"
     )
     return _as_pairs(offers.groupBy("node").agg(F.max("best")["node"].alias("other")))
 
 
 def _pairs_by_prefix(prefixes: DataFrame) -> DataFrame:
-    """The pairs across components that share a prefix shingle and have room for each other.
+    """The pairs across components that share a prefix edit and have room for each other.
 
-    The smaller item of a pair, the host, has room for its own size. Items first meet one summary of the
+    The item of a pair with less excess, the host, has room for its own. Items first meet one summary of the
     hosts per component, so the members of one component never meet each other.
     """
-    hosts = prefixes.where("size <= room").selectExpr(
-        "token", "root AS host_root", "node AS other", "size AS host_size", "room AS host_room"
+    hosts = prefixes.where("excess <= room").selectExpr(
+        "token", "root AS host_root", "node AS other", "excess AS host_excess", "room AS host_room"
     )
     summaries = hosts.groupBy("token", "host_root").agg(
-        F.min("host_size").alias("host_size"), F.max("host_room").alias("host_room")
+        F.min("host_excess").alias("host_excess"), F.max("host_room").alias("host_room")
     )
-    fits = F.expr("host_size <= least(size, room) AND size <= host_room")
+    fits = F.expr("host_excess <= least(excess, room) AND excess <= host_room")
     guests = lookup(prefixes, summaries, ["token"], "inner").where(fits & F.expr("root != host_root"))
-    guests = store(guests.drop("host_size", "host_room"))
+    guests = store(guests.drop("host_excess", "host_room"))
     return _as_pairs(tiled_join(guests, hosts, ["token", "host_root"]).where(fits))
 
 

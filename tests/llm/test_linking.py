@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from fieldtally.llm import linking
 from fieldtally.llm.linking import Linker, shared_buckets
 from fieldtally.llm.steps import store
 from fieldtally.llm.union_find import Forest
@@ -50,3 +51,21 @@ def test_shared_boilerplate_costs_a_few_comparisons_per_item(wide_session, monke
     forest = Linker(items, 75).components(members)
     assert roots(wide_session, forest, own) == {node: 1 if node % 2 else node for node in own}
     assert sum(compared) < 2 * len(own)
+
+
+def test_near_copies_around_the_threshold_are_not_paired_with_their_whole_group(session, monkeypatch):
+    # Each copy has replaced some of 50 parts by shingles of its own, so that many lie just outside the large group.
+    draw, sets = random.Random(3), {}
+    for node in range(1, 801):
+        replaced = {part for part in range(50) if draw.random() < 0.08}
+        own = range(1_000 * node, 1_000 * node + sum(draw.randint(1, 5) for _ in replaced))
+        sets[node] = {*own, *(shingle for shingle in range(150) if shingle // 3 not in replaced)}
+    rows = [(node, len(shingles), sorted(shingles)) for node, shingles in sets.items()]
+    items = store(table(session, "node long, size long, content array<long>", rows))
+    members = store(shared_buckets(items, lambda some: some.selectExpr("node", "0L AS bucket")))
+    joined, join = [], linking.tiled_join
+    monkeypatch.setattr(linking, "tiled_join", lambda *sides: joined.append(sides) or join(*sides))
+
+    forest = Linker(items, 80).components(members)
+    assert roots(session, forest, sets) == least_reachable(sets, similar_pairs(sets, 80))
+    assert sum(join(*sides).count() for sides in joined) < 10 * len(sets)
