@@ -24,6 +24,16 @@ _BLANKS = " \t\r"
 # Lines are shingled in UTF-32, where the n-th character is found without reading those before it.
 _CHAR_BYTES = 4
 
+# Shingles are hashed in blocks of this many, and so many blocks of a line by compiled code. Neither changes a hash.
+_BLOCK = 64
+_COMPILED_BLOCKS = 8
+
+# Bisection over so many bits reaches every position of the longest line whose bytes Spark can hold.
+_POSITION_BITS = 29
+
+# Up to so many equal hashes in a row are passed one by one.
+_SHORT_RUN = 4
+
 
 @dataclass(frozen=True)
 class LineMinHash(ShingleSets):
@@ -40,62 +50,95 @@ class LineMinHash(ShingleSets):
 
     def shingles(self, line: Column) -> Column:
         """The hashes of a line's shingles. It is padded at both ends, so that every character weighs the same."""
-        padding = F.lit("\n" * (self.shingle_chars - 1))
-        width = self.shingle_chars * _CHAR_BYTES
-
-        def hashes(chars: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.length(chars) - (width - 1), F.lit(_CHAR_BYTES))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width)))
-
-        # As a lambda variable the bytes are made once; a column would be copied for every shingle.
-        return F.transform(F.array(F.encode(F.concat(padding, line, padding), "UTF-32")), hashes)[0]
+        return self._hashes(self._padded(line))
 
     def sign(self, lines: DataFrame) -> DataFrame:
         """One row per line and ``band``, with its key as ``bucket`` in place of the column ``line``.
 
-        The cuts are sorted in among the hashes, so one sort serves all bands, and each band then takes a few
-        steps back from its cut. Positions on the ring count from 1.
+        One sort serves all bands. Each finds its cut by bisection, and takes a few steps back from there.
         """
         cuts = [F.lit((band + 1) * 2**64 // self.bands - 2**63 - 1).cast("long") for band in range(self.bands)]
-        ranks = F.array(*[F.element_at("marks", number) - number for number in range(1, self.bands + 1)])
-        walks = (
-            lines.withColumn("ring", F.sort_array(F.concat(self.shingles(F.col("line")), F.array(*cuts))))
-            .withColumn("marks", F.array(*[F.array_position("ring", cut) for cut in cuts]).cast("array<int>"))
-            .withColumn("ranks", ranks)
-            # A plain explode would add a filter that computes the ring again.
-            .select("*", F.posexplode_outer("ranks").alias("band", "rank"))
-            .withColumn("at", _before_cut(F.col("rank")))
-            .withColumn("bucket", F.xxhash64("band", _on_ring(F.col("at"))))
-        )
+        walks = _seek_cut(self._rings(lines).select("*", F.posexplode(F.array(*cuts)).alias("band", "cut")))
+        walks = walks.withColumn("bucket", F.xxhash64("band", F.get("ring", "at")))
         for _ in range(self.hashes_per_band - 1):
-            walks = _step_back(walks, F.array(*cuts)).withColumn("bucket", F.xxhash64("bucket", _on_ring(F.col("at"))))
+            walks = _step_back(walks).withColumn("bucket", F.xxhash64("bucket", F.get("ring", "at")))
         return walks.select(*lines.drop("line").columns, "band", "bucket")
 
+    def _padded(self, line: Column) -> Column:
+        padding = F.lit("\n" * (self.shingle_chars - 1))
+        return F.encode(F.concat(padding, line, padding), "UTF-32")
 
-def _position(values: Column | str, value: Column) -> Column:
-    return F.array_position(values, value).cast("int")
+    def _span(self, shingles: int) -> int:
+        """The number of bytes that so many consecutive shingles cover."""
+        return (shingles + self.shingle_chars - 1) * _CHAR_BYTES
 
+    def _hash(self, chars: Column, start: Column | int) -> Column:
+        return F.xxhash64(F.substring(chars, start, self._span(1)))
 
-def _on_ring(position: Column) -> Column:
-    return F.get("ring", position - 1)
+    def _hashes(self, chars: Column) -> Column:
+        """The hashes of all shingles in ``chars``, which holds one at least."""
 
+        def starts(length: Column, every: int) -> Column:
+            return F.sequence(F.lit(1), length - (self._span(1) - 1), F.lit(every * _CHAR_BYTES))
 
-def _before_cut(rank: Column) -> Column:
-    """The position of the hash nearest before a cut that has ``rank`` hashes below it, going round if it has none."""
-    rank = F.when(rank > 0, rank).otherwise(F.size("ring") - F.size("ranks"))
-    return rank + _position("ranks", rank) - 1
+        def blocks(whole: Column) -> Column:
+            return F.transform(starts(F.length(whole), _BLOCK), lambda at: F.substring(whole, at, self._span(_BLOCK)))
 
+        def hashes(block: Column) -> Column:
+            # All full blocks share one constant list of starts, which is not built again for each.
+            full = F.lit(self._span(_BLOCK))
+            own = F.when(F.length(block) == full, starts(full, 1)).otherwise(starts(F.length(block), 1))
+            return F.transform(own, lambda start: self._hash(block, start))
 
-def _step_back(walks: DataFrame, cuts: Column) -> DataFrame:
-    """Move ``at`` to the previous hash of the ring, passing over repeats and ``cuts``."""
-    at, cut = F.col("at"), F.col("cut")
-    first_repeat = F.when(_on_ring(at - 1) == _on_ring(at), _position("ring", _on_ring(at))).otherwise(at)
-    return (
-        # An explode starts a new method in generated code, and the JVM optimises small methods much better.
-        walks.withColumn("at", F.explode(F.array(first_repeat - 1)))
-        .withColumn("cut", _position(cuts, _on_ring(at)))
-        .withColumn("at", F.when(cut == 0, at).otherwise(_before_cut(at - cut)))
-    )
+        # As a lambda variable the bytes are made once; a column would be copied for every block.
+        return F.flatten(F.transform(F.transform(F.array(chars), blocks)[0], hashes))
+
+    def _rings(self, lines: DataFrame) -> DataFrame:
+        """The lines with their sorted ``shingles`` as ``ring`` in place of the column ``line``.
+
+        Spark interprets lambdas, but compiles plain expressions. So the hashes of the first blocks, where most
+        lines end, are spelled out one by one, and only the rest of a long line goes through a lambda.
+        """
+        block, names = F.col("block"), [f"hashes_{number}" for number in range(_COMPILED_BLOCKS)]
+        spelled_out = F.array(*[self._hash(block, 1 + number * _CHAR_BYTES) for number in range(_BLOCK)])
+        count = ((F.length(block) - self._span(0)) / _CHAR_BYTES).cast("int")
+        hashes = F.when(count > 0, F.slice(spelled_out, 1, count)).otherwise(F.array())
+        rest = F.when(count > 0, self._hashes(block)).otherwise(F.array())
+
+        rows, stride = lines.withColumn("chars", self._padded(F.col("line"))), _BLOCK * _CHAR_BYTES
+        for number, name in enumerate(names):
+            rows = rows.withColumn("block", _apart(F.substring("chars", 1 + number * stride, self._span(_BLOCK))))
+            rows = rows.withColumn(name, hashes)
+        rows = rows.withColumn("block", _apart(F.substr("chars", F.lit(1 + _COMPILED_BLOCKS * stride))))
+        return rows.select(*lines.drop("line").columns, F.sort_array(F.concat(*names, rest)).alias("ring"))
+
+
+def _apart(value: Column) -> Column:
+    """``value`` itself. An explode starts a new method in generated code, and the JVM optimises small ones better."""
+    return F.explode(F.array(value))
+
+
+def _move(walks: DataFrame, position: Column) -> DataFrame:
+    """Set ``at`` to a ``position`` on the ring. These count from 0, and -1 goes round to the last."""
+    at = F.col("at")
+    return walks.withColumn("at", _apart(position)).withColumn("at", F.when(at < 0, F.size("ring") - 1).otherwise(at))
+
+
+def _seek_cut(walks: DataFrame) -> DataFrame:
+    """Set ``at`` to the nearest hash up to ``cut``."""
+    walks = walks.withColumn("at", F.lit(-1))
+    for bit in reversed(range(_POSITION_BITS)):
+        walks = walks.withColumn("at", F.expr(f"if(get(ring, `at` + {2**bit}) <= cut, `at` + {2**bit}, `at`)"))
+    return _move(walks, F.col("at"))
+
+
+def _step_back(walks: DataFrame) -> DataFrame:
+    """Move ``at`` to the previous distinct hash. Only a long run of repeats takes a search of the whole ring."""
+    at, own = F.col("at"), F.get("ring", "at")
+    previous = F.array_position("ring", own).cast("int") - 2
+    for back in range(_SHORT_RUN, 0, -1):
+        previous = F.when(F.get("ring", at - back) == own, previous).otherwise(at - back)
+    return _move(walks, previous)
 
 
 def _trimmed(line: Column) -> Column:

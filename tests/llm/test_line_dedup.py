@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -91,6 +92,31 @@ def test_a_key_is_made_of_the_nearest_distinct_hashes_before_its_cut(session, sc
     assert_rows(scheme.sign(lines), map(tuple, expected.collect()))
 
 
+def test_signing_hashes_in_compiled_methods_that_are_small_enough_to_optimise(session, capsys):
+    LineMinHash().sign(session.range(3).selectExpr("string(id) AS line")).explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("XXH64.hashUnsafeBytes") >= 512
+    # The JVM only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
+def test_every_shingle_reaches_the_ring_wherever_a_block_ends(session):
+    draw, scheme = random.Random(9), LineMinHash()
+    texts = ["".join(draw.choices("abcdef\u00e9\u4e00\U0001f600", k=length)) for length in [*range(1, 650), 5_000]]
+    padded = ["\n" * 6 + text + "\n" * 6 for text in texts]
+    rows = [(text, [chars[at : at + 7] for at in range(len(text) + 6)]) for text, chars in zip(texts, padded)]
+    lines = table(session, "line string, pieces array<string>", rows).select(
+        "line",
+        F.expr("transform(pieces, piece -> xxhash64(encode(piece, 'UTF-32')))").alias("expected"),
+        scheme.shingles(F.col("line")).alias("hashes"),
+    )
+    rings = scheme._rings(lines).collect()
+    assert len(rings) == len(texts)
+    for row in rings:
+        assert row.hashes == row.expected
+        assert row.ring == sorted(row.expected)
+
+
 def test_dropping_keeps_other_columns_and_removes_emptied_rows(session):
     rows = [(2, "menu\nsecond"), (1, "menu\nfirst\nfirst"), (3, "menu\n"), (4, None), (None, "first\nnameless")]
     result = drop_repeated_lines(with_clashes(table(session, TEXTS, rows)))
