@@ -61,7 +61,7 @@ class ArrayLineMinHash(LineMinHash):
 
         return shingle(line)
 
-    def overlap(self, first: Column, second: Column) -> Column:
+    def overlap(self, first: Column, second: Column, first_size: Column) -> Column:
         width = self.shingle_chars
 
         @F.arrow_udf("long")

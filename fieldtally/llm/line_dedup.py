@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from fieldtally.functions.columns import all_of
 from fieldtally.llm.corpus import DOCUMENT_KEY, keyed, read_corpus, with_facts
 from fieldtally.llm.linking import Linker, ShingleSets, shared_buckets
-from fieldtally.llm.steps import store, stores_result
+from fieldtally.llm.steps import store, store_hashes, stores_result
 from fieldtally.operators.groups import Groups
-from fieldtally.operators.joins import join_on
+from fieldtally.operators.joins import join_on, likely_matches
 
 _PLACE = (*DOCUMENT_KEY, "line_no")
 _BLANKS = " \t\r"
@@ -28,6 +28,9 @@ _CHAR_BYTES = 4
 _BLOCK = 64
 _COMPILED_BLOCKS = 8
 
+# Every call of a lambda has a cost of its own, so each hashes this many shingles.
+_LAMBDA_BLOCK = 16
+
 # Bisection over so many bits reaches every position of the longest line whose bytes Spark can hold.
 _POSITION_BITS = 29
 
@@ -75,21 +78,24 @@ class LineMinHash(ShingleSets):
     def _hash(self, chars: Column, start: Column | int) -> Column:
         return F.xxhash64(F.substring(chars, start, self._span(1)))
 
+    def _spelled_out(self, block: Column, shingles: int) -> Column:
+        """The hashes at the first so many positions of ``block``, without a lambda."""
+        return F.array(*[self._hash(block, 1 + number * _CHAR_BYTES) for number in range(shingles)])
+
     def _hashes(self, chars: Column) -> Column:
         """The hashes of all shingles in ``chars``, which holds one at least."""
 
-        def starts(length: Column, every: int) -> Column:
-            return F.sequence(F.lit(1), length - (self._span(1) - 1), F.lit(every * _CHAR_BYTES))
+        def starts(part: Column, every: int) -> Column:
+            return F.sequence(F.lit(1), F.length(part) - (self._span(1) - 1), F.lit(every * _CHAR_BYTES))
 
         def blocks(whole: Column) -> Column:
-            return F.transform(starts(F.length(whole), _BLOCK), lambda at: F.substring(whole, at, self._span(_BLOCK)))
+            return F.transform(starts(whole, _LAMBDA_BLOCK), lambda at: F.substring(whole, at, full))
 
         def hashes(block: Column) -> Column:
-            # All full blocks share one constant list of starts, which is not built again for each.
-            full = F.lit(self._span(_BLOCK))
-            own = F.when(F.length(block) == full, starts(full, 1)).otherwise(starts(F.length(block), 1))
-            return F.transform(own, lambda start: self._hash(block, start))
+            one_by_one = F.transform(starts(block, 1), lambda start: self._hash(block, start))
+            return F.when(F.length(block) == full, self._spelled_out(block, _LAMBDA_BLOCK)).otherwise(one_by_one)
 
+        full = self._span(_LAMBDA_BLOCK)
         # As a lambda variable the bytes are made once; a column would be copied for every block.
         return F.flatten(F.transform(F.transform(F.array(chars), blocks)[0], hashes))
 
@@ -100,15 +106,15 @@ class LineMinHash(ShingleSets):
         lines end, are spelled out one by one, and only the rest of a long line goes through a lambda.
         """
         block, names = F.col("block"), [f"hashes_{number}" for number in range(_COMPILED_BLOCKS)]
-        spelled_out = F.array(*[self._hash(block, 1 + number * _CHAR_BYTES) for number in range(_BLOCK)])
         count = ((F.length(block) - self._span(0)) / _CHAR_BYTES).cast("int")
-        hashes = F.when(count > 0, F.slice(spelled_out, 1, count)).otherwise(F.array())
+        hashes = F.when(count > 0, self._spelled_out(block, _BLOCK)).otherwise(F.array())
         rest = F.when(count > 0, self._hashes(block)).otherwise(F.array())
 
         rows, stride = lines.withColumn("chars", self._padded(F.col("line"))), _BLOCK * _CHAR_BYTES
         for number, name in enumerate(names):
             rows = rows.withColumn("block", _apart(F.substring("chars", 1 + number * stride, self._span(_BLOCK))))
-            rows = rows.withColumn(name, hashes)
+            up_to_the_end = F.when(count.between(1, _BLOCK - 1), F.slice(name, 1, count)).otherwise(F.col(name))
+            rows = rows.withColumn(name, hashes).withColumn(name, up_to_the_end)
         rows = rows.withColumn("block", _apart(F.substr("chars", F.lit(1 + _COMPILED_BLOCKS * stride))))
         return rows.select(*lines.drop("line").columns, F.sort_array(F.concat(*names, rest)).alias("ring"))
 
@@ -147,28 +153,39 @@ def _trimmed(line: Column) -> Column:
     return F.when(is_clean, F.ltrim(line, F.lit(_BLANKS))).otherwise(F.btrim(line, F.lit(_BLANKS)))
 
 
-@stores_result
-def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> DataFrame:
-    """Per document key, the numbers (``survivors``, from 0) of its lines that are the first of their component."""
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each trimmed ``line`` that is not blank, with the place where it first occurs."""
     lines = keyed(docs, F.split("text", "\n").alias("lines"))
-    distinct = (
+    return (
         lines.select(*DOCUMENT_KEY, F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("line", _trimmed(F.col("line")))
         # A leading hash spares the sort behind this aggregate from comparing texts.
         .groupBy(F.xxhash64("line"), "line")
         .agg(F.min(F.struct(*_PLACE)).alias("place"))
         .where(F.col("line") != "")
-        .select("line", "place.*", F.monotonically_increasing_id().alias("node"))
+        .select("line", "place.*")
+    )
+
+
+@stores_result
+def surviving_lines(docs: DataFrame, scheme: LineMinHash = LineMinHash()) -> DataFrame:
+    """Per document key, the numbers (``survivors``, from 0) of its lines that are the first of their component."""
+    # One row per line is much cheaper to write, and to read four times, than one per band.
+    keys = {f"bucket_{band}": F.max(F.when(F.col("band") == band, F.col("bucket"))) for band in range(scheme.bands)}
+    signed = store_hashes(
+        scheme.sign(_distinct_lines(docs))
+        .groupBy(*_PLACE)
+        .agg(*[key.alias(name) for name, key in keys.items()])
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    place_once = [F.when(F.col("band") == 0, F.col(name)).alias(name) for name in _PLACE]
-    signed = store(scheme.sign(distinct).select("node", "bucket", *place_once))
-    members = store(shared_buckets(signed, lambda rows: rows.drop(*_PLACE)))
+    members = store(shared_buckets(signed, lambda rows: rows.select("node", F.explode(F.array(*keys)).alias("bucket"))))
 
-    places = signed.where("line_no IS NOT NULL").drop("bucket")
-    candidates = places.join(members.select("node").distinct(), "node")
-    wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
+    places = signed.drop(*keys)
+    candidates = places.join(members.select("node").distinct().hint("shuffle_hash"), "node")
+    wanted = store(candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("node", "line_no")).alias("wanted")))
+    texts = likely_matches(keyed(docs, "text"), wanted, DOCUMENT_KEY)
     items = store(
-        join_on(keyed(docs, "text"), wanted, DOCUMENT_KEY, "inner", nulls_match=True)
+        join_on(texts, wanted.hint("shuffle_hash"), DOCUMENT_KEY, "inner", nulls_match=True)
         .withColumn("lines", F.split("text", "\n"))
         .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
         .select(*_PLACE, "node", _trimmed(F.col("lines")[F.col("line_no")]).alias("content"))
@@ -191,13 +208,14 @@ def _rewritten(docs: DataFrame, scheme: LineMinHash) -> DataFrame:
     lines, survivors = F.col("lines"), F.coalesce("survivors", F.array().cast("array<int>"))
     blanks = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: _trimmed(lines[number]) == "")
     staying = F.transform(F.sort_array(F.concat(survivors, "blanks")), lambda number: lines[number])
+    is_whole = F.size(survivors) + F.size("blanks") == F.size(lines)
     return (
-        with_facts(docs, surviving_lines(docs, scheme), "left")
+        with_facts(docs, surviving_lines(docs, scheme).hint("shuffle_hash"), "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         .withColumn("blanks", blanks)
         .select(
             "row",
-            F.when(F.col("row.text").isNotNull(), F.array_join(staying, "\n")).alias("text"),
+            F.when(is_whole, F.col("row.text")).otherwise(F.array_join(staying, "\n")).alias("text"),
             (F.size(lines) - F.size("blanks")).alias("n_lines"),
             F.size(survivors).alias("n_kept"),
         )

@@ -60,9 +60,10 @@ class ShingleSets:
         """The number of distinct shingles."""
         return F.size(F.array_distinct(self.shingles(content))).cast("long")
 
-    def overlap(self, first: Column, second: Column) -> Column:
-        """The number of distinct shingles that two contents share."""
-        return F.size(F.array_intersect(self.shingles(first), self.shingles(second)))
+    def overlap(self, first: Column, second: Column, first_size: Column) -> Column:
+        """The number of distinct shingles that two contents share, given the ``size`` of the first."""
+        # A difference takes one hash table, and an intersection two.
+        return first_size - F.size(F.array_except(self.shingles(first), self.shingles(second)))
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ class Linker:
             return pairs
         others = self.items.selectExpr("node AS other", "size AS other_size", "content AS other_content")
         both = lookup(lookup(pairs, self.items, ["node"], "inner"), others, Key(pairs, "other"), "inner")
-        common = self.sets.overlap(F.col("content"), F.col("other_content"))
+        common = self.sets.overlap(F.col("content"), F.col("other_content"), F.col("size"))
 
         def suffices(overlap: Column) -> Column:
             return overlap.cast("long") * (100 + self.percent) >= (F.col("size") + F.col("other_size")) * self.percent

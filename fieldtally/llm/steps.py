@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldtally.sources.scratch import scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DICTIONARIES = "parquet.enable.dictionary"
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -18,6 +19,20 @@ def store(frame: DataFrame) -> DataFrame:
     return _write(frame, scratch_folder(frame.sparkSession))
 
 
+def store_hashes(frame: DataFrame) -> DataFrame:
+    """Like ``store``, for values that hardly repeat: Parquet would build dictionaries of them only to discard those."""
+    conf = frame.sparkSession.conf
+    before = conf.get(_DICTIONARIES, None)
+    conf.set(_DICTIONARIES, "false")
+    try:
+        return store(frame)
+    finally:
+        if before is None:
+            conf.unset(_DICTIONARIES)
+        else:
+            conf.set(_DICTIONARIES, before)
+
+
 def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job on a DataFrame store its result, and then remove all that it stored on the way."""
 

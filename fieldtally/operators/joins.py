@@ -13,6 +13,10 @@ from fieldtally.sources.scratch import materialize
 # Rows per side in one tile of a many-to-many join.
 TILE_ROWS = 2_000
 
+# A sieve has 4,096 slots of up to 8,192 two-byte marks, and so at most 64 MB of them however many keys it holds.
+_SLOT_BITS = 12
+_MARK_BITS = 13
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
     """An inner, left, semi or anti join with one copy of ``keys``, where null may match null."""
@@ -23,6 +27,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in the stored ``wanted``, and some others, found without shuffling ``rows``.
+
+    It spares the exact join that follows most of a shuffle of wide rows. Null matches null. Of the other rows, 3%
+    pass per million wanted keys, so the saving fades from some tens of millions on.
+    """
+    if is_small(rows):
+        return rows
+    fingerprint = Key(rows, *keys).fingerprint
+    slot = F.pmod(fingerprint, F.lit(2**_SLOT_BITS))
+    mark = F.shiftrightunsigned(fingerprint, 64 - _MARK_BITS).cast("short")
+    sieve = wanted.groupBy(slot.alias("_slot")).agg(F.collect_set(mark).alias("_marks"))
+    return rows.join(F.broadcast(sieve), (slot == F.col("_slot")) & F.array_contains("_marks", mark), "left_semi")
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, key: KeyOrColumns, how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fieldtally.llm import steps
 from fieldtally.llm.line_arrays import ArrayLineMinHash
 from fieldtally.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
 from tests.llm.support import TEXTS, PlanRecorder, edited, least_reachable, similar_pairs, table, with_clashes, words
@@ -117,6 +118,21 @@ def test_every_shingle_reaches_the_ring_wherever_a_block_ends(session):
         assert row.ring == sorted(row.expected)
 
 
+def test_unrelated_lines_are_stored_once_and_not_once_per_band(session, monkeypatch):
+    draw, stored, write = random.Random(10), [], steps._write
+    docs = [(doc_id, "\n".join(" ".join(words(draw, 8)) for _ in range(5))) for doc_id in range(20)]
+
+    def counting(frame, folder):
+        copy = write(frame, folder)
+        stored.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(steps, "_write", counting)
+    assert_rows(dedup_lines(table(session, TEXTS, docs)), [(*doc, 5, 5) for doc in docs])
+    assert max(stored) == 100
+    assert session.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_dropping_keeps_other_columns_and_removes_emptied_rows(session):
     rows = [(2, "menu\nsecond"), (1, "menu\nfirst\nfirst"), (3, "menu\n"), (4, None), (None, "first\nnameless")]
     result = drop_repeated_lines(with_clashes(table(session, TEXTS, rows)))

@@ -12,7 +12,7 @@ from fieldtally.operators.cliques import CliqueGraph
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.groups import Groups
 from fieldtally.operators.intervals import overlap_summary, with_uncovered_start
-from fieldtally.operators.joins import join_on, lookup, tiled_join
+from fieldtally.operators.joins import join_on, likely_matches, lookup, tiled_join
 from fieldtally.operators.ordering import (
     OrderedGroups,
     max_before,
@@ -260,3 +260,11 @@ def test_counters_are_lowered_only_when_too_many(spark):
     counters = table(spark, [("a", 9), ("b", 4), ("c", 2), ("d", 2)], key=TEXT, count=COUNT)
     assert_rows(trim_counters(counters, 4), rows_of(counters))
     assert_rows(trim_counters(counters, 3), [("a", 7), ("b", 2)])
+
+
+def test_likely_matches_lose_no_wanted_row_and_keep_few_others(cluster_like):
+    rows = cluster_like.range(50_000).selectExpr("id", "nullif(id % 25000, 0) AS number", "string(id % 5) AS name")
+    wanted = rows.where("id < 25000 AND id % 10 = 0").drop("id")
+    kept = Counter(row.id for row in likely_matches(rows, wanted, ["number", "name"]).collect())
+    assert all(kept[number] == 1 for number in range(0, 50_000, 10))
+    assert kept.total() < 5_050
