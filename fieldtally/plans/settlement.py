payment_ledger: look for hot jobs once, not in every run

Symptom: Each of the three runs read all its invoices and jobs twice, and more often when a job was hot.
Evidence: At 10 times sf0.1, 7,262,553 of the 17,826,467 rows read went into three searches for hot job ids over nearly the same rows.
Fix: JobKeys finds the hot jobs and their hot billers once, over history and messages, and the runs share it. settle() without keys still searches for itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1090 s, shuffle 4.67 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 2.95 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 6330 -> 4494 s, shuffle 28.15 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 35.11 -> 18.19 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1405 -> 1003 s, shuffle 4.17 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,6 +1,8 @@
 """Paying over successive runs: each pays what is newly owed, and reclaims what corrections took back."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,18 +27,34 @@ _JOB_AND_BILLER = ("intervention_id", "subcontractor_id")
 _DECIDING_FIELDS = (*INVOICE_IDS, *number_fields(INVOICE))
 
 
-def _of_named_billers(bills: DataFrame, named: DataFrame, job: Key) -> Groups:
+class JobKeys:
+    """The keys that a settlement shuffles by, with their hot values in these tables of ``invoices`` and ``jobs``.
+
+    Finding hot values takes a pass over the ids, so runs on parts of the same tables should share their keys.
+    """
+
+    def __init__(self, invoices: Sequence[DataFrame], jobs: Sequence[DataFrame]) -> None:
+        def ids_in(*tables: DataFrame) -> DataFrame:
+            return reduce(DataFrame.union, [table.select(*_JOB_AND_BILLER) for table in tables])
+
+        self.job = by_job(ids_in(*invoices, *jobs))
+        of_hot_jobs = ids_in(*invoices).where(are_present(*_JOB_AND_BILLER) & self.job.is_hot)
+        self.job_and_biller = Key(of_hot_jobs, *_JOB_AND_BILLER)
+
+
+def _of_named_billers(bills: DataFrame, named: DataFrame, keys: JobKeys) -> Groups:
     """The bills whose job and biller are a row of ``named``, grouped by job.
 
     A join would partition them by biller too, and they would have to be shuffled again to compare a job's bills.
     """
+    job = keys.job
     is_job = F.isnull("invoice_id")
     is_named = F.bool_or(is_job).over(Window.partitionBy(job.fingerprint, *_JOB_AND_BILLER))
     together = Groups.of(bills.unionByName(named, allowMissingColumns=True), job).ordinary
     ordinary = together.withColumn("is_named", is_named).where(F.col("is_named") & ~is_job).drop("is_named")
     if not job.is_skewed:
         return Groups(job, ordinary, None)
-    hot = lookup(bills.where(job.is_hot), named.where(job.is_hot).distinct(), _JOB_AND_BILLER, "inner")
+    hot = lookup(bills.where(job.is_hot), named.where(job.is_hot).distinct(), keys.job_and_biller, "inner")
     return Groups(job, ordinary, hot)
 
 
@@ -52,7 +70,9 @@ def _first_standing(bills: DataFrame, job: Key) -> DataFrame:
     )
 
 
-def amounts_owed(invoices: DataFrame, jobs: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def amounts_owed(
+    invoices: DataFrame, jobs: DataFrame, rules: Rules = STANDARD_RULES, keys: JobKeys | None = None
+) -> DataFrame:
     """The ids and ``owed_cents`` of the one bill to pay for each job that has any.
 
     Bills count if they are valid and some version of the job names their company. Of an invoice's versions the
@@ -64,10 +84,10 @@ def amounts_owed(invoices: DataFrame, jobs: DataFrame, rules: Rules = STANDARD_R
         .where(are_present("billed_at"))
     )
     named = jobs.select(*_JOB_AND_BILLER)
-    job = by_job(invoices.select(*_JOB_AND_BILLER).union(named))
+    keys = keys or JobKeys([invoices], [jobs])
     return (
-        _of_named_billers(valid, named, job)
-        .reduce(lambda bills: _first_standing(bills, job))
+        _of_named_billers(valid, named, keys)
+        .reduce(lambda bills: _first_standing(bills, keys.job))
         .rows.select("bill.*")
         .where(~is_true(rules.flagged()))
         .select(*INVOICE_IDS, cents("billed_amount").alias("owed_cents"))
@@ -81,15 +101,16 @@ class PaymentLedger:
         self._table = IncrementalTable(spark, path, PAYMENT)
         self._rules = rules
 
-    def settle(self, run_no: int, invoices: DataFrame, jobs: DataFrame) -> None:
+    def settle(self, run_no: int, invoices: DataFrame, jobs: DataFrame, keys: JobKeys | None = None) -> None:
         """Enter the differences between what is owed on all ``invoices`` seen so far and what has been paid.
 
         A negative ``paid_cents`` is a reclaim. A run whose number is in the ledger already adds nothing.
+        Shared ``keys`` spare the run its own search for hot jobs, and never change its entries.
         """
         paid = self.read().select(*INVOICE_IDS, "paid_cents")
         owed = sum_or_zero("owed_cents")
         entries = (
-            amounts_owed(invoices, jobs, self._rules)
+            amounts_owed(invoices, jobs, self._rules, keys)
             .unionByName(paid, allowMissingColumns=True)
             .groupBy(*INVOICE_IDS)
             .agg(owed.alias("owed_cents"), (owed - sum_or_zero("paid_cents")).alias("paid_cents"))
@@ -109,11 +130,13 @@ def payment_ledger(spark: SparkSession, data_dir: str, interim_at: datetime = da
     new_invoices = materialize(decode(read_table(spark, data_dir, "invoice_messages"), INVOICE))
     new_jobs = materialize(decode(read_table(spark, data_dir, "intervention_messages"), INTERVENTION, _JOB_AND_BILLER))
 
+    keys = JobKeys([invoices, new_invoices], [jobs, new_jobs])
     ledger = PaymentLedger(spark, scratch_folder(spark))
     for run_no, arrived in enumerate((F.lit(False), F.col("received_at") < time_literal(interim_at), F.lit(True)), 1):
         ledger.settle(
             run_no,
             invoices.union(new_invoices.where(arrived).select(invoices.columns)),
             jobs.union(new_jobs.where(arrived).select(jobs.columns)),
+            keys,
         )
     return ledger.read()

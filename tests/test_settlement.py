@@ -1,8 +1,14 @@
 """The payment ledger over runs whose entries are worked out by hand."""
 
-from fieldtally.plans.settlement import PaymentLedger, amounts_owed
+import json
+from datetime import datetime
+
+import pytest
+
+from fieldtally.plans.settlement import PaymentLedger, amounts_owed, payment_ledger
+from fieldtally.plans.settlement_sql import PAYMENT_ENTRIES_SQL
 from fieldtally.schemas import INTERVENTION, INVOICE
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_matches_sql, assert_rows, frame, job_group, plan_of, rows_read, write_tables
 
 
 def bill(invoice, job, day, amount, **fields):
@@ -10,6 +16,15 @@ def bill(invoice, job, day, amount, **fields):
     return {**ids, "billing_date": f"2025-03-{day:02d}T08:00:00", "billed_amount": amount, **fields}
 
 
+def messages(day, *payloads):
+    arrival = {"msg_partition": day, "received_at": datetime(2025, 4, day)}
+    return [{**arrival, "msg_offset": at, "value": json.dumps(fields).encode()} for at, fields in enumerate(payloads)]
+
+
+def registered(*jobs):
+    return [{"intervention_id": job, "subcontractor_id": "S"} for job in jobs]
+
+
 def test_later_runs_pay_differences_and_reclaim(spark, tmp_path):
     def settle(run_no, invoices, jobs):
         register = frame(spark, INTERVENTION, *[{"intervention_id": job, "subcontractor_id": "S"} for job in jobs])
@@ -54,3 +69,40 @@ def test_a_job_with_half_of_all_bills_is_owed_like_any_other(cluster_like):
     owed = amounts_owed(frame(cluster_like, INVOICE, *bills), frame(cluster_like, INTERVENTION, *jobs))
     unchanged = [(f"i{number:03d}", f"J{number}", "S", 1_000) for number in range(1, 200)]
     assert_rows(owed, [("i001", "N/A", "S", 1_000), ("i000", "J0", "S", 3_000), *unchanged])
+
+
+@pytest.mark.parametrize("hot_bills, invoice_passes, job_passes", [(0, 4, 4), (200, 8, 7)])
+def test_three_runs_share_one_search_for_hot_jobs(cluster_like, tmp_path, hot_bills, invoice_passes, job_passes):
+    jobs = registered(*[f"J{number}" for number in range(200)])
+    bills = [bill(f"i{number}", f"J{number}", 1, 10.0 * (number < 5)) for number in range(200)]
+    bills += [bill(f"h{number}", "J0", 2, 20.0) for number in range(hot_bills)]
+    data_dir = write_tables(tmp_path, invoices=bills, interventions=jobs)
+    with job_group(cluster_like) as group:
+        ledger = payment_ledger(cluster_like, data_dir)
+    paid_before = 2 * ledger.count()
+    assert rows_read(cluster_like, group) <= invoice_passes * len(bills) + job_passes * len(jobs) + paid_before
+    assert_matches_sql(ledger.toArrow(), data_dir, PAYMENT_ENTRIES_SQL)
+
+
+def test_odd_rows_and_a_job_that_turns_hot_in_the_last_run(cluster_like, tmp_path):
+    # The broken bills and the payload that is no JSON object are made up for the test.
+    broken = [bill(None, "J", 1, 1.0), bill("x", None, 1, 1.0), bill("x", "J", 1, 1.0, subcontractor_id=None)]
+    broken += [bill("a", "J", 9, amount) for amount in (None, float("nan"))]
+    broken += [bill("x", "J", 1, 1.0, billing_date=text) for text in (None, "", "2025-02-30T08:00:00")]
+    history = [bill("a", "J", 2, 10.0), bill("", "", 2, -3.0), bill("free", "K", 2, 0.0), bill("b", "L", 2, 7.0)]
+    flood = [bill(f"f{number:03d}", "J", 1, 4.0) for number in range(200)]
+    data_dir = write_tables(
+        tmp_path,
+        invoices=[*history, *broken] * 2,
+        interventions=[*registered("J", "J", "K", ""), {"intervention_id": "J"}],
+        invoice_messages=messages(10, *history, *broken, "text") + messages(20, *flood),
+        intervention_messages=messages(10, *registered("L", "L", None)),
+    )
+    expected = [
+        (1, "a", "J", "S", 1_000, 1_000),
+        (1, "", "", "S", -300, -300),
+        (2, "b", "L", "S", 700, 700),
+        (3, "a", "J", "S", 0, -1_000),
+        (3, "f000", "J", "S", 400, 400),
+    ]
+    assert_rows(payment_ledger(cluster_like, data_dir), expected)
