payment_ledger: write a new ledger's entries without regrouping

Symptom: The first run shuffled and summed all amounts owed to set them against earlier payments, although there were none.
Evidence: At 10 times sf0.1, that shuffle moved 758,196 rows and 29 MB into a stage of its own, with one row in every group.
Fix: While the stored ledger is empty, the amounts owed are entered directly. Later runs still read it and enter the differences.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1090 s, shuffle 4.67 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 2.95 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 6330 -> 4494 s, shuffle 28.15 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 35.11 -> 18.19 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1405 -> 1003 s, shuffle 4.17 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -107,21 +107,26 @@ class PaymentLedger:
         A negative ``paid_cents`` is a reclaim. A run whose number is in the ledger already adds nothing.
         Shared ``keys`` spare the run its own search for hot jobs, and never change its entries.
         """
-        paid = self.read().select(*INVOICE_IDS, "paid_cents")
-        owed = sum_or_zero("owed_cents")
-        entries = (
-            amounts_owed(invoices, jobs, self._rules, keys)
-            .unionByName(paid, allowMissingColumns=True)
-            .groupBy(*INVOICE_IDS)
-            .agg(owed.alias("owed_cents"), (owed - sum_or_zero("paid_cents")).alias("paid_cents"))
-            .where("paid_cents != 0")
-        )
+        entries = self._balances(amounts_owed(invoices, jobs, self._rules, keys)).where("paid_cents != 0")
         self._table.append(entries.withColumn("run_no", F.lit(run_no)), f"run{run_no}")
 
     def read(self) -> DataFrame:
         """All entries."""
         return self._table.read()
 
+    def _balances(self, amounts: DataFrame) -> DataFrame:
+        """Per bill that is owed or was paid, ``owed_cents`` and the ``paid_cents`` that would settle it."""
+        if not self._table.exists():
+            # There is one amount per bill, so without earlier entries a shuffle would bring nothing together.
+            return amounts.withColumn("paid_cents", F.col("owed_cents"))
+        paid = self.read().select(*INVOICE_IDS, "paid_cents")
+        owed = sum_or_zero("owed_cents")
+        return (
+            amounts.unionByName(paid, allowMissingColumns=True)
+            .groupBy(*INVOICE_IDS)
+            .agg(owed.alias("owed_cents"), (owed - sum_or_zero("paid_cents")).alias("paid_cents"))
+        )
+
 
 def payment_ledger(spark: SparkSession, data_dir: str, interim_at: datetime = datetime(2025, 4, 16)) -> DataFrame:
     """The ledger after three runs: on the stored history, with the messages before ``interim_at``, and with all."""

@@ -2,12 +2,14 @@
 
 import json
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
-from fieldtally.plans.settlement import PaymentLedger, amounts_owed, payment_ledger
+from fieldtally.plans.settlement import JobKeys, PaymentLedger, amounts_owed, payment_ledger
 from fieldtally.plans.settlement_sql import PAYMENT_ENTRIES_SQL
 from fieldtally.schemas import INTERVENTION, INVOICE
+from fieldtally.sources.incremental import IncrementalTable
 from tests.support import assert_matches_sql, assert_rows, frame, job_group, plan_of, rows_read, write_tables
 
 
@@ -106,3 +108,19 @@ def test_odd_rows_and_a_job_that_turns_hot_in_the_last_run(cluster_like, tmp_pat
         (3, "f000", "J", "S", 400, 400),
     ]
     assert_rows(payment_ledger(cluster_like, data_dir), expected)
+
+
+def test_only_an_empty_ledger_spares_the_shuffle_of_the_amounts(cluster_like, tmp_path):
+    invoices = frame(cluster_like, INVOICE, *[bill(f"i{job}", f"J{job}", 1, float(job)) for job in range(200)] * 2)
+    jobs = frame(cluster_like, INTERVENTION, *registered(*[f"J{job}" for job in range(200)]))
+    keys = JobKeys([invoices], [jobs])
+
+    def shuffles_in(run_no):
+        with patch.object(IncrementalTable, "append", autospec=True, side_effect=IncrementalTable.append) as append:
+            PaymentLedger(cluster_like, str(tmp_path)).settle(run_no, invoices, jobs, keys)
+        _, entries, _ = append.call_args.args
+        return plan_of(entries).count("Exchange ")
+
+    assert [shuffles_in(7), shuffles_in(1)] == [1, 2]
+    expected = [(7, f"i{job}", f"J{job}", "S", 100 * job, 100 * job) for job in range(1, 200)]
+    assert_rows(PaymentLedger(cluster_like, str(tmp_path)).read(), expected)
