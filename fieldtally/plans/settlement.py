payment_ledger: don't treat a missing job id as a hot job

Symptom: With many shuffle partitions, rows without a job id made null a hot job, and every run scanned its input again for bills it had already dropped.
Evidence: At 100 times sf0.1 with 90 partitions, a local session's event log showed 31 scans, against 19 at a tenth of that size.
Fix: Rows that lack a job or a biller match nothing, so they are left out of the search for hot jobs and out of the shuffled jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1090 s, shuffle 4.67 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 2.95 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 6330 -> 4494 s, shuffle 28.15 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 35.11 -> 18.19 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1405 -> 1003 s, shuffle 4.17 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -27,6 +27,12 @@ _JOB_AND_BILLER = ("intervention_id", "subcontractor_id")
 _DECIDING_FIELDS = (*INVOICE_IDS, *number_fields(INVOICE))
 
 
+def _jobs_and_billers(*tables: DataFrame) -> DataFrame:
+    """The job and biller of each row that has both. Other rows match nothing, so they must not make null a hot job."""
+    ids = reduce(DataFrame.union, [table.select(*_JOB_AND_BILLER) for table in tables])
+    return ids.where(are_present(*_JOB_AND_BILLER))
+
+
 class JobKeys:
     """The keys that a settlement shuffles by, with their hot values in these tables of ``invoices`` and ``jobs``.
 
@@ -34,12 +40,8 @@ class JobKeys:
     """
 
     def __init__(self, invoices: Sequence[DataFrame], jobs: Sequence[DataFrame]) -> None:
-        def ids_in(*tables: DataFrame) -> DataFrame:
-            return reduce(DataFrame.union, [table.select(*_JOB_AND_BILLER) for table in tables])
-
-        self.job = by_job(ids_in(*invoices, *jobs))
-        of_hot_jobs = ids_in(*invoices).where(are_present(*_JOB_AND_BILLER) & self.job.is_hot)
-        self.job_and_biller = Key(of_hot_jobs, *_JOB_AND_BILLER)
+        self.job = by_job(_jobs_and_billers(*invoices, *jobs))
+        self.job_and_biller = Key(_jobs_and_billers(*invoices).where(self.job.is_hot), *_JOB_AND_BILLER)
 
 
 def _of_named_billers(bills: DataFrame, named: DataFrame, keys: JobKeys) -> Groups:
@@ -83,7 +85,7 @@ def amounts_owed(
         .select(read_micros("billing_date").alias("billed_at"), *_DECIDING_FIELDS)
         .where(are_present("billed_at"))
     )
-    named = jobs.select(*_JOB_AND_BILLER)
+    named = _jobs_and_billers(jobs)
     keys = keys or JobKeys([invoices], [jobs])
     return (
         _of_named_billers(valid, named, keys)

@@ -10,6 +10,7 @@ from fieldtally.plans.settlement import JobKeys, PaymentLedger, amounts_owed, pa
 from fieldtally.plans.settlement_sql import PAYMENT_ENTRIES_SQL
 from fieldtally.schemas import INTERVENTION, INVOICE
 from fieldtally.sources.incremental import IncrementalTable
+from fieldtally.sources.tables import read_tables
 from tests.support import assert_matches_sql, assert_rows, frame, job_group, plan_of, rows_read, write_tables
 
 
@@ -124,3 +125,11 @@ def test_only_an_empty_ledger_spares_the_shuffle_of_the_amounts(cluster_like, tm
     assert [shuffles_in(7), shuffles_in(1)] == [1, 2]
     expected = [(7, f"i{job}", f"J{job}", "S", 100 * job, 100 * job) for job in range(1, 200)]
     assert_rows(PaymentLedger(cluster_like, str(tmp_path)).read(), expected)
+
+
+def test_many_rows_without_a_job_id_cause_no_second_pass(cluster_like, tmp_path):
+    ids = [f"J{number}" for number in range(200)] + [None] * 200
+    data_dir = write_tables(tmp_path, invoices=[bill("i", job, 1, 10.0) for job in ids], interventions=registered(*ids))
+    owed = amounts_owed(*read_tables(cluster_like, data_dir, "invoices", "interventions"))
+    assert plan_of(owed).count("ReadSchema") == 2
+    assert_rows(owed, [("i", job, "S", 1_000) for job in ids if job])
